@@ -1,0 +1,21 @@
+"""General readers for exploring files. Jobs use the stricter ones in ``json_lines`` and ``csv_batches``."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def read_parquet(spark: SparkSession, path: str, merge_schemas: bool = False) -> DataFrame:
+    """Read Parquet files; ``merge_schemas`` also shows columns that only some of them have."""
+    return spark.read.option("mergeSchema", merge_schemas).parquet(path)
+
+
+def read_json(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, sampling_ratio: float = 1.0
+) -> DataFrame:
+    """Read JSON lines. Without a schema, one is inferred in an extra pass over that share of the lines."""
+    return spark.read.json(path, schema=schema, samplingRatio=sampling_ratio)
+
+
+def read_csv(spark: SparkSession, path: str, header: bool = True, infer_types: bool = True) -> DataFrame:
+    """Read CSV files in which inner quotes are doubled. Inferring types takes an extra pass."""
+    return spark.read.csv(path, header=header, inferSchema=infer_types, escape='"')
