@@ -76,7 +76,7 @@ def event_transitions(app_events: DataFrame, gap_seconds: int = SESSION_GAP_SECO
         .distinct()
     )
     return (
-        with_next(events, profile, order, time_slot(F.col("time"), _SLICE_SECONDS))
+        with_next(events, profile, order, time_slot(F.col("time"), _SLICE_SECONDS), carry=["time", "type"])
         .where(F.unix_micros("next.time") - F.unix_micros("time") < gap_seconds * MICROS_PER_SECOND)
         .groupBy(F.col("type").alias("from_type"), F.col("next.type").alias("to_type"))
         .agg(F.count("*").alias("transitions"))

@@ -67,7 +67,7 @@ def title_moves(player_events: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        with_next(starts, ["user_id"], ["event_ts", "title_id"], F.floor(F.col("event_ts") / _SLICE_SECONDS))
+        with_next(starts, ["user_id"], ["event_ts", "title_id"], F.floor(F.col("event_ts") / _SLICE_SECONDS), ["title_id"])
         .select(F.col("title_id").alias("source"), F.col("next.title_id").alias("target"))
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")

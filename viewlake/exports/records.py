@@ -1,18 +1,16 @@
 """Stored app events back in the form in which clients send them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewlake.events.enrich import event_time_of, with_time
 from viewlake.events.model import APP_EVENT
-from viewlake.functions.time import time_slot
-from viewlake.operators.sequences import with_position
 from viewlake.tables.writer import write_parquet
 
 # The apps' time format: UTC with microseconds and a numeric offset.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
-_SLICE_SECONDS = 600
+_KEYED_RECORD = "record_key string, event_id string, record_value string"
 
 
 def write_json_lines(events: DataFrame, folder: str) -> None:
@@ -26,39 +24,37 @@ def export_json_lines(app_events: DataFrame, folder: str) -> DataFrame:
     return app_events.sparkSession.read.json(folder, schema=APP_EVENT)
 
 
-def keyed_records(app_events: DataFrame) -> DataFrame:
-    """Encode the events that have a key as JSON records, numbered within each key.
-
-    The order is by time, unreadable times last, and then by event id.
-    """
-    records = with_time(app_events.where(_record_key().isNotNull())).select(
-        _record_key().alias("record_key"),
-        "event_id",
-        F.to_json(F.struct(*APP_EVENT.names), _WITHOUT_NULLS).alias("record_value"),
-        "time",
-    )
-    # Events without a time are in id order, so the start of the id splits them into slices too.
-    is_untimed = F.col("time").isNull()
-    slice_of = F.struct(
-        is_untimed.alias("is_untimed"),
-        F.coalesce(time_slot(F.col("time"), _SLICE_SECONDS), F.lit(0)).alias("slot"),
-        F.when(is_untimed, F.substring("event_id", 1, 3)).otherwise("").alias("id_range"),
-    )
-    numbered = with_position(records, "key_position", ["record_key"], ["time", "event_id", "record_value"], slice_of)
-    return numbered.select("record_key", "key_position", "event_id", "record_value")
-
-
 def publish_keyed_records(app_events: DataFrame, folder: str) -> DataFrame:
-    """Write keyed records to ``records`` and keyless events to ``keyless`` in a new folder; return the records.
+    """Write stored events as keyed JSON records, ready to be replayed into a log, and return them.
 
-    Read in the order of their names, the files give each key's records in order. A busy key
-    continues from one file into the next.
+    The key is ``partition_key`` or else ``user_id``. Events with neither go to ``keyless`` in the
+    new folder, and the records to ``records``. Taken file by file, these are in order of key, time
+    (unreadable last) and event id. The sort is by ranges, so a busy key spans as many files as it needs.
     """
-    records = keyed_records(app_events)
-    write_parquet(records.orderBy("record_key", "key_position"), f"{folder}/records")
+    key = F.coalesce("partition_key", "user_id")
+    # The place in the source file lets the sort split even a flood of identical copies.
+    keyed = app_events.withColumns({"record_key": key, "source_row": F.col("_metadata.row_index")}).where(key.isNotNull())
+    records = (
+        with_time(keyed)
+        .orderBy("record_key", F.asc_nulls_last("time"), "event_id", "source_row")
+        .select("record_key", "event_id", F.to_json(F.struct(*APP_EVENT.names), _WITHOUT_NULLS).alias("record_value"))
+    )
+    records.write.options(compression="snappy", maxRecordsPerFile=0).parquet(f"{folder}/records")
     write_parquet(app_events.where(F.col("partition_key").isNull() & F.col("user_id").isNull()), f"{folder}/keyless")
-    return app_events.sparkSession.read.schema(records.schema).parquet(f"{folder}/records")
-
-
-def _record_key() -> Column:
-    return F.coalesce("partition_key", "user_id")
+    return read_keyed_records(app_events.sparkSession, folder)
+
+
+def read_keyed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Read published records with ``key_position``, their place among their key's records in the files."""
+    stored = spark.read.schema(_KEYED_RECORD).parquet(f"{folder}/records")
+    task = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int")
+    records = stored.withColumns({"file_no": task, "row": F.col("_metadata.row_index")})
+    through_file = Window.partitionBy("record_key").orderBy("file_no")
+    shifts = (
+        records.groupBy("record_key", "file_no")
+        .agg(F.count("*").alias("records"), F.max("row").alias("last_row"))
+        .select("record_key", "file_no", (F.sum("records").over(through_file) - F.col("last_row")).alias("shift"))
+    )
+    return records.join(shifts, ["record_key", "file_no"]).select(
+        "record_key", (F.col("row") + F.col("shift")).alias("key_position"), "event_id", "record_value"
+    )

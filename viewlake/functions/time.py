@@ -34,8 +34,12 @@ def iso_time_sql(column: str) -> str:
     clock = f"replace(regexp_extract({text}, r'{_ANY_ISO}', 1), ',', '.')"
     offset = f"regexp_replace(regexp_extract({text}, r'{_ANY_ISO}', 2), '^$', 'Z')"
     completed = f"concat(left({text}, 10), 'T', {clock}, substr('00:00:00', length({clock}) + 1), {offset})"
-    spelled_out = f"CASE WHEN {text} RLIKE r'{_FULL_ISO}' THEN {text} WHEN {text} RLIKE r'{_ANY_ISO}' THEN {completed} END"
-    return f"try_cast({spelled_out} AS TIMESTAMP)"
+    # The apps' own spelling is recognised without a regular expression; the cast checks its digits.
+    is_usual = f"endswith({text}, '+00:00') AND instr({text}, 'T') = 11 AND instr({text}, '.') = 20"
+    return f"""try_cast(CASE
+        WHEN ({is_usual}) OR {text} RLIKE r'{_FULL_ISO}' THEN {text}
+        WHEN {text} RLIKE r'{_ANY_ISO}' THEN {completed}
+    END AS TIMESTAMP)"""
 
 
 def iso_date_sql(column: str) -> str:

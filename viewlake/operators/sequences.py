@@ -11,20 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_next(frame: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column) -> DataFrame:
-    """Add ``next``: the ``order`` columns of the key's following row, null on its last row.
-
-    No two rows of a key may be equal in all ``order`` columns.
-    """
-    following = F.lead(F.struct(*order))
+def with_next(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column, carry: Sequence[str]
+) -> DataFrame:
+    """Add ``next``: a struct of the ``carry`` columns of the key's following row, null on its last row."""
+    following = F.lead(F.struct(*carry))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    is_inner = (F.row_number().over(in_slice) > 1) & following.over(in_slice).isNotNull()
-    marked = frame.withColumn("_slice", slice_of).select(
-        *frame.columns, following.over(in_slice).alias("next"), F.when(is_inner, F.col("_slice")).alias("_inner_slice")
+    marked = frame.withColumn("_slice", slice_of).withColumns(
+        {"next": following.over(in_slice), "_place": F.row_number().over(in_slice)}
     )
     # Inner rows stay with their slice, while the first and last rows of all slices form one group.
-    across_slices = Window.partitionBy(*keys, "_inner_slice").orderBy(*order)
-    return marked.withColumn("next", F.coalesce("next", following.over(across_slices))).drop("_inner_slice")
+    inner_slice = F.when((F.col("_place") > 1) & F.col("next").isNotNull(), F.col("_slice"))
+    across_slices = Window.partitionBy(*keys, inner_slice).orderBy("_slice", "_place")
+    return marked.withColumn("next", F.coalesce("next", following.over(across_slices))).drop("_slice", "_place")
 
 
 def with_position(

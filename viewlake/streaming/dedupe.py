@@ -21,18 +21,18 @@ def start_dedupe(lake: Lake, app_events: DataFrame, interval: str | None = None)
     Copies share their event date, so a batch is checked against the fingerprints in just those
     partitions of the output. The stream keeps no state, and a retried batch finds its rows there.
     """
-    events = _fingerprinted(app_events).select(*APP_EVENT.names, "fingerprint", "event_date")
+    events = app_events.select(APP_EVENT.names)
     table = lake.streamed(UNIQUE_EVENTS)
-    table.create(events.schema, BY_EVENT_DATE)
+    table.create(_fingerprinted(events).schema, BY_EVENT_DATE)
     # A stop in mid-append can leave files in a partition that the catalog has not heard of.
     table.recover_partitions()
 
     def append_unseen(batch: DataFrame, _: Change) -> None:
-        unseen = batch.distinct()
+        arrived, unseen = _fingerprinted(batch), _fingerprinted(batch.distinct())
         if table.partitions():
-            stored = rows_in(table, partitions_of(batch, BY_EVENT_DATE)).select("fingerprint")
+            stored = rows_in(table, partitions_of(arrived, BY_EVENT_DATE)).select("fingerprint")
             # Narrowing the stored side first lets Spark avoid shuffling it whenever the batch is small.
-            seen = stored.join(batch.select("fingerprint"), "fingerprint", "left_semi")
+            seen = stored.join(arrived, "fingerprint", "left_semi")
             unseen = unseen.join(seen, "fingerprint", "left_anti")
         write_table(unseen, table, mode="append")
 

@@ -11,6 +11,7 @@ from viewlake.events.records import TIME_FIELDS, field, is_event, record_time, w
 from viewlake.functions.text import one_line, truncated_int
 from viewlake.functions.time import ingest_columns, utc_date
 from viewlake.lake import Lake
+from viewlake.operators.columns import column_or_null
 from viewlake.streaming.sinks import append_files, append_table
 from viewlake.tables.writer import BY_EVENT_DATE
 
@@ -64,4 +65,5 @@ def start_landing(lake: Lake, records: DataFrame, interval: str | None = None) -
 
 def landed_lines(lake: Lake) -> DataFrame:
     """Read the landed records back as they were written, with their ingest hours."""
-    return lake.spark.read.schema(LANDED_LINE).text(lake.raw(LANDED_RECORDS).folder)
+    lines = lake.spark.read.schema(LANDED_LINE[:1]).text(lake.raw(LANDED_RECORDS).folder)
+    return lines.withColumns({name: column_or_null(lines, name).cast("int") for name in INGEST_COLUMNS})

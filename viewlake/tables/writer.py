@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.session import session_settings
+from viewlake.session import COMPILABLE_STAGES, session_settings
 from viewlake.tables.catalog import Table, quote_name
 
 log = logging.getLogger(__name__)
@@ -79,6 +79,6 @@ def insert(frame: DataFrame, table: Table, overwrite: bool) -> None:
         if source and source.dataType.simpleString() != field.dataType.simpleString():
             log.warning("%s keeps %s; the source has %s", table.name, field.simpleString(), source.simpleString())
         columns.append(F.col(quote_name(source.name)) if source else F.lit(None).cast(field.dataType).alias(field.name))
-    with session_settings(frame.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with session_settings(frame.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic", **COMPILABLE_STAGES}):
         frame.select(columns).write.insertInto(table.qualified_name, overwrite=overwrite)
     table.refresh()
