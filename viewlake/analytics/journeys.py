@@ -8,6 +8,7 @@ from viewlake.events.model import SESSION_GAP_SECONDS
 from viewlake.functions.text import search_phrase, tidy
 from viewlake.functions.time import MICROS_PER_SECOND, time_slot
 from viewlake.operators.columns import with_column_once
+from viewlake.operators.joins import join_summary
 from viewlake.operators.ranking import top_per_group
 from viewlake.operators.sequences import with_next
 
@@ -39,13 +40,11 @@ def search_funnel(app_events: DataFrame) -> DataFrame:
     """
     user_day = ["user_id", "event_date"]
     time = F.col("time")
-    first_searches = (
-        timed_user_events(app_events.where(has_type("search"))).groupBy(*user_day).agg(F.min(time).alias("searched_at"))
-    )
+    searching = timed_user_events(app_events.where(has_type("search")))
+    first_searches = searching.groupBy(*user_day).agg(F.min(time).alias("searched_at"))
+    viewing = timed_user_events(app_events.where(has_type("play", "complete"))).withColumn("is_play", has_type("play"))
     later_steps = (
-        timed_user_events(app_events.where(has_type("play", "complete")))
-        .select(*user_day, "title_id", time, has_type("play").alias("is_play"))
-        .join(first_searches, user_day)
+        join_summary(viewing, first_searches, user_day)
         .where(time > F.col("searched_at"))
         .groupBy(*user_day, "title_id")
         .agg(
@@ -62,7 +61,11 @@ def search_funnel(app_events: DataFrame) -> DataFrame:
         .groupBy(*user_day)
         .agg(F.max(step).alias("step"))
         .groupBy("event_date")
-        .agg(F.count("*").alias("searched"), F.count_if(step >= 2).alias("played"), F.count_if(step == 3).alias("completed"))
+        .agg(
+            F.count("*").alias("searched"),
+            F.count_if(step >= 2).alias("played"),
+            F.count_if(step == 3).alias("completed"),
+        )
     )
 
 

@@ -17,9 +17,12 @@ def viewing_sessions(app_events: DataFrame, gap_seconds: int = SESSION_GAP_SECON
     )
     return (
         with_sessions(events, ["user_id"], "tick", gap_seconds * MICROS_PER_SECOND)
-        .groupBy("user_id", F.timestamp_micros("session_tick").alias("session_start"))
+        .groupBy(
+            "user_id",
+            F.timestamp_micros("session_tick").alias("session_start"),
+            F.timestamp_micros("session_end_tick").alias("session_end"),
+        )
         .agg(
-            F.timestamp_micros(F.max("tick")).alias("session_end"),
             F.count_distinct("event_id").alias("events"),
             F.expr("count(DISTINCT event_id) FILTER (WHERE type = 'play')").alias("plays"),
             F.expr("count(DISTINCT event_id) FILTER (WHERE type = 'complete')").alias("completes"),
@@ -37,6 +40,6 @@ def assign_session_ids(player_events: DataFrame, gap_seconds: int = SESSION_GAP_
     return (
         with_sessions(player_events.where(is_placed), ["user_id"], "event_ts", gap_seconds)
         .withColumn("session_id", F.concat_ws("-", "user_id", "session_tick"))
-        .drop("session_tick")
+        .drop("session_tick", "session_end_tick")
         .unionByName(player_events.where(~is_placed), allowMissingColumns=True)
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import types as T
 
-_TEXT, _INT, _LONG = T.StringType(), T.IntegerType(), T.LongType()
+_TEXT, _INT, _LONG, _INSTANT = T.StringType(), T.IntegerType(), T.LongType(), T.TimestampType()
 
 
 def _schema(**columns: T.DataType) -> T.StructType:
@@ -18,6 +18,9 @@ COUNTRIES = ("IN", "US", "UK", "DE", "BR")
 PLAY_START = "PLAY_START"
 PLAYER_SYNONYMS = {"play_start": "play", "play_stop": "stop"}
 
+# What becomes of a log record.
+ACCEPTED, DEAD_LETTER = "accepted", "dead_letter"
+
 # Events normally arrive within this many seconds.
 LATENESS_BOUND_SECONDS = 900
 SESSION_GAP_SECONDS = 1_800
@@ -65,7 +68,7 @@ CSV_EVENT = _schema(
     raw_payload=_TEXT,
 )
 
-LOG_RECORD = _schema(sequence_number=_LONG, shard_id=_TEXT, partition_key=_TEXT, arrival_ts=T.TimestampType(), data=_TEXT)
+LOG_RECORD = _schema(sequence_number=_LONG, shard_id=_TEXT, partition_key=_TEXT, arrival_ts=_INSTANT, data=_TEXT)
 
 TITLE = _schema(
     title_id=_LONG, content_id=_TEXT, title_name=_TEXT, content_type=_TEXT, genre=_TEXT, total_duration_sec=_INT

@@ -1,14 +1,12 @@
 """One schema and one vocabulary for all the shapes in which clients send events."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.events.enrich import event_time_of
 from viewlake.events.model import PLAYER_SYNONYMS
 from viewlake.events.records import TIME_FIELDS, field, is_event, record_time, with_event
-from viewlake.functions.text import prefixed_id, tidy, truncated_int
+from viewlake.functions.text import looked_up, prefixed_id, tidy, truncated_int
 from viewlake.functions.time import utc_date
 
 # Every top-level field that some client sends and the common schema has a place for.
@@ -33,35 +31,33 @@ KNOWN_FIELDS = (
 
 def common_event_type(event_type: Column) -> Column:
     """Tidy an event type and translate the players' words into the apps'."""
-    synonyms = F.create_map(*[F.lit(word) for pair in PLAYER_SYNONYMS.items() for word in pair])
-    return F.coalesce(F.try_element_at(synonyms, tidy(event_type)), tidy(event_type))
+    return F.coalesce(looked_up(tidy(event_type), PLAYER_SYNONYMS), tidy(event_type))
+
+
+def normalized_columns() -> list[Column]:
+    """Return the common schema's columns for records whose ``event`` holds the ``KNOWN_FIELDS``."""
+    return [
+        field("event_id").alias("event_id"),
+        prefixed_id(field("user_id"), "user_").alias("user_id"),
+        field("profile_id").alias("profile_id"),
+        prefixed_id(field("title_id", "content_id"), "title_").alias("title_id"),
+        common_event_type(field("event_type")).alias("event_type"),
+        record_time().alias("event_timestamp"),
+        tidy(field("device_type")).alias("device_type"),
+        field("country").alias("country"),
+        truncated_int(field("position_seconds", "playback_position_sec")).alias("position_sec"),
+        truncated_int(field("duration_sec", "duration_seconds")).alias("duration_sec"),
+        truncated_int(field("total_duration_sec")).alias("total_duration_sec"),
+        field("search_query").alias("search_query"),
+    ]
 
 
-def normalize_records(records: DataFrame, keep: Sequence[str] = ("sequence_number",)) -> DataFrame:
+def normalize_records(records: DataFrame) -> DataFrame:
     """Turn each log record that is a JSON object into an event of the common schema.
 
-    Resolves field aliases, id forms, time forms and the event vocabulary. ``keep`` names the
-    record's own columns to carry along. Works on batches and streams alike.
+    Resolves field aliases, id forms, time forms and the event vocabulary, in batches and streams alike.
     """
-    return (
-        with_event(records, *KNOWN_FIELDS)
-        .where(is_event())
-        .select(
-            *keep,
-            field("event_id").alias("event_id"),
-            prefixed_id(field("user_id"), "user_").alias("user_id"),
-            field("profile_id").alias("profile_id"),
-            prefixed_id(field("title_id", "content_id"), "title_").alias("title_id"),
-            common_event_type(field("event_type")).alias("event_type"),
-            record_time().alias("event_timestamp"),
-            tidy(field("device_type")).alias("device_type"),
-            field("country").alias("country"),
-            truncated_int(field("position_seconds", "playback_position_sec")).alias("position_sec"),
-            truncated_int(field("duration_sec", "duration_seconds")).alias("duration_sec"),
-            truncated_int(field("total_duration_sec")).alias("total_duration_sec"),
-            field("search_query").alias("search_query"),
-        )
-    )
+    return with_event(records, *KNOWN_FIELDS).where(is_event()).select("sequence_number", *normalized_columns())
 
 
 def unify(app_events: DataFrame, player_events: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Event transforms as queries over a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewlake.events import normalize, redelivery, sampling, shape
+from viewlake.events.enrich import enrich
 from viewlake.events.model import APP_EVENTS, LOG
 from viewlake.sources.datasets import load
 
@@ -28,6 +30,13 @@ def dq_shape_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return shape.shape_failures(load(spark, data_dir, APP_EVENTS))
 
 
+def event_date_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App events per day when those without a readable time are dated by the day they landed."""
+    dated = enrich(load(spark, data_dir, APP_EVENTS), ingest_date_fallback=True)
+    by_ingest = F.count_if(F.col("event_timestamp").isNull())
+    return dated.groupBy("event_date").agg(F.count("*").alias("events"), by_ingest.alias("dated_by_ingest"))
+
+
 def preview_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten app events, to see what is arriving."""
     return sampling.preview(load(spark, data_dir, APP_EVENTS))

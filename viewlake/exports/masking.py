@@ -22,9 +22,8 @@ def create_masked_view(
         raise ValueError("A masked view needs at least one country")
     view, events = lake.processed(view_name), lake.raw(source)
     events.require()
-    lake.spark.sql(
+    view.create_view(
         f"""
-        CREATE OR REPLACE VIEW {view.qualified_name} AS
         SELECT sha2(concat({quote_text(salt)}, user_id), 256) AS user_hash,
                {iso_date_sql("event_timestamp")} AS event_date,
                event_type, title_id, device_type,

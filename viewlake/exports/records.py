@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from viewlake.events.enrich import event_time_of, with_time
 from viewlake.events.model import APP_EVENT
+from viewlake.operators.joins import join_summary
 from viewlake.tables.writer import write_parquet
 
 # The apps' time format: UTC with microseconds and a numeric offset.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
-_KEYED_RECORD = "record_key string, event_id string, record_value string"
+_KEYED_RECORD = "replay_order bigint, record_key string, event_id string, record_value string, range_no int"
 
 
 def write_json_lines(events: DataFrame, folder: str) -> None:
@@ -20,41 +21,47 @@ def write_json_lines(events: DataFrame, folder: str) -> None:
 
 def export_json_lines(app_events: DataFrame, folder: str) -> DataFrame:
     """Export the event fields, with all times in one spelling, and return them as read back."""
-    write_json_lines(app_events.withColumn("event_timestamp", event_time_of(app_events)).select(APP_EVENT.names), folder)
+    timed = app_events.withColumn("event_timestamp", event_time_of(app_events))
+    write_json_lines(timed.select(APP_EVENT.names), folder)
     return app_events.sparkSession.read.json(folder, schema=APP_EVENT)
 
 
 def publish_keyed_records(app_events: DataFrame, folder: str) -> DataFrame:
-    """Write stored events as keyed JSON records, ready to be replayed into a log, and return them.
+    """Write events stored in Parquet as keyed JSON records, ready to be replayed into a log, and return them.
 
     The key is ``partition_key`` or else ``user_id``. Events with neither go to ``keyless`` in the
     new folder, and the records to ``records``. Taken file by file, these are in order of key, time
     (unreadable last) and event id. The sort is by ranges, so a busy key spans as many files as it needs.
     """
-    key = F.coalesce("partition_key", "user_id")
+    keyed = app_events.withColumn("record_key", F.coalesce("partition_key", "user_id"))
     # The place in the source file lets the sort split even a flood of identical copies.
-    keyed = app_events.withColumns({"record_key": key, "source_row": F.col("_metadata.row_index")}).where(key.isNotNull())
+    placed = keyed.withColumn("source_row", F.col("_metadata.row_index")).where(F.col("record_key").isNotNull())
     records = (
-        with_time(keyed)
+        with_time(placed)
         .orderBy("record_key", F.asc_nulls_last("time"), "event_id", "source_row")
-        .select("record_key", "event_id", F.to_json(F.struct(*APP_EVENT.names), _WITHOUT_NULLS).alias("record_value"))
+        .withColumn("record_value", F.to_json(F.struct(*APP_EVENT.names), _WITHOUT_NULLS))
+        .select(F.monotonically_increasing_id().alias("replay_order"), "record_key", "event_id", "record_value")
+        .withColumn("range_no", F.spark_partition_id())
     )
-    records.write.options(compression="snappy", maxRecordsPerFile=0).parquet(f"{folder}/records")
-    write_parquet(app_events.where(F.col("partition_key").isNull() & F.col("user_id").isNull()), f"{folder}/keyless")
+    write_parquet(records, f"{folder}/records")
+    write_parquet(keyed.where(F.col("partition_key").isNull() & F.col("user_id").isNull()), f"{folder}/keyless")
     return read_keyed_records(app_events.sparkSession, folder)
 
 
 def read_keyed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Read published records with ``key_position``, their place among their key's records in the files."""
-    stored = spark.read.schema(_KEYED_RECORD).parquet(f"{folder}/records")
-    task = F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int")
-    records = stored.withColumns({"file_no": task, "row": F.col("_metadata.row_index")})
-    through_file = Window.partitionBy("record_key").orderBy("file_no")
+    """Read published records with ``key_position``, their place among their key's records, from 1.
+
+    Within one range of the sort ``replay_order`` has no gaps, so one shift per key and range turns
+    it into the position. No key's records have to meet in one task.
+    """
+    records = spark.read.schema(_KEYED_RECORD).parquet(f"{folder}/records")
+    run = ["record_key", "range_no"]
+    through_range = Window.partitionBy("record_key").orderBy("range_no")
     shifts = (
-        records.groupBy("record_key", "file_no")
-        .agg(F.count("*").alias("records"), F.max("row").alias("last_row"))
-        .select("record_key", "file_no", (F.sum("records").over(through_file) - F.col("last_row")).alias("shift"))
+        records.groupBy(*run)
+        .agg(F.count("*").alias("records"), F.max("replay_order").alias("last"))
+        .select(*run, (F.sum("records").over(through_range) - F.col("last")).alias("shift"))
     )
-    return records.join(shifts, ["record_key", "file_no"]).select(
-        "record_key", (F.col("row") + F.col("shift")).alias("key_position"), "event_id", "record_value"
+    return join_summary(records, shifts, run).select(
+        "record_key", (F.col("replay_order") + F.col("shift")).alias("key_position"), "event_id", "record_value"
     )

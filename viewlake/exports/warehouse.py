@@ -35,7 +35,7 @@ class CatalogWarehouse:
 
     def replace_days(self, name: str, rows: DataFrame) -> None:
         create_database(self.spark, self.database, self.location)
-        write_table(rows, Table(self.spark, self.database, name))
+        write_table(rows, Table(self.spark, self.database, name), clustered=True)
 
     def rows_per_day(self, name: str) -> DataFrame:
         return Table(self.spark, self.database, name).read().groupBy("event_date").agg(F.count("*").alias("row_count"))
@@ -61,7 +61,8 @@ class JdbcWarehouse:
         self._append(rows.limit(0), target)
         # An executor that is lost right after its commit has its rows inserted again by the retry.
         # Their place in the lake's files tells such repeats from rows that are merely equal.
-        self._append(rows.select("*", F.xxhash64("_metadata.file_path").alias("source_file"), "_metadata.row_index"), staging)
+        source_file = F.xxhash64("_metadata.file_path").alias("source_file")
+        self._append(rows.select("*", source_file, "_metadata.row_index"), staging)
         columns, day = ", ".join(map(_quoted, rows.columns)), _quoted("event_date")
         self._transaction(
             f"DELETE FROM {target} WHERE {day} IN (SELECT DISTINCT {day} FROM {staging})",

@@ -4,23 +4,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewlake.functions.text import looked_up
+
+# The kind of a JSON value, by the first letters of the type that Spark gives it.
+_KINDS = {
+    "BIG": "bigint",
+    "DEC": "double",
+    "DOU": "double",
+    "BOO": "boolean",
+    "STR": "string",
+    "OBJ": "struct",
+    "ARR": "array",
+}
+
 
 def json_kind(value: Column) -> Column:
     """Return bigint, double, boolean, string, struct or array; null for a JSON null.
 
     Integers beyond 64 bits count as doubles.
     """
-    kinds = {
-        "BIG": "bigint",
-        "DEC": "double",
-        "DOU": "double",
-        "BOO": "boolean",
-        "STR": "string",
-        "OBJ": "struct",
-        "ARR": "array",
-    }
-    by_type_prefix = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
-    return F.try_element_at(by_type_prefix, F.substring(F.schema_of_variant(value), 1, 3))
+    return looked_up(F.substring(F.schema_of_variant(value), 1, 3), _KINDS)
 
 
 def json_as(value: Column, data_type: T.DataType) -> Column:
@@ -29,15 +32,13 @@ def json_as(value: Column, data_type: T.DataType) -> Column:
     Numbers, booleans and strings are never converted into each other.
     """
     converted = value.try_cast(data_type)
+    if isinstance(data_type, T.FractionalType):
+        return F.when(json_kind(value).isin("bigint", "double"), converted)
     if isinstance(data_type, T.IntegralType):
-        kinds = ["bigint"]
-    elif isinstance(data_type, T.FractionalType):
-        kinds = ["bigint", "double"]
-    elif isinstance(data_type, (T.BooleanType, T.StringType)):
-        kinds = [data_type.simpleString()]
-    else:
-        return converted
-    return F.when(json_kind(value).isin(kinds), converted)
+        return F.when(F.schema_of_variant(value) == "BIGINT", converted)
+    if isinstance(data_type, (T.BooleanType, T.StringType)):
+        return F.when(F.schema_of_variant(value) == data_type.simpleString().upper(), converted)
+    return converted
 
 
 def json_string(value: Column) -> Column:

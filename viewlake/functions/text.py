@@ -1,7 +1,10 @@
 """Tidying of labels and strict reading of numbers from text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WHOLE_NUMBER = r"^[+-]?\d+\z"
 DECIMAL_NUMBER = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -12,6 +15,11 @@ def tidy(text: Column) -> Column:
     return F.trim(F.lower(text))
 
 
+def looked_up(text: Column, meanings: Mapping[str, str]) -> Column:
+    """Return what a small dictionary holds for the text, or null."""
+    return F.try_element_at(F.create_map(*[F.lit(word) for pair in meanings.items() for word in pair]), text)
+
+
 def search_phrase(text: Column) -> Column:
     """Bring a search to the form under which it is counted: lower case with single spaces."""
     return tidy(F.regexp_replace(text, r"[ \t\r\n]+", " "))
@@ -35,6 +43,13 @@ def whole_number(text: Column, data_type: str = "bigint") -> Column:
     return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(data_type))
 
 
+def typed_text(text: Column, data_type: T.DataType) -> Column:
+    """Read text as a declared type; null if it does not fit. Whole numbers may have outer spaces."""
+    if isinstance(data_type, T.IntegralType):
+        return whole_number(F.trim(text), data_type.simpleString())
+    return text.try_cast(data_type)
+
+
 def truncated_int(text: Column) -> Column:
     """Read a decimal number without its fraction; null for other text and beyond 32 bits."""
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double").try_cast("int"))

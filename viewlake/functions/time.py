@@ -1,5 +1,7 @@
 """Event times and their UTC days and hours."""
 
+import operator
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column
@@ -14,9 +16,10 @@ FIRST_EPOCH = -62_135_596_800
 LAST_EPOCH = 253_402_300_799
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
-_FULL_ISO = rf"^{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:{_OFFSET})\z"
-_ANY_ISO = rf"^{_DATE}(?:[T ](\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?)({_OFFSET})?)?\z"
+_OFFSET = r"[+-]\d\d(?::?\d\d)?"
+_FULL_ISO = rf"^{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|{_OFFSET})\z"
+# Captures the local time and the offset, if there is one. Only a time of day can have an offset.
+_ANY_ISO = rf"^ *({_DATE}(?:[T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?|(?= *\z)))(?:Z|({_OFFSET}))? *\z"
 
 
 def iso_time(column: str) -> Column:
@@ -30,15 +33,17 @@ def iso_time(column: str) -> Column:
 
 def iso_time_sql(column: str) -> str:
     """Return ``iso_time`` as SQL text, which view definitions need."""
-    text = f"trim(CAST({column} AS STRING))"
-    clock = f"replace(regexp_extract({text}, r'{_ANY_ISO}', 1), ',', '.')"
-    offset = f"regexp_replace(regexp_extract({text}, r'{_ANY_ISO}', 2), '^$', 'Z')"
-    completed = f"concat(left({text}, 10), 'T', {clock}, substr('00:00:00', length({clock}) + 1), {offset})"
+    text = f"string({column})"
     # The apps' own spelling is recognised without a regular expression; the cast checks its digits.
-    is_usual = f"endswith({text}, '+00:00') AND instr({text}, 'T') = 11 AND instr({text}, '.') = 20"
+    is_usual = (
+        f"endswith({text}, '+00:00') AND octet_length({text}) = 32 AND {text} >= '0001' "
+        f"AND instr({text}, 'T') = 11 AND instr({text}, '.') = 20"
+    )
+    local_time = f"try_cast(replace(regexp_extract({text}, r'{_ANY_ISO}', 1), ',', '.') AS TIMESTAMP_NTZ)"
     return f"""try_cast(CASE
-        WHEN ({is_usual}) OR {text} RLIKE r'{_FULL_ISO}' THEN {text}
-        WHEN {text} RLIKE r'{_ANY_ISO}' THEN {completed}
+        WHEN {is_usual} THEN concat(left({text}, 26), 'Z')
+        WHEN {text} RLIKE r'{_FULL_ISO}' THEN {text}
+        ELSE concat(string({local_time}), 'UTC', regexp_extract({text}, r'{_ANY_ISO}', 2))
     END AS TIMESTAMP)"""
 
 
@@ -92,6 +97,22 @@ def ingest_date() -> Column:
     return F.make_date("ingest_year", "ingest_month", "ingest_day")
 
 
+def landed_between(first_day: date | None, last_day: date | None) -> Column:
+    """Tell whether a raw row landed within a range of days, both included; None leaves an end open.
+
+    The ingest columns are compared one by one, so the filter prunes folders and Parquet row groups.
+    """
+
+    def beyond(day: date, compare: Callable[[Column, int], Column]) -> Column:
+        year, month = F.col("ingest_year"), F.col("ingest_month")
+        within_year = compare(month, day.month) | ((month == day.month) & compare(F.col("ingest_day"), day.day))
+        return compare(year, day.year) | ((year == day.year) & within_year)
+
+    too_early = beyond(first_day, operator.lt) if first_day else F.lit(False)
+    too_late = beyond(last_day, operator.gt) if last_day else F.lit(False)
+    return ~too_early & ~too_late
+
+
 def ingest_time() -> Column:
     """Return the start of the hour in which a raw row landed."""
     hours = F.unix_date(ingest_date()).cast("bigint") * 24 + F.col("ingest_hour")

@@ -60,6 +60,10 @@ class Lake:
         """Exports for dashboards."""
         return self._external("analytics", name)
 
+    def report(self, name: str) -> Table:
+        """Results of analysts' SQL."""
+        return self._external("reports", name)
+
     def quality(self, name: str) -> Table:
         """Verdicts, quarantined rows and dead letters."""
         return self._external("quality", name)

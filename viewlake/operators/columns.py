@@ -16,3 +16,9 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
 def column_or_null(frame: DataFrame, name: str, data_type: str = "string") -> Column:
     """Return a column that the source may lack, as a typed null if it does."""
     return F.col(name) if name in frame.columns else F.lit(None).cast(data_type)
+
+
+def side_by_side(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Line up two sets of totals by a key, null included, with 0 where one side lacks the key."""
+    both = left.unionByName(right, allowMissingColumns=True)
+    return both.groupBy(key).agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in both.drop(key).columns])

@@ -8,6 +8,8 @@ are reduced by aggregation and joined back, so no task has to hold a hub's neigh
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.operators.iteration import passes_over
+from viewlake.operators.joins import join_summary
 from viewlake.storage import Snapshot
 
 
@@ -21,27 +23,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
     current = Snapshot(links.distinct())
-    while not _is_star_forest(current.rows):
-        previous, current = current, Snapshot(_small_star(_large_star(current.rows)))
-        previous.discard()
+    with passes_over(current.rows):
+        while not _is_star_forest(current.rows):
+            previous, current = current, Snapshot(_small_star(_large_star(current.rows)))
+            previous.discard()
     return current.rows.toDF("node", "component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to its smallest neighbour."""
     parents = links.groupBy("high").agg(F.min("low")).toDF("low", "parent")
-    return links.join(parents, "low", "left").select("high", F.coalesce("parent", "low").alias("low"))
+    return join_summary(links, parents, ["low"], "left").select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     parents = links.groupBy("high").agg(F.min("low").alias("parent"))
     child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return links.join(parents, "high").select(child.alias("high"), F.col("parent").alias("low")).distinct()
+    return join_summary(links, parents, ["high"]).select(child.alias("high"), F.col("parent").alias("low")).distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Tell whether every node that links to a smaller one has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()
+    return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).count() == 0

@@ -1,0 +1,20 @@
+"""Settings for algorithms that make many passes over the same rows."""
+
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame
+
+from viewlake.session import session_settings
+
+_SMALL_ROWS = 1_000_000
+_SMALL_PASS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "4"}
+
+
+def passes_over(rows: DataFrame) -> AbstractContextManager[None]:
+    """Return a context in which to make repeated passes over materialized rows.
+
+    Adaptive execution plans again after every stage, which on a small input takes longer than the
+    work. So a small input is planned once, for a few tasks. A large one keeps the session's
+    settings and with them the splitting of hot keys.
+    """
+    return session_settings(rows.sparkSession, _SMALL_PASS if rows.count() <= _SMALL_ROWS else {})

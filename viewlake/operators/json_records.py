@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewlake.functions.json_values import json_elements
 from viewlake.operators.columns import with_column_once
 
+LAST_FIELD_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
@@ -43,12 +46,9 @@ def with_json_object(
 def with_json_fields(frame: DataFrame, name: str, text: Column) -> DataFrame:
     """Add a map of all top-level fields to variants; null unless the text is one valid JSON object.
 
-    Where an object names a field twice, the last value counts, as it does for declared fields.
+    Objects that name a field twice are accepted only under the settings ``LAST_FIELD_WINS``.
     """
-    parsed = with_json_value(frame, name, text, T.MapType(T.StringType(), T.VariantType()))
-    fields, keys = F.col(name), F.map_keys(name)
-    last_entries = F.filter(
-        F.map_entries(fields), lambda entry, at: F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - at
-    )
-    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    return with_column_once(parsed, name, F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(fields))
+    values = json_elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",true]"))))
+    is_whole = (F.size(name) == 2) & F.get(name, 1).try_cast("boolean")
+    fields = F.get(name, 0).try_cast(T.MapType(T.StringType(), T.VariantType()))
+    return with_column_once(with_column_once(frame, name, values), name, F.when(is_whole, fields))

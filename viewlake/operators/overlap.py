@@ -36,9 +36,8 @@ def nearest_sets(memberships: DataFrame, k: int, min_shared: int = 1, hub_sets:
 
     sets = memberships.groupBy("set_id").agg(F.count("*").alias("size"), F.bit_or(hub_bit).alias("mask"))
     sets = materialize(sets.where(F.col("size") >= min_shared))
-    blocks = max(
-        math.ceil(memberships.count() / _MEMBERSHIPS_PER_BLOCK), memberships.sparkSession.sparkContext.defaultParallelism
-    )
+    cores = memberships.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(memberships.count() / _MEMBERSHIPS_PER_BLOCK), cores)
     counts = _block_overlaps(memberships.where(hub_bit == 0).join(sets, "set_id", "left_semi"), blocks)
     if len(hubs) >= min_shared:
         counts = counts.unionByName(_pairs_through_hubs(sets, len(hubs), k, min_shared))
@@ -93,10 +92,9 @@ def _block_overlaps(memberships: DataFrame, blocks: int) -> DataFrame:
         for current, members in enumerate(members_by_set):
             lengths = degree[members]
             rows = np.repeat(first_row[members] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-            shared = np.bincount(set_of[rows])
-            shared[current] = 0
-            others = np.flatnonzero(shared)
-            pending.append(np.stack([np.full(len(others), current), others, shared[others]]))
+            partners = set_of[rows]
+            others, shared = np.unique(partners[partners != current], return_counts=True)
+            pending.append(np.stack([np.full(len(others), current), others, shared]))
             size += len(others)
             if size >= _PAIRS_PER_BATCH or current == len(names) - 1:
                 own, other, count = np.concatenate(pending, axis=1)

@@ -3,53 +3,77 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.operators.iteration import passes_over
+from viewlake.operators.joins import join_summary
 from viewlake.storage import Snapshot
 
-_STEPS_PER_SNAPSHOT = 8
+_STEPS_PER_SNAPSHOT = 10
 
 
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Return ``node`` and ``score`` at the fixed point, given distinct ``source``, ``target`` and ``weight``.
 
     Scores sum to 1, and a node without outgoing links spreads its score over all nodes. The
-    iteration ends when several steps together move the scores by less than ``tolerance`` in sum.
+    iteration ends when a step moves the scores by less than ``tolerance`` in sum.
     """
     weighted = Snapshot(links)
-    outflow = weighted.rows.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = weighted.rows.join(outflow, "source").select(
+    with passes_over(weighted.rows):
+        graph = Snapshot(_flows(weighted.rows, damping))
+        scores = _fixed_point(graph.rows, tolerance)
+    weighted.discard()
+    graph.discard()
+    return scores
+
+
+def _flows(links: DataFrame, damping: float) -> DataFrame:
+    """Give each link the ``share`` of its source's score that it carries, and each node a loop to itself.
+
+    A loop carries no score. It keeps a node without inflow in each step's result, and notes how
+    much of the node's score is ``passed_on`` along its links.
+    """
+    outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    shares = join_summary(links, outflow, ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
-    # A loop without weight on every node keeps those without inflow in each step's result.
-    loops = weighted.rows.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    graph = Snapshot(shares.union(loops.select("node", "node", F.lit(0.0))))
-    weighted.discard()
+    loops = (
+        links.select(F.posexplode(F.array("target", "source")).alias("is_source", "source"))
+        .groupBy("source")
+        .agg((damping * F.max("is_source")).alias("passed_on"))
+        .withColumns({"target": F.col("source"), "share": F.lit(0.0)})
+    )
+    return shares.unionByName(loops, allowMissingColumns=True)
+
 
-    nodes = graph.rows.groupBy(F.col("source").alias("node")).agg(F.sum("share").alias("passed_on"))
-    state = Snapshot(nodes.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)}))
+def _fixed_point(graph: DataFrame, tolerance: float) -> DataFrame:
+    loops = graph.where(F.col("passed_on").isNotNull())
+    nodes, passed_on = loops.agg(F.count("*"), F.sum("passed_on")).first()
+    scores, total = loops.select("source", F.lit(1.0).alias("score")), nodes
+    if nodes == 0:
+        return scores.limit(0).toDF("node", "score")
+    score, state = F.col("score"), None
     while True:
-        count, total, passed_on, moved = state.rows.agg(
-            F.count("*"),
-            F.sum("score"),
-            F.sum(F.col("score") * F.col("passed_on")),
-            F.sum(F.abs(F.col("score") - F.col("before"))),
-        ).first()
-        scores = state.rows.select("node", "passed_on", (F.col("score") / F.lit(total)).alias("score"))
-        if count == 0 or moved < tolerance:
-            graph.discard()
-            return scores.select("node", "score")
-        # What is not passed along links is spread evenly. Holding that amount fixed between
-        # snapshots has the same fixed point and saves a global aggregation in every step.
-        spread = (1 - passed_on / total) / count
-        stepped = scores.select("node", "score")
+        # What is not passed along links is spread evenly. Scores are scaled so that this is 1 per
+        # node, which leaves the fixed point as it is and saves a global aggregation in every step.
+        scores = scores.select("source", (score * (nodes / (total - passed_on))).alias("score"))
         for _ in range(_STEPS_PER_SNAPSHOT):
-            stepped = _step(graph.rows, stepped, spread)
-        previous, state = state, Snapshot(stepped.join(scores.withColumnRenamed("score", "before"), "node"))
-        previous.discard()
+            scores = _step(graph, scores)
+        previous, state = state, Snapshot(scores)
+        if previous:
+            previous.discard()
+        scores = state.rows
+        total, before, passed_on = scores.agg(F.sum(score), F.sum("before"), F.sum(score * F.col("passed_on"))).first()
+        (moved,) = scores.agg(F.sum(F.abs(score / total - F.col("before") / before))).first()
+        if moved < tolerance:
+            return scores.select(F.col("source").alias("node"), (score / total).alias("score"))
 
 
-def _step(graph: DataFrame, scores: DataFrame, spread: float) -> DataFrame:
+def _step(graph: DataFrame, scores: DataFrame) -> DataFrame:
     return (
-        graph.join(scores.withColumnRenamed("node", "source"), "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg((F.sum(F.col("share") * F.col("score")) + spread).alias("score"))
+        join_summary(graph, scores.select("source", "score"), ["source"])
+        .groupBy(F.col("target").alias("source"))
+        .agg(
+            (F.sum(F.col("share") * F.col("score")) + 1).alias("score"),
+            F.max(F.when(F.col("passed_on").isNotNull(), F.col("score"))).alias("before"),
+            F.max("passed_on").alias("passed_on"),
+        )
     )

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlake.operators.joins import join_summary
+
 
 def cell_of(tick: Column, gap: int) -> Column:
     """Return the start of the cell that holds a whole-number time."""
@@ -33,11 +35,15 @@ def chain_intervals(intervals: DataFrame, keys: Sequence[str], gap: int) -> Data
 
 
 def with_sessions(events: DataFrame, keys: Sequence[str], tick: str, gap: int) -> DataFrame:
-    """Add ``session_no`` (from 1 per key) and ``session_tick`` to events with non-null keys and tick.
+    """Add ``session_no`` (from 1 per key), ``session_tick`` and ``session_end_tick`` to events.
 
-    A session ends where the key's next event is ``gap`` or more ticks later.
+    Keys and tick must not be null. A session ends where the key's next event is ``gap`` or more ticks later.
     """
     in_cells = events.withColumn("_cell", cell_of(F.col(tick), gap))
     cells = in_cells.groupBy(*keys, "_cell").agg(F.min(tick).alias("first_tick"), F.max(tick).alias("last_tick"))
-    sessions = chain_intervals(cells, keys, gap).drop("first_tick", "last_tick")
-    return in_cells.join(sessions, [*keys, "_cell"]).select(*events.columns, "session_no", "session_tick")
+    sessions = (
+        chain_intervals(cells, keys, gap)
+        .withColumn("session_end_tick", F.max("last_tick").over(Window.partitionBy(*keys, "session_no")))
+        .drop("first_tick", "last_tick")
+    )
+    return join_summary(in_cells, sessions, [*keys, "_cell"]).drop("_cell")

@@ -10,7 +10,8 @@ from viewlake.events.model import APP_EVENTS
 from viewlake.functions.text import tidy
 from viewlake.functions.time import ingest_date
 from viewlake.lake import Lake
-from viewlake.tables.rewrite import Change, merge_into
+from viewlake.tables.journal import Change
+from viewlake.tables.rewrite import merge_into
 from viewlake.tables.writer import BY_EVENT_DATE, write_table
 
 DAILY_USER_TITLE = "curated_daily_user_title"

@@ -3,37 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.events.model import INGEST_COLUMNS, LOG
-from viewlake.events.normalize import normalize_records
-from viewlake.events.records import is_event, with_event
-from viewlake.functions.time import utc_date
+from viewlake.events.model import LOG
 from viewlake.lake import Lake
-from viewlake.sources.streams import stream_files, stream_table
-from viewlake.streaming.ingest import LANDED_LINE, LANDED_RECORDS, start_landing
-from viewlake.streaming.sinks import append_table, await_all
-from viewlake.tables.writer import BY_EVENT_DATE
-
-NORMALIZED_EVENTS = "normalized_events"
-MALFORMED_LINES = "malformed_lines"
+from viewlake.streaming.ingest import NORMALIZED_RECORDS, ingested_events, start_normalizing
+from viewlake.streaming.landing import LANDED_RECORDS, land_log, stream_landed_records
 
 
 def log_to_report(lake: Lake, source: str = LOG) -> DataFrame:
     """Land the log's new records, process them by date and count all stored events per day and type.
 
-    Every stage has its own bookmark, so a run picks up wherever the last one stopped.
+    Records that are no JSON object are kept as dead letters. Every stage has its own bookmark, so
+    a run picks up wherever the last one stopped.
     """
-    landed, events, malformed = lake.raw(LANDED_RECORDS), lake.streamed(NORMALIZED_EVENTS), lake.quality(MALFORMED_LINES)
-    await_all(start_landing(lake, stream_table(lake.raw(source))))
-    landed.recover_partitions()
+    land_log(lake, source).awaitTermination()
+    lake.raw(LANDED_RECORDS).recover_partitions()
+
+    start_normalizing(lake, stream_landed_records(lake)).awaitTermination()
+    lake.streamed(NORMALIZED_RECORDS).recover_partitions()
 
-    lines = stream_files(lake.spark, landed.folder, LANDED_LINE, "text").withColumnRenamed("line_text", "data")
-    dated = normalize_records(lines, keep=INGEST_COLUMNS).withColumn("event_date", utc_date(F.col("event_timestamp")))
-    await_all(
-        [
-            append_table(lake, dated, events, BY_EVENT_DATE),
-            append_table(lake, with_event(lines).where(~is_event()).drop("event"), malformed, INGEST_COLUMNS[:2]),
-        ]
-    )
-    events.recover_partitions()
-    malformed.recover_partitions()
-    return events.read().groupBy("event_date", "event_type").agg(F.count("*").alias("events"))
+    events = ingested_events(lake, NORMALIZED_RECORDS)
+    return events.groupBy("event_date", "event_type").agg(F.count("*").alias("events"))

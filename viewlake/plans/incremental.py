@@ -4,6 +4,7 @@ The bookmark is a streaming checkpoint. A run that stops before its commit is re
 and the output's commit log hides whatever files the stopped run left behind.
 """
 
+import uuid
 from collections import Counter
 from collections.abc import Sequence
 
@@ -26,23 +27,20 @@ INCREMENTAL_EVENTS = "incremental_events"
 def process_new_files(lake: Lake, source: str = PLAYER_EVENTS, target: str = INCREMENTAL_EVENTS) -> DataFrame:
     """Date the newly landed player events and append them to a table partitioned by ``event_date``.
 
-    Returns ``rows_added`` and ``rows_after`` for each date that this run added rows to.
+    Each row notes the ``run_id`` that added it. Returns ``rows_added`` and ``rows_after`` for each
+    date that this run added rows to.
     """
-    dated = with_epoch_date(stream_table(lake.raw(source)))
+    run_id = uuid.uuid4().hex[:12]
+    dated = with_epoch_date(stream_table(lake.raw(source)).withColumn("run_id", F.lit(run_id)))
     table = lake.streamed(target)
-    table.create(dated.schema, BY_EVENT_DATE)
-
-    def committed(sign: int) -> DataFrame:
-        # Read by path, a DataFrame keeps to the files that are committed at this moment.
-        return lake.spark.read.schema(dated.schema).parquet(table.folder).select("event_date", F.lit(sign).alias("sign"))
-
-    before = committed(-1)
     append_table(lake, dated, table, BY_EVENT_DATE).awaitTermination()
     table.recover_partitions()
+    # Read by path, the report keeps to the files that are committed at this moment.
     return (
-        before.union(committed(1))
+        lake.spark.read.schema(dated.schema)
+        .parquet(table.folder)
         .groupBy("event_date")
-        .agg(F.sum("sign").alias("rows_added"), F.count_if(F.col("sign") == 1).alias("rows_after"))
+        .agg(F.count_if(F.col("run_id") == run_id).alias("rows_added"), F.count("*").alias("rows_after"))
         .where(F.col("rows_added") > 0)
     )
 
@@ -72,5 +70,6 @@ def checked_copy(
             totals.update(progress.observedMetrics["quality"].asDict())
     if totals:
         counted = spark.range(1, numPartitions=1).select([F.lit(count).alias(name) for name, count in totals.items()])
-        rules.publish(rules.verdicts(counted, rows.schema, ruleset, max_failed_share), f"{output_path}/_quality", job_name)
+        results = rules.verdicts(counted, rows.schema, ruleset, max_failed_share)
+        rules.publish(results, f"{output_path}/_quality", job_name)
     return spark.read.schema(rows.schema).parquet(output_path)

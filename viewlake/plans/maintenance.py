@@ -11,12 +11,13 @@ from viewlake.events.redelivery import first_copy_by_content
 from viewlake.functions.text import whole_number
 from viewlake.functions.time import SECONDS_PER_DAY, epoch_date, ingest_date, midnight_epoch
 from viewlake.lake import Lake
+from viewlake.operators.columns import side_by_side
 from viewlake.operators.json_records import with_json_object
 from viewlake.plans.process import PROCESSED_EVENTS
 from viewlake.session import session_settings
 from viewlake.storage import Snapshot, materialize
 from viewlake.tables.catalog import DEFAULT_PARTITION, Table
-from viewlake.tables.rewrite import Rewriter, partitions_of, rows_in
+from viewlake.tables.rewrite import Rewriter, partitions_of, rows_in, settle
 from viewlake.tables.writer import BY_EVENT_DATE, write_table
 
 _UNDATED = {"event_date": None}
@@ -40,7 +41,10 @@ def repair_partitions(lake: Lake, table_name: str = PROCESSED_EVENTS) -> DataFra
 def backfill(
     lake: Lake, first_day: date, last_day: date, source: str = PLAYER_EVENTS, table_name: str = PROCESSED_EVENTS
 ) -> DataFrame:
-    """Rebuild a range of dates from the raw rows, now without redeliveries; report rows before and after."""
+    """Rebuild a range of dates from the raw rows, now without redeliveries; report rows before and after.
+
+    Rows that ``repair_default_partition`` moved to these dates stay, as no raw row is dated there for them.
+    """
     table = lake.processed(table_name)
     rewriter = Rewriter(table)
     before = materialize(table.read().groupBy("event_date").agg(F.count("*").alias("rows_before")))
@@ -50,10 +54,13 @@ def backfill(
     rebuilt = with_epoch_date(first_copy_by_content(lake.raw(source).read().where(in_range)))
     stored_days = partitions_of(before.where(F.col("event_date").between(first_day, last_day)), BY_EVENT_DATE)
     table.add_columns(rebuilt.schema)
+    if "date_source" in table.read().columns:
+        moved = rows_in(table, stored_days).where(F.col("date_source").isNotNull())
+        rebuilt = rebuilt.unionByName(moved, allowMissingColumns=True)
     rewriter.replace(rewriter.stage(rebuilt), stored_days)
 
     after = table.read().groupBy("event_date").agg(F.count("*").alias("rows_after"))
-    return _side_by_side(before, after)
+    return side_by_side(before, after, "event_date")
 
 
 def repair_default_partition(lake: Lake, table_name: str = PROCESSED_EVENTS) -> DataFrame:
@@ -62,15 +69,15 @@ def repair_default_partition(lake: Lake, table_name: str = PROCESSED_EVENTS) ->
     The rows are appended, so their dates' other files stay as they are. Each notes the file and
     row it came from, which lets a repair that was stopped skip the rows it had already moved.
     """
-    table = _managed(lake, table_name)
-    Rewriter(table)
+    table = lake.processed(table_name)
+    settle(table)
     undated = table.read().where(F.col("event_date").isNull())
     origin = F.concat_ws("#", "_metadata.file_name", "_metadata.row_index")
     dated = Snapshot(with_fallback_date(undated.withColumn("moved_from", origin)))
     table.add_columns(dated.rows.schema)
     moved = rows_in(table, partitions_of(dated.rows, BY_EVENT_DATE)).where(F.col("moved_from").isNotNull())
     write_table(dated.rows.join(moved, "moved_from", "left_anti"), table, mode="append")
-    table.drop_partitions([_UNDATED])
+    table.clear_partitions([_UNDATED])
     dated.discard()
     return table.read().where(F.col("date_source").isNotNull())
 
@@ -118,7 +125,7 @@ def compact(lake: Lake, table_name: str = PROCESSED_EVENTS, max_rows_per_file: i
         with session_settings(lake.spark, {"spark.sql.files.maxRecordsPerFile": str(max_rows_per_file)}):
             rewriter.replace(staged, arrange=one_task_per_file)
     after = _file_counts(table).select("event_date", "row_count", F.col("files").alias("files_after"))
-    report = _side_by_side(before.select("event_date", F.col("files").alias("files_before")), after)
+    report = side_by_side(before.select("event_date", F.col("files").alias("files_before")), after, "event_date")
     return report.select("event_date", "row_count", "files_before", "files_after")
 
 
@@ -127,7 +134,9 @@ def purge_expired(lake: Lake, as_of: date, keep_days: int = 30, table_name: str
 
     Whole dates go by dropping their partitions. Undated rows are judged by the day they landed.
     """
-    table = _managed(lake, table_name)
+    table = lake.processed(table_name)
+    if not table.is_managed():
+        raise ValueError(f"{table_name} is an external table; only files that the catalog owns are ever dropped")
     rewriter = Rewriter(table)
     first_kept = as_of - timedelta(days=keep_days)
     before = materialize(table.read().groupBy("event_date").agg(F.count("*").alias("rows_before")))
@@ -140,14 +149,7 @@ def purge_expired(lake: Lake, as_of: date, keep_days: int = 30, table_name: str
 
     after = table.read().groupBy("event_date").agg(F.count("*").alias("rows_kept"))
     deleted = F.col("rows_before") - F.col("rows_kept")
-    return _side_by_side(before, after).select("event_date", deleted.alias("rows_deleted"), "rows_kept")
-
-
-def _managed(lake: Lake, table_name: str) -> Table:
-    table = lake.processed(table_name)
-    if not table.is_managed():
-        raise ValueError(f"{table_name} is an external table; only files that the catalog owns are ever dropped")
-    return table
+    return side_by_side(before, after, "event_date").select("event_date", deleted.alias("rows_deleted"), "rows_kept")
 
 
 def _file_counts(table: Table) -> DataFrame:
@@ -155,9 +157,3 @@ def _file_counts(table: Table) -> DataFrame:
     return files.groupBy("event_date").agg(
         F.sum("count").alias("row_count"), F.count("*").alias("files"), F.max("count").alias("largest")
     )
-
-
-def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Line up two sets of counts by ``event_date``, null included, with 0 where one lacks the date."""
-    both = before.unionByName(after, allowMissingColumns=True).fillna(0)
-    return both.groupBy("event_date").agg(*[F.sum(name).alias(name) for name in both.drop("event_date").columns])

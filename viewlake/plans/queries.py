@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewlake.events.model import APP_EVENTS, LOG, PLAYER_EVENTS, TITLES
 from viewlake.lake import Lake
 from viewlake.plans import curate, end_to_end, incremental, maintenance, process, schema_drift, sql_file
-from viewlake.sources.datasets import scratch_lake
+from viewlake.sources.datasets import load, scratch_lake
 from viewlake.tables.catalog import inventory
 
 
@@ -39,8 +39,8 @@ def write_by_date_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_on_date(spark: SparkSession, data_dir: str, day: date = date(2026, 1, 27)) -> DataFrame:
     """One day's player events, read from that day's partition alone."""
-    events = raw_to_processed(spark, data_dir).where(F.col("event_date") == day)
-    return events.select("user_id", "profile_id", "title_id", "event_type", "event_ts", "device_type", "country", "event_date")
+    sent = ["user_id", "profile_id", "title_id", "event_type", "event_ts", "device_type", "country"]
+    return raw_to_processed(spark, data_dir).where(F.col("event_date") == day).select(*sent, "event_date")
 
 
 def daily_user_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,11 @@ def daily_user_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate.daily_user_title(scratch_lake(spark, data_dir, APP_EVENTS))
 
 
+def daily_latest_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App activity per day, user and title, with the device of the latest event next to the alphabetically last."""
+    return curate.user_title_activity(load(spark, data_dir, APP_EVENTS), with_latest_device=True)
+
+
 def curated_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's headline numbers, from the curated table."""
     return curate.daily_metrics(scratch_lake(spark, data_dir, APP_EVENTS))

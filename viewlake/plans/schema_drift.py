@@ -1,15 +1,19 @@
 """Two answers to clients that start sending new fields: grow the table, or keep it and log them."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlake.events.model import APP_EVENT, LOG, PLAYER_EVENT
+from viewlake.events.records import field, is_event, with_event
 from viewlake.functions.json_values import json_as
-from viewlake.functions.text import whole_number
+from viewlake.functions.text import typed_text
 from viewlake.functions.time import utc_date
 from viewlake.lake import Lake
-from viewlake.operators.json_records import with_json_fields
+from viewlake.operators.json_records import LAST_FIELD_WINS, with_json_fields, with_json_value
+from viewlake.session import session_settings
 from viewlake.sources.crawler import column_candidates, describe_fields
 from viewlake.tables.catalog import quote_name
 from viewlake.tables.writer import write_table
@@ -22,6 +26,7 @@ FIXED_SCHEMA = T.StructType(
     [*APP_EVENT, *(PLAYER_EVENT[name] for name in ("event_ts", "playback_position_sec", "total_duration_sec"))]
 )
 
+_BY_ARRIVAL_DATE = ("arrival_date",)
 _OWN_COLUMNS = ["sequence_number", "rescued_fields", "delivery_no"]
 _PLAIN_KINDS = (["bigint"], ["double"], ["bigint", "double"], ["boolean"], ["string"])
 
@@ -34,23 +39,31 @@ def append_evolving(lake: Lake, records: DataFrame, delivery_no: int, target: st
     earlier files are never rewritten and a delivery can be loaded again.
     """
     table = lake.processed(target)
-    parsed = with_json_fields(records, "fields", F.col("data")).where(F.col("fields").isNotNull())
     known = table.read().drop(*_OWN_COLUMNS).schema if table.exists() else []
-    types = {field.name: field.dataType for field in known}
-    for found in column_candidates(describe_fields(parsed), [*_OWN_COLUMNS, *types]):
-        types[found.column_name] = T.DataType.fromDDL(found.data_type if found.kinds in _PLAIN_KINDS else "variant")
+    types = {column.name: column.dataType for column in known}
+    with session_settings(lake.spark, LAST_FIELD_WINS):
+        parsed = with_json_fields(records, "fields", F.col("data")).where(F.col("fields").isNotNull())
+        for found in column_candidates(describe_fields(parsed), [*_OWN_COLUMNS, *types]):
+            types[found.column_name] = T.DataType.fromDDL(found.data_type if found.kinds in _PLAIN_KINDS else "variant")
+        rows = _in_columns(parsed, types).withColumn("delivery_no", F.lit(delivery_no))
+        return write_table(rows, table, ["delivery_no"], clustered=True)
+
 
+def _in_columns(parsed: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
+    """Spread the map ``fields`` over typed columns, and rescue the values that none of them takes."""
     fields = F.col("fields")
-    typed = parsed.withColumn("typed", F.struct(*[json_as(fields[name], kind).alias(name) for name, kind in types.items()]))
-    placed = F.array_compact(F.array(F.lit(None), *[F.when(F.col("typed")[name].isNotNull(), name) for name in types]))
-    misfits = F.map_filter(fields, lambda name, value: ~F.is_variant_null(value) & ~F.array_contains("placed", name))
-    rows = typed.withColumn("placed", F.explode(F.array(placed.cast("array<string>")))).select(
-        "sequence_number",
-        "typed.*",
-        F.transform_values(misfits, lambda _, value: F.to_json(value)).alias("rescued_fields"),
-        F.lit(delivery_no).alias("delivery_no"),
+    typed = F.struct(*[json_as(fields[name], data_type).alias(name) for name, data_type in types.items()])
+    is_placed = {name: F.col("typed")[name].isNotNull() for name in types}
+    placed_count = sum((flag.cast("int") for flag in is_placed.values()), F.lit(0))
+    placed_names = F.array(F.lit(None).cast("string"), *[F.when(flag, name) for name, flag in is_placed.items()])
+
+    def is_misfit(name: Column, value: Column) -> Column:
+        return ~F.is_variant_null(value) & ~F.array_contains(placed_names, name).eqNullSafe(True)
+
+    rescued = F.transform_values(F.map_filter(fields, is_misfit), lambda _, value: F.to_json(value))
+    return parsed.withColumn("typed", typed).select(
+        "sequence_number", "typed.*", F.when(placed_count < F.size(fields), rescued).alias("rescued_fields")
     )
-    return write_table(rows, table, ["delivery_no"])
 
 
 def sent_value(stored: DataFrame, name: str) -> Column:
@@ -65,25 +78,24 @@ def load_fixed_schema(lake: Lake, source: str = LOG, target: str = FIXED_EVENTS)
     Returns the drift log: records and first sequence number per arrival date and unknown field.
     """
     table = lake.processed(target)
-    table.create(T.StructType([*FIXED_SCHEMA, T.StructField("arrival_date", T.DateType())]), ["arrival_date"])
+    table.create(T.StructType([*FIXED_SCHEMA, T.StructField("arrival_date", T.DateType())]), _BY_ARRIVAL_DATE)
     schema = table.read().drop("arrival_date").schema
-    parsed = (
-        with_json_fields(lake.raw(source).read(), "fields", F.col("data"))
-        .where(F.col("fields").isNotNull())
-        .withColumn("arrival_date", utc_date(F.col("arrival_ts")))
-    )
+    records = lake.raw(source).read().withColumn("arrival_date", utc_date(F.col("arrival_ts")))
+
+    columns = [typed_text(field(column.name), column.dataType).alias(column.name) for column in schema]
+    events = with_event(records, *schema.names).where(is_event()).select(*columns, "arrival_date")
+    write_table(events, table, _BY_ARRIVAL_DATE, new_columns="log", clustered=True)
+
+    drift = unknown_fields(records, schema.names)
+    return write_table(drift, lake.quality(DRIFT_LOG), _BY_ARRIVAL_DATE).select(drift.columns)
 
-    def column(field: T.StructField) -> Column:
-        value = F.col("fields")[field.name]
-        if isinstance(field.dataType, T.IntegralType):
-            return whole_number(value.cast("string"), field.dataType.simpleString()).alias(field.name)
-        return value.try_cast(field.dataType).alias(field.name)
 
-    write_table(parsed.select(*map(column, schema), "arrival_date"), table, ["arrival_date"], new_columns="log")
-    unknown_fields = F.array_except(F.map_keys("fields"), F.lit(schema.names))
-    drift = (
-        parsed.select("arrival_date", "sequence_number", F.explode(unknown_fields).alias("field_name"))
+def unknown_fields(records: DataFrame, known: Sequence[str]) -> DataFrame:
+    """Count per ``arrival_date`` the events that have each top-level field outside ``known``."""
+    parsed = with_json_value(records, "fields", F.col("data"), T.MapType(T.StringType(), T.StringType()))
+    return (
+        parsed.withColumn("field_name", F.explode(F.array_distinct(F.map_keys("fields"))))
+        .where(~F.col("field_name").isin(*known))
         .groupBy("arrival_date", "field_name")
         .agg(F.count("*").alias("records"), F.min("sequence_number").alias("first_sequence_number"))
     )
-    return write_table(drift, lake.quality(DRIFT_LOG), ["arrival_date"]).select(drift.columns)

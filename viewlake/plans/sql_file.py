@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 
 from viewlake import storage
 from viewlake.lake import Lake
+from viewlake.session import session_settings
 from viewlake.tables.catalog import quote_name
 from viewlake.tables.writer import write_table
 
+_STANDARD_SQL = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+
 
 def saved_report(name: str) -> str:
     """Return the text of one of the SQL files in ``viewlake/plans/reports``."""
@@ -16,24 +19,31 @@ def saved_report(name: str) -> str:
 
 
 def run_sql(lake: Lake, query: str, target: str) -> DataFrame:
-    """Run a query with the lake's database as the default, and store its result as a curated table.
+    """Run a query with the lake's database as the default, and store its result as the table ``target``.
 
-    Unqualified names therefore mean the lake's tables, whichever database the session is in.
+    Unqualified names therefore mean the lake's tables, whichever database the session is in. Names
+    may be written in double quotes, as in standard SQL.
     """
     catalog = lake.spark.catalog
     previous = catalog.currentDatabase()
     catalog.setCurrentDatabase(quote_name(lake.database))
     try:
-        # As a subquery the text can only read: a statement that changes data does not parse there.
-        result = lake.spark.sql(f"SELECT * FROM (\n{query.strip().removesuffix(';')}\n)")
+        with session_settings(lake.spark, _STANDARD_SQL):
+            # As a subquery the text can only read: a statement that changes data does not parse there.
+            result = lake.spark.sql(f"SELECT * FROM (\n{query.strip().removesuffix(';')}\n)")
     finally:
         catalog.setCurrentDatabase(previous)
-    return write_table(result, lake.curated(target), partition_by=()).select(*map(quote_name, result.columns))
+    table = lake.report(target)
+    if table.exists() and table.location() != storage.absolute(lake.spark, table.folder):
+        raise ValueError(f"{target} is a table and no stored report; choose another name for the result")
+    if table.exists() and table.read().dtypes != result.dtypes:
+        table.unregister()
+    return write_table(result, table, partition_by=())
 
 
 def run_sql_file(lake: Lake, path: str, target: str) -> DataFrame:
-    """Run the query in a file and store its result as a curated table, replacing the last result."""
-    query = storage.read_control_file(lake.spark, path)
+    """Run the query in a file and store its result as the table ``target``, replacing the last result."""
+    query = storage.read_text(lake.spark, path)
     if query is None:
         raise FileNotFoundError(path)
     return run_sql(lake, query, target)

@@ -6,46 +6,46 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.events.enrich import enrich
 from viewlake.events.model import APP_EVENTS
-from viewlake.functions.time import ingest_date
+from viewlake.functions.time import ingest_date, landed_between
 from viewlake.lake import Lake
 from viewlake.quality import rules
-from viewlake.quality.rulesets import app_event_rules, essential_rules
+from viewlake.quality.rulesets import app_event_rules
 from viewlake.storage import materialize
-from viewlake.tables.writer import write_table
+from viewlake.tables.writer import BY_INGEST_DATE, write_table
 
 HISTORY = "quality_history"
 ROW_OUTCOMES = "row_outcomes"
 FAILED_ROWS = "failed_rows"
-PUBLISHED_EVENTS = "published_events"
-QUARANTINED_EVENTS = "quarantined_events"
 
 
 def check_quality(
     lake: Lake,
     source: str = APP_EVENTS,
+    since: date | None = None,
     max_failed_share: float = 0.01,
     on_failure: Literal["report", "fail", "quarantine"] = "report",
 ) -> DataFrame:
     """Judge app events by the ruleset, append the verdicts to the history and return them.
 
-    Besides reporting, the job can stop on a failed rule or copy the failing rows to a table.
+    Looks at the events that landed from ``since`` on, or at all. Besides reporting, the job can
+    stop on a failed rule or copy the failing rows to a table.
     """
-    events = lake.raw(source).read()
+    events = lake.raw(source).read().where(landed_between(since, None))
     results = materialize(rules.evaluate(events, app_event_rules(), max_failed_share))
     rules.publish(results, lake.quality(HISTORY), context=source)
     if on_failure == "fail":
         rules.raise_on_failure(results, source)
     elif on_failure == "quarantine":
         failed_rows = _outcomes_by_delivery(events).where(F.col("row_outcome") == rules.FAILED)
-        write_table(failed_rows, lake.quality(FAILED_ROWS), ["ingest_date"])
+        write_table(failed_rows, lake.quality(FAILED_ROWS), BY_INGEST_DATE)
     return results
 
 
-def mark_rows(lake: Lake, source: str = APP_EVENTS) -> DataFrame:
-    """Store every app event with the rules that it fails, by ingest date, and return that table."""
-    return write_table(_outcomes_by_delivery(lake.raw(source).read()), lake.quality(ROW_OUTCOMES), ["ingest_date"])
+def mark_rows(lake: Lake, source: str = APP_EVENTS, since: date | None = None) -> DataFrame:
+    """Store app events with the rules that they fail, replacing the ingest dates from ``since`` on, or all."""
+    events = lake.raw(source).read().where(landed_between(since, None))
+    return write_table(_outcomes_by_delivery(events), lake.quality(ROW_OUTCOMES), BY_INGEST_DATE, clustered=True)
 
 
 def daily_rule_failures(app_events: DataFrame) -> DataFrame:
@@ -53,42 +53,5 @@ def daily_rule_failures(app_events: DataFrame) -> DataFrame:
     return rules.failures_by_rule(_outcomes_by_delivery(app_events), "ingest_date")
 
 
-def gated_publish(
-    lake: Lake, source: str = APP_EVENTS, max_bad_share: float = 0.05, since: date | None = None
-) -> DataFrame:
-    """Publish each ingest date's delivery if it is good enough, and report what became of its rows.
-
-    Rows without user, title or time are quarantined, and so is all of a delivery in which they
-    exceed ``max_bad_share``. Published rows lie under their event date and then their ingest
-    date, so deliveries (those from ``since`` on, or all) can be run again without touching others.
-    """
-    events = lake.raw(source).read().withColumn("ingest_date", ingest_date())
-    if since:
-        events = events.where(F.col("ingest_date") >= since)
-    judged = rules.with_outcomes(events, essential_rules())
-    is_bad = F.col("row_outcome") == rules.FAILED
-    deliveries = materialize(
-        judged.groupBy("ingest_date").agg(F.count("*").alias("total_rows"), F.count_if(is_bad).alias("bad_rows"))
-    )
-    too_bad = F.col("bad_rows") / F.col("total_rows") > max_bad_share
-    status = {str(day): held for day, held in deliveries.select("ingest_date", too_bad).collect()}
-    is_held = F.col("ingest_date").isin([date.fromisoformat(day) for day, held in status.items() if held])
-
-    published, quarantined = lake.processed(PUBLISHED_EVENTS), lake.processed(QUARANTINED_EVENTS)
-    reason = F.when(is_bad, F.col("failed_rules")).otherwise("delivery_held")
-    # An earlier run may have decided otherwise; withdraw what this run will not overwrite.
-    for table, if_held in ((published, True), (quarantined, False)):
-        if table.exists():
-            table.drop_partitions([part for part in table.partitions() if status.get(part["ingest_date"]) is if_held])
-    write_table(judged.where(is_held | is_bad).select(*events.columns, reason.alias("reason")), quarantined, ["ingest_date"])
-    write_table(enrich(judged.where(~is_held & ~is_bad).select(events.columns)), published, ["event_date", "ingest_date"])
-
-    report = deliveries.withColumn("status", F.when(too_bad, "held").otherwise("published"))
-    for name, table in (("published_rows", published), ("quarantined_rows", quarantined)):
-        stored = table.read().groupBy("ingest_date").agg(F.count("*").alias(name))
-        report = report.join(stored, "ingest_date", "left").fillna({name: 0})
-    return report
-
-
 def _outcomes_by_delivery(app_events: DataFrame) -> DataFrame:
     return rules.with_outcomes(app_events, app_event_rules()).withColumn("ingest_date", ingest_date())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewlake.events.model import LOG
+from viewlake.events.model import ACCEPTED, DEAD_LETTER, LOG
 from viewlake.events.records import TIME_FIELDS, field, is_event, record_time, with_event
 from viewlake.functions.json_values import json_elements, json_string
 from viewlake.functions.text import is_blank
@@ -22,7 +22,6 @@ from viewlake.tables.rewrite import Rewriter, partitions_of, rows_in
 from viewlake.tables.writer import write_table
 
 SORTED_RECORDS = "sorted_records"
-ACCEPTED, DEAD_LETTER = "accepted", "dead_letter"
 
 _PARTITION_BY = ("verdict", "arrival_date")
 
@@ -45,7 +44,7 @@ def unwrap(records: DataFrame) -> DataFrame:
     """
     wrapped = records.where(F.col("data").rlike(r'^\s*["\[]')).drop("item_no", "wrapping")
     elements = json_elements(F.col("value"))
-    contents = F.coalesce(F.transform(elements, lambda element: F.to_json(element)), F.array(json_string(F.col("value"))))
+    contents = F.coalesce(F.transform(elements, lambda item: F.to_json(item)), F.array(json_string(F.col("value"))))
     items = with_json_value(wrapped, "value", F.col("data"), T.VariantType()).select(
         *wrapped.drop("data").columns,
         F.when(elements.isNotNull(), "array").otherwise("string").alias("wrapping"),
@@ -70,7 +69,8 @@ def split_log(lake: Lake, source: str = LOG, since: date | None = None) -> DataF
             "arrival_date": utc_date(F.col("arrival_ts")),
         }
     )
-    return write_table(judged, lake.quality(SORTED_RECORDS), _PARTITION_BY).where(F.col("verdict") == DEAD_LETTER)
+    stored = write_table(judged, lake.quality(SORTED_RECORDS), _PARTITION_BY, clustered=True)
+    return stored.where(F.col("verdict") == DEAD_LETTER)
 
 
 def replay(lake: Lake) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Health of the player events: undated rows, freshness and unusual days."""
+"""Health of the player events: undated rows, freshness, lateness and unusual days."""
 
 from datetime import date
 
@@ -56,6 +56,23 @@ def health(player_events: DataFrame, as_of: date, recent_days: int = 7) -> DataF
     )
 
 
+def late_arrivals(player_events: DataFrame) -> DataFrame:
+    """Count each date's events by how many days later they landed, which tells how far back reruns must reach."""
+    delay = F.datediff(ingest_date(), "event_date")
+    return (
+        with_epoch_date(player_events.where(is_usable_epoch(F.col("event_ts"))))
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(delay < 0).alias("landed_early"),
+            F.count_if(delay == 0).alias("landed_same_day"),
+            F.count_if(delay == 1).alias("landed_next_day"),
+            F.count_if(delay > 1).alias("landed_later"),
+            F.max(delay).alias("max_delay_days"),
+        )
+    )
+
+
 def volume_anomalies(player_events: DataFrame, baseline_days: int = 7, max_deviations: float = 3.0) -> DataFrame:
     """Flag days whose event count is far from the mean of the days before.
 
@@ -64,11 +81,9 @@ def volume_anomalies(player_events: DataFrame, baseline_days: int = 7, max_devia
     daily = (
         with_epoch_date(player_events)
         .groupBy("event_date")
-        .agg(F.count("*").alias("events"), F.min(ingest_date()).alias("first_day"), F.max(ingest_date()).alias("last_day"))
-    )
-    calendar = daily.agg(F.sequence(F.min("first_day"), F.max("last_day")).alias("days")).select(
-        F.explode("days").alias("event_date")
+        .agg(F.count("*").alias("events"), F.min(ingest_date()).alias("first"), F.max(ingest_date()).alias("last"))
     )
+    calendar = daily.agg(F.explode(F.sequence(F.min("first"), F.max("last"))).alias("event_date"))
     age = F.col("age")
     # Sums of whole numbers keep the comparison exact when a day lies right on the threshold.
     earlier = F.when(age > 0, F.col("events").cast("decimal(15,0)"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewlake.events.model import APP_EVENT, APP_EVENTS, LOG, PLAYER_EVENTS
 from viewlake.events.records import with_event
-from viewlake.quality import checks, dead_letters, delivery, monitoring
+from viewlake.plans.process import raw_to_processed
+from viewlake.quality import checks, dead_letters, delivery, gate, monitoring, verification
 from viewlake.quality.profile import profile_columns
 from viewlake.sources.datasets import load, scratch_lake
 
@@ -28,7 +29,7 @@ def dq_failures_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each day's delivery at the quality gate."""
-    return checks.gated_publish(scratch_lake(spark, data_dir, APP_EVENTS))
+    return gate.gated_publish(scratch_lake(spark, data_dir, APP_EVENTS))
 
 
 def dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +74,15 @@ def reconcile_stream_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_lag_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and delay of each shard of the log, per day."""
     return delivery.lag_by_shard(load(spark, data_dir, LOG))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their date player events land, per event date."""
+    return monitoring.late_arrivals(load(spark, data_dir, PLAYER_EVENTS))
+
+
+def verify_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each date of a freshly built processed table holds exactly the raw rows of that date."""
+    lake = scratch_lake(spark, data_dir, PLAYER_EVENTS)
+    raw_to_processed(lake)
+    return verification.verify_processed(lake)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewlake.operators.columns import with_column_once
 from viewlake.tables.catalog import Table
 from viewlake.tables.writer import write_parquet, write_table
 
@@ -76,7 +77,7 @@ def with_outcomes(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     row_rules = sorted((rule for rule in rules if isinstance(rule, RowRule)), key=lambda rule: rule.name)
     failed_rules = F.concat_ws(",", *[F.when(rule.fails(), rule.name) for rule in row_rules])
     outcome = F.when(F.col("failed_rules") == "", PASSED).otherwise(FAILED)
-    return frame.withColumn("failed_rules", failed_rules).withColumn("row_outcome", outcome)
+    return with_column_once(frame, "failed_rules", failed_rules).withColumn("row_outcome", outcome)
 
 
 def failures_by_rule(outcomes: DataFrame, *keys: Column | str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlake.functions.json_values import json_kind
-from viewlake.operators.json_records import with_json_fields
+from viewlake.operators.json_records import LAST_FIELD_WINS, with_json_fields
+from viewlake.session import session_settings
 from viewlake.storage import materialize
 from viewlake.tables.catalog import Table, create_database
 
@@ -20,7 +21,8 @@ def crawl(table: Table) -> DataFrame:
     """
     lines = table.spark.read.text(table.folder)
     partition_fields = lines.schema.fields[1:]
-    found = materialize(describe_fields(with_json_fields(lines, "fields", F.col("value"))))
+    with session_settings(table.spark, LAST_FIELD_WINS):
+        found = materialize(describe_fields(with_json_fields(lines, "fields", F.col("value"))))
     reserved = [field.name for field in partition_fields]
     fields = [T.StructField(row.column_name, _column_type(row)) for row in column_candidates(found, reserved)]
     create_database(table.spark, table.database)
@@ -32,18 +34,19 @@ def crawl(table: Table) -> DataFrame:
 def describe_fields(records: DataFrame) -> DataFrame:
     """Sum up each field in the map column ``fields``: how often it is filled, and with which kinds."""
     kind, kinds = F.col("kind"), F.col("kinds")
-    nested_value = F.when(kind.isin("struct", "array"), F.col("value"))
-    data_type = (
-        F.when(F.size(kinds) == 1, F.get(kinds, 0)).when(kinds == F.lit(["bigint", "double"]), "double").otherwise("string")
-    )
+    is_numeric = kinds == F.lit(["bigint", "double"])
+    data_type = F.when(F.size(kinds) == 1, F.get(kinds, 0)).when(is_numeric, "double").otherwise("string")
     return (
         records.select(F.explode("fields").alias("column_name", "value"))
         .withColumn("kind", json_kind(F.col("value")))
+        # A plain count comes first, so that the slower aggregates below see few rows.
+        .groupBy("column_name", kind, F.when(kind.isin("struct", "array"), F.col("value").cast("string")).alias("json"))
+        .agg(F.count(kind).alias("filled_records"))
         .groupBy("column_name")
         .agg(
-            F.count(kind).alias("filled_records"),
+            F.sum("filled_records").alias("filled_records"),
             F.sort_array(F.collect_set(kind)).alias("kinds"),
-            F.schema_of_variant_agg(nested_value).alias("nested_type"),
+            F.schema_of_variant_agg(F.try_parse_json("json")).alias("nested_type"),
         )
         .withColumn("data_type", data_type)
     )

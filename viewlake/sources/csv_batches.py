@@ -1,13 +1,14 @@
 """CSV batches with a header line and one record per line."""
 
 import csv
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlake.events.model import CSV_EVENT
-from viewlake.functions.text import DECIMAL_NUMBER, whole_number
+from viewlake.functions.text import DECIMAL_NUMBER, typed_text, whole_number
 from viewlake.lake import Lake
 from viewlake.tables.writer import write_table
 
@@ -30,34 +31,49 @@ def load_csv_events(lake: Lake, folder: str, schema: T.StructType = CSV_EVENT) -
         F.col(schema.names[0]).alias("first_field"),
         F.md5(F.lit(folder)).alias("load_id"),
     )
-    write_table(rejected, lake.quality(REJECTED_LINES), ["load_id"])
-    return records.where(F.col("rejected_line").isNull()).select([_typed(field).alias(field.name) for field in schema])
+    write_table(rejected, lake.quality(REJECTED_LINES), ["load_id"], clustered=True)
+    columns = [typed_text(F.col(field.name), field.dataType).alias(field.name) for field in schema]
+    return records.where(F.col("rejected_line").isNull()).select(columns)
 
 
-def infer_column_types(spark: SparkSession, folder: str, width: int = 0) -> DataFrame:
+def infer_column_types(spark: SparkSession, folder: str, header: Sequence[str | None] | None = None) -> DataFrame:
     """Give each column the narrowest of int, bigint, double and string that fits all its values.
 
-    Columns are named after the most frequent header, whose number of fields is also the default
-    ``width``. Records of another width are ignored. All columns are judged in one aggregation.
+    Columns are named after ``header``, by default the files' most frequent one. Records with
+    another number of fields are ignored. All columns are judged in one aggregation.
     """
-    header = _most_frequent_header(spark, folder)
-    names = [f"field_{number}" for number in range(width or len(header))]
-    if not names:
+    header = header or most_frequent_header(_first_lines(spark, folder))
+    if not header:
         raise ValueError(f"No CSV header under {folder}")
-    records = _read_as_text(spark, folder, names).where(F.col("rejected_line").isNull())
+    fields = [f"field_{at}" for at in range(len(header))]
+    records = _read_as_text(spark, folder, fields).where(F.col("rejected_line").isNull())
     type_names = F.lit(list(_TYPES_BY_WIDTH))
     columns = [
         F.struct(
             F.lit(at + 1).alias("column_no"),
-            F.lit(header[at] if at < len(header) else None).cast("string").alias("column_name"),
-            F.coalesce(F.get(type_names, F.max(_type_width(F.col(name)))), F.lit("string")).alias("data_type"),
-            F.count(name).alias("filled_values"),
+            F.lit(header[at]).cast("string").alias("column_name"),
+            F.coalesce(F.get(type_names, F.max(_type_width(F.col(field)))), F.lit("string")).alias("data_type"),
+            F.count(field).alias("filled_values"),
         )
-        for at, name in enumerate(names)
+        for at, field in enumerate(fields)
     ]
     return records.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def most_frequent_header(first_lines: DataFrame, width: int = 0) -> list[str | None]:
+    """Split the most frequent ``line_text`` into column names, cut or padded with None to ``width`` if given."""
+    best = first_lines.groupBy("line_text").count().orderBy(F.desc("count"), "line_text").first()
+    names = [name or None for name in next(csv.reader([best.line_text]))] if best else []
+    return (names + [None] * width)[:width] if width else names
+
+
+def _first_lines(spark: SparkSession, folder: str) -> DataFrame:
+    lines = spark.read.text(folder, recursiveFileLookup=True).where(F.col("_metadata.file_block_start") == 0)
+    # Within a task, generated ids rise in the order in which lines are read.
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_id"))
+    return numbered.groupBy("file_path").agg(F.min_by("value", "line_id").alias("line_text"))
+
+
 def _read_as_text(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     """Read every field as text, so that only a wrong field count fills ``rejected_line``."""
     schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, "rejected_line")])
@@ -66,12 +82,6 @@ def _read_as_text(spark: SparkSession, folder: str, names: list[str]) -> DataFra
     return spark.read.options(columnNameOfCorruptRecord="rejected_line", **options).csv(folder, schema=schema)
 
 
-def _typed(field: T.StructField) -> Column:
-    if isinstance(field.dataType, T.IntegralType):
-        return whole_number(F.trim(field.name), field.dataType.simpleString())
-    return F.col(field.name).try_cast(field.dataType)
-
-
 def _type_width(value: Column) -> Column:
     """Return the place in ``_TYPES_BY_WIDTH`` of the first type that fits a value."""
     number = whole_number(value)
@@ -79,12 +89,3 @@ def _type_width(value: Column) -> Column:
         F.when(number.isNotNull(), number.try_cast("int").isNull().cast("int")),
         F.when(value.rlike(DECIMAL_NUMBER), 2).when(value.isNotNull(), 3),
     )
-
-
-def _most_frequent_header(spark: SparkSession, folder: str) -> list[str | None]:
-    lines = spark.read.text(folder, recursiveFileLookup=True).where(F.col("_metadata.file_block_start") == 0)
-    # Within a task, generated ids rise in the order in which lines are read.
-    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_id"))
-    headers = numbered.groupBy("file_path").agg(F.min_by("value", "line_id").alias("header"))
-    best = headers.groupBy("header").count().orderBy(F.desc("count"), "header").first()
-    return [name or None for name in next(csv.reader([best.header]))] if best else []

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from viewlake import storage
 from viewlake.tables.catalog import Table
@@ -15,22 +16,19 @@ def stream_files(
     spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet", batch_bytes: int = 0
 ) -> DataFrame:
     """Stream the files of a folder, oldest first. ``batch_bytes`` bounds the input of a micro-batch."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if storage.is_file(spark, path):
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
-    return reader.load(path)
+    return _file_reader(spark, batch_bytes).load(path, file_format, schema)
 
 
-def stream_table(table: Table) -> DataFrame:
-    """Stream the files of a catalog table."""
+def stream_table(table: Table, batch_bytes: int = 0) -> DataFrame:
+    """Stream the files of a catalog table, oldest first."""
     location = table.location()
     if storage.is_file(table.spark, location):
-        return stream_files(table.spark, location, table.read().schema, table.file_format())
-    return table.spark.readStream.table(table.qualified_name)
+        return stream_files(table.spark, location, table.read().schema, table.file_format(), batch_bytes)
+    return _file_reader(table.spark, batch_bytes).table(table.qualified_name)
 
 
 def stream_kafka_log(spark: SparkSession, servers: str, topic: str, batch_records: int = 0) -> DataFrame:
@@ -50,3 +48,7 @@ def kafka_to_log(messages: DataFrame) -> DataFrame:
         F.col("timestamp").alias("arrival_ts"),
         F.coalesce(F.col("value").cast("string"), F.lit("")).alias("data"),
     )
+
+
+def _file_reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else spark.readStream

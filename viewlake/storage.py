@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return Snapshot(frame).rows
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """Spell out a path with its file system. The catalog would resolve a relative one against its own folder."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     filesystem, path = _resolve(spark, location)
     return filesystem.isFile(path)
@@ -73,31 +80,19 @@ def make_folder(spark: SparkSession, location: str) -> None:
         filesystem.mkdirs(path)
 
 
-def read_control_file(spark: SparkSession, location: str) -> str | None:
+def read_text(spark: SparkSession, location: str) -> str | None:
     """Return the text of a small file, or None if there is no such file."""
     filesystem, path = _resolve(spark, location)
     if not filesystem.exists(path):
         return None
-    stream = filesystem.open(path)
-    try:
+    with closing(filesystem.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
-def write_control_file(spark: SparkSession, location: str, text: str) -> None:
-    """Update a small file so that readers see either the old text or the new one."""
+def write_text(spark: SparkSession, location: str, text: str) -> None:
     filesystem, path = _resolve(spark, location)
-    draft = path.suffix(f".{uuid.uuid4().hex}")
-    stream = filesystem.create(draft)
-    try:
+    with closing(filesystem.create(path)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(draft, path, options)
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Each ``start_`` function takes a lake and a streaming DataFrame and returns its running queries.
-With an ``interval`` they run until stopped; without one they catch up on what has arrived and end.
-Started again, they resume from their checkpoints without losing or repeating rows.
+Each ``start_`` function takes a lake and a streaming DataFrame and returns the running query.
+With an ``interval`` it runs until stopped; without one it catches up on what has arrived and ends.
+Started again, it resumes from its checkpoint without losing or repeating rows.
 """

@@ -19,8 +19,11 @@ GENRE_PLAYS = "live_genre_plays"
 TITLE_TRENDS = "live_title_trends"
 LOG_QUALITY = "live_log_quality"
 
+# These tables have a few rows per hour at most, so a month is small enough to rewrite for every batch.
+_BY_MONTH = ("month",)
 
-def start_daily_volume(lake: Lake, player_events: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+
+def start_daily_volume(lake: Lake, player_events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the numbers of events and plays per day current."""
 
     def summarize(batch: DataFrame) -> DataFrame:
@@ -31,10 +34,11 @@ def start_daily_volume(lake: Lake, player_events: DataFrame, interval: str | Non
         )
 
     combine = _adding_up("total_events", "plays")
-    return [maintain_table(lake, player_events.select("event_ts", "event_type"), lake.streamed(DAILY_VOLUME), ["month"], summarize, combine, interval)]
+    events = player_events.select("event_ts", "event_type")
+    return maintain_table(lake, events, DAILY_VOLUME, _BY_MONTH, summarize, combine, interval)
 
 
-def start_genre_plays(lake: Lake, player_events: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+def start_genre_plays(lake: Lake, player_events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the number of plays per hour and genre current; plays of unlisted titles count as unknown."""
 
     def summarize(batch: DataFrame) -> DataFrame:
@@ -51,12 +55,12 @@ def start_genre_plays(lake: Lake, player_events: DataFrame, interval: str | None
         )
 
     plays = _timed_plays(player_events)
-    return [maintain_table(lake, plays, lake.streamed(GENRE_PLAYS), ["month"], summarize, _adding_up("plays"), interval)]
+    return maintain_table(lake, plays, GENRE_PLAYS, _BY_MONTH, summarize, _adding_up("plays"), interval)
 
 
 def start_title_trends(
     lake: Lake, player_events: DataFrame, interval: str | None = None, window: str = "1 hour", slide: str = "15 minutes"
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep every title's views and rank in each sliding window current.
 
     All titles are kept, because late plays can lift any of them to the top.
@@ -80,12 +84,12 @@ def start_title_trends(
         return ranked(_adding_up("views")(rows.drop("trend_rank")))
 
     plays = _timed_plays(player_events).where(F.col("title_id").isNotNull())
-    return [maintain_table(lake, plays, lake.streamed(TITLE_TRENDS), ["window_date"], summarize, combine, interval)]
+    return maintain_table(lake, plays, TITLE_TRENDS, ["window_date"], summarize, combine, interval)
 
 
 def start_quality_alerts(
     lake: Lake, records: DataFrame, interval: str | None = None, max_malformed_share: float = 0.05
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep the log's hourly record counts current, with an alert on hours with too many malformed ones."""
 
     def with_alert(counts: DataFrame) -> DataFrame:
@@ -106,7 +110,8 @@ def start_quality_alerts(
     def combine(rows: DataFrame) -> DataFrame:
         return with_alert(_adding_up("records", "malformed", "missing_user")(rows.drop("alert")))
 
-    return [maintain_table(lake, records.select("arrival_ts", "data"), lake.streamed(LOG_QUALITY), ["month"], summarize, combine, interval)]
+    texts = records.select("arrival_ts", "data")
+    return maintain_table(lake, texts, LOG_QUALITY, _BY_MONTH, summarize, combine, interval)
 
 
 def _timed_plays(player_events: DataFrame) -> DataFrame:

@@ -1,66 +1,59 @@
 """From at-least-once delivery to one copy of each app event."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.events.model import APP_EVENT
 from viewlake.functions.time import ingest_time, iso_time, utc_date
 from viewlake.lake import Lake
 from viewlake.streaming.sinks import append_table, for_each_batch
-from viewlake.tables.rewrite import Change, partitions_of, rows_in
+from viewlake.tables.journal import Change
+from viewlake.tables.rewrite import partitions_of, rows_in
 from viewlake.tables.writer import BY_EVENT_DATE, write_table
 
 UNIQUE_EVENTS = "unique_events"
 RECENTLY_UNIQUE_EVENTS = "recently_unique_events"
 
 
-def start_dedupe(lake: Lake, app_events: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
+def start_dedupe(lake: Lake, app_events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append each distinct event once, however far apart its copies arrive.
 
-    Copies share their event date, so a batch is checked against the fingerprints in just those
-    partitions of the output. The stream keeps no state, and a retried batch finds its rows there.
+    Copies share their event date, so a batch is checked against just those partitions of the
+    output. The stream keeps no state, and a retried batch finds its own rows there.
     """
     events = app_events.select(APP_EVENT.names)
     table = lake.streamed(UNIQUE_EVENTS)
-    table.create(_fingerprinted(events).schema, BY_EVENT_DATE)
-    # A stop in mid-append can leave files in a partition that the catalog has not heard of.
+    table.create(_dated(events).schema, BY_EVENT_DATE)
+    # A stop in mid-append can leave files that the catalog has not heard of.
     table.recover_partitions()
 
     def append_unseen(batch: DataFrame, _: Change) -> None:
-        arrived, unseen = _fingerprinted(batch), _fingerprinted(batch.distinct())
+        unseen = batch.distinct()
         if table.partitions():
-            stored = rows_in(table, partitions_of(arrived, BY_EVENT_DATE)).select("fingerprint")
+            stored = rows_in(table, partitions_of(_dated(batch), BY_EVENT_DATE)).select(APP_EVENT.names)
             # Narrowing the stored side first lets Spark avoid shuffling it whenever the batch is small.
-            seen = stored.join(arrived, "fingerprint", "left_semi")
-            unseen = unseen.join(seen, "fingerprint", "left_anti")
-        write_table(unseen, table, mode="append")
+            unseen = unseen.subtract(stored.intersect(unseen))
+        write_table(_dated(unseen), table, mode="append")
 
-    return [for_each_batch(lake, events, table, append_unseen, interval)]
+    return for_each_batch(lake, events, table, append_unseen, interval)
 
 
 def start_recent_dedupe(
     lake: Lake, app_events: DataFrame, interval: str | None = None, horizon: str = "24 hours"
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Drop the copies that land within ``horizon`` of each other, using state and never reading the output.
 
     The watermark follows the ingest hour rather than the event time, so a client whose clock runs
     ahead cannot make other events late. The source must deliver rows in the order they landed.
     """
     unique = (
-        _fingerprinted(app_events)
-        .withColumn("landed_at", ingest_time())
+        app_events.withColumn("landed_at", ingest_time())
         .withWatermark("landed_at", horizon)
-        .dropDuplicatesWithinWatermark(["fingerprint"])
-        .select(*APP_EVENT.names, "event_date")
+        .dropDuplicatesWithinWatermark(APP_EVENT.names)
+        .select(APP_EVENT.names)
     )
-    return [append_table(lake, unique, lake.streamed(RECENTLY_UNIQUE_EVENTS), BY_EVENT_DATE, interval)]
+    return append_table(lake, _dated(unique), lake.streamed(RECENTLY_UNIQUE_EVENTS), BY_EVENT_DATE, interval)
 
 
-def _fingerprinted(app_events: DataFrame) -> DataFrame:
-    return app_events.withColumns(
-        {
-            "fingerprint": F.unhex(F.sha2(F.to_json(F.struct(*APP_EVENT.names)), 256)),
-            "event_date": utc_date(iso_time("event_timestamp")),
-        }
-    )
+def _dated(app_events: DataFrame) -> DataFrame:
+    return app_events.withColumn("event_date", utc_date(iso_time("event_timestamp")))

@@ -1,69 +1,69 @@
-"""From the record log into the lake."""
+"""From the record log to a table of typed events."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from viewlake.events.model import INGEST_COLUMNS, INGEST_HOUR
-from viewlake.events.normalize import KNOWN_FIELDS
+from viewlake.events.model import ACCEPTED, DEAD_LETTER
+from viewlake.events.normalize import KNOWN_FIELDS, normalized_columns
 from viewlake.events.records import TIME_FIELDS, field, is_event, record_time, with_event
-from viewlake.functions.text import one_line, truncated_int
-from viewlake.functions.time import ingest_columns, utc_date
+from viewlake.functions.text import truncated_int
+from viewlake.functions.time import utc_date
 from viewlake.lake import Lake
-from viewlake.operators.columns import column_or_null
-from viewlake.streaming.sinks import append_files, append_table
-from viewlake.tables.writer import BY_EVENT_DATE
-
-LANDED_RECORDS = "landed_records"
-TYPED_EVENTS = "typed_events"
-MALFORMED_RECORDS = "malformed_records"
+from viewlake.streaming.sinks import append_table
 
-LANDED_LINE = T.StructType([T.StructField("line_text", T.StringType()), *INGEST_HOUR])
+TYPED_RECORDS = "typed_records"
+NORMALIZED_RECORDS = "normalized_records"
 
 _TEXT_FIELDS = ("user_id", "title_id", "event_type", "device_type", "country")
 
 
-def type_records(records: DataFrame) -> DataFrame:
-    """Give each log record that is a JSON object a typed time, date and duration; text stays as sent."""
-    return (
-        with_event(records, *_TEXT_FIELDS, *TIME_FIELDS, "duration_sec")
-        .where(is_event())
-        .select(
-            "sequence_number",
-            *[field(name).alias(name) for name in _TEXT_FIELDS],
-            record_time().alias("event_timestamp"),
-            truncated_int(field("duration_sec")).alias("duration_sec"),
-        )
-        .withColumn("event_date", utc_date(F.col("event_timestamp")))
-    )
-
-
-def start_ingest(lake: Lake, records: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-    """Append the log's events to a table by event date, and its other records to the dead letters."""
-    malformed = with_event(records).where(~is_event()).drop("event").withColumn("arrival_date", utc_date(F.col("arrival_ts")))
-    return [
-        append_table(lake, type_records(records), lake.streamed(TYPED_EVENTS), BY_EVENT_DATE, interval),
-        append_table(lake, malformed, lake.quality(MALFORMED_RECORDS), ["arrival_date"], interval),
+def start_ingest(lake: Lake, records: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Append the log's events by date, with a typed time and duration and their text as it was sent."""
+    columns = [
+        *[field(name).alias(name) for name in _TEXT_FIELDS],
+        record_time().alias("event_timestamp"),
+        truncated_int(field("duration_sec")).alias("duration_sec"),
     ]
+    parsed = with_event(records, *_TEXT_FIELDS, *TIME_FIELDS, "duration_sec")
+    return _append_with_dead_letters(lake, parsed, columns, TYPED_RECORDS, interval)
+
+
+def start_normalizing(lake: Lake, records: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Append the log's events by date, in the common schema and vocabulary."""
+    parsed = with_event(records, *KNOWN_FIELDS)
+    return _append_with_dead_letters(lake, parsed, normalized_columns(), NORMALIZED_RECORDS, interval)
+
 
+def ingested_events(lake: Lake, name: str = TYPED_RECORDS) -> DataFrame:
+    """Return the events that a stream of this module has committed so far."""
+    return _with_verdict(lake, name, ACCEPTED).drop("data")
 
-def start_landing(lake: Lake, records: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-    """Land every log record, unparsed, as one line in the folder of its arrival hour.
 
-    Records are buffered for ``interval``, and the source's batch size bounds one flush. The folder
-    is registered as a JSON table that shows the known fields as text.
+def ingested_dead_letters(lake: Lake, name: str = TYPED_RECORDS) -> DataFrame:
+    """Return the records that were no JSON object, with their text in ``data``."""
+    return _with_verdict(lake, name, DEAD_LETTER)
+
+
+def _append_with_dead_letters(
+    lake: Lake, parsed: DataFrame, columns: Sequence[Column], name: str, interval: str | None
+) -> StreamingQuery:
+    """Write events to the folder ``verdict=accepted``, by date, and other records to ``verdict=dead_letter``.
+
+    One sink serves both folders. The log is read and parsed once, and a batch commits to both or neither.
     """
-    table = lake.raw(LANDED_RECORDS)
-    fields = [T.StructField(name, T.StringType()) for name in (*KNOWN_FIELDS, "corrupt_line")]
-    options = {"columnNameOfCorruptRecord": "corrupt_line"}
-    table.create(T.StructType([*fields, *INGEST_HOUR]), INGEST_COLUMNS, "json", options)
-    lines = records.withColumns({"line_text": one_line(F.col("data")), **ingest_columns(F.col("arrival_ts"))})
-    checkpoint = lake.checkpoint(table.name)
-    return [append_files(lines.select(LANDED_LINE.names), table.folder, checkpoint, INGEST_COLUMNS, interval, "text")]
-
-
-def landed_lines(lake: Lake) -> DataFrame:
-    """Read the landed records back as they were written, with their ingest hours."""
-    lines = lake.spark.read.schema(LANDED_LINE[:1]).text(lake.raw(LANDED_RECORDS).folder)
-    return lines.withColumns({name: column_or_null(lines, name).cast("int") for name in INGEST_COLUMNS})
+    rows = parsed.select(
+        *parsed.drop("event", "data").columns,
+        *columns,
+        F.when(~is_event(), F.col("data")).alias("data"),
+        F.when(is_event(), ACCEPTED).otherwise(DEAD_LETTER).alias("verdict"),
+    ).withColumn("event_date", utc_date(F.col("event_timestamp")))
+    return append_table(lake, rows, lake.streamed(name), ["verdict", "event_date"], interval)
+
+
+def _with_verdict(lake: Lake, name: str, verdict: str) -> DataFrame:
+    table = lake.streamed(name)
+    table.refresh()
+    return table.read().where(F.col("verdict") == verdict).drop("verdict")

@@ -5,49 +5,48 @@ from pyspark.sql import DataFrame, SparkSession
 from viewlake.events.model import APP_EVENT, APP_EVENTS, INGEST_COLUMNS, LOG, PLAYER_EVENTS, TITLES
 from viewlake.lake import Lake
 from viewlake.sources.datasets import load_stream, scratch_lake
-from viewlake.streaming import counts, dedupe, ingest, resume, search_to_play, sessions
-from viewlake.streaming.sinks import await_all
+from viewlake.streaming import counts, dedupe, ingest, landing, resume, search_to_play, sessions, throughput
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's events, typed and dated."""
     lake = Lake.scratch(spark)
-    await_all(ingest.start_ingest(lake, load_stream(spark, data_dir, LOG)))
-    return lake.streamed(ingest.TYPED_EVENTS).read()
+    ingest.start_ingest(lake, load_stream(spark, data_dir, LOG)).awaitTermination()
+    return ingest.ingested_events(lake).drop("shard_id", "partition_key", "arrival_ts")
 
 
 def stream_land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's records as landed in the raw zone."""
-    lake = Lake.scratch(spark)
-    await_all(ingest.start_landing(lake, load_stream(spark, data_dir, LOG)))
-    return ingest.landed_lines(lake).select(*INGEST_COLUMNS, "line_text")
+    lake = scratch_lake(spark, data_dir, LOG)
+    landing.land_log(lake).awaitTermination()
+    return landing.landed_lines(lake).select(*INGEST_COLUMNS, "line_text")
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct app event once."""
     lake = Lake.scratch(spark)
-    await_all(dedupe.start_dedupe(lake, load_stream(spark, data_dir, APP_EVENTS)))
+    dedupe.start_dedupe(lake, load_stream(spark, data_dir, APP_EVENTS)).awaitTermination()
     return lake.streamed(dedupe.UNIQUE_EVENTS).read().select(APP_EVENT.names)
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player events and plays per day."""
     lake = Lake.scratch(spark)
-    await_all(counts.start_daily_volume(lake, load_stream(spark, data_dir, PLAYER_EVENTS)))
+    counts.start_daily_volume(lake, load_stream(spark, data_dir, PLAYER_EVENTS)).awaitTermination()
     return lake.streamed(counts.DAILY_VOLUME).read().drop("month")
 
 
 def stream_genre_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per hour and genre."""
     lake = scratch_lake(spark, data_dir, TITLES)
-    await_all(counts.start_genre_plays(lake, load_stream(spark, data_dir, PLAYER_EVENTS)))
+    counts.start_genre_plays(lake, load_stream(spark, data_dir, PLAYER_EVENTS)).awaitTermination()
     return lake.streamed(counts.GENRE_PLAYS).read().drop("month")
 
 
 def stream_trending_titles(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The most started titles of every sliding hour."""
     lake = Lake.scratch(spark)
-    await_all(counts.start_title_trends(lake, load_stream(spark, data_dir, PLAYER_EVENTS)))
+    counts.start_title_trends(lake, load_stream(spark, data_dir, PLAYER_EVENTS)).awaitTermination()
     trends = lake.streamed(counts.TITLE_TRENDS).read()
     return trends.where(trends.trend_rank <= k).select("window_start", "trend_rank", "title_id", "views")
 
@@ -55,26 +54,33 @@ def stream_trending_titles(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's hourly counts of malformed records, with alerts."""
     lake = Lake.scratch(spark)
-    await_all(counts.start_quality_alerts(lake, load_stream(spark, data_dir, LOG)))
+    counts.start_quality_alerts(lake, load_stream(spark, data_dir, LOG)).awaitTermination()
     return lake.streamed(counts.LOG_QUALITY).read().drop("month")
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users' sessions of player events."""
     lake = Lake.scratch(spark)
-    await_all(sessions.start_sessions(lake, load_stream(spark, data_dir, PLAYER_EVENTS)))
+    sessions.start_sessions(lake, load_stream(spark, data_dir, PLAYER_EVENTS)).awaitTermination()
     return lake.streamed(sessions.SESSIONS).read().drop("end_date")
 
 
 def stream_resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's latest position in each title."""
     lake = Lake.scratch(spark)
-    await_all(resume.start_resume_positions(lake, load_stream(spark, data_dir, PLAYER_EVENTS)))
+    resume.start_resume_positions(lake, load_stream(spark, data_dir, PLAYER_EVENTS)).awaitTermination()
     return lake.streamed(resume.RESUME_POSITIONS).read().drop("bucket")
 
 
 def stream_search_to_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search with the play that follows it within ten minutes."""
     lake = Lake.scratch(spark)
-    await_all(search_to_play.start_search_to_play(lake, load_stream(spark, data_dir, APP_EVENTS)))
+    search_to_play.start_search_to_play(lake, load_stream(spark, data_dir, APP_EVENTS)).awaitTermination()
     return lake.streamed(search_to_play.SEARCH_MATCHES).read().drop("search_date")
+
+
+def stream_shard_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shard's records and bytes in every arrival hour that has closed."""
+    lake = Lake.scratch(spark)
+    throughput.start_shard_throughput(lake, load_stream(spark, data_dir, LOG)).awaitTermination()
+    return lake.streamed(throughput.SHARD_THROUGHPUT).read()

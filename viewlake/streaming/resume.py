@@ -13,7 +13,7 @@ RESUME_POSITIONS = "live_resume_positions"
 
 def start_resume_positions(
     lake: Lake, player_events: DataFrame, interval: str | None = None, buckets: int = 16
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Upsert each profile's latest position per title; an older event never overwrites a newer one.
 
     The table is partitioned by a hash of the user into ``buckets``, which must not change once it
@@ -27,6 +27,7 @@ def start_resume_positions(
     )
 
     def latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys, "bucket").agg(F.max(F.struct(*state)).alias("latest")).select(*keys, "latest.*", "bucket")
+        newest = rows.groupBy(*keys, "bucket").agg(F.max(F.struct(*state)).alias("state"))
+        return newest.select(*keys, "state.*", "bucket")
 
-    return [maintain_table(lake, positions, lake.streamed(RESUME_POSITIONS), ["bucket"], latest, latest, interval)]
+    return maintain_table(lake, positions, RESUME_POSITIONS, ["bucket"], latest, latest, interval)

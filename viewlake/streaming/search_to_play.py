@@ -1,73 +1,69 @@
 """Matching each search with the play that follows it, whichever of the two arrives first."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.events.enrich import has_type, timed_user_events
 from viewlake.functions.time import MICROS_PER_SECOND, utc_date
 from viewlake.lake import Lake
 from viewlake.operators.sequences import with_first_after
-from viewlake.storage import Snapshot
 from viewlake.streaming.sinks import for_each_batch
-from viewlake.tables.rewrite import Change, Rewriter, partitions_of, rows_in
+from viewlake.tables.journal import Change
+from viewlake.tables.rewrite import partitions_of, rows_in
 from viewlake.tables.writer import write_table
 
 SEARCH_MATCHES = "live_search_matches"
-MATCHABLE_PLAYS = "live_matchable_plays"
+SEARCH_STEPS = "live_search_steps"
 
 _BY_SEARCH_DATE = ("search_date",)
-_SEARCH = ("search_event_id", "user_id", "search_time", "search_date")
-_MATCHES = (
-    "search_event_id string, user_id string, search_time timestamp, play_event_id string, play_time timestamp, "
-    "search_date date"
-)
-_PLAYS = "user_id string, tick bigint, event_id string, search_date date"
 
 
 def start_search_to_play(
     lake: Lake, app_events: DataFrame, interval: str | None = None, within_seconds: int = 600
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep every search with its user's first play in the ``within_seconds`` after it, if there is one.
 
     A stream-stream join would pair every search with every play in reach, and would drop late
-    rows. Instead plays are stored under each date whose searches they could answer, and the dates
-    that a batch touches are matched again by an as-of join.
+    rows. Instead searches and plays are stored by date, and the dates that a batch touches are
+    matched again by an as-of join. A retried batch stores its steps twice, which changes no match.
     """
-    events = timed_user_events(app_events.where(has_type("search", "play"))).select(
-        "event_id", "user_id", "time", "event_date", has_type("play").alias("is_play")
-    )
-    matches, plays = lake.streamed(SEARCH_MATCHES), lake.streamed(MATCHABLE_PLAYS)
-    matches.create(T.StructType.fromDDL(_MATCHES), _BY_SEARCH_DATE)
-    plays.create(T.StructType.fromDDL(_PLAYS), _BY_SEARCH_DATE)
+    horizon = within_seconds * MICROS_PER_SECOND
+    arriving = _steps(app_events, horizon)
+    steps, matches = lake.streamed(SEARCH_STEPS), lake.streamed(SEARCH_MATCHES)
+    steps.create(arriving.schema, _BY_SEARCH_DATE)
+    matches.create(_matched(steps.read(), horizon).schema, _BY_SEARCH_DATE)
 
-    def rematch(batch: DataFrame, change: Change) -> None:
-        rewriter = Rewriter(matches)
-        if rewriter.has_applied(change):
-            return
-        arrived = Snapshot(batch.withColumn("search_date", F.explode(_search_dates(within_seconds))))
-        new_plays = arrived.rows.where("is_play").select("user_id", F.unix_micros("time").alias("tick"), "event_id", "search_date")
-        new_searches = arrived.rows.where(~F.col("is_play")).select("event_id", "user_id", "time", "search_date")
-        # A retried batch stores its plays twice, which changes no match.
-        write_table(new_plays, plays, _BY_SEARCH_DATE, mode="append")
-        dates = partitions_of(arrived.rows, _BY_SEARCH_DATE)
-        searches = rows_in(matches, dates).select(*_SEARCH).union(new_searches).distinct()
-        rewriter.replace(rewriter.stage(_matched(searches, rows_in(plays, dates), within_seconds)), change=change)
-        arrived.discard()
+    def rematch(batch: DataFrame, _: Change) -> None:
+        has_history = bool(steps.partitions())
+        affected = write_table(batch, steps, _BY_SEARCH_DATE, mode="append")
+        if has_history:
+            affected = rows_in(steps, partitions_of(batch, _BY_SEARCH_DATE))
+        write_table(_matched(affected, horizon), matches, _BY_SEARCH_DATE)
 
-    return [for_each_batch(lake, events, matches, rematch, interval)]
+    return for_each_batch(lake, arriving, matches, rematch, interval)
 
 
-def _search_dates(within_seconds: int) -> Column:
-    """Return a search's own date, or all dates with searches that a play could answer."""
-    reach = F.make_dt_interval(secs=F.when(F.col("is_play"), within_seconds).otherwise(0))
-    return F.sequence(utc_date(F.col("time") - reach), "event_date")
+def _steps(app_events: DataFrame, horizon: int) -> DataFrame:
+    """List each search under its own date, and each play under every date whose searches it could answer."""
+    earliest_search = F.timestamp_micros(F.col("tick") - F.when(F.col("is_play"), horizon).otherwise(0))
+    return (
+        timed_user_events(app_events.where(has_type("search", "play")))
+        .withColumns({"tick": F.unix_micros("time"), "is_play": has_type("play")})
+        .withColumn("search_date", F.explode(F.sequence(utc_date(earliest_search), "event_date")))
+        .select("user_id", "tick", "event_id", "is_play", "search_date")
+    )
 
 
-def _matched(searches: DataFrame, plays: DataFrame, within_seconds: int) -> DataFrame:
-    ticked = searches.withColumn("tick", F.unix_micros("search_time"))
-    found = with_first_after(ticked, plays, "play", ["user_id", "search_date"], "tick", within_seconds * MICROS_PER_SECOND)
-    return found.select(
-        *_SEARCH, F.col("play.event_id").alias("play_event_id"), F.timestamp_micros("play.tick").alias("play_time")
+def _matched(steps: DataFrame, horizon: int) -> DataFrame:
+    keys = ["user_id", "search_date"]
+    searches = steps.where(~F.col("is_play")).drop("is_play").distinct()
+    plays = steps.where("is_play").groupBy(*keys, "tick").agg(F.min("event_id").alias("event_id"))
+    return with_first_after(searches, plays, "play", keys, "tick", horizon).select(
+        F.col("event_id").alias("search_event_id"),
+        "user_id",
+        F.timestamp_micros("tick").alias("search_time"),
+        F.col("play.event_id").alias("play_event_id"),
+        F.timestamp_micros("play.tick").alias("play_time"),
+        "search_date",
     )

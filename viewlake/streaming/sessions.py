@@ -10,7 +10,8 @@ from viewlake.lake import Lake
 from viewlake.operators.sessions import cell_of, chain_intervals
 from viewlake.streaming.sinks import for_each_batch
 from viewlake.tables.catalog import empty_frame
-from viewlake.tables.rewrite import Change, Rewriter, partitions_of, rows_in
+from viewlake.tables.journal import Change
+from viewlake.tables.rewrite import Rewriter, partitions_of, rows_in
 
 SESSIONS = "live_sessions"
 
@@ -19,7 +20,7 @@ _BY_END_DATE = ("end_date",)
 
 def start_sessions(
     lake: Lake, player_events: DataFrame, interval: str | None = None, gap_seconds: int = SESSION_GAP_SECONDS
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep one row per session, open ones included. A late event extends a session or joins two.
 
     Each batch is cut into sessions of its own, which are then chained with the stored ones. Only
@@ -35,19 +36,17 @@ def start_sessions(
         rewriter = Rewriter(table)
         if rewriter.has_applied(change):
             return
-        fresh = rewriter.stage(_sessions_of(batch, gap_seconds))
         if not table.partitions():
-            rewriter.replace(fresh, change=change)
+            rewriter.fill(_sessions_of(batch, gap_seconds), change)
             return
-        dates = partitions_of(_within_reach(table.read(), fresh.rows, gap_seconds).unionByName(fresh.rows), _BY_END_DATE)
-        together = rows_in(table, dates).unionByName(fresh.rows)
-        intervals = together.groupBy(
-            "user_id", F.unix_seconds("session_start").alias("first_tick"), F.unix_seconds("session_end").alias("last_tick")
-        ).agg(*_totals())
-        rewriter.replace(rewriter.stage(_chained(intervals, gap_seconds)), dates, change)
+        fresh = rewriter.stage(_sessions_of(batch, gap_seconds))
+        affected = _within_reach(table.read(), fresh.rows, gap_seconds).unionByName(fresh.rows)
+        dates = partitions_of(affected, _BY_END_DATE)
+        joined = _joined(rows_in(table, dates).unionByName(fresh.rows), gap_seconds)
+        rewriter.replace(rewriter.stage(joined), dates, change)
         fresh.discard()
 
-    return [for_each_batch(lake, events, table, merge, interval)]
+    return for_each_batch(lake, events, table, merge, interval)
 
 
 def _sessions_of(events: DataFrame, gap: int) -> DataFrame:
@@ -60,6 +59,12 @@ def _sessions_of(events: DataFrame, gap: int) -> DataFrame:
     return _chained(cells, gap)
 
 
+def _joined(sessions: DataFrame, gap: int) -> DataFrame:
+    """Make one session of those that overlap or lie less than a gap apart."""
+    span = [F.unix_seconds("session_start").alias("first_tick"), F.unix_seconds("session_end").alias("last_tick")]
+    return _chained(sessions.groupBy("user_id", *span).agg(*_totals()), gap)
+
+
 def _chained(intervals: DataFrame, gap: int) -> DataFrame:
     return (
         chain_intervals(intervals, ["user_id"], gap)

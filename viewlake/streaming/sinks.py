@@ -1,15 +1,17 @@
 """The two ways in which streams write: appending rows, and keeping a table of results current."""
 
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from viewlake import storage
 from viewlake.lake import Lake
+from viewlake.session import COMPILABLE_STAGES, session_settings
 from viewlake.tables.catalog import Table, empty_frame
-from viewlake.tables.rewrite import Change, merge_into
-
-_POLL_SECONDS = 1
+from viewlake.tables.journal import Change
+from viewlake.tables.rewrite import merge_into
 
 
 def append_files(
@@ -24,62 +26,56 @@ def append_files(
     writer = _writer(rows, checkpoint, interval).format(file_format).partitionBy(*partition_by)
     if file_format == "parquet":
         writer = writer.option("compression", "snappy")
-    return writer.start(folder)
+    with session_settings(rows.sparkSession, COMPILABLE_STAGES):
+        return writer.start(folder)
 
 
 def append_table(
-    lake: Lake,
-    rows: DataFrame,
-    table: Table,
-    partition_by: Sequence[str],
-    interval: str | None = None,
-    file_format: str = "parquet",
+    lake: Lake, rows: DataFrame, table: Table, partition_by: Sequence[str], interval: str | None = None
 ) -> StreamingQuery:
-    """Append a stream to an external table. A session sees new batches once it refreshes the table."""
-    table.create(rows.schema, partition_by, file_format)
-    return append_files(rows, table.folder, lake.checkpoint(table.name), partition_by, interval, file_format)
+    """Append a stream to an external Parquet table. A session sees new batches once it refreshes the table."""
+    table.create(rows.schema, partition_by)
+    return append_files(rows, table.folder, lake.checkpoint(table.name), partition_by, interval)
 
 
 def for_each_batch(
     lake: Lake, rows: DataFrame, table: Table, apply: Callable[[DataFrame, Change], None], interval: str | None = None
 ) -> StreamingQuery:
     """Update a table from each micro-batch. A batch that is retried comes with the same ``Change``."""
+    checkpoint = lake.checkpoint(table.name)
+    # Batch ids start from 0 in every new checkpoint, so each checkpoint is a source of its own.
+    source = storage.read_text(lake.spark, f"{checkpoint}/source-name")
+    if not source:
+        source = f"stream {uuid.uuid4()}"
+        storage.write_text(lake.spark, f"{checkpoint}/source-name", source)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # The query's id lives in its checkpoint, so batches of a new checkpoint are new changes.
-        query_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch, Change(query_id, batch_id))
+        apply(batch, Change(source, batch_id))
 
-    return _writer(rows, lake.checkpoint(table.name), interval).foreachBatch(on_batch).start()
+    return _writer(rows, checkpoint, interval).foreachBatch(on_batch).start()
 
 
 def maintain_table(
     lake: Lake,
     rows: DataFrame,
-    table: Table,
+    name: str,
     partition_by: Sequence[str],
     summarize: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep a table of results current by merging each micro-batch's summary into it.
+    """Keep a streamed table of results current by merging each micro-batch's summary into it.
 
     The table is the stream's only state. No watermark is needed to bound it, so a row may be any
     amount late and still counts, and a batch costs only the partitions that it has rows for.
     """
+    table = lake.streamed(name)
     table.create(summarize(empty_frame(lake.spark, rows.schema)).schema, partition_by)
-    return for_each_batch(lake, rows, table, lambda batch, change: merge_into(table, summarize(batch), combine, change), interval)
-
-
-def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-    finally:
-        for query in running:
-            query.stop()
+
+    def merge(batch: DataFrame, change: Change) -> None:
+        merge_into(table, summarize(batch), combine, change)
+
+    return for_each_batch(lake, rows, table, merge, interval)
 
 
 def _writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:

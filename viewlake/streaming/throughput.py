@@ -1,0 +1,28 @@
+"""Final hourly totals of the log, for alarms that must fire once per hour."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from viewlake.events.model import LATENESS_BOUND_SECONDS
+from viewlake.lake import Lake
+from viewlake.streaming.sinks import append_table
+
+SHARD_THROUGHPUT = "hourly_shard_throughput"
+
+
+def start_shard_throughput(
+    lake: Lake, records: DataFrame, interval: str | None = None, grace_seconds: int = LATENESS_BOUND_SECONDS
+) -> StreamingQuery:
+    """Append each shard's records and bytes per arrival hour, once the hour has been over for ``grace_seconds``.
+
+    Arrival times come from the log's own clock, so unlike event times they can carry a watermark.
+    The state holds only the open hours.
+    """
+    hourly = (
+        records.withWatermark("arrival_ts", f"{grace_seconds} seconds")
+        .groupBy(F.window("arrival_ts", "1 hour"), "shard_id")
+        .agg(F.count("*").alias("records"), F.sum(F.octet_length("data")).alias("data_bytes"))
+        .select(F.col("window.start").alias("arrival_hour"), "shard_id", "records", "data_bytes")
+    )
+    return append_table(lake, hourly, lake.streamed(SHARD_THROUGHPUT), (), interval)

@@ -38,7 +38,7 @@ def partition_clause(partition: Partition) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create a database unless it exists."""
-    where = f" LOCATION {quote_text(location)}" if location else ""
+    where = f" LOCATION {quote_text(storage.absolute(spark, location))}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}{where}")
 
 
@@ -77,6 +77,10 @@ class Table:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.qualified_name)
 
+    def require(self) -> None:
+        if not self.exists():
+            raise TableNotFound(f"Database '{self.database}' has no table '{self.name}'")
+
     def read(self) -> DataFrame:
         """Return the table's rows, whatever the session's current database is."""
         self.require()
@@ -89,22 +93,30 @@ class Table:
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ) -> None:
-        """Define the table unless it exists. Partitions already in its folder are registered too."""
+        """Define the table unless it exists. Partitions already in its folder are registered too.
+
+        Files that an earlier catalog left where a managed table would go are kept, as an external table.
+        """
         if self.exists():
             return
+        folder = self.folder or self._abandoned_folder()
         options = {**(PARQUET_OPTIONS if file_format == "parquet" else {}), **(options or {})}
         clauses = [f"CREATE TABLE {self.qualified_name} ({schema.toNullable().toDDL()}) USING {file_format}"]
         if options:
             clauses.append(f"OPTIONS ({', '.join(f'{quote_text(k)} {quote_text(v)}' for k, v in options.items())})")
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})")
-        if self.folder:
-            storage.make_folder(self.spark, self.folder)
-            clauses.append(f"LOCATION {quote_text(self.folder)}")
+        if folder:
+            storage.make_folder(self.spark, folder)
+            clauses.append(f"LOCATION {quote_text(storage.absolute(self.spark, folder))}")
         self.spark.sql(" ".join(clauses))
-        if self.folder and partition_by and storage.exists(self.spark, f"{self.folder}/*=*"):
+        if folder and partition_by and storage.exists(self.spark, f"{folder}/*=*"):
             self.recover_partitions()
 
+    def create_view(self, query: str) -> None:
+        """Register this name as a view, or replace the view's definition."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified_name} AS {query}")
+
     def unregister(self) -> None:
         """Take an external table out of the catalog; its files stay."""
         if self.is_managed():
@@ -154,6 +166,15 @@ class Table:
             clauses = ", ".join(map(partition_clause, partitions))
             self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP IF EXISTS {clauses}")
 
+    def clear_partitions(self, partitions: Sequence[Partition]) -> None:
+        """Take partitions and their rows out of the table, whether it is managed or external."""
+        if partitions and not self.is_managed():
+            columns = [name for name in self.read().columns if name not in partitions[0]]
+            no_rows = f"SELECT {', '.join(f'NULL AS {quote_name(name)}' for name in columns)} WHERE false"
+            for partition in partitions:
+                self.spark.sql(f"INSERT OVERWRITE {self.qualified_name} {partition_clause(partition)} {no_rows}")
+        self.drop_partitions(partitions)
+
     def refresh(self) -> None:
         """Make this session see files that a stream or another session has added."""
         self.spark.catalog.refreshTable(self.qualified_name)
@@ -163,9 +184,10 @@ class Table:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified_name}").collect()
         return {row.col_name: row.data_type for row in rows}
 
-    def require(self) -> None:
-        if not self.exists():
-            raise TableNotFound(f"Database '{self.database}' has no table '{self.name}'")
+    def _abandoned_folder(self) -> str | None:
+        database = self.spark.catalog.getDatabase(quote_name(self.database))
+        folder = f"{database.locationUri}/{self.name.lower()}"
+        return folder if storage.exists(self.spark, f"{folder}/*") else None
 
 
 def _parse_partition(name: str) -> Partition:

@@ -7,26 +7,19 @@ the table. The journal also remembers which inputs have been applied, so that no
 A table takes one writer at a time.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_, or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlake import storage
 from viewlake.storage import Snapshot
-from viewlake.tables.catalog import Partition, Table, partition_clause, quote_name
+from viewlake.tables.catalog import Partition, Table
+from viewlake.tables.journal import Change, Journal
 from viewlake.tables.writer import cluster_by_partition, insert
 
-
-class Change(NamedTuple):
-    """Identifies an input: a source and a number that rises within it, such as a micro-batch id."""
-
-    source: str
-    number: int = 0
+_FILLING = {"filling": True}
 
 
 def partitions_of(frame: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
@@ -56,19 +49,31 @@ def rows_in(table: Table, partitions: Sequence[Partition]) -> DataFrame:
 
 
 class Rewriter:
-    """Replaces partitions of one table. Creating it finishes any change that a stop interrupted."""
+    """Replaces partitions of one table. Creating it settles any change that a stop interrupted."""
 
     def __init__(self, table: Table):
         self.table = table
         self.partition_by = table.partition_columns()
         self._folder = f"{table.location()}/_rewrites"
-        text = storage.read_control_file(table.spark, f"{self._folder}/journal.json")
-        self._journal = json.loads(text) if text else {"applied": {}, "pending": None}
-        if self._journal["pending"]:
-            self._finish()
+        self._journal = Journal(table.spark, self._folder)
+        if self._journal.pending == _FILLING:
+            table.recover_partitions()
+            table.clear_partitions(table.partitions())
+            self._journal.save(pending=None)
+        elif self._journal.pending:
+            self._publish()
 
     def has_applied(self, change: Change) -> bool:
-        return self._journal["applied"].get(change.source, -1) >= change.number
+        return self._journal.has_applied(change)
+
+    def fill(self, rows: DataFrame, change: Change) -> None:
+        """Write the first input of an empty table, which is usually its largest, without staging it.
+
+        There is nothing to lose yet, so an interrupted attempt is simply taken back.
+        """
+        self._journal.save(pending=_FILLING)
+        insert(cluster_by_partition(rows, self.partition_by), self.table, overwrite=True)
+        self._journal.save(pending=None, applied=change)
 
     def stage(self, rows: DataFrame) -> Snapshot:
         return Snapshot(rows, self._folder)
@@ -87,28 +92,22 @@ class Rewriter:
         """
         filled = partitions_of(staged.rows, self.partition_by) if partitions else []
         emptied = [partition for partition in partitions if partition not in filled]
-        self._journal["pending"] = {"staged": staged.folder, "emptied": emptied}
-        if change:
-            self._journal["applied"][change.source] = change.number
-        self._save_journal()
-        self._finish(arrange)
+        self._journal.save(pending={"staged": staged.folder, "emptied": emptied}, applied=change)
+        self._publish(arrange)
         staged.discard()
 
-    def _finish(self, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        pending = self._journal["pending"]
+    def _publish(self, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        pending = self._journal.pending
         rows = self.table.spark.read.schema(self.table.read().schema).parquet(pending["staged"])
         insert(arrange(rows) if arrange else cluster_by_partition(rows, self.partition_by), self.table, overwrite=True)
-        if pending["emptied"] and not self.table.is_managed():
-            nulls = ", ".join(f"NULL AS {quote_name(name)}" for name in rows.columns if name not in self.partition_by)
-            for partition in pending["emptied"]:
-                target = f"{self.table.qualified_name} {partition_clause(partition)}"
-                self.table.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
-        self.table.drop_partitions(pending["emptied"])
-        self._journal["pending"] = None
-        self._save_journal()
+        self.table.clear_partitions(pending["emptied"])
+        self._journal.save(pending=None)
 
-    def _save_journal(self) -> None:
-        storage.write_control_file(self.table.spark, f"{self._folder}/journal.json", json.dumps(self._journal))
+
+def settle(table: Table) -> None:
+    """Make a table whole after a stop: finish a noted change and register partitions that an append left unlisted."""
+    Rewriter(table)
+    table.recover_partitions()
 
 
 def merge_into(table: Table, fresh: DataFrame, combine: Callable[[DataFrame], DataFrame], change: Change) -> None:
@@ -120,9 +119,12 @@ def merge_into(table: Table, fresh: DataFrame, combine: Callable[[DataFrame], Da
     rewriter = Rewriter(table)
     if rewriter.has_applied(change):
         return
-    staged = rewriter.stage(fresh)
     stored = table.partitions()
-    touched = partitions_of(staged.rows, rewriter.partition_by) if stored else []
+    if not stored:
+        rewriter.fill(fresh, change)
+        return
+    staged = rewriter.stage(fresh)
+    touched = partitions_of(staged.rows, rewriter.partition_by)
     if overlap := [partition for partition in touched if partition in stored]:
         merged = rewriter.stage(combine(rows_in(table, overlap).unionByName(staged.rows)))
         staged.discard()

@@ -13,6 +13,9 @@ from viewlake.tables.catalog import Table, quote_name
 log = logging.getLogger(__name__)
 
 BY_EVENT_DATE = ("event_date",)
+BY_INGEST_DATE = ("ingest_date",)
+
+_INSERT_SETTINGS = {"spark.sql.sources.partitionOverwriteMode": "dynamic", **COMPILABLE_STAGES}
 
 
 def cluster_by_partition(frame: DataFrame, partition_by: Sequence[str], files_per_partition: int = 0) -> DataFrame:
@@ -53,11 +56,13 @@ def write_table(
     mode: Literal["replace_partitions", "append"] = "replace_partitions",
     new_columns: Literal["add", "log"] = "add",
     files_per_partition: int = 0,
+    clustered: bool = False,
 ) -> DataFrame:
     """Write rows to a catalog table, creating it and registering its partitions; return the table.
 
     By default the partitions that the frame has rows for are replaced, so a retried job adds
     nothing. Columns that the table lacks are either added to it, or logged and left out.
+    ``clustered`` saves the shuffle for rows whose source is already laid out by these partitions.
     """
     overwrite = {"replace_partitions": True, "append": False}[mode]
     if not table.exists():
@@ -66,7 +71,7 @@ def write_table(
         table.add_columns(frame.schema)
     elif left_out := table.missing_fields(frame.schema):
         log.warning("%s keeps its schema; left out: %s", table.name, ", ".join(field.name for field in left_out))
-    insert(cluster_by_partition(frame, partition_by, files_per_partition), table, overwrite)
+    insert(frame if clustered else cluster_by_partition(frame, partition_by, files_per_partition), table, overwrite)
     return table.read()
 
 
@@ -78,7 +83,7 @@ def insert(frame: DataFrame, table: Table, overwrite: bool) -> None:
         source = given.get(field.name.lower())
         if source and source.dataType.simpleString() != field.dataType.simpleString():
             log.warning("%s keeps %s; the source has %s", table.name, field.simpleString(), source.simpleString())
-        columns.append(F.col(quote_name(source.name)) if source else F.lit(None).cast(field.dataType).alias(field.name))
-    with session_settings(frame.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic", **COMPILABLE_STAGES}):
+        columns.append(quote_name(source.name) if source else F.lit(None).cast(field.dataType).alias(field.name))
+    with session_settings(frame.sparkSession, _INSERT_SETTINGS):
         frame.select(columns).write.insertInto(table.qualified_name, overwrite=overwrite)
     table.refresh()
