@@ -50,7 +50,10 @@ def title_reach(audience_sketches: DataFrame) -> DataFrame:
     return (
         audience_sketches.withColumn("week_start", F.explode(F.array(week_start(F.col("event_date")), F.lit(None))))
         .groupBy("title_id", "week_start")
-        .agg(F.count("*").alias("active_days"), F.hll_sketch_estimate(F.hll_union_agg("audience")).alias("approx_viewers"))
+        .agg(
+            F.count("*").alias("active_days"),
+            F.hll_sketch_estimate(F.hll_union_agg("audience")).alias("approx_viewers"),
+        )
     )
 
 

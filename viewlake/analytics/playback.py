@@ -55,6 +55,7 @@ def playing_spans(player_events: DataFrame) -> DataFrame:
     viewing = ["user_id", "profile_id", "title_id"]
     start = F.col("start")
     own_day = F.floor(start / SECONDS_PER_DAY)
+    earliest_day = F.floor((start - LONGEST_SPAN_SECONDS) / SECONDS_PER_DAY)
     seconds = (
         player_events.where(has_type("play_start", "seek", "pause", "play_stop") & is_usable_epoch(F.col("event_ts")))
         .where(F.col("user_id").isNotNull() & F.col("title_id").isNotNull())
@@ -62,7 +63,7 @@ def playing_spans(player_events: DataFrame) -> DataFrame:
         .agg(F.bool_or(has_type("pause", "play_stop")).alias("halts"))
     )
     return (
-        seconds.withColumn("day", F.explode(F.sequence(F.floor((start - LONGEST_SPAN_SECONDS) / SECONDS_PER_DAY), own_day)))
+        seconds.withColumn("day", F.explode(F.sequence(earliest_day, own_day)))
         .withColumn("end", F.lead(start).over(Window.partitionBy(*viewing, "day").orderBy(start)))
         .where((F.col("day") == own_day) & ~F.col("halts") & (F.col("end") - start <= LONGEST_SPAN_SECONDS))
         .select(*viewing, "start", "end")

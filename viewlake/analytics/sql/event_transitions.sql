@@ -4,7 +4,8 @@ WITH neighbours AS (
     WHERE user_id IS NOT NULL AND time IS NOT NULL AND kind IS NOT NULL
     WINDOW in_order AS (PARTITION BY user_id, profile_id ORDER BY time, event_id, kind)
 )
-SELECT from_type, to_type, count(*) AS transitions, count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS probability
+SELECT from_type, to_type, count(*) AS transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS probability
 FROM neighbours
 WHERE gap < INTERVAL 30 MINUTE
 GROUP BY from_type, to_type

@@ -5,7 +5,8 @@ plays AS (
     WHERE p.kind = 'play'
 ), completions AS (
     SELECT c.* FROM steps c
-    SEMI JOIN plays p ON p.user_id = c.user_id AND p.event_date = c.event_date AND p.title_id = c.title_id AND p.time < c.time
+    SEMI JOIN plays p ON p.user_id = c.user_id AND p.event_date = c.event_date AND p.title_id = c.title_id
+        AND p.time < c.time
     WHERE c.kind = 'complete'
 )
 SELECT event_date,

@@ -10,7 +10,8 @@ WITH audiences AS (
     HAVING count(*) >= 2
 )
 SELECT title_id,
-       CAST(row_number() OVER (PARTITION BY title_id ORDER BY similarity DESC, other_title_id) AS INTEGER) AS neighbour_rank,
+       CAST(row_number() OVER (PARTITION BY title_id ORDER BY similarity DESC, other_title_id) AS INTEGER)
+           AS neighbour_rank,
        other_title_id, shared_users, similarity
 FROM pairs
 QUALIFY neighbour_rank <= 10

@@ -1,6 +1,7 @@
 WITH charts AS (
     SELECT event_date, country, title_id, count(*) AS views,
-           CAST(row_number() OVER (PARTITION BY event_date, country ORDER BY count(*) DESC, title_id) AS INTEGER) AS place
+           CAST(row_number() OVER (PARTITION BY event_date, country ORDER BY count(*) DESC, title_id) AS INTEGER)
+               AS place
     FROM player_rows
     WHERE event_type = 'PLAY_START' AND event_date IS NOT NULL AND country IS NOT NULL AND title_id IS NOT NULL
     GROUP BY event_date, country, title_id

@@ -1,4 +1,5 @@
-SELECT *, CASE WHEN max_position_sec > total_duration_sec THEN 1 ELSE max_position_sec / total_duration_sec END AS progress
+SELECT *, CASE WHEN max_position_sec > total_duration_sec THEN 1 ELSE max_position_sec / total_duration_sec END
+           AS progress
 FROM (
     SELECT user_id, title_id,
            max(playback_position_sec) FILTER (playback_position_sec >= 0) AS max_position_sec,

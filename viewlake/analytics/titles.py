@@ -66,8 +66,9 @@ def title_moves(player_events: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
     )
+    time_slice = F.floor(F.col("event_ts") / _SLICE_SECONDS)
     return (
-        with_next(starts, ["user_id"], ["event_ts", "title_id"], F.floor(F.col("event_ts") / _SLICE_SECONDS), ["title_id"])
+        with_next(starts, ["user_id"], ["event_ts", "title_id"], time_slice, carry=["title_id"])
         .select(F.col("title_id").alias("source"), F.col("next.title_id").alias("target"))
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")

@@ -27,7 +27,8 @@ def daily_plays(app_events: DataFrame, player_events: DataFrame) -> DataFrame:
     """Count plays per day in both event tables, under either word for a play."""
 
     def plays(events: DataFrame, from_app: bool) -> DataFrame:
-        return with_time(events.where(has_type("play", "play_start"))).select("event_date", F.lit(from_app).alias("app"))
+        dated = with_time(events.where(has_type("play", "play_start")))
+        return dated.select("event_date", F.lit(from_app).alias("app"))
 
     return (
         plays(app_events, True)

@@ -16,6 +16,17 @@ def expected_sql(package: str, name: str) -> str:
     return with_views(_read(package, "sql", f"{name}.sql"))
 
 
+def statements() -> list[tuple[str, str]]:
+    """List package and name of every statement."""
+    folders = {package.name: package / "sql" for package in resources.files(__package__).iterdir()}
+    return sorted(
+        (package, file.name.removesuffix(".sql"))
+        for package, folder in folders.items()
+        if folder.is_dir()
+        for file in folder.iterdir()
+    )
+
+
 def with_views(statement: str) -> str:
     """Put the definitions of the shared views that a statement uses in front of it."""
     definitions: list[str] = []

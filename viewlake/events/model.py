@@ -70,6 +70,8 @@ CSV_EVENT = _schema(
 
 LOG_RECORD = _schema(sequence_number=_LONG, shard_id=_TEXT, partition_key=_TEXT, arrival_ts=_INSTANT, data=_TEXT)
 
+CSV_LINE = _schema(file_path=_TEXT, line_no=_LONG, line_text=_TEXT)
+
 TITLE = _schema(
     title_id=_LONG, content_id=_TEXT, title_name=_TEXT, content_type=_TEXT, genre=_TEXT, total_duration_sec=_INT
 )
@@ -78,11 +80,13 @@ TITLE = _schema(
 APP_EVENTS = "raw_events"
 PLAYER_EVENTS = "playback_events"
 LOG = "stream_records"
+CSV_LINES = "csv_lines"
 TITLES = "titles"
 
 RAW_SCHEMAS = {
     APP_EVENTS: T.StructType([*APP_EVENT, *INGEST_HOUR]),
     PLAYER_EVENTS: T.StructType([*PLAYER_EVENT, *INGEST_HOUR]),
     LOG: LOG_RECORD,
+    CSV_LINES: CSV_LINE,
     TITLES: TITLE,
 }

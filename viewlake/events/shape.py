@@ -46,7 +46,8 @@ def enforce_shape(app_events: DataFrame) -> DataFrame:
 def shape_failures(app_events: DataFrame) -> DataFrame:
     """Count violations per ingest date, column and rule, with an example event for each."""
     findings = [
-        F.struct(F.lit(field.name).alias("column_name"), field.violation().alias("rule_name")) for field in OPTIONAL_FIELDS
+        F.struct(F.lit(field.name).alias("column_name"), field.violation().alias("rule_name"))
+        for field in OPTIONAL_FIELDS
     ]
     return (
         app_events.select(ingest_date().alias("ingest_date"), "event_id", F.inline(F.array(*findings)))

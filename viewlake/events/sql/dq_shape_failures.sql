@@ -1,5 +1,6 @@
 WITH fields AS (
-    SELECT ingest_date, event_id, 'position_seconds' AS column_name, kind IN ('play', 'pause', 'seek', 'stop') AS belongs,
+    SELECT ingest_date, event_id, 'position_seconds' AS column_name,
+           kind IN ('play', 'pause', 'seek', 'stop') AS belongs,
            position_seconds IS NOT NULL AS filled, position_seconds BETWEEN 0 AND 3600 AS in_range
     FROM app_rows
     UNION ALL

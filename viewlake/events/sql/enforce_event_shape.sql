@@ -7,7 +7,8 @@ FROM (
     SELECT *,
            CASE WHEN kind IN ('play', 'pause', 'seek', 'stop') AND position_seconds BETWEEN 0 AND 3600
                 THEN position_seconds END AS kept_position,
-           CASE WHEN kind IN ('play', 'seek') AND duration_seconds BETWEEN 5 AND 600 THEN duration_seconds END AS kept_duration,
+           CASE WHEN kind IN ('play', 'seek') AND duration_seconds BETWEEN 5 AND 600 THEN duration_seconds END
+               AS kept_duration,
            CASE WHEN kind = 'search' THEN search_query END AS kept_query
     FROM app_rows
 ) sent

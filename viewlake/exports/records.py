@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 
 from viewlake.events.enrich import event_time_of, with_time
 from viewlake.events.model import APP_EVENT
+from viewlake.functions.time import APP_TIME_OPTIONS
 from viewlake.operators.joins import join_summary
 from viewlake.tables.writer import write_parquet
 
-# The apps' time format: UTC with microseconds and a numeric offset.
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
 _KEYED_RECORD = "replay_order bigint, record_key string, event_id string, record_value string, range_no int"
 
 
 def write_json_lines(events: DataFrame, folder: str) -> None:
     """Write one JSON object per line into a new folder, with times in the apps' format and no null fields."""
-    events.write.options(timeZone="UTC", timestampFormat=_TIME_FORMAT, encoding="UTF-8", **_WITHOUT_NULLS).json(folder)
+    events.write.options(encoding="UTF-8", **APP_TIME_OPTIONS, **_WITHOUT_NULLS).json(folder)
 
 
 def export_json_lines(app_events: DataFrame, folder: str) -> DataFrame:

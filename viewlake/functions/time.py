@@ -15,6 +15,9 @@ MICROS_PER_SECOND = 1_000_000
 FIRST_EPOCH = -62_135_596_800
 LAST_EPOCH = 253_402_300_799
 
+# How Spark's text writers spell the apps' times.
+APP_TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _OFFSET = r"[+-]\d\d(?::?\d\d)?"
 _FULL_ISO = rf"^{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|{_OFFSET})\z"
@@ -52,6 +55,12 @@ def iso_date_sql(column: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({iso_time_sql(column)}) / {SECONDS_PER_DAY})))"
 
 
+def iso_text(time: Column) -> Column:
+    """Write an instant the way the apps do: in UTC, with six fraction digits and a numeric offset."""
+    # Unlike date_format, the CSV writer can be told which time zone to use.
+    return F.nullif(F.to_csv(F.struct(time), APP_TIME_OPTIONS), F.lit(""))
+
+
 def is_usable_epoch(seconds: Column) -> Column:
     """Tell whether epoch seconds lie in the years 1 to 9999; as a filter this reaches the scan."""
     return seconds.between(FIRST_EPOCH, LAST_EPOCH)

@@ -20,5 +20,5 @@ def learn_probability(examples: DataFrame, label: str, features: Sequence[Column
     numbers = [feature.cast("double") for feature in features]
     vectors = examples.select(array_to_vector(F.array(*numbers)).alias("features"), F.col(label).alias("label"))
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(vectors)
-    log_odds = sum((float(weight) * number for weight, number in zip(model.coefficients, numbers)), F.lit(model.intercept))
+    log_odds = model.intercept + sum(float(weight) * number for weight, number in zip(model.coefficients, numbers))
     return 1 / (1 + F.exp(-log_odds))

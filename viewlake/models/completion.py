@@ -11,6 +11,8 @@ from viewlake.functions.text import tidy
 from viewlake.models.classifier import learn_probability
 from viewlake.storage import materialize
 
+_VIEWING = ("user_id", "title_id", "event_date")
+
 # Completions and non-completions assumed for a user or title before any are seen.
 _PRIOR_VIEWINGS = 3
 
@@ -30,14 +32,14 @@ def predict_completion(app_events: DataFrame, titles: DataFrame, cutoff: date) -
     )
     is_past = F.col("event_date") < cutoff
     probability = learn_probability(described.where(is_past), "completed", _features())
-    return described.where(~is_past).select("user_id", "title_id", "event_date", "completed", probability.alias("probability"))
+    return described.where(~is_past).select(*_VIEWING, "completed", probability.alias("probability"))
 
 
 def _viewings(app_events: DataFrame) -> DataFrame:
     play = F.when(has_type("play"), F.struct("time", "event_id", "device_type", "position_seconds", "duration_seconds"))
     return (
         timed_user_events(app_events.where(has_type("play", "complete") & F.col("title_id").isNotNull()))
-        .groupBy("user_id", "title_id", "event_date")
+        .groupBy(*_VIEWING)
         .agg(F.min(play).alias("first_play"), F.bool_or(has_type("complete")).cast("int").alias("completed"))
         .where(F.col("first_play").isNotNull())
     )

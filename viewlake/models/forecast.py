@@ -25,7 +25,8 @@ def forecast_hourly_volume(
     hour, events = F.col("hour"), F.col("events")
     observed = (
         with_time(app_events.where(F.col("country").isin(*COUNTRIES)))
-        .select((time_slot(F.col("time"), SECONDS_PER_HOUR) - first_hour).alias("hour"), "country", F.lit(1).alias("events"))
+        .withColumn("hour", time_slot(F.col("time"), SECONDS_PER_HOUR) - first_hour)
+        .select(hour, "country", F.lit(1).alias("events"))
         .where(hour.between(-24 * history_days, 24 * horizon_days - 1))
     )
     every_hour = app_events.sparkSession.range(-24 * history_days, 24 * horizon_days, numPartitions=1)

@@ -25,9 +25,9 @@ def recommend_titles(app_events: DataFrame, cutoff: date, k: int = 10, neighbour
     plays = timed_user_events(app_events.where(has_type("play"))).where(F.col("event_date") < cutoff)
     played = materialize(plays.select("title_id", "user_id").dropna().distinct())
     related = nearest_sets(played.toDF("set_id", "member"), neighbours, min_shared=2)
-    votes = played.toDF("set_id", "user_id").join(related, "set_id").select(
-        "user_id", F.col("other_id").alias("title_id"), (F.col("shared") / (F.col("size") + _AUDIENCE_PRIOR)).alias("vote")
-    )
+    vote = (F.col("shared") / (F.col("size") + _AUDIENCE_PRIOR)).alias("vote")
+    ballots = related.select("set_id", F.col("other_id").alias("title_id"), vote)
+    votes = played.toDF("set_id", "user_id").join(ballots, "set_id").drop("set_id")
 
     audiences = played.groupBy("title_id").count()
     chart = with_position(audiences, "place", [], ["title_id"], -F.col("count"))

@@ -22,7 +22,9 @@ def behaviour_shares(app_events: DataFrame) -> DataFrame:
 def segment_viewers(app_events: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Cluster the users' behaviour shares with k-means and number the segments from 0."""
     users = materialize(behaviour_shares(app_events)).withColumn("features", array_to_vector(F.col("shares")))
-    if users.isEmpty():
+    lowest, highest = users.agg(F.min("shares"), F.max("shares")).first()
+    # K-means needs at least two different points.
+    if lowest == highest:
         return users.select("user_id", "events", F.lit(0).alias("segment"))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(users)
     return model.transform(users).select("user_id", "events", "segment")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewlake.events.enrich import enrich, with_time
 from viewlake.events.model import APP_EVENTS
 from viewlake.functions.text import tidy
-from viewlake.functions.time import ingest_date
+from viewlake.functions.time import landed_between
 from viewlake.lake import Lake
 from viewlake.tables.journal import Change
 from viewlake.tables.rewrite import merge_into
@@ -72,7 +72,7 @@ def merge_ingest_dates(
     lake: Lake, delivery_no: int, first_day: date, last_day: date, source: str = APP_EVENTS
 ) -> DataFrame:
     """Merge the app events that landed from ``first_day`` to ``last_day`` as one delivery."""
-    return merge_delivery(lake, lake.raw(source).read().where(ingest_date().between(first_day, last_day)), delivery_no)
+    return merge_delivery(lake, lake.raw(source).read().where(landed_between(first_day, last_day)), delivery_no)
 
 
 def daily_metrics(lake: Lake, source: str = APP_EVENTS, target: str = DAILY_METRICS) -> DataFrame:

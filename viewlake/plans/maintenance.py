@@ -148,8 +148,8 @@ def purge_expired(lake: Lake, as_of: date, keep_days: int = 30, table_name: str
         rewriter.replace(rewriter.stage(undated.where(ingest_date() >= first_kept)), [_UNDATED])
 
     after = table.read().groupBy("event_date").agg(F.count("*").alias("rows_kept"))
-    deleted = F.col("rows_before") - F.col("rows_kept")
-    return side_by_side(before, after, "event_date").select("event_date", deleted.alias("rows_deleted"), "rows_kept")
+    deleted = (F.col("rows_before") - F.col("rows_kept")).alias("rows_deleted")
+    return side_by_side(before, after, "event_date").select("event_date", deleted, "rows_kept")
 
 
 def _file_counts(table: Table) -> DataFrame:

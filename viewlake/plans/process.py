@@ -41,5 +41,6 @@ def unify_raw_tables(lake: Lake, target: str = UNIFIED_EVENTS) -> DataFrame:
 
 def partition_by_type(lake: Lake, source: str = PLAYER_EVENTS, target: str = EVENTS_BY_TYPE) -> DataFrame:
     """Publish player events by date and then by upper-cased type, so that queries on one type read less."""
-    events = with_epoch_date(lake.raw(source).read()).withColumn("event_type", empty_to_null(F.trim(F.upper("event_type"))))
+    event_type = empty_to_null(F.trim(F.upper("event_type")))
+    events = with_epoch_date(lake.raw(source).read()).withColumn("event_type", event_type)
     return write_table(events, lake.processed(target), ["event_date", "event_type"])

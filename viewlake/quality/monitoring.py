@@ -9,6 +9,8 @@ from viewlake.events.enrich import with_epoch_date
 from viewlake.events.model import PLAYER_EVENTS
 from viewlake.functions.time import ingest_date, is_usable_epoch
 from viewlake.lake import Lake
+from viewlake.quality.rules import QualityError
+from viewlake.storage import materialize
 from viewlake.tables.writer import write_table
 
 UNDATED_EVENTS = "undated_events"
@@ -56,6 +58,18 @@ def health(player_events: DataFrame, as_of: date, recent_days: int = 7) -> DataF
     )
 
 
+def require_health(player_events: DataFrame, as_of: date, recent_days: int = 7) -> DataFrame:
+    """Return the health summary, or raise if it is not healthy, so that a scheduler can sound the alarm."""
+    summary = materialize(health(player_events, as_of, recent_days))
+    found = summary.first()
+    if not found.healthy:
+        raise QualityError(
+            f"Unhealthy as of {as_of}: data last landed on {found.latest_ingest_date}, "
+            f"and {found.missing_days} of the last {recent_days} days have no events"
+        )
+    return summary
+
+
 def late_arrivals(player_events: DataFrame) -> DataFrame:
     """Count each date's events by how many days later they landed, which tells how far back reruns must reach."""
     delay = F.datediff(ingest_date(), "event_date")

@@ -18,7 +18,7 @@ def profile_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = F.array(*[F.col(quote_name(name)).cast("string") for name in columns])
     counts = frame.select(F.posexplode(values).alias("place", "value")).groupBy("place", "value").count()
     # A zero count per column keeps the columns of an empty table in the report.
-    zeros = frame.sparkSession.range(len(columns), numPartitions=1).select(F.col("id").cast("int"), F.lit(None), F.lit(0))
+    zeros = frame.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "0")
     return (
         counts.union(zeros)
         .groupBy(F.get(F.lit(list(columns)), "place").alias("column_name"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlake.operators.columns import with_column_once
-from viewlake.tables.catalog import Table
+from viewlake.tables.catalog import Table, quote_name
 from viewlake.tables.writer import write_parquet, write_table
 
 log = logging.getLogger(__name__)
@@ -54,7 +54,7 @@ def verdicts(counters: DataFrame, schema: T.StructType, rules: Sequence[Rule], m
 
     def tally(rule: Rule) -> Column:
         if isinstance(rule, RowRule):
-            checked, failed = F.col("_rows"), F.col(rule.name)
+            checked, failed = F.col("_rows"), F.col(quote_name(rule.name))
         else:
             checked, failed = F.lit(1), F.lit(0 if rule.condition(schema) else 1)
         return F.struct(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlake.functions.json_values import json_kind
+from viewlake.lake import Lake
 from viewlake.operators.json_records import LAST_FIELD_WINS, with_json_fields
 from viewlake.session import session_settings
 from viewlake.storage import materialize
@@ -13,6 +14,11 @@ from viewlake.tables.catalog import Table, create_database
 MAX_COLUMNS = 2_000
 
 
+def crawl_raw_table(lake: Lake, table_name: str, folder: str | None = None) -> DataFrame:
+    """Crawl a folder of JSON lines, by default the raw zone's folder of that name, into a table of the lake."""
+    return crawl(Table(lake.spark, lake.database, table_name, folder) if folder else lake.raw(table_name))
+
+
 def crawl(table: Table) -> DataFrame:
     """Infer the schema of the JSON lines in the table's folder and register or update the table.
 

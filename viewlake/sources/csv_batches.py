@@ -26,10 +26,7 @@ def load_csv_events(lake: Lake, folder: str, schema: T.StructType = CSV_EVENT) -
     """
     records = _read_as_text(lake.spark, folder, schema.names)
     rejected = records.where(F.col("rejected_line").isNotNull()).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("rejected_line").alias("line_text"),
-        F.col(schema.names[0]).alias("first_field"),
-        F.md5(F.lit(folder)).alias("load_id"),
+        "file_path", F.col("rejected_line").alias("line_text"), F.md5(F.lit(folder)).alias("load_id")
     )
     write_table(rejected, lake.quality(REJECTED_LINES), ["load_id"], clustered=True)
     columns = [typed_text(F.col(field.name), field.dataType).alias(field.name) for field in schema]
@@ -77,9 +74,10 @@ def _first_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _read_as_text(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     """Read every field as text, so that only a wrong field count fills ``rejected_line``."""
     schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, "rejected_line")])
-    # With column pruning the parser would count only the fields that a query happens to use.
-    options = {"header": True, "columnPruning": False, "recursiveFileLookup": True, **_DIALECT}
-    return spark.read.options(columnNameOfCorruptRecord="rejected_line", **options).csv(folder, schema=schema)
+    options = {"header": True, "recursiveFileLookup": True, "columnNameOfCorruptRecord": "rejected_line", **_DIALECT}
+    records = spark.read.options(**options).csv(folder, schema=schema)
+    # The parser counts only the fields that a query uses. Columns cannot be pruned through a generator.
+    return records.select("_metadata.file_path", F.inline(F.array(F.struct(*schema.names))))
 
 
 def _type_width(value: Column) -> Column:

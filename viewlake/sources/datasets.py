@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewlake.events.model import RAW_SCHEMAS
 from viewlake.lake import Lake
 from viewlake.sources.streams import stream_files
+from viewlake.storage import exists
 from viewlake.tables.catalog import Table
 
 
@@ -28,6 +29,11 @@ def register(lake: Lake, data_dir: str, *names: str) -> None:
         Table(lake.spark, lake.database, name, dataset_path(data_dir, name)).create(RAW_SCHEMAS[name])
 
 
+def register_all(lake: Lake, data_dir: str) -> None:
+    """Register whichever raw tables the folder holds."""
+    register(lake, data_dir, *[name for name in RAW_SCHEMAS if exists(lake.spark, dataset_path(data_dir, name))])
+
+
 def scratch_lake(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     """Return a new lake in the shared scratch space whose raw tables are those of a data folder."""
     lake = Lake.scratch(spark)

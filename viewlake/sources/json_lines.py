@@ -23,7 +23,7 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """
     line, items, item = F.col("line"), F.col("items"), F.col("item")
     is_text = {field.name: isinstance(field.dataType, T.StringType) for field in schema}
-    loose = T.StructType([T.StructField(name, T.StringType() if is_text[name] else T.VariantType()) for name in is_text])
+    loose = T.StructType([schema[name] if is_text[name] else T.StructField(name, T.VariantType()) for name in is_text])
 
     def typed(field: T.StructField) -> Column:
         return item[field.name] if is_text[field.name] else json_as(item[field.name], field.dataType)
@@ -35,5 +35,6 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return (
         with_json_value(lines.where(~is_blank(line)), "items", as_array, T.ArrayType(loose))
         .select(line, F.explode(F.when(is_sound, items).otherwise(F.array(F.lit(None).cast(loose)))).alias("item"))
-        .select(*[typed(field).alias(field.name) for field in schema], F.when(item.isNull(), line).alias("corrupt_line"))
+        .select(*map(typed, schema), F.when(item.isNull(), line))
+        .toDF(*schema.names, "corrupt_line")
     )

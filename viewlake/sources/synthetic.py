@@ -5,70 +5,121 @@ partitioned and whichever tasks are retried.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlake.events.model import APP_EVENT, COUNTRIES, DEVICE_TYPES, EVENT_TYPES, LATENESS_BOUND_SECONDS
-from viewlake.events.shape import OPTIONAL_FIELDS
+from viewlake.events import model
+from viewlake.events.shape import OPTIONAL_FIELDS, OptionalField
+from viewlake.functions.time import SECONDS_PER_DAY, ingest_columns, iso_text, midnight_epoch
+from viewlake.sources.datasets import dataset_path
+from viewlake.tables.writer import write_parquet
 
 _PLAYER_TYPES = ("PLAY_START", "PAUSE", "SEEK", "PLAY_STOP")
 _SEARCHES = ("crime series", "family films", "nature documentary", "new this week", "stand-up")
+_GENRES = ("comedy", "documentary", "drama", "thriller")
+_TITLE_SECONDS = 3_600
+_SHARDS = 8
 
 
-def app_events(
-    spark: SparkSession, count: int, now: datetime, users: int = 50, titles: int = 20, seed: int = 0
-) -> DataFrame:
-    """Generate app events, out of order within the 15 minutes before ``now``."""
-    user_id = F.concat(F.lit("user_"), _draw(seed, "user", 1, users))
-    events = spark.range(count).withColumns(
-        {
-            "event_id": F.regexp_replace(
-                F.md5(F.concat_ws(":", F.lit(seed), "id")), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"
-            ),
-            "event_type": _pick(seed, "type", EVENT_TYPES),
-            "event_timestamp": F.timestamp_seconds(_recent_epoch(seed, now)),
-            "user_id": user_id,
-            "profile_id": F.concat(F.lit("profile_"), _draw(seed, "profile", 1, 2 * users)),
-            "title_id": F.concat(F.lit("title_"), _draw(seed, "title", 1, titles)),
-            "device_type": _pick(seed, "device", DEVICE_TYPES),
-            "country": _pick(seed, "country", COUNTRIES),
-            "partition_key": user_id,
-        }
-    )
-    optional = {
-        field.name: F.when(
-            field.belongs(), _draw(seed, field.name, *field.bounds) if field.bounds else _pick(seed, "search", _SEARCHES)
+@dataclass(frozen=True)
+class EventGenerator:
+    """Events that arrive on the ``days`` days up to ``last_day``, each up to 15 minutes after it happened."""
+
+    spark: SparkSession
+    last_day: date
+    days: int = 14
+    users: int = 50
+    titles: int = 20
+    seed: int = 0
+
+    def app_events(self, count: int) -> DataFrame:
+        """Return the app event fields, with each event's ``arrival_ts`` and number ``id``."""
+        digest = F.md5(F.concat_ws(":", F.lit(self.seed), "id"))
+        user_id = F.concat(F.lit("user_"), self._draw("user", 1, self.users))
+        events = self._arrivals(0, count).withColumns(
+            {
+                "event_id": F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
+                "event_type": self._pick("type", model.EVENT_TYPES),
+                "event_timestamp": iso_text(F.timestamp_seconds("event_ts")),
+                "user_id": user_id,
+                "title_id": F.concat(F.lit("title_"), self._draw("title", 1, self.titles)),
+                "partition_key": user_id,
+            }
         )
-        for field in OPTIONAL_FIELDS
-    }
-    return events.withColumns(optional).select(APP_EVENT.names)
-
-
-def player_events(
-    spark: SparkSession, count: int, now: datetime, users: int = 50, titles: int = 20, seed: int = 0
-) -> DataFrame:
-    """Generate player events, with integer ids and epoch times, for titles one hour long."""
-    return spark.range(count).select(
-        _draw(seed, "user", 1, users).cast("bigint").alias("user_id"),
-        _draw(seed, "title", 1, titles).cast("bigint").alias("title_id"),
-        _pick(seed, "type", _PLAYER_TYPES).alias("event_type"),
-        _recent_epoch(seed, now).alias("event_ts"),
-        _pick(seed, "device", DEVICE_TYPES).alias("device_type"),
-        _pick(seed, "country", COUNTRIES).alias("country"),
-        _draw(seed, "position", 0, 3600).alias("playback_position_sec"),
-        F.lit(3600).alias("total_duration_sec"),
-    )
+        optional = {field.name: F.when(field.belongs(), self._value_of(field)) for field in OPTIONAL_FIELDS}
+        return events.withColumns(optional).select("id", "arrival_ts", *model.APP_EVENT.names)
+
+    def player_events(self, count: int, first_id: int = 0) -> DataFrame:
+        """Return the player event fields, with each event's ``arrival_ts`` and number ``id``."""
+        events = self._arrivals(first_id, count).withColumns(
+            {
+                "user_id": self._draw("user", 1, self.users).cast("bigint"),
+                "title_id": self._draw("title", 1, self.titles).cast("bigint"),
+                "event_type": self._pick("type", _PLAYER_TYPES),
+                "playback_position_sec": self._draw("position", 0, _TITLE_SECONDS),
+                "total_duration_sec": F.lit(_TITLE_SECONDS),
+                "raw_payload": F.lit(None).cast("string"),
+            }
+        )
+        return events.select("id", "arrival_ts", *model.PLAYER_EVENT.names)
 
+    def title_list(self) -> DataFrame:
+        return self.spark.range(1, self.titles + 1).select(
+            F.col("id").alias("title_id"),
+            F.concat(F.lit("title_"), "id").alias("content_id"),
+            F.concat(F.lit("Title "), "id").alias("title_name"),
+            F.lit("movie").alias("content_type"),
+            self._pick("genre", _GENRES).alias("genre"),
+            F.lit(_TITLE_SECONDS).alias("total_duration_sec"),
+        )
+
+    def _arrivals(self, first_id: int, count: int) -> DataFrame:
+        end = midnight_epoch(self.last_day) + SECONDS_PER_DAY
+        arrival = F.lit(end).cast("bigint") - self._draw("arrival", 1, self.days * SECONDS_PER_DAY)
+        return self.spark.range(first_id, first_id + count).withColumns(
+            {
+                "arrival_ts": F.timestamp_seconds(arrival),
+                "event_ts": arrival - self._draw("delay", 0, model.LATENESS_BOUND_SECONDS),
+                "profile_id": F.concat(F.lit("profile_"), self._draw("profile", 1, 2 * self.users)),
+                "device_type": self._pick("device", model.DEVICE_TYPES),
+                "country": self._pick("country", model.COUNTRIES),
+            }
+        )
 
-def _draw(seed: int, field: str, low: int, high: int) -> Column:
-    return (F.pmod(F.xxhash64(F.lit(seed), F.lit(field), "id"), F.lit(high - low + 1)) + low).cast("int")
+    def _value_of(self, field: OptionalField) -> Column:
+        return self._draw(field.name, *field.bounds) if field.bounds else self._pick(field.name, _SEARCHES)
 
+    def _draw(self, field: str, low: int, high: int) -> Column:
+        return (F.pmod(F.xxhash64(F.lit(self.seed), F.lit(field), "id"), F.lit(high - low + 1)) + low).cast("int")
 
-def _pick(seed: int, field: str, choices: Sequence[str]) -> Column:
-    return F.element_at(F.lit(list(choices)), _draw(seed, field, 1, len(choices)))
+    def _pick(self, field: str, choices: Sequence[str]) -> Column:
+        return F.element_at(F.lit(list(choices)), self._draw(field, 1, len(choices)))
 
 
-def _recent_epoch(seed: int, now: datetime) -> Column:
-    return F.unix_seconds(F.lit(now)) - _draw(seed, "age", 0, LATENESS_BOUND_SECONDS)
+def write_sample_tables(
+    spark: SparkSession, folder: str, last_day: date, days: int = 14, events: int = 10_000, users: int = 50
+) -> None:
+    """Write made-up raw tables to a new folder: ``events`` app events, as many player events, their log and titles."""
+    generator = EventGenerator(spark, last_day, days, users)
+    app, player = generator.app_events(events), generator.player_events(events, first_id=events)
+    tables = {
+        model.APP_EVENTS: app.withColumns(ingest_columns(F.col("arrival_ts"))),
+        model.PLAYER_EVENTS: player.withColumns(ingest_columns(F.col("arrival_ts"))),
+        model.LOG: _as_log_records(app).union(_as_log_records(player)),
+        model.TITLES: generator.title_list(),
+    }
+    for name, rows in tables.items():
+        write_parquet(rows.select(model.RAW_SCHEMAS[name].names), dataset_path(folder, name))
+
+
+def _as_log_records(events: DataFrame) -> DataFrame:
+    return events.select(
+        F.col("id").alias("sequence_number"),
+        F.concat(F.lit("shard-"), F.pmod(F.xxhash64("user_id"), F.lit(_SHARDS))).alias("shard_id"),
+        F.col("user_id").cast("string").alias("partition_key"),
+        "arrival_ts",
+        F.to_json(F.struct(*events.drop("id", "arrival_ts").columns)).alias("data"),
+    )

@@ -1,7 +1,8 @@
 -- Log records with their data as doc if it is one JSON object, and the first usable of its times.
 SELECT * EXCLUDE (epoch_seconds, iso_times),
        coalesce(
-           CASE WHEN epoch_seconds BETWEEN -62135596800 AND 253402300799 THEN make_timestamp(epoch_seconds * 1000000) END,
+           CASE WHEN epoch_seconds BETWEEN -62135596800 AND 253402300799
+               THEN make_timestamp(epoch_seconds * 1000000) END,
            iso_times[1],
            iso_times[2]
        ) AS time

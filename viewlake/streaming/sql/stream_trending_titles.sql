@@ -1,5 +1,6 @@
 WITH windowed AS (
-    SELECT make_timestamp((CAST(floor(event_ts / 900) AS BIGINT) - unnest(range(4))) * 900000000) AS window_start, title_id
+    SELECT make_timestamp((CAST(floor(event_ts / 900) AS BIGINT) - unnest(range(4))) * 900000000) AS window_start,
+           title_id
     FROM player_rows
     WHERE event_type = 'PLAY_START' AND title_id IS NOT NULL AND time IS NOT NULL
 )

@@ -186,7 +186,7 @@ class Table:
 
     def _abandoned_folder(self) -> str | None:
         database = self.spark.catalog.getDatabase(quote_name(self.database))
-        folder = f"{database.locationUri}/{self.name.lower()}"
+        folder = f"{unquote(database.locationUri)}/{self.name.lower()}"
         return folder if storage.exists(self.spark, f"{folder}/*") else None
 
 
