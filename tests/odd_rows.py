@@ -89,6 +89,7 @@ _DATA = [
     _EVENT | {"user_id": None, "search_query": _SEARCHES[3]},
     json.dumps(_EVENT, indent=1).replace("\n", "\r\n"),
     f"  {json.dumps(_EVENT)}\n",
+    '{"user_id": "raw\nline break"}',
     f"{json.dumps(_EVENT)} trailing",
     f"{json.dumps(_EVENT)},{json.dumps(_EVENT)}",
     f"{json.dumps(_EVENT)}]",

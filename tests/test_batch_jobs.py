@@ -3,7 +3,7 @@
 from datetime import date
 
 import pytest
-from pyspark.errors import ParseException
+from pyspark.errors import ParseException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import app, data_files, deliver, epoch, frame, instant, player, raw_frame, record
@@ -11,10 +11,12 @@ from tests.compare import bag, bag_of, rows_of
 from tests.stops import Stopped, forget_last_commit, stop_at
 from viewlake.events.enrich import enrich
 from viewlake.events.model import APP_EVENTS, LOG, PLAYER_EVENTS
-from viewlake.plans import curate, end_to_end, incremental, process, schema_drift, sql_file
+from viewlake.plans import curate, end_to_end, incremental, maintenance, process, schema_drift, sql_file
 from viewlake.quality import rules
+from viewlake.sources.crawler import crawl_raw_table
 from viewlake.streaming.ingest import NORMALIZED_RECORDS, ingested_dead_letters
 from viewlake.streaming.landing import LANDED_RECORDS
+from viewlake.tables import rewrite
 from viewlake.tables.catalog import list_tables
 from viewlake.tables.writer import write_table
 
@@ -50,6 +52,19 @@ def test_the_processed_table_gains_new_partitions_and_columns(spark, lake):
     assert partitions == [{"event_date": "2026-01-27"}, {"event_date": None}]
 
 
+def test_jobs_run_on_a_crawled_json_table_in_ingest_folders(spark, lake, tmp_path):
+    raw = lake.raw("crawled")
+    sent = [(7, str(epoch("2026-01-26T23:59")), 26), (8, "unset", 27)]
+    frame(spark, "user_id int, event_ts string, ingest_day int", sent).write.partitionBy("ingest_day").json(raw.folder)
+    crawl_raw_table(lake, raw.name)
+
+    processed = process.raw_to_processed(lake, raw.name)
+    assert bag_of(processed, "user_id", "ingest_day", "event_date") == bag((7, 26, DAY_BEFORE), (8, 27, None))
+    assert bag_of(incremental.process_new_files(lake, raw.name)) == bag((DAY_BEFORE, 1, 1), (None, 1, 1))
+    copied = incremental.checked_copy(spark, "nightly", lake.database, raw.name, str(tmp_path / "copy"))
+    assert bag_of(copied, "user_id", "event_ts", "ingest_day") == bag(*sent)
+
+
 def test_the_aggregate_job_takes_event_time_and_does_without_a_device(spark, lake):
     columns = "user_id string, title_id string, event_type string, event_time string"
     write_table(frame(spark, columns, [("u", "t", "complete", "2026-01-27T03:00+05:30")]), lake.raw(APP_EVENTS), ())
@@ -94,7 +109,19 @@ def test_each_incremental_run_handles_only_new_files(lake):
     assert bag_of(first) == bag((DAY_BEFORE, 1, 1), (None, 1, 1))
     assert bag_of(second) == bag((DAY_BEFORE, 1, 2), (DAY, 1, 1))
     assert rows_of(redone) == []
-    assert lake.streamed(incremental.INCREMENTAL_EVENTS).read().count() == 4
+    assert lake.processed(incremental.INCREMENTAL_EVENTS).read().count() == 4
+
+
+def test_an_incremental_run_stopped_before_its_commit_is_redone_without_repeats(lake):
+    deliver(lake, PLAYER_EVENTS, [player()])
+    incremental.process_new_files(lake)
+    deliver(lake, PLAYER_EVENTS, [player(), player(None)])
+    with stop_at(rewrite, "insert", after=True), pytest.raises(StreamingQueryException):
+        incremental.process_new_files(lake)
+
+    assert bag_of(incremental.process_new_files(lake)) == bag((DAY, 1, 2), (None, 1, 1))
+    compacted = maintenance.compact(lake, incremental.INCREMENTAL_EVENTS)
+    assert bag_of(compacted) == bag((DAY, 2, 2, 1), (None, 1, 1, 1))
 
 
 def test_the_copy_job_copies_new_input_once_and_never_obeys_its_verdict(spark, lake, tmp_path):

@@ -13,7 +13,7 @@ from tests.builders import frame
 from tests.compare import bag_of, rows_of
 from viewlake.operators import iteration
 from viewlake.operators.components import connected_components
-from viewlake.operators.joins import join_summary
+from viewlake.operators.joins import balanced_join
 from viewlake.operators.json_records import LAST_FIELD_WINS, with_json_fields, with_json_object
 from viewlake.operators.overlap import nearest_sets
 from viewlake.operators.pagerank import pagerank
@@ -81,10 +81,12 @@ def test_with_sessions_ends_a_session_exactly_at_the_gap(spark):
     assert bag_of(with_sessions(frame(spark, "key int, tick int, id int", rows), ["key"], "tick", gap)) == expected
 
 
-def test_join_summary_treats_null_as_a_key(spark):
+def test_balanced_join_treats_null_as_a_key(spark):
     rows = frame(spark, "key string", [("a",), (None,), (None,), ("",)])
     summary = rows.where(~F.col("key").eqNullSafe("")).groupBy("key").count()
-    assert bag_of(join_summary(rows, summary, ["key"], "left")) == {("a", 1): 1, (None, 2): 2, ("", None): 1}
+    assert bag_of(balanced_join(rows, summary, ["key"], "left")) == {("a", 1): 1, (None, 2): 2, ("", None): 1}
+    with pytest.raises(TypeError, match="same types"):
+        balanced_join(rows, frame(spark, "key int", []), ["key"])
 
 
 def test_exact_percentiles_use_the_nearest_rank(spark):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
 from viewlake.crosscheck import expected_sql, statements
 from viewlake.jobs import QUERIES
 
@@ -22,3 +22,11 @@ def test_query_handles_empty_tables(spark, empty_tables, name):
         assert_matches_sql(result, _SQL[name], empty_tables)
     else:
         assert result.count() == (5 * 7 * 24 if name == "forecast_hourly_volume" else 0)
+
+
+def test_distributions_come_in_order_with_nulls_last(spark, odd_tables):
+    for name in ("country_distribution", "event_type_distribution", "top_titles", "completion_rate"):
+        rows = rows_of(QUERIES[name](spark, str(odd_tables)))
+        assert rows == sorted(rows, key=lambda row: (-row[1], row[0] is None, row[0]))
+    days = [day for day, _ in rows_of(QUERIES["daily_volume"](spark, str(odd_tables)))]
+    assert days == [*sorted(days[:-1]), None]

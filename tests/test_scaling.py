@@ -13,7 +13,7 @@ from viewlake.analytics import journeys, sessions
 from viewlake.events.model import APP_EVENTS, PLAYER_EVENTS
 from viewlake.functions.time import landed_between
 from viewlake.jobs import QUERIES
-from viewlake.operators.joins import join_summary
+from viewlake.operators.joins import balanced_join
 from viewlake.plans.process import PROCESSED_EVENTS, raw_to_processed
 from viewlake.quality import rules
 from viewlake.quality.rulesets import app_event_rules
@@ -96,7 +96,7 @@ def test_a_hot_key_is_split_where_a_plain_join_would_keep_it_whole(spark):
     summary = rows.groupBy("key").agg(F.min("id").alias("first"))
     with session_settings(spark, AS_IF_LARGE):
         assert largest_task_share(rows.join(summary, "key")) > 1 / 3
-        assert largest_task_share(join_summary(rows, summary, ["key"])) < 1 / 6
+        assert largest_task_share(balanced_join(rows, summary, ["key"])) < 1 / 6
 
 
 def test_a_burst_of_one_user_is_split_when_sessions_are_assigned(spark):

@@ -13,6 +13,7 @@ from tests.stops import forget_last_commit
 from viewlake.crosscheck import expected_sql
 from viewlake.events.model import APP_EVENTS, LOG, PLAYER_EVENTS, TITLES
 from viewlake.jobs import STREAMS
+from viewlake.plans.maintenance import compact
 from viewlake.sources.datasets import register
 from viewlake.sources.streams import stream_table
 from viewlake.streaming import counts, dedupe, ingest, landing, resume, search_to_play, sessions, throughput
@@ -33,6 +34,7 @@ _TABLES = {
 _READERS = {
     "ingest": ingest.ingested_events,
     "land_raw": landing.landed_lines,
+    "resume_positions": resume.current_positions,
     "trending_titles": lambda lake: lake.streamed(counts.TITLE_TRENDS).read().where("trend_rank <= 5"),
 }
 
@@ -87,6 +89,21 @@ def test_a_search_takes_an_earlier_play_that_arrives_later(lake):
     assert matched_after(search, *[app("2026-01-26T23:56", event_id=name) for name in "ba"]) == [("a",)]
 
 
+def test_few_position_updates_show_at_once_but_are_merged_only_when_they_add_up(lake):
+    table = lake.streamed(resume.RESUME_POSITIONS)
+
+    def positions_after(*rows: dict):
+        catch_up(lake, resume.start_resume_positions, PLAYER_EVENTS, list(rows), merge_share=0.3)
+        return bag_of(resume.current_positions(lake), "playback_position_sec")
+
+    assert positions_after(*[player(user_id=user) for user in range(10)]) == {(0,): 10}
+    files = data_files(table)
+    older, newer = player("2026-01-26", user_id=1, playback_position_sec=9), player(playback_position_sec=5)
+    assert positions_after(older, newer) == {(0,): 9, (5,): 1} and data_files(table) == files
+    assert positions_after(player(user_id=10)) == {(0,): 10, (5,): 1} == bag_of(table.read(), "playback_position_sec")
+    assert lake.streamed(resume.RECENT_POSITIONS).read().isEmpty()
+
+
 def test_the_buffer_size_bounds_each_flush(lake):
     for hour in ("10", "11", "12"):
         deliver(lake, LOG, [record("a\r\nb", f"2026-01-27T{hour}:59:59")])
@@ -100,6 +117,8 @@ def test_records_that_are_no_object_go_to_the_dead_letter_folder(lake):
     catch_up(lake, ingest.start_ingest, LOG, [record({"user_id": 7}), record("ping", sequence_number=5)])
     assert rows_of(ingest.ingested_dead_letters(lake), "sequence_number", "data") == [(5, "ping")]
     assert data_files(lake.streamed(ingest.TYPED_RECORDS), "verdict=dead_letter")
+    with pytest.raises(ValueError, match="commit log"):
+        compact(lake, ingest.TYPED_RECORDS)
 
 
 def test_a_running_stream_keeps_its_table_current(lake):

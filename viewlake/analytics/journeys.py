@@ -8,7 +8,7 @@ from viewlake.events.model import SESSION_GAP_SECONDS
 from viewlake.functions.text import search_phrase, tidy
 from viewlake.functions.time import MICROS_PER_SECOND, time_slot
 from viewlake.operators.columns import with_column_once
-from viewlake.operators.joins import join_summary
+from viewlake.operators.joins import balanced_join
 from viewlake.operators.ranking import top_per_group
 from viewlake.operators.sequences import with_next
 
@@ -44,7 +44,7 @@ def search_funnel(app_events: DataFrame) -> DataFrame:
     first_searches = searching.groupBy(*user_day).agg(F.min(time).alias("searched_at"))
     viewing = timed_user_events(app_events.where(has_type("play", "complete"))).withColumn("is_play", has_type("play"))
     later_steps = (
-        join_summary(viewing, first_searches, user_day)
+        balanced_join(viewing, first_searches, user_day)
         .where(time > F.col("searched_at"))
         .groupBy(*user_day, "title_id")
         .agg(

@@ -9,7 +9,7 @@ from viewlake.events.enrich import timed_user_events
 from viewlake.functions.json_values import json_string
 from viewlake.functions.time import ingest_date, week_start
 from viewlake.operators.components import connected_components
-from viewlake.operators.joins import join_summary
+from viewlake.operators.joins import balanced_join
 from viewlake.operators.json_records import with_json_object
 from viewlake.storage import materialize
 
@@ -75,7 +75,7 @@ def households(player_events: DataFrame) -> DataFrame:
     )
     # Linking a device's users to one of them connects the same accounts as linking all pairs.
     first_users = uses.groupBy("device_id").agg(F.min("user_id").alias("first_user"))
-    links = join_summary(uses, first_users, ["device_id"]).select("user_id", "first_user")
+    links = balanced_join(uses, first_users, ["device_id"]).select("user_id", "first_user")
     components = connected_components(links).toDF("user_id", "component")
     sizes = components.groupBy(F.col("component").alias("household_id")).agg((F.count("*") + 1).alias("size"))
     members = (
@@ -84,6 +84,6 @@ def households(player_events: DataFrame) -> DataFrame:
         .join(components, "user_id", "left")
         .withColumn("household_id", F.coalesce("component", "user_id"))
     )
-    return join_summary(members, sizes, ["household_id"], "left").select(
+    return balanced_join(members, sizes, ["household_id"], "left").select(
         "user_id", "household_id", F.coalesce("size", F.lit(1)).alias("household_users")
     )

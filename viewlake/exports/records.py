@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewlake.events.enrich import event_time_of, with_time
 from viewlake.events.model import APP_EVENT
 from viewlake.functions.time import APP_TIME_OPTIONS
-from viewlake.operators.joins import join_summary
+from viewlake.operators.joins import balanced_join
 from viewlake.tables.writer import write_parquet
 
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
@@ -61,6 +61,6 @@ def read_keyed_records(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("records"), F.max("replay_order").alias("last"))
         .select(*run, (F.sum("records").over(through_range) - F.col("last")).alias("shift"))
     )
-    return join_summary(records, shifts, run).select(
+    return balanced_join(records, shifts, run).select(
         "record_key", (F.col("replay_order") + F.col("shift")).alias("key_position"), "event_id", "record_value"
     )

@@ -25,9 +25,9 @@ def search_phrase(text: Column) -> Column:
     return tidy(F.regexp_replace(text, r"[ \t\r\n]+", " "))
 
 
-def one_line(text: Column) -> Column:
-    """Replace each carriage return and line feed by a space."""
-    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+def one_line(text: Column, stand_in: str = " ") -> Column:
+    """Replace each carriage return and line feed."""
+    return F.replace(F.replace(text, F.lit("\r"), F.lit(stand_in)), F.lit("\n"), F.lit(stand_in))
 
 
 def is_blank(text: Column) -> Column:

@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ def learn_probability(examples: DataFrame, label: str, features: Sequence[Column
         return F.lit((ones + 1) / (count + 2))
     numbers = [feature.cast("double") for feature in features]
     vectors = examples.select(array_to_vector(F.array(*numbers)).alias("features"), F.col(label).alias("label"))
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(vectors)
+    # With few features, reweighted least squares needs far fewer passes than a gradient method.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(vectors)
     log_odds = model.intercept + sum(float(weight) * number for weight, number in zip(model.coefficients, numbers))
     return 1 / (1 + F.exp(-log_odds))

@@ -9,6 +9,8 @@ from viewlake.events.enrich import has_type, timed_user_events
 from viewlake.events.model import DEVICE_TYPES
 from viewlake.functions.text import tidy
 from viewlake.models.classifier import learn_probability
+from viewlake.operators.columns import key_hash
+from viewlake.operators.joins import balanced_join
 from viewlake.storage import materialize
 
 _VIEWING = ("user_id", "title_id", "event_date")
@@ -25,11 +27,10 @@ def predict_completion(app_events: DataFrame, titles: DataFrame, cutoff: date) -
     """
     facts = titles.select(F.col("content_id").alias("title_id"), "content_type", "total_duration_sec")
     known = materialize(_viewings(app_events).withColumn("as_of", F.least("event_date", F.lit(cutoff))))
-    described = materialize(
-        known.join(_earlier_odds(known, "user_id"), ["user_id", "as_of"])
-        .join(_earlier_odds(known, "title_id"), ["title_id", "as_of"])
-        .join(facts, "title_id", "left")
-    )
+    with_odds = known
+    for key in ("user_id", "title_id"):
+        with_odds = balanced_join(with_odds, _earlier_odds(known, key), [key, "as_of"])
+    described = materialize(with_odds.join(facts, "title_id", "left"))
     is_past = F.col("event_date") < cutoff
     probability = learn_probability(described.where(is_past), "completed", _features())
     return described.where(~is_past).select(*_VIEWING, "completed", probability.alias("probability"))
@@ -39,9 +40,10 @@ def _viewings(app_events: DataFrame) -> DataFrame:
     play = F.when(has_type("play"), F.struct("time", "event_id", "device_type", "position_seconds", "duration_seconds"))
     return (
         timed_user_events(app_events.where(has_type("play", "complete") & F.col("title_id").isNotNull()))
-        .groupBy(*_VIEWING)
+        .groupBy(key_hash(*_VIEWING), *_VIEWING)
         .agg(F.min(play).alias("first_play"), F.bool_or(has_type("complete")).cast("int").alias("completed"))
         .where(F.col("first_play").isNotNull())
+        .select(*_VIEWING, "completed", F.col("first_play").dropFields("time", "event_id").alias("first_play"))
     )
 
 

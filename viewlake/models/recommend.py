@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.events.enrich import has_type, timed_user_events
+from viewlake.operators.joins import balanced_join
 from viewlake.operators.overlap import nearest_sets
 from viewlake.operators.ranking import top_per_group
 from viewlake.operators.sequences import with_position
@@ -27,7 +28,7 @@ def recommend_titles(app_events: DataFrame, cutoff: date, k: int = 10, neighbour
     related = nearest_sets(played.toDF("set_id", "member"), neighbours, min_shared=2)
     vote = (F.col("shared") / (F.col("size") + _AUDIENCE_PRIOR)).alias("vote")
     ballots = related.select("set_id", F.col("other_id").alias("title_id"), vote)
-    votes = played.toDF("set_id", "user_id").join(ballots, "set_id").drop("set_id")
+    votes = balanced_join(played.toDF("set_id", "user_id"), ballots, ["set_id"]).drop("set_id")
 
     audiences = played.groupBy("title_id").count()
     chart = with_position(audiences, "place", [], ["title_id"], -F.col("count"))

@@ -13,6 +13,15 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def key_hash(*keys: Column | str) -> Column:
+    """Return a hash to put in front of keys that Spark sorts only to bring equal ones together.
+
+    A sort is fastest when the first eight bytes of its first key tell rows apart. Dates repeat, and
+    text ids all start alike.
+    """
+    return F.hash(*keys).alias("key_hash")
+
+
 def column_or_null(frame: DataFrame, name: str, data_type: str = "string") -> Column:
     """Return a column that the source may lack, as a typed null if it does."""
     return F.col(name) if name in frame.columns else F.lit(None).cast(data_type)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.operators.iteration import passes_over
-from viewlake.operators.joins import join_summary
+from viewlake.operators.joins import balanced_join
 from viewlake.storage import Snapshot
 
 
@@ -33,14 +33,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to its smallest neighbour."""
     parents = links.groupBy("high").agg(F.min("low")).toDF("low", "parent")
-    return join_summary(links, parents, ["low"], "left").select("high", F.coalesce("parent", "low").alias("low"))
+    return balanced_join(links, parents, ["low"], "left").select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     parents = links.groupBy("high").agg(F.min("low").alias("parent"))
     child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return join_summary(links, parents, ["high"]).select(child.alias("high"), F.col("parent").alias("low")).distinct()
+    return balanced_join(links, parents, ["high"]).select(child.alias("high"), F.col("parent").alias("low")).distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:

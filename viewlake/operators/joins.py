@@ -6,16 +6,22 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.operators.columns import key_hash
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
+
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
 ) -> DataFrame:
-    """Give each row the columns of an aggregate that has one row per key. Null is a key, as in ``groupBy``.
+    """Join rows to a lookup with few rows per key, such as an aggregate. Null is a key, as in ``groupBy``.
 
     Adaptive execution spreads a hot key over tasks only if both sides come straight from a
     shuffle and no later step relies on the join's partitioning. A plain join on an aggregate's own
-    keys reuses its partitioning and can never be split. Null-safe keys are partitioned afresh.
+    keys reuses its partitioning and can never be split. This one also joins on the keys' hash, and
+    so is partitioned afresh.
     """
-    renamed = {key: f"_summary_{key}" for key in keys}
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"The keys {', '.join(keys)} must have the same types on both sides")
+    renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    same_hash = key_hash(*keys) == key_hash(*renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), [same_hash, *same_key], how).drop(*renamed.values())

@@ -22,12 +22,10 @@ def with_json_value(frame: DataFrame, name: str, text: Column, data_type: T.Data
     """
     envelope = T.StructType().add("values", T.ArrayType(data_type)).add("closed", "boolean").add("error", "string")
     wrapped = F.concat(F.lit('{"values":['), text, F.lit(',null],"closed":true}'))
-
-    def content(parsed: Column) -> Column:
-        is_whole = parsed["error"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 2)
-        return F.when(is_whole, F.get(parsed["values"], 0))
-
-    return with_column_once(frame, name, F.transform(F.array(F.from_json(wrapped, envelope, _STRICT)), content)[0])
+    parsed = F.col(name)
+    is_whole = parsed["error"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 2)
+    opened = with_column_once(frame, name, F.from_json(wrapped, envelope, _STRICT))
+    return opened.withColumn(name, F.when(is_whole, F.get(parsed["values"], 0)))
 
 
 def with_json_object(

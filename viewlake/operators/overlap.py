@@ -80,7 +80,9 @@ def _block_overlaps(memberships: DataFrame, blocks: int) -> DataFrame:
     """Count, within each block of members, how many members every two sets have in common."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = pa.Table.from_batches(batches).sort_by("member")
+        if not (parts := list(batches)):
+            return
+        block = pa.Table.from_batches(parts).sort_by("member")
         encoded = block["set_id"].combine_chunks().dictionary_encode()
         set_of, names = encoded.indices.to_numpy(), encoded.dictionary
         member_of = block["member"].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -90,6 +92,7 @@ def _block_overlaps(memberships: DataFrame, blocks: int) -> DataFrame:
 
         pending, size = [], 0
         for current, members in enumerate(members_by_set):
+            # The rows of all this set's members, laid end to end, name every set it overlaps with.
             lengths = degree[members]
             rows = np.repeat(first_row[members] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
             partners = set_of[rows]
@@ -103,5 +106,4 @@ def _block_overlaps(memberships: DataFrame, blocks: int) -> DataFrame:
 
     id_type = memberships.schema["set_id"].dataType
     schema = T.StructType().add("set_id", id_type).add("other_id", id_type).add("shared", "long")
-    in_blocks = memberships.withColumn("block", F.pmod(F.xxhash64("member"), F.lit(blocks)))
-    return in_blocks.repartition(blocks, "block").groupBy("block").applyInArrow(multiply, schema)
+    return memberships.repartition(blocks, "member").mapInArrow(multiply, schema)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.operators.iteration import passes_over
-from viewlake.operators.joins import join_summary
+from viewlake.operators.joins import balanced_join
 from viewlake.storage import Snapshot
 
 _STEPS_PER_SNAPSHOT = 10
@@ -32,7 +32,7 @@ def _flows(links: DataFrame, damping: float) -> DataFrame:
     much of the node's score is ``passed_on`` along its links.
     """
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = join_summary(links, outflow, ["source"]).select(
+    shares = balanced_join(links, outflow, ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
     loops = (
@@ -69,7 +69,7 @@ def _fixed_point(graph: DataFrame, tolerance: float) -> DataFrame:
 
 def _step(graph: DataFrame, scores: DataFrame) -> DataFrame:
     return (
-        join_summary(graph, scores.select("source", "score"), ["source"])
+        balanced_join(graph, scores.select("source", "score"), ["source"])
         .groupBy(F.col("target").alias("source"))
         .agg(
             (F.sum(F.col("share") * F.col("score")) + 1).alias("score"),

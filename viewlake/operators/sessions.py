@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlake.operators.joins import join_summary
+from viewlake.operators.joins import balanced_join
 
 
 def cell_of(tick: Column, gap: int) -> Column:
@@ -46,4 +46,4 @@ def with_sessions(events: DataFrame, keys: Sequence[str], tick: str, gap: int) -
         .withColumn("session_end_tick", F.max("last_tick").over(Window.partitionBy(*keys, "session_no")))
         .drop("first_tick", "last_tick")
     )
-    return join_summary(in_cells, sessions, [*keys, "_cell"]).drop("_cell")
+    return balanced_join(in_cells, sessions, [*keys, "_cell"]).drop("_cell")

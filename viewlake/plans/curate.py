@@ -10,6 +10,7 @@ from viewlake.events.model import APP_EVENTS
 from viewlake.functions.text import tidy
 from viewlake.functions.time import landed_between
 from viewlake.lake import Lake
+from viewlake.operators.columns import key_hash
 from viewlake.tables.journal import Change
 from viewlake.tables.rewrite import merge_into
 from viewlake.tables.writer import BY_EVENT_DATE, write_table
@@ -36,7 +37,7 @@ def user_title_activity(app_events: DataFrame, with_latest_device: bool = False)
     if with_latest_device:
         latest = F.max(F.struct("event_timestamp", "device_type_norm"))
         measures.append(latest["device_type_norm"].alias("latest_device_type_norm"))
-    return enrich(app_events).groupBy(*_USER_TITLE_DAY).agg(*measures)
+    return _per_user_title_day(enrich(app_events), *measures)
 
 
 def daily_user_title(
@@ -59,7 +60,8 @@ def merge_delivery(lake: Lake, delivery: DataFrame, delivery_no: int, target: st
     table.create(fresh.schema, BY_EVENT_DATE)
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_USER_TITLE_DAY).agg(
+        return _per_user_title_day(
+            rows,
             *[F.sum(name).alias(name) for name in ("event_count", "complete_events")],
             *[F.max(name).alias(name) for name in ("last_event_ts", "last_device_type_norm", "last_delivery")],
         )
@@ -96,3 +98,8 @@ def daily_metrics(lake: Lake, source: str = APP_EVENTS, target: str = DAILY_METR
         )
     )
     return write_table(metrics, lake.curated(target)).select(metrics.columns)
+
+
+def _per_user_title_day(rows: DataFrame, *measures: Column) -> DataFrame:
+    # The greatest of some texts has no fixed width, so Spark aggregates by sorting.
+    return rows.groupBy(key_hash(*_USER_TITLE_DAY), *_USER_TITLE_DAY).agg(*measures).drop("key_hash")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from viewlake.events.model import LOG
 from viewlake.lake import Lake
+from viewlake.sources.streams import stream_table
 from viewlake.streaming.ingest import NORMALIZED_RECORDS, ingested_events, start_normalizing
-from viewlake.streaming.landing import LANDED_RECORDS, land_log, stream_landed_records
+from viewlake.streaming.landing import LANDED_RECORDS, start_landing, stream_landed_records
 
 
 def log_to_report(lake: Lake, source: str = LOG) -> DataFrame:
@@ -15,7 +16,8 @@ def log_to_report(lake: Lake, source: str = LOG) -> DataFrame:
     Records that are no JSON object are kept as dead letters. Every stage has its own bookmark, so
     a run picks up wherever the last one stopped.
     """
-    land_log(lake, source).awaitTermination()
+    # JSON allows a tab exactly where it allows a line break, so landing cannot mend a broken record.
+    start_landing(lake, stream_table(lake.raw(source)), line_break="\t").awaitTermination()
     lake.raw(LANDED_RECORDS).recover_partitions()
 
     start_normalizing(lake, stream_landed_records(lake)).awaitTermination()

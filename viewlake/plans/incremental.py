@@ -1,7 +1,7 @@
 """Batch jobs with a bookmark: each run handles only the files that landed since the last one.
 
 The bookmark is a streaming checkpoint. A run that stops before its commit is redone by the next,
-and the output's commit log hides whatever files the stopped run left behind.
+and whatever it had written by then does not count.
 """
 
 import uuid
@@ -17,8 +17,11 @@ from viewlake.lake import Lake
 from viewlake.quality import rules
 from viewlake.quality.rulesets import HAS_COLUMNS
 from viewlake.sources.streams import stream_table
-from viewlake.streaming.sinks import append_files, append_table
-from viewlake.tables.catalog import Table
+from viewlake.storage import materialize
+from viewlake.streaming.sinks import append_files, for_each_batch
+from viewlake.tables.catalog import Partition, Table
+from viewlake.tables.journal import Change
+from viewlake.tables.rewrite import Rewriter, rows_in
 from viewlake.tables.writer import BY_EVENT_DATE
 
 INCREMENTAL_EVENTS = "incremental_events"
@@ -27,22 +30,26 @@ INCREMENTAL_EVENTS = "incremental_events"
 def process_new_files(lake: Lake, source: str = PLAYER_EVENTS, target: str = INCREMENTAL_EVENTS) -> DataFrame:
     """Date the newly landed player events and append them to a table partitioned by ``event_date``.
 
-    Each row notes the ``run_id`` that added it. Returns ``rows_added`` and ``rows_after`` for each
-    date that this run added rows to.
+    The result is an ordinary table that can be compacted and purged. Returns ``rows_added`` and
+    ``rows_after`` for each date that this run added rows to.
     """
+    dated = with_epoch_date(stream_table(lake.raw(source)))
+    table = lake.processed(target)
+    schema = dated.withColumn("load_id", F.lit("")).schema
+    table.create(schema, BY_EVENT_DATE)
+    table.add_columns(schema)
     run_id = uuid.uuid4().hex[:12]
-    dated = with_epoch_date(stream_table(lake.raw(source)).withColumn("run_id", F.lit(run_id)))
-    table = lake.streamed(target)
-    append_table(lake, dated, table, BY_EVENT_DATE).awaitTermination()
-    table.recover_partitions()
-    # Read by path, the report keeps to the files that are committed at this moment.
-    return (
-        lake.spark.read.schema(dated.schema)
-        .parquet(table.folder)
-        .groupBy("event_date")
-        .agg(F.count_if(F.col("run_id") == run_id).alias("rows_added"), F.count("*").alias("rows_after"))
-        .where(F.col("rows_added") > 0)
-    )
+    touched: list[Partition] = []
+
+    def append(batch: DataFrame, change: Change) -> None:
+        rewriter = Rewriter(table)
+        if not rewriter.has_applied(change):
+            touched.extend(rewriter.append(batch, f"{run_id}-{change.number}", change))
+
+    for_each_batch(lake, dated, table, append).awaitTermination()
+    is_new = F.col("load_id").startswith(run_id)
+    dates = rows_in(table, touched).groupBy("event_date")
+    return materialize(dates.agg(F.count_if(is_new).alias("rows_added"), F.count("*").alias("rows_after")))
 
 
 def checked_copy(

@@ -142,7 +142,8 @@ def purge_expired(lake: Lake, as_of: date, keep_days: int = 30, table_name: str
     before = materialize(table.read().groupBy("event_date").agg(F.count("*").alias("rows_before")))
 
     dated = [partition for partition in table.partitions() if partition != _UNDATED]
-    table.drop_partitions([partition for partition in dated if date.fromisoformat(partition["event_date"]) < first_kept])
+    expired = [partition for partition in dated if date.fromisoformat(partition["event_date"]) < first_kept]
+    table.drop_partitions(expired)
     undated = rows_in(table, [_UNDATED])
     if not undated.where(ingest_date() < first_kept).isEmpty():
         rewriter.replace(rewriter.stage(undated.where(ingest_date() >= first_kept)), [_UNDATED])

@@ -14,7 +14,7 @@ from viewlake.functions.time import utc_date
 from viewlake.lake import Lake
 from viewlake.operators.json_records import LAST_FIELD_WINS, with_json_fields, with_json_value
 from viewlake.session import session_settings
-from viewlake.sources.crawler import column_candidates, describe_fields
+from viewlake.sources.crawler import column_candidates, describe_fields, fetch_fields
 from viewlake.tables.catalog import quote_name
 from viewlake.tables.writer import write_table
 
@@ -28,7 +28,13 @@ FIXED_SCHEMA = T.StructType(
 
 _BY_ARRIVAL_DATE = ("arrival_date",)
 _OWN_COLUMNS = ["sequence_number", "rescued_fields", "delivery_no"]
-_PLAIN_KINDS = (["bigint"], ["double"], ["bigint", "double"], ["boolean"], ["string"])
+_KINDS_BY_TYPE = {
+    T.LongType(): {"bigint"},
+    T.DoubleType(): {"bigint", "double"},
+    T.BooleanType(): {"boolean"},
+    T.StringType(): {"string"},
+}
+_COLUMN_TYPES = (*_KINDS_BY_TYPE, T.VariantType())
 
 
 def append_evolving(lake: Lake, records: DataFrame, delivery_no: int, target: str = EVOLVING_EVENTS) -> DataFrame:
@@ -42,27 +48,42 @@ def append_evolving(lake: Lake, records: DataFrame, delivery_no: int, target: st
     known = table.read().drop(*_OWN_COLUMNS).schema if table.exists() else []
     types = {column.name: column.dataType for column in known}
     with session_settings(lake.spark, LAST_FIELD_WINS):
-        parsed = with_json_fields(records, "fields", F.col("data")).where(F.col("fields").isNotNull())
-        for found in column_candidates(describe_fields(parsed), [*_OWN_COLUMNS, *types]):
-            types[found.column_name] = T.DataType.fromDDL(found.data_type if found.kinds in _PLAIN_KINDS else "variant")
-        rows = _in_columns(parsed, types).withColumn("delivery_no", F.lit(delivery_no))
-        return write_table(rows, table, ["delivery_no"], clustered=True)
-
-
-def _in_columns(parsed: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
-    """Spread the map ``fields`` over typed columns, and rescue the values that none of them takes."""
-    fields = F.col("fields")
-    typed = F.struct(*[json_as(fields[name], data_type).alias(name) for name, data_type in types.items()])
-    is_placed = {name: F.col("typed")[name].isNotNull() for name in types}
-    placed_count = sum((flag.cast("int") for flag in is_placed.values()), F.lit(0))
-    placed_names = F.array(F.lit(None).cast("string"), *[F.when(flag, name) for name, flag in is_placed.items()])
-
-    def is_misfit(name: Column, value: Column) -> Column:
-        return ~F.is_variant_null(value) & ~F.array_contains(placed_names, name).eqNullSafe(True)
-
-    rescued = F.transform_values(F.map_filter(fields, is_misfit), lambda _, value: F.to_json(value))
-    return parsed.withColumn("typed", typed).select(
-        "sequence_number", "typed.*", F.when(placed_count < F.size(fields), rescued).alias("rescued_fields")
+        found = fetch_fields(describe_fields(with_json_fields(records, "fields", F.col("data"))))
+        for new in column_candidates(found, reserved=[*_OWN_COLUMNS, *types]):
+            types[new.column_name] = next(plain for plain in _COLUMN_TYPES if _fits(new.kinds, plain))
+        rows = _in_columns(records, {row.column_name: row.kinds for row in found}, types)
+        return write_table(rows.withColumn("delivery_no", F.lit(delivery_no)), table, ["delivery_no"], clustered=True)
+
+
+def _fits(kinds: Sequence[str], data_type: T.DataType | None) -> bool:
+    """Tell whether a column takes all values of these JSON kinds. Only a variant suits a field without values."""
+    return data_type == T.VariantType() or (bool(kinds) and set(kinds) <= _KINDS_BY_TYPE.get(data_type, set()))
+
+
+def _in_columns(records: DataFrame, kinds: Mapping[str, Sequence[str]], types: Mapping[str, T.DataType]) -> DataFrame:
+    """Parse fields of known kinds into their columns. Only those that may not fit are checked value by value."""
+    doubtful = [name for name in kinds if not _fits(kinds[name], types.get(name))]
+    sent = T.StructType([T.StructField(name, T.VariantType() if name in doubtful else types[name]) for name in kinds])
+    # Fields are picked by place, because Spark cannot tell apart names that differ only in case.
+    by_place = T.StructType([T.StructField(str(at), column.dataType) for at, column in enumerate(sent)])
+    values = {name: F.col("event").cast(by_place)[str(at)] for at, name in enumerate(kinds)}
+
+    columns = {name: values[name] for name in types if name in kinds}
+    misfits = []
+    for name in doubtful:
+        if name in columns:
+            columns[name] = json_as(values[name], types[name])
+        is_misfit = columns.get(name, F.lit(None)).isNull() & values[name].isNotNull()
+        misfits.append(F.when(is_misfit, F.struct(F.lit(name), F.to_json(values[name]))))
+    rescued = F.map_from_entries(F.array_compact(F.array(*misfits))) if misfits else F.create_map()
+    return (
+        with_json_value(records, "event", F.col("data"), sent)
+        .where(is_event())
+        .select(
+            "sequence_number",
+            *[column.alias(name) for name, column in columns.items()],
+            rescued.cast("map<string, string>").alias("rescued_fields"),
+        )
     )
 
 

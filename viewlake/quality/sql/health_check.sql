@@ -4,8 +4,7 @@ SELECT count(*) AS raw_rows,
        count(*) FILTER (event_date = latest) AS latest_date_rows,
        count(*) FILTER (event_date > DATE '2026-02-01') AS future_rows,
        count(*) FILTER (event_date IS NULL) AS null_date_rows,
-       CAST(7 - count(DISTINCT event_date) FILTER (event_date BETWEEN DATE '2026-01-26'
-           AND DATE '2026-02-01') AS INTEGER)
+       CAST(7 - count(DISTINCT event_date) FILTER (event_date BETWEEN '2026-01-26' AND '2026-02-01') AS INTEGER)
            AS missing_days,
        latest_ingest_date IS NOT DISTINCT FROM DATE '2026-02-01' AND missing_days = 0 AS healthy
 FROM (SELECT *, max(event_date) FILTER (event_date <= DATE '2026-02-01') OVER () AS latest FROM player_rows)

@@ -29,8 +29,8 @@ def crawl(table: Table) -> DataFrame:
     partition_fields = lines.schema.fields[1:]
     with session_settings(table.spark, LAST_FIELD_WINS):
         found = materialize(describe_fields(with_json_fields(lines, "fields", F.col("value"))))
-    reserved = [field.name for field in partition_fields]
-    fields = [T.StructField(row.column_name, _column_type(row)) for row in column_candidates(found, reserved)]
+    candidates = column_candidates(fetch_fields(found), reserved=[field.name for field in partition_fields])
+    fields = [T.StructField(row.column_name, _column_type(row)) for row in candidates]
     create_database(table.spark, table.database)
     if fields:
         _define(table, fields, partition_fields)
@@ -58,21 +58,26 @@ def describe_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def column_candidates(described: DataFrame, reserved: list[str]) -> list[Row]:
-    """Fetch the described fields that can become columns, by name.
-
-    Catalogs ignore case, so of names that differ only in case the most filled one is taken.
-    """
+def fetch_fields(described: DataFrame) -> list[Row]:
+    """Fetch the rows of ``describe_fields``, the most filled first."""
     rows = described.orderBy(F.desc("filled_records"), "column_name").take(MAX_COLUMNS + 1)
     if len(rows) > MAX_COLUMNS:
         raise ValueError(f"The records have more than {MAX_COLUMNS} field names, too many for a table")
+    return rows
+
+
+def column_candidates(fields: list[Row], reserved: list[str]) -> list[Row]:
+    """Pick the fields that can become columns, by name.
+
+    Catalogs ignore case, so of names that differ only in case the first one is taken.
+    """
     taken = {"", *(name.lower() for name in reserved)}
     chosen = []
-    for row in rows:
-        if row.column_name.lower() not in taken:
-            taken.add(row.column_name.lower())
-            chosen.append(row)
-    return sorted(chosen, key=lambda row: row.column_name)
+    for field in fields:
+        if field.column_name.lower() not in taken:
+            taken.add(field.column_name.lower())
+            chosen.append(field)
+    return sorted(chosen, key=lambda field: field.column_name)
 
 
 def _column_type(field: Row) -> T.DataType:

@@ -26,16 +26,18 @@ def land_log(
     return start_landing(lake, stream_table(lake.raw(source), buffer_bytes), buffer_interval)
 
 
-def start_landing(lake: Lake, records: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_landing(lake: Lake, records: DataFrame, interval: str | None = None, line_break: str = " ") -> StreamingQuery:
     """Land every log record, unparsed, as one line in the folder of its arrival hour.
 
-    The folders are registered as a JSON table that shows the known fields as text.
+    ``line_break`` stands in for those within a record. The folders are registered as a JSON table
+    that shows the known fields as text.
     """
     table = lake.raw(LANDED_RECORDS)
     fields = [T.StructField(name, T.StringType()) for name in (*KNOWN_FIELDS, "corrupt_line")]
     options = {"columnNameOfCorruptRecord": "corrupt_line"}
     table.create(T.StructType([*fields, *INGEST_HOUR]), INGEST_COLUMNS, "json", options)
-    lines = records.withColumns({"line_text": one_line(F.col("data")), **ingest_columns(F.col("arrival_ts"))})
+    line = one_line(F.col("data"), line_break)
+    lines = records.withColumns({"line_text": line, **ingest_columns(F.col("arrival_ts"))})
     checkpoint = lake.checkpoint(table.name)
     return append_files(lines.select(_LANDED_LINE.names), table.folder, checkpoint, INGEST_COLUMNS, interval, "text")
 

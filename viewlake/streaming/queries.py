@@ -69,7 +69,7 @@ def stream_resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's latest position in each title."""
     lake = Lake.scratch(spark)
     resume.start_resume_positions(lake, load_stream(spark, data_dir, PLAYER_EVENTS)).awaitTermination()
-    return lake.streamed(resume.RESUME_POSITIONS).read().drop("bucket")
+    return resume.current_positions(lake)
 
 
 def stream_search_to_play(spark: SparkSession, data_dir: str) -> DataFrame:

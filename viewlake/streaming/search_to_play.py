@@ -58,7 +58,7 @@ def _steps(app_events: DataFrame, horizon: int) -> DataFrame:
 def _matched(steps: DataFrame, horizon: int) -> DataFrame:
     keys = ["user_id", "search_date"]
     searches = steps.where(~F.col("is_play")).drop("is_play").distinct()
-    plays = steps.where("is_play").groupBy(*keys, "tick").agg(F.min("event_id").alias("event_id"))
+    plays = steps.where("is_play").groupBy("tick", *keys).agg(F.min("event_id").alias("event_id"))
     return with_first_after(searches, plays, "play", keys, "tick", horizon).select(
         F.col("event_id").alias("search_event_id"),
         "user_id",

@@ -1,10 +1,10 @@
-"""Changing partitions of a table from their own content, safely across stops and retries.
+"""Changes to a table that cannot simply be repeated, made safe across stops and retries.
 
 An overwrite removes a partition's old files just before it moves the new ones in, so a stop at
-that moment would lose rows that exist nowhere else. The new content is therefore staged first
-and noted in a journal beside the data. Whoever comes next finishes a noted change before reading
-the table. The journal also remembers which inputs have been applied, so that none counts twice.
-A table takes one writer at a time.
+that moment would lose rows that exist nowhere else. An append that is stopped leaves some of its
+rows behind. Each change is therefore noted in a journal beside the data, and whoever comes next
+finishes it or takes it back. The journal also remembers which inputs have been applied, so that
+none counts twice. A table takes one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,13 +14,11 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.storage import Snapshot
+from viewlake.storage import Snapshot, exists
 from viewlake.tables.catalog import Partition, Table
 from viewlake.tables.journal import Change, Journal
 from viewlake.tables.writer import cluster_by_partition, insert
 
-_FILLING = {"filling": True}
-
 
 def partitions_of(frame: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
     """List the partitions that a frame has rows for."""
@@ -49,32 +47,46 @@ def rows_in(table: Table, partitions: Sequence[Partition]) -> DataFrame:
 
 
 class Rewriter:
-    """Replaces partitions of one table. Creating it settles any change that a stop interrupted."""
+    """Changes the partitions of one table. Creating it settles any change that a stop interrupted."""
 
     def __init__(self, table: Table):
+        location = table.location()
+        if exists(table.spark, f"{location}/_spark_metadata"):
+            raise ValueError(f"A stream's commit log lists the files of {table.name}, so they cannot be rewritten")
         self.table = table
         self.partition_by = table.partition_columns()
-        self._folder = f"{table.location()}/_rewrites"
+        self._folder = f"{location}/_rewrites"
         self._journal = Journal(table.spark, self._folder)
-        if self._journal.pending == _FILLING:
-            table.recover_partitions()
-            table.clear_partitions(table.partitions())
-            self._journal.save(pending=None)
-        elif self._journal.pending:
-            self._publish()
+        match self._journal.pending:
+            case {"action": "replace"}:
+                self._publish()
+            case {"action": "fill"}:
+                table.recover_partitions()
+                table.clear_partitions(table.partitions())
+                self._journal.save(pending=None)
+            case {"action": "append", "load_id": load_id, "partitions": partitions}:
+                table.recover_partitions()
+                earlier_rows = rows_in(table, partitions).where(~F.col("load_id").eqNullSafe(load_id))
+                self.replace(self.stage(earlier_rows), partitions)
 
     def has_applied(self, change: Change) -> bool:
         return self._journal.has_applied(change)
 
     def fill(self, rows: DataFrame, change: Change) -> None:
-        """Write the first input of an empty table, which is usually its largest, without staging it.
-
-        There is nothing to lose yet, so an interrupted attempt is simply taken back.
-        """
-        self._journal.save(pending=_FILLING)
+        """Write the first input of an empty table, which is usually its largest, without staging it."""
+        self._journal.save(pending={"action": "fill"})
         insert(cluster_by_partition(rows, self.partition_by), self.table, overwrite=True)
         self._journal.save(pending=None, applied=change)
 
+    def append(self, rows: DataFrame, load_id: str, change: Change) -> list[Partition]:
+        """Add an input's rows under a ``load_id`` that no other rows have; return the partitions they went to."""
+        partitions = partitions_of(rows, self.partition_by)
+        self._journal.save(pending={"action": "append", "load_id": load_id, "partitions": partitions})
+        tagged = cluster_by_partition(rows, self.partition_by).withColumn("load_id", F.lit(load_id))
+        insert(tagged, self.table, overwrite=False)
+        self._journal.save(pending=None, applied=change)
+        return partitions
+
     def stage(self, rows: DataFrame) -> Snapshot:
         return Snapshot(rows, self._folder)
 
@@ -92,7 +104,7 @@ class Rewriter:
         """
         filled = partitions_of(staged.rows, self.partition_by) if partitions else []
         emptied = [partition for partition in partitions if partition not in filled]
-        self._journal.save(pending={"staged": staged.folder, "emptied": emptied}, applied=change)
+        self._journal.save(pending={"action": "replace", "staged": staged.folder, "emptied": emptied}, applied=change)
         self._publish(arrange)
         staged.discard()
 
