@@ -1,9 +1,12 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.builders import arrow_table
 from tests.odd_rows import ODD_ROWS
@@ -50,6 +53,35 @@ def lake(spark) -> Lake:
     return Lake.scratch(spark)
 
 
+@pytest.fixture(scope="session")
+def _outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, spark, _outcomes):
+    """Run a check of ``(session, name)`` for a test that is parametrized by ``name``.
+
+    Small queries leave most cores idle. So the first case runs the checks of all selected cases,
+    several at a time and each in its own session, and every case then reports its own outcome.
+    """
+
+    def in_new_session(check: Callable[[SparkSession, str], None], name: str) -> None:
+        session = spark.newSession()
+        session._jvm.SparkSession.setActiveSession(session._jsparkSession)
+        check(session, name)
+
+    def run(check: Callable[[SparkSession, str], None]) -> None:
+        if request.node not in _outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                for case in cases:
+                    _outcomes[case] = pool.submit(in_new_session, check, case.callspec.params["name"])
+        _outcomes[request.node].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def odd_tables(request, data_root, tmp_path_factory) -> Path:
     """A copy of the given tables with the odd rows added."""

@@ -11,17 +11,21 @@ _SQL = {_QUERY_BY_STATEMENT.get(name, name): expected_sql(package, name) for pac
 
 
 @pytest.mark.parametrize("name", sorted(_SQL))
-def test_query_matches_its_sql(spark, odd_tables, name):
-    assert_matches_sql(QUERIES[name](spark, str(odd_tables)), _SQL[name], odd_tables)
+def test_query_matches_its_sql(side_by_side, odd_tables, name):
+    @side_by_side
+    def check(spark, name):
+        assert_matches_sql(QUERIES[name](spark, str(odd_tables)), _SQL[name], odd_tables)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_handles_empty_tables(spark, empty_tables, name):
-    result = QUERIES[name](spark, str(empty_tables))
-    if name in _SQL:
-        assert_matches_sql(result, _SQL[name], empty_tables)
-    else:
-        assert result.count() == (5 * 7 * 24 if name == "forecast_hourly_volume" else 0)
+def test_query_handles_empty_tables(side_by_side, empty_tables, name):
+    @side_by_side
+    def check(spark, name):
+        result = QUERIES[name](spark, str(empty_tables))
+        if name in _SQL:
+            assert_matches_sql(result, _SQL[name], empty_tables)
+        else:
+            assert result.count() == (5 * 7 * 24 if name == "forecast_hourly_volume" else 0)
 
 
 def test_distributions_come_in_order_with_nulls_last(spark, odd_tables):

@@ -85,10 +85,13 @@ def test_all_rules_are_judged_in_one_scan(spark, empty_tables):
     assert plan_of(rules.evaluate(events, app_event_rules())).count("FileScan") == 1
 
 
-def test_no_report_pairs_all_rows_forces_a_broadcast_or_calls_python_per_row(spark, planned):
-    unwanted = re.compile("CartesianProduct|NestedLoopJoin|BroadcastExchange|BatchEvalPython")
-    with session_settings(spark, AS_IF_LARGE):
-        assert [name for name in REPORTS if unwanted.search(planned(name))] == []
+@pytest.mark.parametrize("name", REPORTS)
+def test_no_report_pairs_all_rows_forces_a_broadcast_or_calls_python_per_row(side_by_side, empty_tables, name):
+    @side_by_side
+    def check(spark, name):
+        with session_settings(spark, AS_IF_LARGE):
+            plan = plan_of(QUERIES[name](spark, str(empty_tables)))
+        assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|BatchEvalPython", plan)
 
 
 def test_a_hot_key_is_split_where_a_plain_join_would_keep_it_whole(spark):

@@ -3,6 +3,7 @@
 import random
 import time
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from tests.builders import app, data_files, deliver, instant, player, record
 from tests.compare import assert_matches_sql, bag, bag_of, connect, rows_of
 from tests.stops import forget_last_commit
+from viewlake import Lake
 from viewlake.crosscheck import expected_sql
 from viewlake.events.model import APP_EVENTS, LOG, PLAYER_EVENTS, TITLES
 from viewlake.jobs import STREAMS
@@ -45,7 +47,12 @@ def catch_up(lake, start, source: str, rows: list[dict], **options) -> None:
 
 
 @pytest.mark.parametrize("name", _TABLES)
-def test_order_restarts_and_repeated_batches_change_nothing(lake, odd_tables, name):
+def test_order_restarts_and_repeated_batches_change_nothing(side_by_side, odd_tables, name):
+    side_by_side(partial(check_in_three_shuffled_batches, odd_tables=odd_tables))
+
+
+def check_in_three_shuffled_batches(spark, name, odd_tables):
+    lake = Lake.scratch(spark)
     source, target = _TABLES[name]
     register(lake, str(odd_tables), TITLES)
     rows = pq.read_table(odd_tables / f"{source}.parquet").to_pylist()
