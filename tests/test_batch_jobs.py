@@ -188,7 +188,7 @@ def test_a_fixed_table_keeps_its_columns_and_logs_the_rest(lake):
 def test_a_sql_file_runs_in_the_lakes_database_and_replaces_its_last_result(spark, lake, tmp_path):
     deliver(lake, PLAYER_EVENTS, [player(), player(), player(country="US")])
     file = tmp_path / "report.sql"
-    file.write_text("-- All events; none left out.\nSELECT count(*) AS events FROM playback_events;\n")
+    file.write_text("-- All events; none left out.\nSELECT count(*) FROM playback_events; -- done\n")
     assert rows_of(sql_file.run_sql_file(lake, str(file), "report")) == [(3,)]
 
     file.write_text(f'SELECT country FROM "{lake.database}"."playback_events" GROUP BY 1 ORDER BY count(*) LIMIT 1')

@@ -1,5 +1,7 @@
 """The command line."""
 
+import inspect
+
 import pytest
 
 from tests.builders import app, deliver, player, record
@@ -14,13 +16,17 @@ def on(lake: Lake) -> list[str]:
     return ["--lake", lake.root, "--database", lake.database]
 
 
-def test_every_command_explains_itself(capsys):
+def test_every_command_explains_itself_and_has_options_for_what_it_needs(capsys):
     parser = build_parser()
-    for command, names in (("run", jobs.BATCH_JOBS), ("stream", jobs.STREAMS), ("query", jobs.QUERIES)):
-        for name in names:
+    commands = {"run": jobs.BATCH_JOBS, "stream": jobs.STREAMS, "report": jobs.REPORTS, "query": jobs.QUERIES}
+    for command, functions in commands.items():
+        for name, function in functions.items():
             with pytest.raises(SystemExit, match="0"):
                 parser.parse_args([command, name, "--help"])
-            assert f"viewlake {command} {name}" in capsys.readouterr().out
+            explanation = capsys.readouterr().out
+            for parameter in inspect.signature(function).parameters.values():
+                if parameter.default is parameter.empty and parameter.name != "spark":
+                    assert f"--{parameter.name.replace('_', '-')} " in explanation
 
 
 def test_sample_tables_go_through_the_jobs(spark, tmp_path):
@@ -30,13 +36,18 @@ def test_sample_tables_go_through_the_jobs(spark, tmp_path):
         ["raw_to_processed", *on(lake), "--raw-tables", raw, "--target", "events"],
         ["daily_user_title", *on(lake), "--with-latest-device"],
         ["masked_events_view", *on(lake), "--view-name", "masked", "--countries", "DE", "UK", "--salt", "made-up"],
-        ["late_arrivals", *on(lake), "--output", str(tmp_path / "late")],
     ]
-    assert [main(["run", *command, "--rows", "0"], spark) for command in commands] == [0] * len(commands)
+    assert [main(["run", *command, "--show", "0"], spark) for command in commands] == [0] * len(commands)
     assert lake.processed("events").read().count() == 200
     assert "latest_device_type_norm" in lake.curated("curated_daily_user_title").read().columns
     assert set(bag_of(lake.processed("masked").read(), "country")) == {("DE",), ("UK",)}
-    assert rows_of(spark.read.parquet(str(tmp_path / "late")).selectExpr("sum(events)")) == [(200,)]
+
+
+def test_a_report_reads_the_named_table_and_writes_its_result(spark, lake, tmp_path):
+    deliver(lake, PLAYER_EVENTS, [player(), player()])
+    options = ["--events", PLAYER_EVENTS, "--column", "country", "--output", str(tmp_path / "out")]
+    assert main(["report", "distribution", *on(lake), *options], spark) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("DE", 2)]
 
 
 def test_arguments_can_come_from_a_file(spark, lake, tmp_path):

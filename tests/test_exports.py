@@ -9,6 +9,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.builders import app, deliver, local_path, player, raw_frame, title
 from tests.compare import bag, bag_of, connect, rows_of
@@ -110,3 +111,18 @@ def test_a_warehouse_load_replaces_only_the_days_it_carries(spark, lake, any_war
     write_table(with_epoch_date(raw_frame(spark, PLAYER_EVENTS, corrected)), lake.processed(PROCESSED_EVENTS))
     loaded = warehouse.load_tables(lake, any_warehouse, [PROCESSED_EVENTS], since=DAY)
     assert bag_of(loaded, "event_date", "row_count") == bag((DAY_BEFORE, 1), (DAY, 3), (None, 2))
+
+
+@pytest.mark.parametrize("any_warehouse", ["jdbc"], indirect=True)
+def test_a_failed_warehouse_load_changes_nothing(spark, lake, any_warehouse):
+    deliver(lake, PLAYER_EVENTS, [player(profile_id="p", raw_payload="{}")])
+    raw_to_processed(lake)
+    warehouse.load_tables(lake, any_warehouse, [PROCESSED_EVENTS])
+    deliver(lake, PLAYER_EVENTS, [player(profile_id="p", raw_payload="too long " * 20)])
+    raw_to_processed(lake)
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        warehouse.load_tables(lake, any_warehouse, [PROCESSED_EVENTS])
+
+    assert rows_of(any_warehouse.rows_per_day(PROCESSED_EVENTS)) == [(DAY, 1)]
+    tables = spark.read.jdbc(any_warehouse.url, "sys.systables").where("tabletype = 'T'")
+    assert rows_of(tables, "tablename") == [(PROCESSED_EVENTS,)]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import app, data_files, deliver, player, raw_frame
+from tests.builders import app, data_files, player, raw_frame
 from tests.compare import bag_of, plan_of
 from viewlake.analytics import journeys, sessions
 from viewlake.events.model import APP_EVENTS, PLAYER_EVENTS
@@ -20,6 +20,7 @@ from viewlake.quality.rulesets import app_event_rules
 from viewlake.session import session_settings
 from viewlake.sources.datasets import load
 from viewlake.storage import materialize
+from viewlake.tables.writer import write_table
 
 # Thresholds at which a few thousand rows behave as billions do under the defaults.
 AS_IF_LARGE = {
@@ -118,9 +119,12 @@ def test_the_funnel_splits_a_busy_users_day(spark):
     assert "skew=true" in plan_of(funnel)
 
 
-def test_a_busy_date_is_written_by_several_tasks(spark, lake):
-    for part in range(8):
-        deliver(lake, PLAYER_EVENTS, [player(user_id=part * 1_000 + n) for n in range(1_000)])
-    with session_settings(spark, AS_IF_LARGE):
-        raw_to_processed(lake)
-    assert len(data_files(lake.processed(PROCESSED_EVENTS))) >= 4
+def test_a_busy_date_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, lake):
+    number = F.col("id")
+    events = spark.range(400_000, numPartitions=8).select(
+        (number % 100 == 0).cast("bigint").alias("day"), F.sha2(number.cast("string"), 256).alias("raw_payload")
+    )
+    write_table(events.withColumn("event_ts", F.col("day") * 86_400), lake.raw(PLAYER_EVENTS), partition_by=())
+    raw_to_processed(lake)
+    table = lake.processed(PROCESSED_EVENTS)
+    assert len(data_files(table, "event_date=1970-01-01")) > len(data_files(table, "event_date=1970-01-02")) == 1

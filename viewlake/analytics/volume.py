@@ -8,6 +8,7 @@ from viewlake.functions.text import tidy
 
 
 def total_events(events: DataFrame) -> DataFrame:
+    """Count all rows, redelivered ones too."""
     return events.agg(F.count("*").alias("total_events"))
 
 

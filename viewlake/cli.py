@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlake import jobs
-from viewlake.events.model import APP_EVENTS, LOG, PLAYER_EVENTS
+from viewlake.analytics.estimates import AUDIENCE_SKETCHES
+from viewlake.events.model import APP_EVENTS, LOG, PLAYER_EVENTS, TITLES
 from viewlake.lake import Lake
 from viewlake.quality.rules import QualityError
 from viewlake.session import build_session
@@ -25,11 +26,18 @@ from viewlake.tables.writer import write_parquet
 _COMMANDS = {
     "run": (jobs.BATCH_JOBS, "run a batch job on a lake"),
     "stream": (jobs.STREAMS, "start or resume a stream on a lake"),
+    "report": (jobs.REPORTS, "compute a report from a lake's tables"),
     "query": (jobs.QUERIES, "answer a query from a folder of raw tables, without a lake"),
 }
 
 # The table that stands for a DataFrame parameter unless its option names another.
-_DEFAULT_TABLES = {"app_events": APP_EVENTS, "player_events": PLAYER_EVENTS, "records": LOG}
+_DEFAULT_TABLES = {
+    "app_events": APP_EVENTS,
+    "player_events": PLAYER_EVENTS,
+    "records": LOG,
+    "titles": TITLES,
+    "audience_sketches": AUDIENCE_SKETCHES,
+}
 
 _OPTION_FORMS = {
     str: {},
@@ -58,8 +66,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.awaitTermination()
     elif result is not None and options.output:
         write_parquet(result, options.output)
-    elif result is not None and options.rows:
-        result.show(options.rows, truncate=60)
+    elif result is not None and options.show:
+        result.show(options.show, truncate=60)
     return 0
 
 
@@ -71,7 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command, (functions, summary) in _COMMANDS.items():
         names = commands.add_parser(command, help=summary).add_subparsers(dest="job", required=True, metavar="NAME")
         for name, function in functions.items():
-            purpose = inspect.getdoc(function).replace("``", "")
+            purpose = (inspect.getdoc(function) or name).replace("``", "")
             job = names.add_parser(name, help=purpose.splitlines()[0], description=purpose, allow_abbrev=False)
             job.set_defaults(function=function)
             parameters = inspect.signature(function).parameters.values()
@@ -97,7 +105,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     form = {"choices": get_args(kind)} if get_origin(kind) is Literal else _OPTION_FORMS.get(kind)
     if form is None:
         return
-    default = _DEFAULT_TABLES[parameter.name] if kind is DataFrame else parameter.default
+    default = _DEFAULT_TABLES.get(parameter.name, parameter.empty) if kind is DataFrame else parameter.default
     flag = "--" + parameter.name.replace("_", "-")
     if default is parameter.empty:
         parser.add_argument(flag, required=True, **form)
@@ -113,7 +121,7 @@ def _add_command_options(parser: argparse.ArgumentParser, command: str) -> None:
     else:
         result = parser.add_argument_group("result")
         result.add_argument("--output", metavar="FOLDER", help="write the whole result as Parquet to a new folder")
-        result.add_argument("--rows", type=int, default=20, help="otherwise show this many rows; default: 20")
+        result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print otherwise; default: 20")
     session = parser.add_argument_group("session")
     session.add_argument("--master", help="Spark master, unless spark-submit sets it")
     session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from viewlake.lake import Lake
 from viewlake.plans.curate import DAILY_USER_TITLE
 from viewlake.plans.process import PROCESSED_EVENTS
-from viewlake.tables.catalog import Table, create_database, quote_name
+from viewlake.tables.catalog import Table, create_database, empty_frame, quote_name
 from viewlake.tables.writer import write_table
 
 
@@ -58,18 +58,21 @@ class JdbcWarehouse:
 
     def replace_days(self, name: str, rows: DataFrame) -> None:
         target, staging = _quoted(name), _quoted(f"{name}_{uuid.uuid4().hex[:12]}")
-        self._append(rows.limit(0), target)
         # An executor that is lost right after its commit has its rows inserted again by the retry.
         # Their place in the lake's files tells such repeats from rows that are merely equal.
-        source_file = F.xxhash64("_metadata.file_path").alias("source_file")
-        self._append(rows.select("*", source_file, "_metadata.row_index"), staging)
+        placed = rows.select("*", F.xxhash64("_metadata.file_path").alias("source_file"), "_metadata.row_index")
         columns, day = ", ".join(map(_quoted, rows.columns)), _quoted("event_date")
-        self._transaction(
-            f"DELETE FROM {target} WHERE {day} IN (SELECT DISTINCT {day} FROM {staging})",
-            f"DELETE FROM {target} WHERE {day} IS NULL AND EXISTS (SELECT 1 FROM {staging} s WHERE s.{day} IS NULL)",
-            f"INSERT INTO {target} ({columns}) SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) once",
-            f"DROP TABLE {staging}",
-        )
+        self._append(empty_frame(self.spark, rows.schema), target)
+        self._append(empty_frame(self.spark, placed.schema), staging)
+        try:
+            self._append(placed, staging)
+            self._transaction(
+                f"DELETE FROM {target} WHERE {day} IN (SELECT DISTINCT {day} FROM {staging})",
+                f"DELETE FROM {target} WHERE {day} IS NULL AND EXISTS (SELECT 1 FROM {staging} WHERE {day} IS NULL)",
+                f"INSERT INTO {target} ({columns}) SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) once",
+            )
+        finally:
+            self._transaction(f"DROP TABLE {staging}")
 
     def rows_per_day(self, name: str) -> DataFrame:
         query = f'(SELECT "event_date", COUNT(*) AS "row_count" FROM {_quoted(name)} GROUP BY "event_date") counts'

@@ -2,23 +2,20 @@
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from viewlake.analytics import estimates
-from viewlake.analytics import queries as analytics_queries
-from viewlake.events import queries as event_queries
+from viewlake.analytics import estimates, journeys, playback, sessions, titles, viewers, volume
+from viewlake.events import normalize, redelivery, sampling, shape
 from viewlake.exports import dashboards, masking, records, warehouse
-from viewlake.exports import queries as export_queries
-from viewlake.models import queries as model_queries
+from viewlake.models import churn, completion, forecast, recommend, segments
 from viewlake.plans import curate, end_to_end, incremental, maintenance, process, schema_drift, sql_file
-from viewlake.plans import queries as plan_queries
-from viewlake.quality import checks, dead_letters, delivery, gate, monitoring, verification
-from viewlake.quality import queries as quality_queries
+from viewlake.quality import checks, dead_letters, delivery, gate, monitoring, profile, verification
 from viewlake.sources import crawler, csv_batches, json_lines, synthetic
-from viewlake.streaming import counts, dedupe, ingest, landing, resume, search_to_play, sessions, throughput
-from viewlake.streaming import queries as stream_queries
+from viewlake.streaming import counts, dedupe, ingest, landing, resume, search_to_play, throughput
+from viewlake.streaming.sessions import start_sessions
 from viewlake.tables import catalog
 
 BATCH_JOBS: dict[str, Callable[..., DataFrame | None]] = {
@@ -53,11 +50,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "dead_letter_replay": dead_letters.replay,
     "null_date_audit": monitoring.audit_null_dates,
     "health_check": monitoring.require_health,
-    "daily_volume_anomalies": monitoring.volume_anomalies,
-    "late_arrivals": monitoring.late_arrivals,
     "verify_processed": verification.verify_processed,
-    "reconcile_stream_to_raw": delivery.reconcile,
-    "delivery_lag_by_shard": delivery.lag_by_shard,
     "run_sql_file": sql_file.run_sql_file,
     "export_json_lines": records.export_json_lines,
     "publish_keyed_records": records.publish_keyed_records,
@@ -77,20 +70,63 @@ STREAMS: dict[str, Callable[..., StreamingQuery]] = {
     "trending_titles": counts.start_title_trends,
     "quality_alerts": counts.start_quality_alerts,
     "shard_throughput": throughput.start_shard_throughput,
-    "sessions": sessions.start_sessions,
+    "sessions": start_sessions,
     "resume_positions": resume.start_resume_positions,
     "search_to_play": search_to_play.start_search_to_play,
 }
 
-_QUERY_MODULES = (
-    analytics_queries,
-    event_queries,
-    plan_queries,
-    quality_queries,
-    stream_queries,
-    export_queries,
-    model_queries,
-)
+REPORTS: dict[str, Callable[..., DataFrame]] = {
+    "total_events": volume.total_events,
+    "distribution": volume.distribution,
+    "daily_volume": volume.daily_volume,
+    "daily_plays": volume.daily_plays,
+    "device_usage": volume.device_usage,
+    "usage_cube": volume.usage_cube,
+    "top_titles": titles.top_titles,
+    "completion_rate": titles.completion_rate,
+    "top_titles_by_country_day": titles.country_charts,
+    "title_coviewing": titles.coviewing,
+    "title_rank": titles.title_rank,
+    "watch_progress": playback.watch_progress,
+    "title_watch_time": playback.watch_time,
+    "audience_dropoff": playback.audience_dropoff,
+    "peak_concurrent_streams": playback.peak_concurrency,
+    "playback_quality": playback.playback_quality,
+    "viewing_sessions": sessions.viewing_sessions,
+    "assign_session_ids": sessions.assign_session_ids,
+    "rolling_active_users": viewers.rolling_active_users,
+    "cohort_retention": viewers.cohort_retention,
+    "household_groups": viewers.households,
+    "top_search_queries": journeys.top_searches,
+    "search_play_complete_funnel": journeys.search_funnel,
+    "event_transitions": journeys.event_transitions,
+    "approx_daily_viewers": estimates.daily_viewers,
+    "approx_title_reach": estimates.title_reach,
+    "approx_stop_quantiles": estimates.stop_quantiles,
+    "approx_frequent_searches": estimates.frequent_searches,
+    "normalize_events": normalize.normalize_records,
+    "dedupe_events": redelivery.first_copy_by_id,
+    "enforce_event_shape": shape.enforce_shape,
+    "preview": sampling.preview,
+    "sample_users": sampling.sample_users,
+    "column_profile": profile.profile_columns,
+    "dq_shape_failures": shape.shape_failures,
+    "dq_failures_by_rule": checks.daily_rule_failures,
+    "daily_volume_anomalies": monitoring.volume_anomalies,
+    "late_arrivals": monitoring.late_arrivals,
+    "reconcile_stream_to_raw": delivery.reconcile,
+    "delivery_lag_by_shard": delivery.lag_by_shard,
+    "recommend_titles": recommend.recommend_titles,
+    "predict_completion": completion.predict_completion,
+    "predict_churn": churn.predict_churn,
+    "segment_viewers": segments.segment_viewers,
+    "forecast_hourly_volume": forecast.forecast_hourly_volume,
+}
+
+_QUERY_MODULES = [
+    import_module(f"viewlake.{package}.queries")
+    for package in ("analytics", "events", "plans", "quality", "streaming", "exports", "models")
+]
 
 # Every public function of a ``queries`` module takes a session and a folder of raw tables.
 QUERIES: dict[str, Callable[..., DataFrame]] = {

@@ -1,5 +1,6 @@
 """Running an analyst's SQL against the lake."""
 
+import uuid
 from importlib import resources
 
 from pyspark.sql import DataFrame
@@ -24,15 +25,7 @@ def run_sql(lake: Lake, query: str, target: str) -> DataFrame:
     Unqualified names therefore mean the lake's tables, whichever database the session is in. Names
     may be written in double quotes, as in standard SQL.
     """
-    catalog = lake.spark.catalog
-    previous = catalog.currentDatabase()
-    catalog.setCurrentDatabase(quote_name(lake.database))
-    try:
-        with session_settings(lake.spark, _STANDARD_SQL):
-            # As a subquery the text can only read: a statement that changes data does not parse there.
-            result = lake.spark.sql(f"SELECT * FROM (\n{query.strip().removesuffix(';')}\n)")
-    finally:
-        catalog.setCurrentDatabase(previous)
+    result = _resolve(lake, query)
     table = lake.report(target)
     if table.exists() and table.location() != storage.absolute(lake.spark, table.folder):
         raise ValueError(f"{target} is a table and no stored report; choose another name for the result")
@@ -47,3 +40,17 @@ def run_sql_file(lake: Lake, path: str, target: str) -> DataFrame:
     if query is None:
         raise FileNotFoundError(path)
     return run_sql(lake, query, target)
+
+
+def _resolve(lake: Lake, query: str) -> DataFrame:
+    catalog, view = lake.spark.catalog, f"report_{uuid.uuid4().hex}"
+    previous = catalog.currentDatabase()
+    catalog.setCurrentDatabase(quote_name(lake.database))
+    try:
+        with session_settings(lake.spark, _STANDARD_SQL):
+            # As a view the text can only read: a statement that changes data does not parse there.
+            lake.spark.sql(f"CREATE TEMPORARY VIEW {view} AS\n{query}")
+            return lake.spark.table(view)
+    finally:
+        catalog.dropTempView(view)
+        catalog.setCurrentDatabase(previous)

@@ -9,16 +9,17 @@ from viewlake.operators.ranking import most_frequent
 from viewlake.tables.catalog import quote_name
 
 
-def profile_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+def profile_columns(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Give each column's completeness, exact cardinality, lengths and most frequent value.
 
-    One scan builds the value counts of all columns, and every measure is read off those counts.
+    One scan builds the value counts of the given columns, or of all, and every measure is read off them.
     """
+    columns = columns or events.columns
     value, rows = F.col("value"), F.col("count")
     values = F.array(*[F.col(quote_name(name)).cast("string") for name in columns])
-    counts = frame.select(F.posexplode(values).alias("place", "value")).groupBy("place", "value").count()
+    counts = events.select(F.posexplode(values).alias("place", "value")).groupBy("place", "value").count()
     # A zero count per column keeps the columns of an empty table in the report.
-    zeros = frame.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "0")
+    zeros = events.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "0")
     return (
         counts.union(zeros)
         .groupBy(F.get(F.lit(list(columns)), "place").alias("column_name"))

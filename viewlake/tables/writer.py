@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 BY_EVENT_DATE = ("event_date",)
 BY_INGEST_DATE = ("ingest_date",)
 
-_INSERT_SETTINGS = {"spark.sql.sources.partitionOverwriteMode": "dynamic", **COMPILABLE_STAGES}
+_SMALLEST_TASK_BYTES, _USUAL_TASK_BYTES = 4 << 20, 64 << 20
 
 
 def cluster_by_partition(frame: DataFrame, partition_by: Sequence[str], files_per_partition: int = 0) -> DataFrame:
@@ -40,13 +40,10 @@ def write_parquet(
     """Write Parquet files and leave the catalog alone. Null keys go to the default partition."""
     if mode == "replace_partitions" and not partition_by:
         raise ValueError("replace_partitions needs partition columns")
-    (
-        cluster_by_partition(frame, partition_by, files_per_partition)
-        .write.mode({"new": "errorifexists", "append": "append", "replace_partitions": "overwrite"}[mode])
-        .options(compression="snappy", partitionOverwriteMode="dynamic")
-        .partitionBy(*partition_by)
-        .parquet(folder)
-    )
+    save_mode = {"new": "errorifexists", "append": "append", "replace_partitions": "overwrite"}[mode]
+    writer = cluster_by_partition(frame, partition_by, files_per_partition).write.partitionBy(*partition_by)
+    with session_settings(frame.sparkSession, _write_settings(frame)):
+        writer.options(compression="snappy", partitionOverwriteMode="dynamic").parquet(folder, mode=save_mode)
 
 
 def write_table(
@@ -84,6 +81,19 @@ def insert(frame: DataFrame, table: Table, overwrite: bool) -> None:
         if source and source.dataType.simpleString() != field.dataType.simpleString():
             log.warning("%s keeps %s; the source has %s", table.name, field.simpleString(), source.simpleString())
         columns.append(quote_name(source.name) if source else F.lit(None).cast(field.dataType).alias(field.name))
-    with session_settings(frame.sparkSession, _INSERT_SETTINGS):
+    with session_settings(frame.sparkSession, _write_settings(frame)):
         frame.select(columns).write.insertInto(table.qualified_name, overwrite=overwrite)
     table.refresh()
+
+
+def _write_settings(frame: DataFrame) -> dict[str, str]:
+    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic", **COMPILABLE_STAGES}
+    # At the usual task size, a busy day of a modest table would keep one core working while the others wait.
+    fair_share = _estimated_bytes(frame) // frame.sparkSession.sparkContext.defaultParallelism
+    if fair_share < _USUAL_TASK_BYTES:
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(max(fair_share, _SMALLEST_TASK_BYTES))
+    return settings
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
