@@ -15,6 +15,7 @@ from viewlake.plans.process import PROCESSED_EVENTS, raw_to_processed
 from viewlake.quality.verification import verify_processed
 from viewlake.tables import rewrite
 from viewlake.tables.catalog import DEFAULT_PARTITION, Table
+from viewlake.tables.layout import as_is
 from viewlake.tables.writer import BY_EVENT_DATE, write_parquet, write_table
 
 DAY, DAY_BEFORE = date(2026, 1, 27), date(2026, 1, 26)
@@ -82,7 +83,7 @@ def fragmented(spark, lake) -> Table:
     """Return a table with 250 equal rows on one day, 40 undated ones, both in many files, and one tidy day."""
     table = lake.processed(PROCESSED_EVENTS)
     rows = with_epoch_date(raw_frame(spark, PLAYER_EVENTS, [player()] * 250 + [player(None)] * 40))
-    write_table(rows.repartition(10), table, clustered=True)
+    write_table(rows.repartition(10), table, layout=as_is)
     write_table(with_epoch_date(raw_frame(spark, PLAYER_EVENTS, [player("2026-01-26")])), table)
     return table
 

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import app, data_files, player, raw_frame
+from tests.builders import app, data_files, raw_frame
 from tests.compare import bag_of, plan_of
 from viewlake.analytics import journeys, sessions
 from viewlake.events.model import APP_EVENTS, PLAYER_EVENTS
 from viewlake.functions.time import landed_between
 from viewlake.jobs import QUERIES
-from viewlake.operators.joins import balanced_join
+from viewlake.operators.joins import HOT_KEY_ROWS, balanced_join
 from viewlake.plans.process import PROCESSED_EVENTS, raw_to_processed
 from viewlake.quality import rules
 from viewlake.quality.rulesets import app_event_rules
@@ -87,12 +87,14 @@ def test_all_rules_are_judged_in_one_scan(spark, empty_tables):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_forces_a_broadcast_or_calls_python_per_row(side_by_side, empty_tables, name):
+def test_no_report_pairs_all_rows_broadcasts_without_a_bound_or_calls_python_per_row(side_by_side, empty_tables, name):
     @side_by_side
     def check(spark, name):
         with session_settings(spark, AS_IF_LARGE):
             plan = plan_of(QUERIES[name](spark, str(empty_tables)))
-        assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|BatchEvalPython", plan)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        broadcast_inputs = re.findall(r"BroadcastExchange.*\n(?:.*Filter.*\n)?(.*)", plan)
+        assert all("TakeOrderedAndProject" in step for step in broadcast_inputs)
 
 
 def test_a_hot_key_is_split_where_a_plain_join_would_keep_it_whole(spark):
@@ -103,11 +105,13 @@ def test_a_hot_key_is_split_where_a_plain_join_would_keep_it_whole(spark):
         assert largest_task_share(balanced_join(rows, summary, ["key"])) < 1 / 6
 
 
-def test_a_burst_of_one_user_is_split_when_sessions_are_assigned(spark):
-    burst = [player(user_id=1 if n % 2 else n, playback_position_sec=n) for n in range(20_000)]
-    events = materialize(raw_frame(spark, PLAYER_EVENTS, burst).repartition(8))
-    with session_settings(spark, AS_IF_LARGE):
-        assert largest_task_share(sessions.assign_session_ids(events)) < 1 / 6
+def test_a_flood_of_copies_is_spread_when_sessions_are_assigned(spark):
+    user_id = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("user_id")
+    events = spark.range(3 * HOT_KEY_ROWS, numPartitions=32).select(user_id, F.lit(86_400).alias("event_ts"))
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assigned = sessions.assign_session_ids(events)
+        assert largest_task_share(assigned) < 1 / 4
+        assert bag_of(assigned.where("user_id = 0")) == {(0, 86_400, 1, "0-86400"): 1.5 * HOT_KEY_ROWS}
 
 
 def test_the_funnel_splits_a_busy_users_day(spark):

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,7 @@ from viewlake.session import session_settings
 from viewlake.tables import rewrite
 from viewlake.tables.catalog import DEFAULT_PARTITION, TableNotFound, inventory, list_tables
 from viewlake.tables.journal import Change, Journal
+from viewlake.tables.layout import by_count
 from viewlake.tables.rewrite import merge_into, rows_in
 from viewlake.tables.writer import write_parquet, write_table
 
@@ -53,12 +55,14 @@ def test_new_columns_are_added_or_logged(spark, lake, caplog):
     assert "left out: extra" in caplog.text
 
 
-def test_files_per_partition_bounds_the_files_of_a_date(spark, lake):
-    table = lake.processed("counts")
-    rows = spark.range(1_000, numPartitions=8).withColumn("event_date", F.lit(MONDAY))
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_table(rows, table, files_per_partition=3)
-    assert 1 < len(data_files(table)) <= 3
+def test_a_flood_of_copies_is_spread_evenly_and_small_dates_stay_whole(spark, lake):
+    number = F.col("id")
+    day = F.when(number % 100 == 0, F.lit(None)).when(number % 100 == 1, TUESDAY).otherwise(MONDAY)
+    rows = spark.range(1_200, numPartitions=12).select(F.lit("copy").alias("text"), day.alias("event_date"))
+    stored = write_table(rows, lake.processed("copies"), layout=partial(by_count, rows_per_file=400))
+    files = bag_of(stored, "event_date", "_metadata.file_name")
+    sizes = bag(*[(day, size) for (day, _), size in files.items()])
+    assert sizes == {(None, 12): 1, (TUESDAY, 12): 1, (MONDAY, 392): 3}
 
 
 def test_a_folder_is_never_overwritten_by_default(spark, tmp_path):

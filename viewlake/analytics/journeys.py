@@ -42,7 +42,11 @@ def search_funnel(app_events: DataFrame) -> DataFrame:
     time = F.col("time")
     searching = timed_user_events(app_events.where(has_type("search")))
     first_searches = searching.groupBy(*user_day).agg(F.min(time).alias("searched_at"))
-    viewing = timed_user_events(app_events.where(has_type("play", "complete"))).withColumn("is_play", has_type("play"))
+    viewing = (
+        timed_user_events(app_events.where(has_type("play", "complete")))
+        .select(*user_day, "title_id", time, has_type("play").alias("is_play"))
+        .distinct()
+    )
     later_steps = (
         balanced_join(viewing, first_searches, user_day)
         .where(time > F.col("searched_at"))
@@ -56,7 +60,7 @@ def search_funnel(app_events: DataFrame) -> DataFrame:
     is_completed = F.col("title_id").isNotNull() & (F.col("completed_at") > F.col("played_at"))
     step = F.col("step")
     return (
-        first_searches.select(*user_day, F.lit(1).alias("step"))
+        first_searches.select(*user_day, F.col("searched_at").isNotNull().cast("int").alias("step"))
         .union(later_steps.select(*user_day, F.when(is_completed, 3).otherwise(2)))
         .groupBy(*user_day)
         .agg(F.max(step).alias("step"))

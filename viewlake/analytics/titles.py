@@ -15,6 +15,7 @@ _SLICE_SECONDS = 300
 
 
 def play_starts(player_events: DataFrame, start_type: str = PLAY_START) -> DataFrame:
+    """Keep the events whose type is exactly ``start_type``, a filter that reaches the scan."""
     return player_events.where(F.col("event_type") == start_type)
 
 

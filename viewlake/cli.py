@@ -72,6 +72,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Return the parser for all commands and the names under each."""
     parser = argparse.ArgumentParser(
         "viewlake", epilog="@FILE reads further arguments from a file, one per line.", fromfile_prefix_chars="@"
     )

@@ -16,6 +16,7 @@ def with_event(records: DataFrame, *fields: str) -> DataFrame:
 
 
 def is_event() -> Column:
+    """Tell whether ``with_event`` found one JSON object."""
     return F.col("event").isNotNull()
 
 

@@ -11,6 +11,8 @@ from viewlake.functions.time import ingest_date
 
 @dataclass(frozen=True)
 class OptionalField:
+    """A field that only some event types carry, with the range of its values if it has one."""
+
     name: str
     event_types: tuple[str, ...]
     bounds: tuple[int, int] | None = None

@@ -7,6 +7,7 @@ from viewlake.events.enrich import event_time_of, with_time
 from viewlake.events.model import APP_EVENT
 from viewlake.functions.time import APP_TIME_OPTIONS
 from viewlake.operators.joins import balanced_join
+from viewlake.tables.layout import ROWS_PER_FILE
 from viewlake.tables.writer import write_parquet
 
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
@@ -35,9 +36,12 @@ def publish_keyed_records(app_events: DataFrame, folder: str) -> DataFrame:
     keyed = app_events.withColumn("record_key", F.coalesce("partition_key", "user_id"))
     # The place in the source file lets the sort split even a flood of identical copies.
     placed = keyed.withColumn("source_row", F.col("_metadata.row_index")).where(F.col("record_key").isNotNull())
+    order = ["record_key", F.asc_nulls_last("time"), "event_id", "source_row"]
+    ranges = max(app_events.count() // ROWS_PER_FILE, app_events.sparkSession.sparkContext.defaultParallelism)
     records = (
         with_time(placed)
-        .orderBy("record_key", F.asc_nulls_last("time"), "event_id", "source_row")
+        .repartitionByRange(ranges, *order)
+        .sortWithinPartitions(*order)
         .withColumn("record_value", F.to_json(F.struct(*APP_EVENT.names), _WITHOUT_NULLS))
         .select(F.monotonically_increasing_id().alias("replay_order"), "record_key", "event_id", "record_value")
         .withColumn("range_no", F.spark_partition_id())

@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlake.lake import Lake
+from viewlake.operators.frames import empty_frame
 from viewlake.plans.curate import DAILY_USER_TITLE
 from viewlake.plans.process import PROCESSED_EVENTS
-from viewlake.tables.catalog import Table, create_database, empty_frame, quote_name
+from viewlake.tables.catalog import Table, create_database, quote_name
+from viewlake.tables.layout import as_is
 from viewlake.tables.writer import write_table
 
 
 class Warehouse(Protocol):
+    """A database that date-partitioned tables can be loaded into."""
+
     def replace_days(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their event dates, null included, in a table."""
 
@@ -35,7 +39,7 @@ class CatalogWarehouse:
 
     def replace_days(self, name: str, rows: DataFrame) -> None:
         create_database(self.spark, self.database, self.location)
-        write_table(rows, Table(self.spark, self.database, name), clustered=True)
+        write_table(rows, Table(self.spark, self.database, name), layout=as_is)
 
     def rows_per_day(self, name: str) -> DataFrame:
         return Table(self.spark, self.database, name).read().groupBy("event_date").agg(F.count("*").alias("row_count"))

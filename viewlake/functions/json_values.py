@@ -42,6 +42,7 @@ def json_as(value: Column, data_type: T.DataType) -> Column:
 
 
 def json_string(value: Column) -> Column:
+    """Return the content of a JSON string, or null for any other value."""
     return json_as(value, T.StringType())
 
 

@@ -31,6 +31,7 @@ def one_line(text: Column, stand_in: str = " ") -> Column:
 
 
 def is_blank(text: Column) -> Column:
+    """Tell whether text holds nothing but spaces, tabs and line breaks."""
     return ~text.rlike(r"[^ \t\r\n]")
 
 

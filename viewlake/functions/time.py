@@ -83,6 +83,7 @@ def time_slot(time: Column, seconds: int) -> Column:
 
 
 def utc_date(time: Column) -> Column:
+    """Return the UTC day of an instant; ``to_date`` would use the session's zone."""
     return F.date_from_unix_date(time_slot(time, SECONDS_PER_DAY).cast("int"))
 
 

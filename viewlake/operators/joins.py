@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from viewlake.operators.columns import key_hash
 
+HOT_KEY_ROWS = 100_000
+
+_SALTED_KEYS = 1_000
+_SALTS = 256
+
 
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
@@ -25,3 +30,19 @@ def balanced_join(
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     same_hash = key_hash(*keys) == key_hash(*renamed.values())
     return rows.join(lookup.withColumnsRenamed(renamed), [same_hash, *same_key], how).drop(*renamed.values())
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame) -> DataFrame:
+    """Inner ``balanced_join`` for rows that may hold a flood of copies, which compress too well to look large.
+
+    The rows of the hottest keys are spread by the input split they come from, which is the same on
+    a retry, and their lookup rows are repeated to match. ``counts`` has each key's ``row_count``, and
+    so has ``lookup``, which is usually derived from it.
+    """
+    is_hot = F.col("row_count") > HOT_KEY_ROWS
+    hottest = counts.where(is_hot).orderBy(F.desc("row_count"), *counts.columns).limit(_SALTED_KEYS)
+    marked = rows.join(F.broadcast(hottest.select(*keys, F.lit(True).alias("_is_hot"))), list(keys), "left")
+    salt = F.when(F.col("_is_hot"), F.spark_partition_id() % _SALTS).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
+    joined = balanced_join(marked.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt), [*keys, "_salt"])
+    return joined.drop("_is_hot", "_salt")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlake.operators.joins import balanced_join
+from viewlake.operators.joins import salted_join
 
 
 def cell_of(tick: Column, gap: int) -> Column:
@@ -40,10 +40,12 @@ def with_sessions(events: DataFrame, keys: Sequence[str], tick: str, gap: int) -
     Keys and tick must not be null. A session ends where the key's next event is ``gap`` or more ticks later.
     """
     in_cells = events.withColumn("_cell", cell_of(F.col(tick), gap))
-    cells = in_cells.groupBy(*keys, "_cell").agg(F.min(tick).alias("first_tick"), F.max(tick).alias("last_tick"))
+    cells = in_cells.groupBy(*keys, "_cell").agg(
+        F.min(tick).alias("first_tick"), F.max(tick).alias("last_tick"), F.count("*").alias("row_count")
+    )
     sessions = (
         chain_intervals(cells, keys, gap)
         .withColumn("session_end_tick", F.max("last_tick").over(Window.partitionBy(*keys, "session_no")))
         .drop("first_tick", "last_tick")
     )
-    return balanced_join(in_cells, sessions, [*keys, "_cell"]).drop("_cell")
+    return salted_join(in_cells, sessions, [*keys, "_cell"], counts=cells).drop("_cell", "row_count")

@@ -1,6 +1,7 @@
 """Upkeep of date-partitioned tables. Every job here touches only the partitions it has to."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from viewlake.plans.process import PROCESSED_EVENTS
 from viewlake.session import session_settings
 from viewlake.storage import Snapshot, materialize
 from viewlake.tables.catalog import DEFAULT_PARTITION, Table
+from viewlake.tables.layout import by_count
 from viewlake.tables.rewrite import Rewriter, partitions_of, rows_in, settle
 from viewlake.tables.writer import BY_EVENT_DATE, write_table
 
@@ -106,24 +108,14 @@ def compact(lake: Lake, table_name: str = PROCESSED_EVENTS, max_rows_per_file: i
     """
     table = lake.processed(table_name)
     rewriter = Rewriter(table)
-    before = materialize(_file_counts(table).withColumn("fewest", F.ceil(F.col("row_count") / max_rows_per_file)))
-    fewest = F.col("fewest")
-    is_untidy = (F.col("files") > F.when(fewest == 1, 1).otherwise(2 * fewest)) | (F.col("largest") > max_rows_per_file)
-
-    def one_task_per_file(rows: DataFrame) -> DataFrame:
-        shares = before.select(F.col("event_date").alias("_day"), fewest.alias("_files"))
-        # A row's place in its staged file spreads even identical rows, and is the same on a retry.
-        placed = rows.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-        return (
-            placed.join(shares, F.col("event_date").eqNullSafe(F.col("_day")))
-            .repartition("event_date", F.pmod("_place", "_files"))
-            .select(rows.columns)
-        )
-
-    if untidy := partitions_of(before.where(is_untidy), BY_EVENT_DATE):
-        staged = rewriter.stage(rows_in(table, untidy))
+    before = materialize(_file_counts(table))
+    fewest = F.ceil(F.col("row_count") / max_rows_per_file)
+    has_too_many = F.col("files") > F.when(fewest == 1, 1).otherwise(2 * fewest)
+    untidy = before.where(has_too_many | (F.col("largest") > max_rows_per_file))
+    if partitions := partitions_of(untidy, BY_EVENT_DATE):
+        staged = rewriter.stage(rows_in(table, partitions))
         with session_settings(lake.spark, {"spark.sql.files.maxRecordsPerFile": str(max_rows_per_file)}):
-            rewriter.replace(staged, arrange=one_task_per_file)
+            rewriter.replace(staged, layout=partial(by_count, counts=untidy, rows_per_file=max_rows_per_file))
     after = _file_counts(table).select("event_date", "row_count", F.col("files").alias("files_after"))
     report = side_by_side(before.select("event_date", F.col("files").alias("files_before")), after, "event_date")
     return report.select("event_date", "row_count", "files_before", "files_after")
@@ -146,7 +138,7 @@ def purge_expired(lake: Lake, as_of: date, keep_days: int = 30, table_name: str
     table.drop_partitions(expired)
     undated = rows_in(table, [_UNDATED])
     if not undated.where(ingest_date() < first_kept).isEmpty():
-        rewriter.replace(rewriter.stage(undated.where(ingest_date() >= first_kept)), [_UNDATED])
+        rewriter.replace(rewriter.stage(undated.where(ingest_date() >= first_kept)), [_UNDATED], layout=by_count)
 
     after = table.read().groupBy("event_date").agg(F.count("*").alias("rows_kept"))
     deleted = (F.col("rows_before") - F.col("rows_kept")).alias("rows_deleted")

@@ -1,5 +1,7 @@
 """From the raw zone to date-partitioned tables of events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from viewlake.events.model import APP_EVENTS, PLAYER_EVENTS
 from viewlake.events.normalize import unify
 from viewlake.functions.text import empty_to_null
 from viewlake.lake import Lake
+from viewlake.tables.layout import by_count
 from viewlake.tables.writer import write_table
 
 PROCESSED_EVENTS = "processed_events"
@@ -17,30 +20,31 @@ EVENTS_BY_TYPE = "events_by_type"
 
 
 def raw_to_processed(
-    lake: Lake, source: str = PLAYER_EVENTS, target: str = PROCESSED_EVENTS, files_per_partition: int = 0
+    lake: Lake, source: str = PLAYER_EVENTS, target: str = PROCESSED_EVENTS, rows_per_file: int = 0
 ) -> DataFrame:
     """Date every raw player event and publish all of them, partitioned by ``event_date``.
 
     Undated rows go to the default partition, and new source columns are added to the table.
     """
     dated = with_epoch_date(lake.raw(source).read())
-    return write_table(dated, lake.processed(target), files_per_partition=files_per_partition)
+    return write_table(dated, lake.processed(target), layout=partial(by_count, rows_per_file=rows_per_file))
 
 
 def enrich_events(
     lake: Lake, source: str = APP_EVENTS, target: str = ENRICHED_EVENTS, ingest_date_fallback: bool = False
 ) -> DataFrame:
     """Publish every app event with its time, date, completion flag and tidy device."""
-    return write_table(enrich(lake.raw(source).read(), ingest_date_fallback), lake.processed(target))
+    return write_table(enrich(lake.raw(source).read(), ingest_date_fallback), lake.processed(target), layout=by_count)
 
 
 def unify_raw_tables(lake: Lake, target: str = UNIFIED_EVENTS) -> DataFrame:
     """Publish app and player events as one table with one schema and vocabulary."""
-    return write_table(unify(lake.raw(APP_EVENTS).read(), lake.raw(PLAYER_EVENTS).read()), lake.processed(target))
+    events = unify(lake.raw(APP_EVENTS).read(), lake.raw(PLAYER_EVENTS).read())
+    return write_table(events, lake.processed(target), layout=by_count)
 
 
 def partition_by_type(lake: Lake, source: str = PLAYER_EVENTS, target: str = EVENTS_BY_TYPE) -> DataFrame:
     """Publish player events by date and then by upper-cased type, so that queries on one type read less."""
     event_type = empty_to_null(F.trim(F.upper("event_type")))
     events = with_epoch_date(lake.raw(source).read()).withColumn("event_type", event_type)
-    return write_table(events, lake.processed(target), ["event_date", "event_type"])
+    return write_table(events, lake.processed(target), ["event_date", "event_type"], layout=by_count)

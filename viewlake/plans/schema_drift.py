@@ -16,6 +16,7 @@ from viewlake.operators.json_records import LAST_FIELD_WINS, with_json_fields, w
 from viewlake.session import session_settings
 from viewlake.sources.crawler import column_candidates, describe_fields, fetch_fields
 from viewlake.tables.catalog import quote_name
+from viewlake.tables.layout import as_is
 from viewlake.tables.writer import write_table
 
 EVOLVING_EVENTS = "evolving_events"
@@ -52,7 +53,7 @@ def append_evolving(lake: Lake, records: DataFrame, delivery_no: int, target: st
         for new in column_candidates(found, reserved=[*_OWN_COLUMNS, *types]):
             types[new.column_name] = next(plain for plain in _COLUMN_TYPES if _fits(new.kinds, plain))
         rows = _in_columns(records, {row.column_name: row.kinds for row in found}, types)
-        return write_table(rows.withColumn("delivery_no", F.lit(delivery_no)), table, ["delivery_no"], clustered=True)
+        return write_table(rows.withColumn("delivery_no", F.lit(delivery_no)), table, ["delivery_no"], layout=as_is)
 
 
 def _fits(kinds: Sequence[str], data_type: T.DataType | None) -> bool:
@@ -105,7 +106,7 @@ def load_fixed_schema(lake: Lake, source: str = LOG, target: str = FIXED_EVENTS)
 
     columns = [typed_text(field(column.name), column.dataType).alias(column.name) for column in schema]
     events = with_event(records, *schema.names).where(is_event()).select(*columns, "arrival_date")
-    write_table(events, table, _BY_ARRIVAL_DATE, new_columns="log", clustered=True)
+    write_table(events, table, _BY_ARRIVAL_DATE, new_columns="log", layout=as_is)
 
     drift = unknown_fields(records, schema.names)
     return write_table(drift, lake.quality(DRIFT_LOG), _BY_ARRIVAL_DATE).select(drift.columns)

@@ -12,6 +12,7 @@ from viewlake.lake import Lake
 from viewlake.quality import rules
 from viewlake.quality.rulesets import app_event_rules
 from viewlake.storage import materialize
+from viewlake.tables.layout import as_is
 from viewlake.tables.writer import BY_INGEST_DATE, write_table
 
 HISTORY = "quality_history"
@@ -45,7 +46,7 @@ def check_quality(
 def mark_rows(lake: Lake, source: str = APP_EVENTS, since: date | None = None) -> DataFrame:
     """Store app events with the rules that they fail, replacing the ingest dates from ``since`` on, or all."""
     events = lake.raw(source).read().where(landed_between(since, None))
-    return write_table(_outcomes_by_delivery(events), lake.quality(ROW_OUTCOMES), BY_INGEST_DATE, clustered=True)
+    return write_table(_outcomes_by_delivery(events), lake.quality(ROW_OUTCOMES), BY_INGEST_DATE, layout=as_is)
 
 
 def daily_rule_failures(app_events: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from viewlake.functions.time import midnight_epoch, utc_date
 from viewlake.lake import Lake
 from viewlake.operators.json_records import with_json_value
 from viewlake.storage import Snapshot
+from viewlake.tables.layout import as_is
 from viewlake.tables.rewrite import Rewriter, partitions_of, rows_in
 from viewlake.tables.writer import write_table
 
@@ -69,7 +70,7 @@ def split_log(lake: Lake, source: str = LOG, since: date | None = None) -> DataF
             "arrival_date": utc_date(F.col("arrival_ts")),
         }
     )
-    stored = write_table(judged, lake.quality(SORTED_RECORDS), _PARTITION_BY, clustered=True)
+    stored = write_table(judged, lake.quality(SORTED_RECORDS), _PARTITION_BY, layout=as_is)
     return stored.where(F.col("verdict") == DEAD_LETTER)
 
 

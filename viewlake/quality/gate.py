@@ -1,7 +1,8 @@
 """The quality gate: a day's delivery is published only if it is good enough."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from viewlake.quality import rules
 from viewlake.quality.rulesets import essential_rules
 from viewlake.storage import materialize
 from viewlake.tables.catalog import Table
+from viewlake.tables.layout import by_count
 from viewlake.tables.writer import BY_EVENT_DATE, BY_INGEST_DATE, write_table
 
 PUBLISHED_EVENTS = "published_events"
@@ -32,23 +34,26 @@ def gated_publish(
     events = lake.raw(source).read().where(landed_between(since, None)).withColumn("ingest_date", ingest_date())
     judged = rules.with_outcomes(events, essential_rules())
     is_bad = F.col("row_outcome") == rules.FAILED
-    is_too_bad = F.col("bad_rows") / F.col("total_rows") > max_bad_share
-    deliveries = materialize(
-        judged.groupBy("ingest_date")
-        .agg(F.count("*").alias("total_rows"), F.count_if(is_bad).alias("bad_rows"))
-        .withColumn("status", F.when(is_too_bad, "held").otherwise("published"))
+    tally = materialize(
+        enrich(judged).groupBy("ingest_date", "event_date", "row_outcome").agg(F.count("*").alias("row_count"))
     )
+    deliveries = _deliveries(tally, max_bad_share)
     status_by_day = dict(deliveries.select("ingest_date", "status").collect())
     held_days = {day for day, status in status_by_day.items() if status == "held"}
-    is_held = F.col("ingest_date").isin(held_days)
+    is_refused = is_bad | F.col("ingest_date").isin(held_days)
+
+    def store(rows: DataFrame, their_tally: DataFrame, table: Table, partition_by: Sequence[str]) -> None:
+        counts = their_tally.groupBy(*partition_by).agg(F.sum("row_count").alias("row_count"))
+        write_table(rows, table, partition_by, layout=partial(by_count, counts=counts))
 
     published, quarantined = lake.processed(PUBLISHED_EVENTS), lake.processed(QUARANTINED_EVENTS)
     _withdraw(published, held_days)
     _withdraw(quarantined, status_by_day.keys() - held_days)
     reason = F.when(is_bad, F.col("failed_rules")).otherwise("delivery_held").alias("reason")
-    write_table(judged.where(is_held | is_bad).select(*events.columns, reason), quarantined, BY_INGEST_DATE)
-    good_rows = judged.where(~is_held & ~is_bad).select(events.columns)
-    write_table(enrich(good_rows), published, BY_EVENT_DATE + BY_INGEST_DATE)
+    refused_rows = judged.where(is_refused).select(*events.columns, reason)
+    store(refused_rows, tally.where(is_refused), quarantined, BY_INGEST_DATE)
+    good_rows = enrich(judged.where(~is_refused).select(events.columns))
+    store(good_rows, tally.where(~is_refused), published, BY_EVENT_DATE + BY_INGEST_DATE)
 
     for name, table in (("published_rows", published), ("quarantined_rows", quarantined)):
         stored = table.read().groupBy("ingest_date").agg(F.count("*").alias(name))
@@ -56,6 +61,16 @@ def gated_publish(
     return deliveries
 
 
+def _deliveries(tally: DataFrame, max_bad_share: float) -> DataFrame:
+    bad_rows = F.sum(F.when(F.col("row_outcome") == rules.FAILED, F.col("row_count")).otherwise(0))
+    is_too_bad = F.col("bad_rows") / F.col("total_rows") > max_bad_share
+    return (
+        tally.groupBy("ingest_date")
+        .agg(F.sum("row_count").alias("total_rows"), bad_rows.alias("bad_rows"))
+        .withColumn("status", F.when(is_too_bad, "held").otherwise("published"))
+    )
+
+
 def _withdraw(table: Table, days: Collection[date]) -> None:
     """Take out what an earlier run stored of these deliveries, as this run may have nothing to put in its place."""
     if table.exists():

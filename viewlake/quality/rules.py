@@ -107,6 +107,7 @@ def publish(results: DataFrame, history: Table | str, context: str) -> bool:
 
 
 def raise_on_failure(results: DataFrame, context: str) -> None:
+    """Raise an error that names the failed rules among the verdicts, if there are any."""
     failed = [row.rule_name for row in results.where(F.col("outcome") == FAILED).collect()]
     if failed:
         raise QualityError(f"{context} failed the rules {', '.join(sorted(failed))}")

@@ -11,6 +11,7 @@ HAS_COLUMNS = SchemaRule("has_columns", lambda schema: len(schema) > 0)
 
 
 def has_column(name: str) -> SchemaRule:
+    """Return the rule that a table has a certain column."""
     return SchemaRule(f"has_{name}", lambda schema: name in schema.names)
 
 

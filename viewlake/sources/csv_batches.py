@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from viewlake.events.model import CSV_EVENT
 from viewlake.functions.text import DECIMAL_NUMBER, typed_text, whole_number
 from viewlake.lake import Lake
+from viewlake.tables.layout import as_is
 from viewlake.tables.writer import write_table
 
 REJECTED_LINES = "rejected_csv_lines"
@@ -28,7 +29,7 @@ def load_csv_events(lake: Lake, folder: str, schema: T.StructType = CSV_EVENT) -
     rejected = records.where(F.col("rejected_line").isNotNull()).select(
         "file_path", F.col("rejected_line").alias("line_text"), F.md5(F.lit(folder)).alias("load_id")
     )
-    write_table(rejected, lake.quality(REJECTED_LINES), ["load_id"], clustered=True)
+    write_table(rejected, lake.quality(REJECTED_LINES), ["load_id"], layout=as_is)
     columns = [typed_text(F.col(field.name), field.dataType).alias(field.name) for field in schema]
     return records.where(F.col("rejected_line").isNull()).select(columns)
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from viewlake import storage
 from viewlake.events.model import APP_EVENT, INGEST_COLUMNS, INGEST_HOUR
-from viewlake.tables.catalog import empty_frame
+from viewlake.operators.frames import empty_frame
 
 
 def read_ingest_dates(

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.functions.time import is_usable_epoch
 from viewlake.lake import Lake
+from viewlake.operators.frames import empty_frame
 from viewlake.streaming.sinks import for_each_batch
-from viewlake.tables.catalog import empty_frame
 from viewlake.tables.journal import Change
 from viewlake.tables.rewrite import merge_into, settle
 from viewlake.tables.writer import write_table

@@ -10,6 +10,7 @@ from viewlake.lake import Lake
 from viewlake.operators.sequences import with_first_after
 from viewlake.streaming.sinks import for_each_batch
 from viewlake.tables.journal import Change
+from viewlake.tables.layout import as_is
 from viewlake.tables.rewrite import partitions_of, rows_in
 from viewlake.tables.writer import write_table
 
@@ -36,7 +37,7 @@ def start_search_to_play(
 
     def rematch(batch: DataFrame, _: Change) -> None:
         has_history = bool(steps.partitions())
-        affected = write_table(batch, steps, _BY_SEARCH_DATE, mode="append")
+        affected = write_table(batch, steps, _BY_SEARCH_DATE, mode="append", layout=as_is)
         if has_history:
             affected = rows_in(steps, partitions_of(batch, _BY_SEARCH_DATE))
         write_table(_matched(affected, horizon), matches, _BY_SEARCH_DATE)

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from viewlake.events.model import PLAY_START, SESSION_GAP_SECONDS
 from viewlake.functions.time import is_usable_epoch, utc_date
 from viewlake.lake import Lake
+from viewlake.operators.frames import empty_frame
 from viewlake.operators.sessions import cell_of, chain_intervals
 from viewlake.streaming.sinks import for_each_batch
-from viewlake.tables.catalog import empty_frame
 from viewlake.tables.journal import Change
 from viewlake.tables.rewrite import Rewriter, partitions_of, rows_in
 

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewlake import storage
 from viewlake.lake import Lake
+from viewlake.operators.frames import empty_frame
 from viewlake.session import COMPILABLE_STAGES, session_settings
-from viewlake.tables.catalog import Table, empty_frame
+from viewlake.tables.catalog import Table
 from viewlake.tables.journal import Change
 from viewlake.tables.rewrite import merge_into
 

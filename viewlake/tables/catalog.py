@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlake import storage
+from viewlake.operators.frames import empty_frame
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -57,10 +58,6 @@ def inventory(spark: SparkSession, database: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-
-
 @dataclass(frozen=True)
 class Table:
     """A catalog table. Created with a ``folder`` it is external; without one it is managed."""

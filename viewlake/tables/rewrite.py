@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from viewlake.storage import Snapshot, exists
 from viewlake.tables.catalog import Partition, Table
 from viewlake.tables.journal import Change, Journal
-from viewlake.tables.writer import cluster_by_partition, insert
+from viewlake.tables.layout import Layout, by_count, by_size
+from viewlake.tables.writer import insert
 
 
 def partitions_of(frame: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
@@ -59,7 +60,7 @@ class Rewriter:
         self._journal = Journal(table.spark, self._folder)
         match self._journal.pending:
             case {"action": "replace"}:
-                self._publish()
+                self._publish(by_count)
             case {"action": "fill"}:
                 table.recover_partitions()
                 table.clear_partitions(table.partitions())
@@ -67,7 +68,7 @@ class Rewriter:
             case {"action": "append", "load_id": load_id, "partitions": partitions}:
                 table.recover_partitions()
                 earlier_rows = rows_in(table, partitions).where(~F.col("load_id").eqNullSafe(load_id))
-                self.replace(self.stage(earlier_rows), partitions)
+                self.replace(self.stage(earlier_rows), partitions, layout=by_count)
 
     def has_applied(self, change: Change) -> bool:
         return self._journal.has_applied(change)
@@ -75,14 +76,16 @@ class Rewriter:
     def fill(self, rows: DataFrame, change: Change) -> None:
         """Write the first input of an empty table, which is usually its largest, without staging it."""
         self._journal.save(pending={"action": "fill"})
-        insert(cluster_by_partition(rows, self.partition_by), self.table, overwrite=True)
+        insert(by_size(rows, self.partition_by), self.table, overwrite=True)
         self._journal.save(pending=None, applied=change)
 
     def append(self, rows: DataFrame, load_id: str, change: Change) -> list[Partition]:
         """Add an input's rows under a ``load_id`` that no other rows have; return the partitions they went to."""
-        partitions = partitions_of(rows, self.partition_by)
+        counts = self.stage(rows.groupBy(*self.partition_by).agg(F.count("*").alias("row_count")))
+        partitions = partitions_of(counts.rows, self.partition_by)
+        tagged = by_count(rows, self.partition_by, counts.rows).withColumn("load_id", F.lit(load_id))
+        counts.discard()
         self._journal.save(pending={"action": "append", "load_id": load_id, "partitions": partitions})
-        tagged = cluster_by_partition(rows, self.partition_by).withColumn("load_id", F.lit(load_id))
         insert(tagged, self.table, overwrite=False)
         self._journal.save(pending=None, applied=change)
         return partitions
@@ -95,23 +98,19 @@ class Rewriter:
         staged: Snapshot,
         partitions: Sequence[Partition] = (),
         change: Change | None = None,
-        arrange: Callable[[DataFrame], DataFrame] | None = None,
+        layout: Layout = by_size,
     ) -> None:
-        """Make staged rows the whole content of their partitions.
-
-        Those of ``partitions`` that get no rows become empty. ``arrange`` distributes the rows
-        over tasks, and so over files, where the adaptive default will not do.
-        """
+        """Make staged rows the whole content of their partitions, and empty those of ``partitions`` that get none."""
         filled = partitions_of(staged.rows, self.partition_by) if partitions else []
         emptied = [partition for partition in partitions if partition not in filled]
         self._journal.save(pending={"action": "replace", "staged": staged.folder, "emptied": emptied}, applied=change)
-        self._publish(arrange)
+        self._publish(layout)
         staged.discard()
 
-    def _publish(self, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def _publish(self, layout: Layout) -> None:
         pending = self._journal.pending
         rows = self.table.spark.read.schema(self.table.read().schema).parquet(pending["staged"])
-        insert(arrange(rows) if arrange else cluster_by_partition(rows, self.partition_by), self.table, overwrite=True)
+        insert(layout(rows, self.partition_by), self.table, overwrite=True)
         self.table.clear_partitions(pending["emptied"])
         self._journal.save(pending=None)
 

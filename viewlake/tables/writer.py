@@ -9,25 +9,14 @@ from pyspark.sql import functions as F
 
 from viewlake.session import COMPILABLE_STAGES, session_settings
 from viewlake.tables.catalog import Table, quote_name
+from viewlake.tables.layout import Layout, by_size
 
 log = logging.getLogger(__name__)
 
 BY_EVENT_DATE = ("event_date",)
 BY_INGEST_DATE = ("ingest_date",)
 
-_SMALLEST_TASK_BYTES, _USUAL_TASK_BYTES = 4 << 20, 64 << 20
-
-
-def cluster_by_partition(frame: DataFrame, partition_by: Sequence[str], files_per_partition: int = 0) -> DataFrame:
-    """Arrange rows so that a partitioned write gives few files and no task gets a whole busy day.
-
-    By default adaptive execution sizes the files: it merges small partitions and splits large
-    ones. ``files_per_partition`` instead spreads each partition over at most that many files.
-    """
-    if files_per_partition:
-        row_hash = F.xxhash64(*map(quote_name, frame.columns))
-        return frame.repartition(*partition_by, F.pmod(row_hash, F.lit(files_per_partition)))
-    return frame.hint("rebalance", *partition_by) if partition_by else frame
+_INSERT_SETTINGS = {"spark.sql.sources.partitionOverwriteMode": "dynamic", **COMPILABLE_STAGES}
 
 
 def write_parquet(
@@ -35,15 +24,18 @@ def write_parquet(
     folder: str,
     partition_by: Sequence[str] = (),
     mode: Literal["new", "append", "replace_partitions"] = "new",
-    files_per_partition: int = 0,
+    layout: Layout = by_size,
 ) -> None:
     """Write Parquet files and leave the catalog alone. Null keys go to the default partition."""
     if mode == "replace_partitions" and not partition_by:
         raise ValueError("replace_partitions needs partition columns")
-    save_mode = {"new": "errorifexists", "append": "append", "replace_partitions": "overwrite"}[mode]
-    writer = cluster_by_partition(frame, partition_by, files_per_partition).write.partitionBy(*partition_by)
-    with session_settings(frame.sparkSession, _write_settings(frame)):
-        writer.options(compression="snappy", partitionOverwriteMode="dynamic").parquet(folder, mode=save_mode)
+    (
+        layout(frame, partition_by)
+        .write.mode({"new": "errorifexists", "append": "append", "replace_partitions": "overwrite"}[mode])
+        .options(compression="snappy", partitionOverwriteMode="dynamic")
+        .partitionBy(*partition_by)
+        .parquet(folder)
+    )
 
 
 def write_table(
@@ -52,14 +44,12 @@ def write_table(
     partition_by: Sequence[str] = BY_EVENT_DATE,
     mode: Literal["replace_partitions", "append"] = "replace_partitions",
     new_columns: Literal["add", "log"] = "add",
-    files_per_partition: int = 0,
-    clustered: bool = False,
+    layout: Layout = by_size,
 ) -> DataFrame:
     """Write rows to a catalog table, creating it and registering its partitions; return the table.
 
     By default the partitions that the frame has rows for are replaced, so a retried job adds
     nothing. Columns that the table lacks are either added to it, or logged and left out.
-    ``clustered`` saves the shuffle for rows whose source is already laid out by these partitions.
     """
     overwrite = {"replace_partitions": True, "append": False}[mode]
     if not table.exists():
@@ -68,7 +58,7 @@ def write_table(
         table.add_columns(frame.schema)
     elif left_out := table.missing_fields(frame.schema):
         log.warning("%s keeps its schema; left out: %s", table.name, ", ".join(field.name for field in left_out))
-    insert(frame if clustered else cluster_by_partition(frame, partition_by, files_per_partition), table, overwrite)
+    insert(layout(frame, partition_by), table, overwrite)
     return table.read()
 
 
@@ -81,19 +71,6 @@ def insert(frame: DataFrame, table: Table, overwrite: bool) -> None:
         if source and source.dataType.simpleString() != field.dataType.simpleString():
             log.warning("%s keeps %s; the source has %s", table.name, field.simpleString(), source.simpleString())
         columns.append(quote_name(source.name) if source else F.lit(None).cast(field.dataType).alias(field.name))
-    with session_settings(frame.sparkSession, _write_settings(frame)):
+    with session_settings(frame.sparkSession, _INSERT_SETTINGS):
         frame.select(columns).write.insertInto(table.qualified_name, overwrite=overwrite)
     table.refresh()
-
-
-def _write_settings(frame: DataFrame) -> dict[str, str]:
-    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic", **COMPILABLE_STAGES}
-    # At the usual task size, a busy day of a modest table would keep one core working while the others wait.
-    fair_share = _estimated_bytes(frame) // frame.sparkSession.sparkContext.defaultParallelism
-    if fair_share < _USUAL_TASK_BYTES:
-        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(max(fair_share, _SMALLEST_TASK_BYTES))
-    return settings
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
