@@ -138,6 +138,25 @@ def test_a_merge_stopped_after_its_write_counts_nothing_twice(spark, lake, store
     assert bag_of(table.read()) == bag((110, MONDAY), *stored)
 
 
+def test_a_stopped_merge_cannot_undo_a_later_write(spark, lake):
+    table = lake.curated("counts")
+    write_table(counts(spark, (1, MONDAY)), table)
+    with stop_at(rewrite, "insert"), pytest.raises(Stopped):
+        merge_into(table, counts(spark, (10, MONDAY)), add_up, Change("feed", 0))
+
+    write_table(counts(spark, (500, MONDAY)), table)
+    merge_into(table, counts(spark, (1, MONDAY)), add_up, Change("feed", 1))
+    assert rows_of(table.read()) == [(501, MONDAY)]
+
+
+def test_an_append_does_not_publish_the_finished_tasks_of_a_killed_one(spark, lake):
+    table = lake.curated("counts")
+    write_table(counts(spark, (1, MONDAY)), table)
+    leftovers = f"{table.folder}/_temporary/0/task_202601260000_0001_m_000000/event_date={MONDAY}"
+    counts(spark, (666, MONDAY)).drop("event_date").write.parquet(leftovers)
+    assert bag_of(write_table(counts(spark, (2, MONDAY)), table, mode="append")) == bag((1, MONDAY), (2, MONDAY))
+
+
 def test_a_torn_journal_file_gives_the_state_before_it(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.save(None, Change("feed", 1))

@@ -18,6 +18,7 @@ Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
 ROWS_PER_FILE = 5_000_000
 
 _FEWEST_ROWS_WORTH_A_FILE = 100_000
+# Bounds what is collected and broadcast; a write to more partitions goes by size.
 _MOST_COUNTED_PARTITIONS = 100_000
 _FILES_PER_SPLIT = 32
 _PRIME_STRIDE = 1_000_003

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from viewlake.storage import Snapshot, exists
 from viewlake.tables.catalog import Partition, Table
+from viewlake.tables.insert import insert
 from viewlake.tables.journal import Change, Journal
 from viewlake.tables.layout import Layout, by_count, by_size
-from viewlake.tables.writer import insert
+
+# Readers skip folders whose names start with an underscore.
+_WORK_FOLDER = "_rewrites"
 
 
 def partitions_of(frame: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
@@ -56,7 +59,7 @@ class Rewriter:
             raise ValueError(f"A stream's commit log lists the files of {table.name}, so they cannot be rewritten")
         self.table = table
         self.partition_by = table.partition_columns()
-        self._folder = f"{location}/_rewrites"
+        self._folder = f"{location}/{_WORK_FOLDER}"
         self._journal = Journal(table.spark, self._folder)
         match self._journal.pending:
             case {"action": "replace"}:
@@ -116,9 +119,9 @@ class Rewriter:
 
 
 def settle(table: Table) -> None:
-    """Make a table whole after a stop: finish a noted change and register partitions that an append left unlisted."""
-    Rewriter(table)
-    table.recover_partitions()
+    """Finish or take back a change that a stop interrupted. Done later, that could undo newer writes."""
+    if exists(table.spark, f"{table.location()}/{_WORK_FOLDER}"):
+        Rewriter(table)
 
 
 def merge_into(table: Table, fresh: DataFrame, combine: Callable[[DataFrame], DataFrame], change: Change) -> None:

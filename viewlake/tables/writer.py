@@ -5,19 +5,17 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from viewlake.session import COMPILABLE_STAGES, session_settings
-from viewlake.tables.catalog import Table, quote_name
+from viewlake.tables.catalog import Table
+from viewlake.tables.insert import insert
 from viewlake.tables.layout import Layout, by_size
+from viewlake.tables.rewrite import settle
 
 log = logging.getLogger(__name__)
 
 BY_EVENT_DATE = ("event_date",)
 BY_INGEST_DATE = ("ingest_date",)
 
-_INSERT_SETTINGS = {"spark.sql.sources.partitionOverwriteMode": "dynamic", **COMPILABLE_STAGES}
-
 
 def write_parquet(
     frame: DataFrame,
@@ -52,25 +50,17 @@ def write_table(
     nothing. Columns that the table lacks are either added to it, or logged and left out.
     """
     overwrite = {"replace_partitions": True, "append": False}[mode]
-    if not table.exists():
+    if table.exists():
+        settle(table)
+        _meet_new_columns(frame, table, new_columns)
+    else:
         table.create(frame.schema, partition_by)
-    elif new_columns == "add":
-        table.add_columns(frame.schema)
-    elif left_out := table.missing_fields(frame.schema):
-        log.warning("%s keeps its schema; left out: %s", table.name, ", ".join(field.name for field in left_out))
     insert(layout(frame, partition_by), table, overwrite)
     return table.read()
 
 
-def insert(frame: DataFrame, table: Table, overwrite: bool) -> None:
-    """Insert rows as they are distributed, matching columns by name; missing ones become null."""
-    given = {field.name.lower(): field for field in frame.schema}
-    columns = []
-    for field in table.read().schema:
-        source = given.get(field.name.lower())
-        if source and source.dataType.simpleString() != field.dataType.simpleString():
-            log.warning("%s keeps %s; the source has %s", table.name, field.simpleString(), source.simpleString())
-        columns.append(quote_name(source.name) if source else F.lit(None).cast(field.dataType).alias(field.name))
-    with session_settings(frame.sparkSession, _INSERT_SETTINGS):
-        frame.select(columns).write.insertInto(table.qualified_name, overwrite=overwrite)
-    table.refresh()
+def _meet_new_columns(frame: DataFrame, table: Table, policy: Literal["add", "log"]) -> None:
+    if policy == "add":
+        table.add_columns(frame.schema)
+    elif left_out := table.missing_fields(frame.schema):
+        log.warning("%s keeps its schema; left out: %s", table.name, ", ".join(field.name for field in left_out))
