@@ -1,9 +1,10 @@
-"""Comparing results with expected rows and with DuckDB."""
+"""Comparing results with expected rows, with DuckDB and with exact solutions."""
 
 from collections import Counter
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
@@ -55,3 +56,15 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path) -> None:
         assert columns("actual") == columns("expected")
         surplus, missing = only_in("actual", "expected"), only_in("expected", "actual")
     assert not surplus and not missing, f"surplus rows: {surplus}, missing rows: {missing}"
+
+
+def exact_pagerank(links: list[tuple[int, int, int]]) -> dict[int, float]:
+    """Solve for the fixed point of weighted PageRank directly."""
+    nodes = sorted({node for link in links for node in link[:2]})
+    weights = np.zeros((len(nodes), len(nodes)))
+    for source, target, weight in links:
+        weights[nodes.index(source), nodes.index(target)] = weight
+    weights[weights.sum(axis=1) == 0] = 1
+    flows = (weights / weights.sum(axis=1, keepdims=True)).T
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * flows, np.full(len(nodes), 0.15 / len(nodes)))
+    return dict(zip(nodes, scores))

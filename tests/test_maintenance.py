@@ -123,6 +123,22 @@ def test_a_purge_removes_expired_partitions_from_storage_and_catalog(lake):
     assert bag_of(maintenance.purge_expired(lake, date(2026, 2, 1)), "rows_deleted") == {(0,): 3}
 
 
+def test_upkeep_works_on_two_levels_of_partitions(spark, lake):
+    expired = [player("2025-01-01"), player(None, "2025-01-01T00")]
+    events = [*expired, player(event_type="A+/É"), player(None, event_type=None)]
+    table = lake.processed("by_type")
+    for _ in range(2):
+        rows = with_epoch_date(raw_frame(spark, PLAYER_EVENTS, events))
+        write_table(rows, table, ["event_date", "event_type"], mode="append")
+
+    purged = maintenance.purge_expired(lake, DAY, table_name=table.name)
+    assert bag_of(purged) == bag((DAY, 0, 2), (date(2025, 1, 1), 2, 0), (None, 2, 2))
+    assert bag_of(maintenance.compact(lake, table.name)) == bag((DAY, "A+/É", 2, 2, 1), (None, None, 2, 1, 1))
+    assert bag_of(maintenance.repair_partitions(lake, table.name)) == bag(
+        (f"event_date={DAY}/event_type=A+%2FÉ", True, 2), (f"{UNDATED}/event_type={DEFAULT_PARTITION}", True, 2)
+    )
+
+
 def test_a_purge_refuses_files_that_the_catalog_does_not_own(spark, lake):
     write_table(with_epoch_date(raw_frame(spark, PLAYER_EVENTS, [player()])), lake.curated("elsewhere"))
     with pytest.raises(ValueError, match="external"):

@@ -5,12 +5,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
-from tests.compare import bag_of, rows_of
+from tests.compare import bag_of, exact_pagerank, rows_of
 from viewlake.operators import iteration
 from viewlake.operators.components import connected_components
 from viewlake.operators.joins import balanced_join
@@ -116,17 +115,6 @@ def test_connected_components_on_a_long_chain_a_hub_and_loops(spark, either_plan
     assert bag_of(found) == Counter((node, label) for node, label in component.items() if node != label)
 
 
-def exact_pagerank(links: list[tuple[int, int, int]]) -> dict[int, float]:
-    nodes = sorted({node for link in links for node in link[:2]})
-    weights = np.zeros((len(nodes), len(nodes)))
-    for source, target, weight in links:
-        weights[nodes.index(source), nodes.index(target)] = weight
-    weights[weights.sum(axis=1) == 0] = 1
-    flows = (weights / weights.sum(axis=1, keepdims=True)).T
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * flows, np.full(len(nodes), 0.15 / len(nodes)))
-    return dict(zip(nodes, scores))
-
-
 def test_pagerank_reaches_the_fixed_point(spark, either_plan):
     draw = random.Random(8)
     pairs = {(draw.randrange(25), draw.randrange(5, 30)) for _ in range(200)}

@@ -2,12 +2,13 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, connect, exact_pagerank, rows_of
 from viewlake.crosscheck import expected_sql, statements
 from viewlake.jobs import QUERIES
 
 _QUERY_BY_STATEMENT = {"title_engagement": "run_sql_file"}
 _SQL = {_QUERY_BY_STATEMENT.get(name, name): expected_sql(package, name) for package, name in statements()}
+_TITLE_MOVES = _SQL.pop("title_moves")
 
 
 @pytest.mark.parametrize("name", sorted(_SQL))
@@ -34,3 +35,9 @@ def test_distributions_come_in_order_with_nulls_last(spark, odd_tables):
         assert rows == sorted(rows, key=lambda row: (-row[1], row[0] is None, row[0]))
     days = [day for day, _ in rows_of(QUERIES["daily_volume"](spark, str(odd_tables)))]
     assert days == [*sorted(days[:-1]), None]
+
+
+def test_title_rank_is_the_fixed_point_over_the_viewers_moves(spark, odd_tables):
+    with connect(odd_tables) as connection:
+        expected = exact_pagerank(connection.execute(_TITLE_MOVES).fetchall())
+    assert dict(rows_of(QUERIES["title_rank"](spark, str(odd_tables)))) == pytest.approx(expected, rel=1e-7)

@@ -155,7 +155,7 @@ def _bind(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
 
 def _read(lake: Lake, source: str, options: argparse.Namespace) -> DataFrame:
     if options.command != "stream":
-        return lake.raw(source).read()
+        return lake.table(source).read()
     if options.kafka:
         return stream_kafka_log(lake.spark, options.kafka, source, options.batch_size)
-    return stream_table(lake.raw(source), options.batch_size)
+    return stream_table(lake.table(source), options.batch_size)

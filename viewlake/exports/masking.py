@@ -20,7 +20,7 @@ def create_masked_view(
     """
     if not countries:
         raise ValueError("A masked view needs at least one country")
-    view, events = lake.processed(view_name), lake.raw(source)
+    view, events = lake.table(view_name), lake.raw(source)
     events.require()
     view.create_view(
         f"""

@@ -115,7 +115,7 @@ def load_tables(lake: Lake, warehouse: Warehouse, tables: Sequence[str], since:
     """
     day = F.col("event_date")
     for name in tables:
-        rows = lake.processed(name).read()
+        rows = lake.table(name).read()
         warehouse.replace_days(name, rows.where(day.isNull() | (day >= since)) if since else rows)
     counts = [warehouse.rows_per_day(name).select(F.lit(name).alias("table_name"), "*") for name in tables]
     return reduce(DataFrame.union, counts)

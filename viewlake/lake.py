@@ -40,13 +40,17 @@ class Lake:
         """Return the folder in which a streaming or incremental job keeps its progress."""
         return self.folder("checkpoints", job)
 
+    def table(self, name: str) -> Table:
+        """Return an existing table or view, whichever zone it is in."""
+        return Table(self.spark, self.database, name)
+
     def raw(self, name: str) -> Table:
         """Events as they landed."""
         return self._external("raw", name)
 
     def processed(self, name: str) -> Table:
         """Typed and dated rows, written by batch jobs."""
-        return Table(self.spark, self.database, name)
+        return self.table(name)
 
     def streamed(self, name: str) -> Table:
         """Rows and running results, written by streams."""

@@ -27,7 +27,8 @@ def column_or_null(frame: DataFrame, name: str, data_type: str = "string") -> Co
     return F.col(name) if name in frame.columns else F.lit(None).cast(data_type)
 
 
-def side_by_side(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Line up two sets of totals by a key, null included, with 0 where one side lacks the key."""
+def side_by_side(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Line up two sets of totals by their keys, null included, with 0 where one side lacks a key."""
     both = left.unionByName(right, allowMissingColumns=True)
-    return both.groupBy(key).agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in both.drop(key).columns])
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in both.drop(*keys).columns]
+    return both.groupBy(*keys).agg(*totals)

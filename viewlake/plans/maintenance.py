@@ -1,5 +1,6 @@
-"""Upkeep of date-partitioned tables. Every job here touches only the partitions it has to."""
+"""Upkeep of partitioned tables. Every job here touches only the partitions it has to."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -7,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.events.enrich import with_epoch_date
-from viewlake.events.model import PLAYER_EVENTS
+from viewlake.events.model import INGEST_COLUMNS, PLAYER_EVENTS
 from viewlake.events.redelivery import first_copy_by_content
 from viewlake.functions.text import whole_number
-from viewlake.functions.time import SECONDS_PER_DAY, epoch_date, ingest_date, midnight_epoch
+from viewlake.functions.time import SECONDS_PER_DAY, epoch_date, ingest_date, landed_between, midnight_epoch
 from viewlake.lake import Lake
 from viewlake.operators.columns import side_by_side
+from viewlake.operators.joins import balanced_join
 from viewlake.operators.json_records import with_json_object
 from viewlake.plans.process import PROCESSED_EVENTS
 from viewlake.session import session_settings
 from viewlake.storage import Snapshot, materialize
-from viewlake.tables.catalog import DEFAULT_PARTITION, Table
+from viewlake.tables.catalog import Table, partition_value
 from viewlake.tables.layout import by_count
 from viewlake.tables.rewrite import Rewriter, partitions_of, rows_in, settle
 from viewlake.tables.writer import BY_EVENT_DATE, write_table
@@ -27,17 +29,15 @@ _UNDATED = {"event_date": None}
 
 def repair_partitions(lake: Lake, table_name: str = PROCESSED_EVENTS) -> DataFrame:
     """Register partitions that were written straight to a table's folder, and list all with their rows."""
-    table = lake.processed(table_name)
+    table = lake.table(table_name)
     known = table.partition_names().withColumn("listed_before", F.lit(True))
     table.recover_partitions()
-    name = F.concat(F.lit("event_date="), F.coalesce(F.col("event_date").cast("string"), F.lit(DEFAULT_PARTITION)))
-    counts = table.read().groupBy(name.alias("partition_name")).agg(F.count("*").alias("row_count"))
-    return (
-        table.partition_names()
-        .join(known, "partition_name", "left")
-        .join(counts, "partition_name", "left")
-        .fillna({"listed_before": False, "row_count": 0})
-    )
+    rows, partition_by = table.read(), table.partition_columns()
+    values = {name: partition_value(F.col("partition_name"), rows.schema[name]) for name in partition_by}
+    listed = table.partition_names().join(known, "partition_name", "left").withColumns(values)
+    counts = rows.groupBy(*partition_by).agg(F.count("*").alias("row_count"))
+    report = balanced_join(listed, counts, partition_by, "left").drop(*partition_by)
+    return report.fillna({"listed_before": False, "row_count": 0})
 
 
 def backfill(
@@ -47,7 +47,7 @@ def backfill(
 
     Rows that ``repair_default_partition`` moved to these dates stay, as no raw row is dated there for them.
     """
-    table = lake.processed(table_name)
+    table = lake.table(table_name)
     rewriter = Rewriter(table)
     before = materialize(table.read().groupBy("event_date").agg(F.count("*").alias("rows_before")))
 
@@ -71,7 +71,7 @@ def repair_default_partition(lake: Lake, table_name: str = PROCESSED_EVENTS) ->
     The rows are appended, so their dates' other files stay as they are. Each notes the file and
     row it came from, which lets a repair that was stopped skip the rows it had already moved.
     """
-    table = lake.processed(table_name)
+    table = lake.table(table_name)
     settle(table)
     table.recover_partitions()
     undated = table.read().where(F.col("event_date").isNull())
@@ -102,52 +102,56 @@ def with_fallback_date(undated: DataFrame) -> DataFrame:
 
 
 def compact(lake: Lake, table_name: str = PROCESSED_EVENTS, max_rows_per_file: int = 1_000_000) -> DataFrame:
-    """Rewrite the dates that have too many or too large files; report each date's rows and files.
+    """Rewrite the partitions that have too many or too large files; report each one's rows and files.
 
-    A date that fits one file gets one. A larger date is split evenly over tasks and gets at most
-    twice the fewest files possible. Dates that are already like that are left alone.
+    A partition that fits one file gets one. A larger one is split evenly over tasks and gets at
+    most twice the fewest files possible. Partitions that are already like that are left alone.
     """
-    table = lake.processed(table_name)
+    table = lake.table(table_name)
     rewriter = Rewriter(table)
-    before = materialize(_file_counts(table))
+    partition_by = rewriter.partition_by
+    before = materialize(_file_counts(table, partition_by))
     fewest = F.ceil(F.col("row_count") / max_rows_per_file)
     has_too_many = F.col("files") > F.when(fewest == 1, 1).otherwise(2 * fewest)
     untidy = before.where(has_too_many | (F.col("largest") > max_rows_per_file))
-    if partitions := partitions_of(untidy, BY_EVENT_DATE):
+    if partitions := partitions_of(untidy, partition_by):
         staged = rewriter.stage(rows_in(table, partitions))
         with session_settings(lake.spark, {"spark.sql.files.maxRecordsPerFile": str(max_rows_per_file)}):
             rewriter.replace(staged, layout=partial(by_count, counts=untidy, rows_per_file=max_rows_per_file))
-    after = _file_counts(table).select("event_date", "row_count", F.col("files").alias("files_after"))
-    report = side_by_side(before.select("event_date", F.col("files").alias("files_before")), after, "event_date")
-    return report.select("event_date", "row_count", "files_before", "files_after")
+    after = _file_counts(table, partition_by).select(*partition_by, "row_count", F.col("files").alias("files_after"))
+    report = side_by_side(before.select(*partition_by, F.col("files").alias("files_before")), after, *partition_by)
+    return report.select(*partition_by, "row_count", "files_before", "files_after")
 
 
 def purge_expired(lake: Lake, as_of: date, keep_days: int = 30, table_name: str = PROCESSED_EVENTS) -> DataFrame:
     """Drop the events dated more than ``keep_days`` before ``as_of``; report rows deleted and kept per date.
 
-    Whole dates go by dropping their partitions. Undated rows are judged by the day they landed.
+    Whole dates go by dropping their partitions. Undated rows are judged by the day they landed,
+    and stay if the table does not record it.
     """
-    table = lake.processed(table_name)
+    table = lake.table(table_name)
     if not table.is_managed():
         raise ValueError(f"{table_name} is an external table; only files that the catalog owns are ever dropped")
     rewriter = Rewriter(table)
     first_kept = as_of - timedelta(days=keep_days)
     before = materialize(table.read().groupBy("event_date").agg(F.count("*").alias("rows_before")))
 
-    dated = [partition for partition in table.partitions() if partition != _UNDATED]
+    partitions = table.partitions()
+    undated = [partition for partition in partitions if partition["event_date"] is None]
+    dated = [partition for partition in partitions if partition["event_date"] is not None]
     expired = [partition for partition in dated if date.fromisoformat(partition["event_date"]) < first_kept]
     table.drop_partitions(expired)
-    undated = rows_in(table, [_UNDATED])
-    if not undated.where(ingest_date() < first_kept).isEmpty():
-        rewriter.replace(rewriter.stage(undated.where(ingest_date() >= first_kept)), [_UNDATED], layout=by_count)
+    undated_rows, is_recent = rows_in(table, undated), landed_between(first_kept, None)
+    if set(INGEST_COLUMNS) <= set(undated_rows.columns) and not undated_rows.where(~is_recent).isEmpty():
+        rewriter.replace(rewriter.stage(undated_rows.where(is_recent)), undated, layout=by_count)
 
     after = table.read().groupBy("event_date").agg(F.count("*").alias("rows_kept"))
     deleted = (F.col("rows_before") - F.col("rows_kept")).alias("rows_deleted")
     return side_by_side(before, after, "event_date").select("event_date", deleted, "rows_kept")
 
 
-def _file_counts(table: Table) -> DataFrame:
-    files = table.read().groupBy("event_date", "_metadata.file_name").count()
-    return files.groupBy("event_date").agg(
+def _file_counts(table: Table, partition_by: Sequence[str]) -> DataFrame:
+    files = table.read().groupBy(*partition_by, "_metadata.file_name").count()
+    return files.groupBy(*partition_by).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("files"), F.max("count").alias("largest")
     )

@@ -92,34 +92,40 @@ def volume_anomalies(player_events: DataFrame, baseline_days: int = 7, max_devia
 
     Every calendar day on which data could land is judged, so a silent outage shows up as zero.
     """
-    daily = (
-        with_epoch_date(player_events)
-        .groupBy("event_date")
-        .agg(F.count("*").alias("events"), F.min(ingest_date()).alias("first"), F.max(ingest_date()).alias("last"))
+    n, total = baseline_days, F.col("total")
+    # Multiplied out to whole numbers, the comparison stays exact when a day lies right on the threshold.
+    spread, distance = n * F.col("squares") - total * total, n * F.col("events") - total
+    is_anomaly = distance * distance * (n - 1) > spread * n * max_deviations**2
+    return _with_baseline_sums(_events_per_calendar_day(player_events), n).select(
+        "event_date",
+        "events",
+        (total.cast("double") / n).alias("baseline_mean"),
+        F.sqrt(spread.cast("double") / (n * (n - 1))).alias("baseline_stddev"),
+        F.coalesce(is_anomaly, F.lit(False)).alias("is_anomaly"),
     )
-    calendar = daily.agg(F.explode(F.sequence(F.min("first"), F.max("last"))).alias("event_date"))
+
+
+def _events_per_calendar_day(player_events: DataFrame) -> DataFrame:
+    """Count the events of every day from the first ingest date to the last, with 0 for days without any."""
+    calendar = player_events.agg(F.explode(F.sequence(F.min(ingest_date()), F.max(ingest_date()))).alias("event_date"))
+    counts = with_epoch_date(player_events).groupBy("event_date").agg(F.count("*").alias("events"))
+    return calendar.join(counts, "event_date", "left").fillna({"events": 0})
+
+
+def _with_baseline_sums(daily: DataFrame, days: int) -> DataFrame:
+    """Add the ``total`` and ``squares`` of the counts on the days before; the total is null until there are enough.
+
+    Each count is handed to the days that follow it, which needs no window over the whole table.
+    """
     age = F.col("age")
-    # Sums of whole numbers keep the comparison exact when a day lies right on the threshold.
     earlier = F.when(age > 0, F.col("events").cast("decimal(15,0)"))
-    sums = (
-        calendar.join(daily, "event_date", "left")
-        .fillna({"events": 0})
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
+    return (
+        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
         .groupBy(F.date_add("event_date", age).alias("event_date"))
         .agg(
             F.max(F.when(age == 0, F.col("events"))).alias("events"),
-            F.when(F.count(earlier) == baseline_days, F.sum(earlier)).alias("total"),
+            F.when(F.count(earlier) == days, F.sum(earlier)).alias("total"),
             F.sum(earlier * earlier).alias("squares"),
         )
         .where(F.col("events").isNotNull())
     )
-    n, total = baseline_days, F.col("total")
-    spread, distance = n * F.col("squares") - total * total, n * F.col("events") - total
-    is_anomaly = distance * distance * (n - 1) > spread * n * max_deviations**2
-    return sums.select(
-        "event_date",
-        "events",
-        (total.cast("double") / n).alias("baseline_mean"),
-        F.sqrt(spread.cast("double") / (n * (n - 1))).alias("baseline_stddev"),
-        F.coalesce(is_anomaly, F.lit(False)).alias("is_anomaly"),
-    )

@@ -21,7 +21,7 @@ def verify_processed(lake: Lake, source: str = PLAYER_EVENTS, table_name: str =
     raw = lake.raw(source).read()
     both = side_by_side(
         _digest(with_epoch_date(raw), raw.columns, "raw"),
-        _digest(lake.processed(table_name).read(), raw.columns, "processed"),
+        _digest(lake.table(table_name).read(), raw.columns, "processed"),
         "event_date",
     )
     matches = (F.col("raw_rows") == F.col("processed_rows")) & (F.col("raw_sum") == F.col("processed_sum"))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewlake.events.model import APP_EVENT
 from viewlake.functions.time import ingest_time, iso_time, utc_date
 from viewlake.lake import Lake
+from viewlake.session import session_settings
 from viewlake.streaming.sinks import append_table, for_each_batch
 from viewlake.tables.journal import Change
 from viewlake.tables.rewrite import partitions_of, rows_in
@@ -14,6 +15,13 @@ from viewlake.tables.writer import BY_EVENT_DATE, write_table
 UNIQUE_EVENTS = "unique_events"
 RECENTLY_UNIQUE_EVENTS = "recently_unique_events"
 
+# A horizon's worth of events does not fit the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 def start_dedupe(lake: Lake, app_events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append each distinct event once, however far apart its copies arrive.
@@ -52,7 +60,8 @@ def start_recent_dedupe(
         .dropDuplicatesWithinWatermark(APP_EVENT.names)
         .select(APP_EVENT.names)
     )
-    return append_table(lake, _dated(unique), lake.streamed(RECENTLY_UNIQUE_EVENTS), BY_EVENT_DATE, interval)
+    with session_settings(lake.spark, _STATE_ON_DISK):
+        return append_table(lake, _dated(unique), lake.streamed(RECENTLY_UNIQUE_EVENTS), BY_EVENT_DATE, interval)
 
 
 def _dated(app_events: DataFrame) -> DataFrame:

@@ -6,10 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.events.model import LATENESS_BOUND_SECONDS
 from viewlake.lake import Lake
+from viewlake.session import session_settings
 from viewlake.streaming.sinks import append_table
 
 SHARD_THROUGHPUT = "hourly_shard_throughput"
 
+# Every state partition writes a file per batch, and there is only a row per shard and hour to hold.
+_FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "4"}
+
 
 def start_shard_throughput(
     lake: Lake, records: DataFrame, interval: str | None = None, grace_seconds: int = LATENESS_BOUND_SECONDS
@@ -25,4 +29,5 @@ def start_shard_throughput(
         .agg(F.count("*").alias("records"), F.sum(F.octet_length("data")).alias("data_bytes"))
         .select(F.col("window.start").alias("arrival_hour"), "shard_id", "records", "data_bytes")
     )
-    return append_table(lake, hourly, lake.streamed(SHARD_THROUGHPUT), (), interval)
+    with session_settings(lake.spark, _FEW_STATE_PARTITIONS):
+        return append_table(lake, hourly, lake.streamed(SHARD_THROUGHPUT), (), interval)

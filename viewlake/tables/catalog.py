@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,12 @@ def partition_clause(partition: Partition) -> str:
     return "PARTITION (" + ", ".join(f"{quote_name(k)} = {quote_text(v)}" for k, v in partition.items()) + ")"
 
 
+def partition_value(partition_name: Column, column: T.StructField) -> Column:
+    """Read one partition column's value out of a name such as ``event_date=2026-01-27/event_type=A%2FB``."""
+    text = F.nullif(F.str_to_map(partition_name, F.lit("/"), F.lit("="))[column.name], F.lit(DEFAULT_PARTITION))
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))).cast(column.dataType)
+
+
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create a database unless it exists."""
     where = f" LOCATION {quote_text(storage.absolute(spark, location))}" if location else ""

@@ -59,6 +59,8 @@ class Rewriter:
             raise ValueError(f"A stream's commit log lists the files of {table.name}, so they cannot be rewritten")
         self.table = table
         self.partition_by = table.partition_columns()
+        if not self.partition_by:
+            raise ValueError(f"{table.name} has no partitions to rewrite")
         self._folder = f"{location}/{_WORK_FOLDER}"
         self._journal = Journal(table.spark, self._folder)
         match self._journal.pending:
