@@ -1,9 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.operators.columns import key_hash
@@ -14,22 +16,27 @@ _SALTED_KEYS = 1_000
 _SALTS = 256
 
 
-def balanced_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
-) -> DataFrame:
-    """Join rows to a lookup with few rows per key, such as an aggregate. Null is a key, as in ``groupBy``.
+def splittable_equality(pairs: Mapping[str, str]) -> Column:
+    """Return a null-safe join condition on pairs of columns of equal type, under which hot keys can be split.
 
     Adaptive execution spreads a hot key over tasks only if both sides come straight from a
     shuffle and no later step relies on the join's partitioning. A plain join on an aggregate's own
-    keys reuses its partitioning and can never be split. This one also joins on the keys' hash, and
-    so is partitioned afresh.
+    keys reuses its partitioning and can never be split. One that is also on the keys' hash is
+    partitioned afresh.
     """
+    same_hash = key_hash(*pairs.keys()) == key_hash(*pairs.values())
+    return reduce(and_, [F.col(one).eqNullSafe(F.col(other)) for one, other in pairs.items()], same_hash)
+
+
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """Join rows to a lookup with few rows per key, such as an aggregate. Null is a key, as in ``groupBy``."""
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The keys {', '.join(keys)} must have the same types on both sides")
     renamed = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    same_hash = key_hash(*keys) == key_hash(*renamed.values())
-    return rows.join(lookup.withColumnsRenamed(renamed), [same_hash, *same_key], how).drop(*renamed.values())
+    same_keys = splittable_equality(renamed)
+    return rows.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.operators.iteration import passes_over
-from viewlake.operators.joins import balanced_join
-from viewlake.storage import Snapshot
+from viewlake.operators.joins import balanced_join, splittable_equality
+from viewlake.storage import Snapshot, materialize
 
 _STEPS_PER_SNAPSHOT = 10
 
@@ -18,10 +18,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     """
     weighted = Snapshot(links)
     with passes_over(weighted.rows):
-        graph = Snapshot(_flows(weighted.rows, damping))
-        scores = _fixed_point(graph.rows, tolerance)
+        scores = _fixed_point(materialize(_flows(weighted.rows, damping)), tolerance)
     weighted.discard()
-    graph.discard()
     return scores
 
 
@@ -45,35 +43,28 @@ def _flows(links: DataFrame, damping: float) -> DataFrame:
 
 
 def _fixed_point(graph: DataFrame, tolerance: float) -> DataFrame:
-    loops = graph.where(F.col("passed_on").isNotNull())
-    nodes, passed_on = loops.agg(F.count("*"), F.sum("passed_on")).first()
-    scores, total = loops.select("source", F.lit(1.0).alias("score")), nodes
-    if nodes == 0:
-        return scores.limit(0).toDF("node", "score")
-    score, state = F.col("score"), None
-    while True:
+    """Start every node at 1 and step until the scores rest, cutting the lineage every few steps."""
+    score, is_loop = F.col("score"), F.col("passed_on").isNotNull()
+    from_source, node = splittable_equality({"source": "node"}), F.col("target").alias("node")
+    stepped = [
+        (F.sum(F.col("share") * score) + 1).alias("score"),
+        F.max(F.when(is_loop, score)).alias("before"),
+        F.max("passed_on").alias("passed_on"),
+    ]
+    measures = [F.sum(score), F.sum(score * F.col("passed_on")), F.sum(F.abs(score - F.col("before")))]
+
+    scores = graph.where(is_loop).select(node, F.lit(1.0).alias("score"), F.lit(0.0).alias("before"), "passed_on")
+    total, passed_on, moved = scores.agg(*measures).first()
+    nodes, state = total, None
+    while nodes and moved >= tolerance * total:
         # What is not passed along links is spread evenly. Scores are scaled so that this is 1 per
         # node, which leaves the fixed point as it is and saves a global aggregation in every step.
-        scores = scores.select("source", (score * (nodes / (total - passed_on))).alias("score"))
+        scores = scores.select("node", (score * (nodes / (total - passed_on))).alias("score"))
         for _ in range(_STEPS_PER_SNAPSHOT):
-            scores = _step(graph, scores)
+            scores = graph.join(scores.select("node", score), from_source).groupBy(node).agg(*stepped)
         previous, state = state, Snapshot(scores)
         if previous:
             previous.discard()
         scores = state.rows
-        total, before, passed_on = scores.agg(F.sum(score), F.sum("before"), F.sum(score * F.col("passed_on"))).first()
-        (moved,) = scores.agg(F.sum(F.abs(score / total - F.col("before") / before))).first()
-        if moved < tolerance:
-            return scores.select(F.col("source").alias("node"), (score / total).alias("score"))
-
-
-def _step(graph: DataFrame, scores: DataFrame) -> DataFrame:
-    return (
-        balanced_join(graph, scores.select("source", "score"), ["source"])
-        .groupBy(F.col("target").alias("source"))
-        .agg(
-            (F.sum(F.col("share") * F.col("score")) + 1).alias("score"),
-            F.max(F.when(F.col("passed_on").isNotNull(), F.col("score"))).alias("before"),
-            F.max("passed_on").alias("passed_on"),
-        )
-    )
+        total, passed_on, moved = scores.agg(*measures).first()
+    return scores.select("node", (score / F.lit(total)).alias("score"))

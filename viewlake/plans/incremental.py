@@ -49,7 +49,8 @@ def process_new_files(lake: Lake, source: str = PLAYER_EVENTS, target: str = INC
     for_each_batch(lake, dated, table, append).awaitTermination()
     is_new = F.col("load_id").startswith(run_id)
     dates = rows_in(table, touched).groupBy("event_date")
-    return materialize(dates.agg(F.count_if(is_new).alias("rows_added"), F.count("*").alias("rows_after")))
+    report = dates.agg(F.count_if(is_new).alias("rows_added"), F.count("*").alias("rows_after"))
+    return materialize(report) if touched else report
 
 
 def checked_copy(

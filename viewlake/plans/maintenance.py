@@ -20,7 +20,7 @@ from viewlake.plans.process import PROCESSED_EVENTS
 from viewlake.session import session_settings
 from viewlake.storage import Snapshot, materialize
 from viewlake.tables.catalog import Table, partition_value
-from viewlake.tables.layout import by_count
+from viewlake.tables.layout import by_count, count_partitions
 from viewlake.tables.rewrite import Rewriter, partitions_of, rows_in, settle
 from viewlake.tables.writer import BY_EVENT_DATE, write_table
 
@@ -114,10 +114,10 @@ def compact(lake: Lake, table_name: str = PROCESSED_EVENTS, max_rows_per_file: i
     fewest = F.ceil(F.col("row_count") / max_rows_per_file)
     has_too_many = F.col("files") > F.when(fewest == 1, 1).otherwise(2 * fewest)
     untidy = before.where(has_too_many | (F.col("largest") > max_rows_per_file))
-    if partitions := partitions_of(untidy, partition_by):
-        staged = rewriter.stage(rows_in(table, partitions))
+    if counts := count_partitions(untidy, partition_by, weight="row_count"):
+        staged = rewriter.stage(rows_in(table, [partition for partition, _ in counts]))
         with session_settings(lake.spark, {"spark.sql.files.maxRecordsPerFile": str(max_rows_per_file)}):
-            rewriter.replace(staged, layout=partial(by_count, counts=untidy, rows_per_file=max_rows_per_file))
+            rewriter.replace(staged, layout=partial(by_count, counts=counts, rows_per_file=max_rows_per_file))
     after = _file_counts(table, partition_by).select(*partition_by, "row_count", F.col("files").alias("files_after"))
     report = side_by_side(before.select(*partition_by, F.col("files").alias("files_before")), after, *partition_by)
     return report.select(*partition_by, "row_count", "files_before", "files_after")

@@ -1,6 +1,7 @@
 """Ways to distribute rows over the tasks of a write, and so over files.
 
-Each aims at few files per partition without giving a busy partition to one task.
+Each aims at few files per partition without giving a busy partition to one task. A few megabytes
+take longer to plan and to create files for than to write, so they are simply dealt to all cores.
 """
 
 import math
@@ -11,15 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlake.operators.frames import literal_frame
-from viewlake.tables.catalog import quote_name
+from viewlake.tables.catalog import Partition, quote_name
 
 Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
+PartitionCounts = list[tuple[Partition, int]]
 
 ROWS_PER_FILE = 5_000_000
 
+_SMALL_BYTES = 16 << 20
+_MOST_SMALL_TASKS = 32
 _FEWEST_ROWS_WORTH_A_FILE = 100_000
-# Bounds what is collected and broadcast; a write to more partitions goes by size.
-_MOST_COUNTED_PARTITIONS = 100_000
+_MOST_BROADCAST_PARTITIONS = 100_000
 _FILES_PER_SPLIT = 32
 _PRIME_STRIDE = 1_000_003
 _HASHED_TYPES = (T.NumericType, T.StringType, T.TimestampType)
@@ -32,27 +35,29 @@ def as_is(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def by_size(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Let adaptive execution merge small partitions and split large ones. For aggregated or distinct rows."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+    if not partition_by:
+        return rows
+    return _dealt_out(rows, partition_by) if _is_small(rows) else rows.hint("rebalance", *partition_by)
 
 
 def by_count(
-    rows: DataFrame, partition_by: Sequence[str], counts: DataFrame | None = None, rows_per_file: int = 0
+    rows: DataFrame, partition_by: Sequence[str], counts: PartitionCounts | None = None, rows_per_file: int = 0
 ) -> DataFrame:
     """Give each partition tasks in proportion to its number of rows. For rows read straight from files.
 
-    Sizes would mislead here: a flood of redelivered copies compresses to almost nothing. ``counts``
-    has ``row_count`` for every partition of the rows; without it a narrow scan counts them first.
-    Unless ``rows_per_file`` is given, a modest table gets smaller files so that all cores have work.
+    Sizes would mislead here: a flood of redelivered copies compresses to almost nothing. Without
+    ``counts`` a narrow scan counts the rows first. Unless ``rows_per_file`` is given, a modest table
+    gets smaller files so that all cores have work.
     """
+    if not rows_per_file and _is_small(rows):
+        return _dealt_out(rows, partition_by)
     if counts is None:
-        counts = rows.groupBy(*partition_by).agg(F.count("*").alias("row_count"))
-    as_text = F.array(*[F.col(name).cast("string") for name in partition_by])
-    counted = counts.select(as_text.alias("values"), "row_count").orderBy("values").take(_MOST_COUNTED_PARTITIONS)
-    if len(counted) in (0, _MOST_COUNTED_PARTITIONS):
+        counts = count_partitions(rows, partition_by)
+    if not 0 < len(counts) <= _MOST_BROADCAST_PARTITIONS:
         return by_size(rows, partition_by)
 
     spark = rows.sparkSession
-    values, sizes = zip(*counted)
+    values, sizes = zip(*[(list(partition.values()), size) for partition, size in counts])
     per_task = min(math.ceil(sum(sizes) / spark.sparkContext.defaultParallelism), ROWS_PER_FILE)
     first_tasks, files = zip(*_allot(sizes, per_task, rows_per_file or max(per_task, _FEWEST_ROWS_WORTH_A_FILE)))
     plan = literal_frame(spark, "_values array<string>, _first_task int, _files int", zip(values, first_tasks, files))
@@ -70,6 +75,21 @@ def by_count(
     )
 
 
+def count_partitions(rows: DataFrame, partition_by: Sequence[str], weight: str | None = None) -> PartitionCounts:
+    """List the partitions that there are rows for, each with their number or the sum of their ``weight``."""
+    counts = rows.groupBy(*partition_by).agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
+    as_text = counts.select(*[F.col(name).cast("string") for name in partition_by], "_rows")
+    return [(dict(zip(partition_by, values)), size) for *values, size in as_text.collect()]
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < _SMALL_BYTES
+
+
+def _dealt_out(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_SMALL_TASKS), *partition_by)
+
+
 def _draw(rows: DataFrame) -> Column:
     """Spread copies by their input split and different rows by their hash too. Both are the same on a retry.
 

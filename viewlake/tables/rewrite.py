@@ -18,7 +18,7 @@ from viewlake.storage import Snapshot, exists
 from viewlake.tables.catalog import Partition, Table
 from viewlake.tables.insert import insert
 from viewlake.tables.journal import Change, Journal
-from viewlake.tables.layout import Layout, by_count, by_size
+from viewlake.tables.layout import Layout, by_count, by_size, count_partitions
 
 # Readers skip folders whose names start with an underscore.
 _WORK_FOLDER = "_rewrites"
@@ -26,8 +26,7 @@ _WORK_FOLDER = "_rewrites"
 
 def partitions_of(frame: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
     """List the partitions that a frame has rows for."""
-    values = frame.select(*partition_by).distinct()
-    return [row.asDict() for row in values.select([F.col(name).cast("string") for name in partition_by]).collect()]
+    return [partition for partition, _ in count_partitions(frame, partition_by)]
 
 
 def rows_in(table: Table, partitions: Sequence[Partition]) -> DataFrame:
@@ -86,10 +85,9 @@ class Rewriter:
 
     def append(self, rows: DataFrame, load_id: str, change: Change) -> list[Partition]:
         """Add an input's rows under a ``load_id`` that no other rows have; return the partitions they went to."""
-        counts = self.stage(rows.groupBy(*self.partition_by).agg(F.count("*").alias("row_count")))
-        partitions = partitions_of(counts.rows, self.partition_by)
-        tagged = by_count(rows, self.partition_by, counts.rows).withColumn("load_id", F.lit(load_id))
-        counts.discard()
+        counts = count_partitions(rows, self.partition_by)
+        partitions = [partition for partition, _ in counts]
+        tagged = by_count(rows, self.partition_by, counts).withColumn("load_id", F.lit(load_id))
         self._journal.save(pending={"action": "append", "load_id": load_id, "partitions": partitions})
         insert(tagged, self.table, overwrite=False)
         self._journal.save(pending=None, applied=change)
