@@ -4,10 +4,10 @@ WITH marked AS (
     WHERE user_id IS NOT NULL AND time IS NOT NULL
 )
 SELECT user_id, profile_id, title_id, event_type, event_ts,
-       count(*) FILTER (opens) OVER so_far AS session_no,
-       user_id || '-' || max(event_ts) FILTER (opens) OVER so_far AS session_id
+       CAST(count_if(opens) OVER so_far AS BIGINT) AS session_no,
+       user_id || '-' || max(CASE WHEN opens THEN event_ts END) OVER so_far AS session_id
 FROM marked
-WINDOW so_far AS (PARTITION BY user_id ORDER BY event_ts)
+WINDOW so_far AS (PARTITION BY user_id ORDER BY event_ts, opens DESC ROWS UNBOUNDED PRECEDING)
 UNION ALL
 SELECT user_id, profile_id, title_id, event_type, event_ts, NULL, NULL
 FROM player_rows

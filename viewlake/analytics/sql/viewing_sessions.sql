@@ -3,7 +3,9 @@ WITH marked AS (
     FROM app_rows
     WHERE user_id IS NOT NULL AND time IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY time) AS session_no FROM marked
+    SELECT *, count_if(opens) OVER so_far AS session_no
+    FROM marked
+    WINDOW so_far AS (PARTITION BY user_id ORDER BY time, opens DESC ROWS UNBOUNDED PRECEDING)
 )
 SELECT user_id, min(time) AS session_start, max(time) AS session_end, count(DISTINCT event_id) AS events,
        count(DISTINCT event_id) FILTER (kind = 'play') AS plays,
