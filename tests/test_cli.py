@@ -64,6 +64,14 @@ def test_a_stream_catches_up_and_ends(spark, lake):
     assert rows_of(ingested_events(lake), "user_id") == [("7",)]
 
 
+def test_only_streams_of_the_log_can_read_from_kafka(spark, lake):
+    assert build_parser().parse_args(["stream", "ingest", *on(lake), "--kafka", "broker"]).kafka == "broker"
+    with pytest.raises(SystemExit, match="2"):
+        main(["stream", "daily_volume", *on(lake), "--kafka", "broker"], spark)
+    deliver(lake, PLAYER_EVENTS, [player()])
+    assert main(["stream", "daily_volume", *on(lake)], spark) == 0
+
+
 def test_a_query_prints_its_result(spark, odd_tables, capsys):
     assert main(["query", "health_check", "--data-dir", str(odd_tables), "--as-of", "2026-01-15"], spark) == 0
     assert "2026-01-15" in capsys.readouterr().out

@@ -3,6 +3,7 @@
 import logging
 from datetime import date
 from functools import partial
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +11,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.builders import data_files, frame, local_path
-from tests.compare import bag, bag_of, rows_of
+from tests.compare import bag, bag_of, plan_of, rows_of
 from tests.stops import Stopped, stop_at
 from viewlake import Lake, storage
 from viewlake.session import session_settings
-from viewlake.tables import rewrite
+from viewlake.tables import layout, rewrite
 from viewlake.tables.catalog import DEFAULT_PARTITION, TableNotFound, inventory, list_tables
 from viewlake.tables.journal import Change, Journal
 from viewlake.tables.layout import by_count
@@ -65,6 +66,14 @@ def test_a_flood_of_copies_is_spread_evenly_and_small_dates_stay_whole(spark, la
     assert sizes == {(None, 12): 1, (TUESDAY, 12): 1, (MONDAY, 392): 3}
 
 
+def test_too_many_partitions_are_laid_out_without_a_broadcast(spark, monkeypatch):
+    rows = counts(spark, (1, MONDAY), (2, TUESDAY), (3, None))
+    assert "Broadcast" in plan_of(by_count(rows, ["event_date"], rows_per_file=1))
+    monkeypatch.setattr(layout, "_MOST_BROADCAST_PARTITIONS", 2)
+    laid_out = by_count(rows, ["event_date"], rows_per_file=1)
+    assert "Broadcast" not in plan_of(laid_out) and bag_of(laid_out) == bag_of(rows)
+
+
 def test_a_folder_is_never_overwritten_by_default(spark, tmp_path):
     write_parquet(counts(spark, (1, MONDAY)), str(tmp_path / "out"))
     with pytest.raises(AnalysisException):
@@ -175,6 +184,14 @@ def test_snapshots_lie_in_the_sessions_checkpoint_folder(spark):
     assert not storage.exists(spark, snapshot.folder)
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.scratch_root(cluster)
+
+
 def test_session_settings_are_restored(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "viewlake.passing": "yes"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"

@@ -118,7 +118,8 @@ def _add_command_options(parser: argparse.ArgumentParser, command: str) -> None:
     if command == "stream":
         source = parser.add_argument_group("source")
         source.add_argument("--batch-size", type=int, default=0, help="most bytes (from Kafka: records) per batch")
-        source.add_argument("--kafka", metavar="SERVERS", help="read the log from Kafka; --records names the topic")
+        if parser.get_default("records"):
+            source.add_argument("--kafka", metavar="SERVERS", help="read the log from Kafka; --records names the topic")
     else:
         result = parser.add_argument_group("result")
         result.add_argument("--output", metavar="FOLDER", help="write the whole result as Parquet to a new folder")
@@ -156,6 +157,6 @@ def _bind(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
 def _read(lake: Lake, source: str, options: argparse.Namespace) -> DataFrame:
     if options.command != "stream":
         return lake.table(source).read()
-    if options.kafka:
+    if "kafka" in options and options.kafka:
         return stream_kafka_log(lake.spark, options.kafka, source, options.batch_size)
     return stream_table(lake.table(source), options.batch_size)
