@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import bag_of, exact_pagerank, rows_of
-from viewlake.operators import iteration
 from viewlake.operators.components import connected_components
 from viewlake.operators.joins import balanced_join
 from viewlake.operators.json_records import LAST_FIELD_WINS, with_json_fields, with_json_object
@@ -96,14 +95,7 @@ def test_exact_percentiles_use_the_nearest_rank(spark):
     assert bag_of(found) == Counter([*expected, (99, None, None)])
 
 
-@pytest.fixture(params=["small", "large"])
-def either_plan(request, monkeypatch):
-    """Run an iterative operator once as planned for small inputs and once as for large ones."""
-    if request.param == "large":
-        monkeypatch.setattr(iteration, "_SMALL_ROWS", 0)
-
-
-def test_connected_components_on_a_long_chain_a_hub_and_loops(spark, either_plan):
+def test_connected_components_on_a_long_chain_a_hub_and_loops(spark):
     draw = random.Random(7)
     chain = draw.sample(range(-100, 100), 200)
     edges = [*itertools.pairwise(chain), *[(500, leaf) for leaf in range(400, 600)], (900, 900), (901, 902), (902, 901)]
@@ -115,7 +107,7 @@ def test_connected_components_on_a_long_chain_a_hub_and_loops(spark, either_plan
     assert bag_of(found) == Counter((node, label) for node, label in component.items() if node != label)
 
 
-def test_pagerank_reaches_the_fixed_point(spark, either_plan):
+def test_pagerank_reaches_the_fixed_point(spark):
     draw = random.Random(8)
     pairs = {(draw.randrange(25), draw.randrange(5, 30)) for _ in range(200)}
     links = [(source, target, draw.randint(1, 9)) for source, target in sorted(pairs)]

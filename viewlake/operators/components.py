@@ -8,7 +8,6 @@ are reduced by aggregation and joined back, so no task has to hold a hub's neigh
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.operators.iteration import passes_over
 from viewlake.operators.joins import balanced_join
 from viewlake.storage import Snapshot
 
@@ -23,10 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
     current = Snapshot(links.distinct())
-    with passes_over(current.rows):
-        while not _is_star_forest(current.rows):
-            previous, current = current, Snapshot(_small_star(_large_star(current.rows)))
-            previous.discard()
+    while not _is_star_forest(current.rows):
+        previous, current = current, Snapshot(_small_star(_large_star(current.rows)))
+        previous.discard()
     return current.rows.toDF("node", "component")
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.operators.iteration import passes_over
 from viewlake.operators.joins import balanced_join, splittable_equality
-from viewlake.storage import Snapshot, materialize
+from viewlake.storage import Snapshot
 
 _STEPS_PER_SNAPSHOT = 10
 
@@ -16,11 +15,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     Scores sum to 1, and a node without outgoing links spreads its score over all nodes. The
     iteration ends when a step moves the scores by less than ``tolerance`` in sum.
     """
-    weighted = Snapshot(links)
-    with passes_over(weighted.rows):
-        scores = _fixed_point(materialize(_flows(weighted.rows, damping)), tolerance)
-    weighted.discard()
-    return scores
+    with Snapshot(links) as weighted, Snapshot(_flows(weighted, damping)) as graph:
+        return _fixed_point(graph, tolerance)
 
 
 def _flows(links: DataFrame, damping: float) -> DataFrame:
@@ -53,18 +49,17 @@ def _fixed_point(graph: DataFrame, tolerance: float) -> DataFrame:
     ]
     measures = [F.sum(score), F.sum(score * F.col("passed_on")), F.sum(F.abs(score - F.col("before")))]
 
-    scores = graph.where(is_loop).select(node, F.lit(1.0).alias("score"), F.lit(0.0).alias("before"), "passed_on")
-    total, passed_on, moved = scores.agg(*measures).first()
-    nodes, state = total, None
+    start = graph.where(is_loop).select(node, F.lit(1.0).alias("score"), F.lit(0.0).alias("before"), "passed_on")
+    state = Snapshot(start)
+    total, passed_on, moved = state.rows.agg(*measures).first()
+    nodes = total
     while nodes and moved >= tolerance * total:
         # What is not passed along links is spread evenly. Scores are scaled so that this is 1 per
         # node, which leaves the fixed point as it is and saves a global aggregation in every step.
-        scores = scores.select("node", (score * (nodes / (total - passed_on))).alias("score"))
+        scores = state.rows.select("node", (score * (nodes / (total - passed_on))).alias("score"))
         for _ in range(_STEPS_PER_SNAPSHOT):
             scores = graph.join(scores.select("node", score), from_source).groupBy(node).agg(*stepped)
         previous, state = state, Snapshot(scores)
-        if previous:
-            previous.discard()
-        scores = state.rows
-        total, passed_on, moved = scores.agg(*measures).first()
-    return scores.select("node", (score / F.lit(total)).alias("score"))
+        previous.discard()
+        total, passed_on, moved = state.rows.agg(*measures).first()
+    return state.rows.select("node", (score / F.lit(total)).alias("score"))

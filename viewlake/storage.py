@@ -7,8 +7,13 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewlake.session import session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Shuffle files otherwise stay on the executors' disks until a garbage collection happens to release them.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @cache
 def _local_scratch_root() -> str:
@@ -33,15 +38,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 class Snapshot:
     """A frame's rows, written to a new folder.
 
-    Reading ``rows`` never recomputes the frame and survives the loss of any executor.
+    Reading ``rows`` never recomputes the frame and survives the loss of any executor. A ``with``
+    block gets the rows and discards them at its end.
     """
 
     def __init__(self, frame: DataFrame, parent: str | None = None):
         self._spark = frame.sparkSession
         self._folder = f"{parent or scratch_root(self._spark)}/snapshot-{uuid.uuid4().hex}"
-        frame.write.parquet(self._folder, mode="errorifexists")
+        with session_settings(self._spark, _RELEASE_SHUFFLES):
+            frame.write.parquet(self._folder, mode="errorifexists")
         self.rows = self._spark.read.schema(frame.schema).parquet(self._folder)
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_) -> None:
+        self.discard()
+
     @property
     def folder(self) -> str:
         return self._folder
