@@ -3,7 +3,10 @@
 A document is a bag of sentences and is toxic if any of them is. Each sentence gets a logistic score
 from its words' prefixes, and the document's score is their noisy-or, ``1 - prod(1 - p)``. Training
 sees only document labels, yet the sentence scores that explain them point at the offending
-sentences. One such sentence is not diluted by any amount of harmless text around it.
+sentences.
+
+A document's prior odds are shared among its sentences, so length alone makes no text toxic. That
+costs a sentence only the logarithm of their number: one clear insult still marks a long text.
 """
 
 from collections import Counter
@@ -39,13 +42,16 @@ THRESHOLD = 0.7
 _PREFIX_BYTES = range(3, 17)
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _ENDS_SENTENCE = np.array([chr(byte) in ".!?" for byte in range(256)])
-_PRIOR_BIAS = -10.0
+_USES_PER_DOCUMENT = 3
+_LEAST_EVIDENCE = 10.0
+_PRIOR_BIAS = -6.5
+_PRIOR_WEIGHT = 4.0
 _SIEVE_BITS = 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are ``bias`` plus the ``weights`` of those of the sorted ``features`` that it has."""
+    """A document's prior log-odds, and what each of the sorted ``features`` adds to a sentence that has it."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -61,6 +67,10 @@ class _Sentences(NamedTuple):
     feature_owners: np.ndarray
     features: np.ndarray
 
+    @property
+    def texts(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.of_text) - 1), np.diff(self.of_text))
+
     def having(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the distinct pairs of a sentence and the index of a known feature that it has, in order."""
         sieve = np.zeros(1 << _SIEVE_BITS, dtype=bool)
@@ -76,15 +86,15 @@ def train_toxicity_model(
     labels: DataFrame,
     max_documents: int = 12_000,
     max_features: int = 2_000,
-    sparsity: float = 0.05,
-    steps: int = 1_500,
+    shrinkage: float = 0.5,
+    steps: int = 500,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn sentence scores from ``labels``, which marks some ``doc_id`` as ``toxic`` (1) or not (0).
 
     The training set is bounded: at most ``max_documents`` whole texts, half of each class if there
     are enough. Spark screens their features for the ``max_features`` that lean most to the toxic
-    class, and the model is fitted on those. ``sparsity`` is the price of a unit of weight.
+    class, and the model is fitted on those.
 
     Null labels and ids are ignored, and repeated rows count once. Without examples of both classes
     the model has no features and finds nothing toxic.
@@ -95,11 +105,11 @@ def train_toxicity_model(
         chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         examples = Snapshot(chosen.groupBy("doc_id", "label").agg(F.min(utf8(_valid_text())).alias("text")))
     with examples as bags:
-        features = _screen_features(bags, max_features)
+        features, purities = _screen_features(bags, max_features)
         if not len(features):
             return ToxicityModel(features, np.zeros(0), -np.inf)
         kinds = _sentence_kinds(bags, features)
-    weights, bias = _fit_noisy_or(kinds, len(features), sparsity, steps)
+    weights, bias = _fit_noisy_or(kinds, _PRIOR_WEIGHT * purities**2, shrinkage, steps)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -129,8 +139,9 @@ def _verdict(model: ToxicityModel, threshold: float) -> Column:
     def judge(texts: pa.Array) -> pa.Array:
         sentences = _split(texts)
         owners, features = sentences.having(model.features)
-        logits = model.bias + np.bincount(owners, model.weights[features], len(sentences.starts))
-        text_of = np.repeat(np.arange(len(texts)), np.diff(sentences.of_text))
+        text_of = sentences.texts
+        dilution = np.log(np.diff(sentences.of_text)[text_of])
+        logits = model.bias - dilution + np.bincount(owners, model.weights[features], len(text_of))
         # The negative logarithms of the chances that the sentences are harmless add up.
         hazards = np.logaddexp(0, logits)
         scores = 1 - np.exp(-np.bincount(text_of, hazards, len(texts)))
@@ -172,33 +183,44 @@ def _split(texts: pa.Array) -> _Sentences:
     return _Sentences(of_text, cuts[:-1] - origins, cuts[1:] - origins, *map(np.concatenate, zip(*found)))
 
 
-def _screen_features(bags: DataFrame, max_features: int) -> np.ndarray:
-    """Pick the features that are at least twice as common in toxic documents, by the strength of that evidence."""
+def _screen_features(bags: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the features that lean most clearly to toxic documents, sorted, and the share of their uses that do.
+
+    The evidence is a log-likelihood ratio against the chance that a feature is as common in both classes.
+    """
 
-    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[portion] for whole in batches for portion in in_portions(whole["text"])):
             sentences = _split(batch["text"])
-            text_of = np.repeat(np.arange(len(batch)), np.diff(sentences.of_text))[sentences.feature_owners]
-            order, bounds = sort_rows([sentences.features, text_of])
-            features, labels = sentences.features[order[bounds[:-1]]], batch["label"].to_numpy()
+            texts = sentences.texts[sentences.feature_owners]
+            order, bounds = sort_rows([sentences.features, texts])
+            firsts, uses = order[bounds[:-1]], np.minimum(np.diff(bounds), _USES_PER_DOCUMENT)
+            features, toxic_uses = sentences.features[firsts], uses * batch["label"].to_numpy()[texts[firsts]]
             runs = run_bounds(opens_run(features))
-            toxic = np.diff(offsets_of(labels[text_of[order[bounds[:-1]]]])[runs])
-            yield pa.record_batch({"feature": features[runs[:-1]].view(np.int64), "toxic": toxic, "all": np.diff(runs)})
+            sums = [np.diff(offsets_of(counts)[runs]) for counts in (toxic_uses, uses)]
+            yield pa.record_batch([features[runs[:-1]].view(np.int64), *sums], ["feature", "toxic", "total"])
 
     n_toxic, n_clean = bags.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not n_toxic or not n_clean:
-        return np.zeros(0, dtype=np.uint64)
-    toxic, total = F.sum("toxic"), F.sum("all")
+        return np.zeros(0, dtype=np.uint64), np.zeros(0)
+    toxic, total = F.sum("toxic"), F.sum("total")
     clean, prior = total - toxic, n_toxic / (n_toxic + n_clean)
 
     def surprise(count: Column, expected_share: float) -> Column:
         return F.when(count > 0, count * F.log(count / total / expected_share)).otherwise(0)
 
     evidence = F.when(toxic * n_clean >= 2 * clean * n_toxic, surprise(toxic, prior) + surprise(clean, 1 - prior))
-    counts = bags.mapInArrow(count_documents, "feature long, toxic long, all long")
-    leaning = counts.groupBy("feature").agg(evidence.alias("evidence")).dropna()
-    best = leaning.orderBy(F.desc("evidence"), "feature").limit(max_features).toArrow()
-    return np.sort(best["feature"].to_numpy().view(np.uint64))
+    best = (
+        bags.mapInArrow(count_uses, "feature long, toxic long, total long")
+        .groupBy("feature")
+        .agg(evidence.alias("evidence"), (toxic / (total + 2)).alias("purity"))
+        .where(F.col("evidence") > min(_LEAST_EVIDENCE, -n_toxic * np.log(prior) / 4))
+        .orderBy(F.desc("evidence"), "feature")
+        .limit(max_features)
+        .toArrow()
+    )
+    features = best["feature"].to_numpy().view(np.uint64)
+    return np.sort(features), best["purity"].to_numpy()[np.argsort(features)]
 
 
 def _sentence_kinds(bags: DataFrame, known: np.ndarray) -> pa.Table:
@@ -209,8 +231,8 @@ def _sentence_kinds(bags: DataFrame, known: np.ndarray) -> pa.Table:
             sentences = _split(batch["text"])
             owners, features = sentences.having(known)
             bounds = np.searchsorted(owners, np.arange(len(sentences.starts) + 1))
-            text_of = np.repeat(np.arange(len(batch)), np.diff(sentences.of_text))
-            if kinds := Counter(zip(text_of.tolist(), unflatten(features.astype(np.int32), 4 * bounds).to_pylist())):
+            patterns = unflatten(features.astype(np.int32), 4 * bounds)
+            if kinds := Counter(zip(sentences.texts.tolist(), patterns.to_pylist())):
                 texts, patterns = map(list, zip(*kinds))
                 columns = {name: batch[name].take(texts) for name in ("doc_id", "label")}
                 yield pa.record_batch({**columns, "features": patterns, "count": list(kinds.values())})
@@ -220,23 +242,28 @@ def _sentence_kinds(bags: DataFrame, known: np.ndarray) -> pa.Table:
     return kinds.sort_by([(name, "ascending") for name in ("doc_id", "label", "features")])
 
 
-def _fit_noisy_or(kinds: pa.Table, n_features: int, sparsity: float, steps: int) -> tuple[np.ndarray, float]:
-    """Minimize the documents' cross-entropy plus ``sparsity`` times the weights, which stay non-negative."""
+def _fit_noisy_or(kinds: pa.Table, expected: np.ndarray, shrinkage: float, steps: int) -> tuple[np.ndarray, float]:
+    """Minimize the documents' cross-entropy, with both classes weighing the same, over non-negative weights.
+
+    Weights shrink towards what the screening ``expected`` rather than towards zero. A toxic document
+    has many toxic words, so otherwise a few of them would explain all labels and the rest go unlearned.
+    """
     opens_bag = opens_run(kinds["doc_id"].to_numpy(), kinds["label"].to_numpy())
     bag_of, is_toxic = np.cumsum(opens_bag) - 1, kinds["label"].to_numpy()[opens_bag] == 1
     data, offsets = flatten(kinds["features"])
     features, counts = data.view(np.int32).astype(np.intp), kinds["count"].to_numpy()
     kind_of = np.repeat(np.arange(len(kinds)), np.diff(offsets) // 4)
+    dilution = np.log(np.bincount(bag_of, counts))[bag_of]
+    toxic_weight = max(1, np.count_nonzero(~is_toxic)) / np.count_nonzero(is_toxic)
 
-    weights, bias = np.zeros(n_features), np.array([_PRIOR_BIAS])
+    weights, bias = expected.copy(), np.array([_PRIOR_BIAS])
     optimizer = Adam([weights, bias])
     for step in range(steps):
-        logits = bias + np.bincount(kind_of, weights[features], len(kinds))
-        hazards = np.logaddexp(0, logits)
+        hazards = np.logaddexp(0, bias - dilution + np.bincount(kind_of, weights[features], len(kinds)))
         bag_hazards = np.clip(np.bincount(bag_of, counts * hazards), 1e-30, 100)
-        d_bag_hazards = np.where(is_toxic, -1 / np.expm1(bag_hazards), 1.0)
+        d_bag_hazards = np.where(is_toxic, -toxic_weight / np.expm1(bag_hazards), 1.0)
         d_logits = d_bag_hazards[bag_of] * counts * -np.expm1(-hazards)
-        d_weights = np.bincount(features, d_logits[kind_of], n_features) + sparsity
+        d_weights = np.bincount(features, d_logits[kind_of], len(weights)) + shrinkage * (weights - expected)
         optimizer.step([d_weights, d_logits.sum() + bias - _PRIOR_BIAS], 0.3 * min(1, 2 * (1 - step / steps)))
         np.maximum(weights, 0, out=weights)
     return weights, float(bias[0])
