@@ -6,7 +6,16 @@ The folder holds ``documents``, their ``labels`` and ``embeddings``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlake.llm import embedding_dedup, language, minhash_dedup, mixing, packing, substring_dedup, suffix_dedup, toxicity
+from viewlake.llm import (
+    embedding_dedup,
+    language,
+    minhash_dedup,
+    mixing,
+    packing,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+)
 from viewlake.llm.support.texts import words
 from viewlake.llm.token_counts import count_tokens, tokenizer_path
 from viewlake.sources.datasets import dataset_path
@@ -67,6 +76,30 @@ def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
 
 
+# The same result in DuckDB's SQL, for the tests.
+REPEATED_WINDOWS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 33)) AS first_word,
+           unnest([array_to_string(words[n:n + 34], ' ') FOR n IN range(1, len(words) - 33)]) AS content
+    FROM split
+), covered AS (
+    SELECT DISTINCT doc_id, unnest(range(first_word, first_word + 35)) AS place
+    FROM windows
+    WHERE content IN (SELECT content FROM windows GROUP BY content HAVING count(*) > 1)
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    ANTI JOIN covered USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
+FROM split LEFT JOIN kept USING (doc_id)
+"""
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80% of their word pairs."""
     return minhash_dedup.near_duplicate_groups(load(spark, data_dir), minhash_dedup.MinHash(shingle_words=2))
