@@ -42,6 +42,7 @@ def test_iso_time_is_null_for_everything_else(spark):
             "2026-13-27T10:15:30.123456+00:00",
             "0000-01-27T10:15:30.123456+00:00",
             "2026-01-27T10:15:30+25:00",
+            "2026-01-27T10:15:30.123   +00:00",
             "2026-01-27T10:15:30 Europe/Berlin",
             "2026-01-27T10:15:30Z\n",
             "\t2026-01-27",
@@ -111,6 +112,8 @@ def test_numbers_are_read_strictly(spark):
     whole = {"+7": 7, "-07": -7, "7.0": None, " 7": None, "7\n": None, "2147483648": None, "": None}
     assert evaluate(spark, text.whole_number(F.col(VALUE), "int"), whole) == whole
     cut = {"-7.9": -7, "1e3": 1000, ".5": 0, "2147483647.9": 2**31 - 1, "2147483648": None, "NaN": None, "1d": None}
+    cut |= {"59.99999999999999999": 59, "2147483647.9999999": 2**31 - 1, "-2147483648.9": -(2**31), "12.5E-1": 1}
+    cut |= {"5.999999999999999999e+1": 59, "0e99999999999": 0, "1e99999999999": None, "7e-99999999999": 0, "3.": 3}
     assert evaluate(spark, text.truncated_int(F.col(VALUE)), cut) == cut
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlake.events.enrich import has_type
-from viewlake.functions.json_values import json_elements, json_string
+from viewlake.functions.json_values import json_strings
 from viewlake.functions.text import WHOLE_NUMBER, tidy
 from viewlake.functions.time import SECONDS_PER_DAY, epoch_date, is_usable_epoch
 from viewlake.operators.json_records import with_json_object
@@ -114,7 +114,7 @@ def peak_concurrency(player_events: DataFrame) -> DataFrame:
 def playback_quality(player_events: DataFrame) -> DataFrame:
     """Report bitrate and playback errors by country and device, from one pass over the payloads."""
     bitrate = F.col("payload.bitrate_kbps")
-    errors = F.array_compact(F.transform(json_elements(F.col("payload.errors")), json_string))
+    errors = json_strings(F.col("payload.errors"))
     kept = player_events.where(F.col("raw_payload").isNotNull())
     per_error = (
         with_json_object(kept, "payload", F.col("raw_payload"), ["bitrate_kbps"], ["errors"])

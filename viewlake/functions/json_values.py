@@ -17,6 +17,9 @@ _KINDS = {
     "ARR": "array",
 }
 
+# A bracket or comma, or a stretch of anything else, which takes in whole strings.
+_TOKEN = r'[\[\]{},]|(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{},]++)++'
+
 
 def json_kind(value: Column) -> Column:
     """Return bigint, double, boolean, string, struct or array; null for a JSON null.
@@ -49,3 +52,29 @@ def json_string(value: Column) -> Column:
 def json_elements(value: Column) -> Column:
     """Return the elements of a JSON array, or null for any other value."""
     return value.try_cast(T.ArrayType(T.VariantType()))
+
+
+def json_strings(value: Column) -> Column:
+    """Return the strings among the elements of a JSON array, or null for any other value."""
+    return F.array_compact(F.transform(json_elements(value), json_string))
+
+
+def element_texts(array_text: Column) -> Column:
+    """Cut the text of a valid JSON array into its elements, each spelled exactly as it was sent.
+
+    A parser would hand back its own spelling, with long numbers rounded and keys in another order.
+    """
+    tokens = F.regexp_extract_all(array_text, F.lit(_TOKEN), 0)
+
+    def advance(state: Column, token: Column) -> Column:
+        depth = state["depth"] + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        is_between = ((state["depth"] == 1) & token.isin(",", "]")) | (state["depth"] == 0)
+        element = F.array(F.btrim(state["current"], F.lit(" \t\r\n")))
+        return F.struct(
+            depth.alias("depth"),
+            F.when(is_between, "").otherwise(F.concat(state["current"], token)).alias("current"),
+            F.when(is_between, F.concat(state["done"], element)).otherwise(state["done"]).alias("done"),
+        )
+
+    start = F.struct(F.lit(0), F.lit(""), F.array()).cast("struct<depth: int, current: string, done: array<string>>")
+    return F.array_remove(F.aggregate(tokens, start, advance)["done"], "")

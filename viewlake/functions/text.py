@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 WHOLE_NUMBER = r"^[+-]?\d+\z"
 DECIMAL_NUMBER = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
 
+_NUMBER_PARTS = r"^([+-]?)(\d*+)\.?(\d*+)[eE]?(.*)"
+
 
 def tidy(text: Column) -> Column:
     """Lower-case a label and remove its outer spaces; tabs stay."""
@@ -52,8 +54,17 @@ def typed_text(text: Column, data_type: T.DataType) -> Column:
 
 
 def truncated_int(text: Column) -> Column:
-    """Read a decimal number without its fraction; null for other text and beyond 32 bits."""
-    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double").try_cast("int"))
+    """Read a decimal number without its fraction; null for other text and beyond 32 bits.
+
+    The digits are cut as text, since a double would round 59.99999999999999999 up.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER_PARTS, group) for group in range(1, 5))
+    digits = F.concat(whole, fraction)
+    # Eleven more zeros take any other number than 0 beyond 32 bits.
+    shift = F.least(F.coalesce(exponent.try_cast("double"), F.lit(0)), F.length(fraction) + 11)
+    kept = F.rpad(digits, F.greatest(F.length(whole) + shift, F.lit(0)).cast("int"), "0")
+    cut = F.when(text.rlike(WHOLE_NUMBER), text).when(text.rlike(DECIMAL_NUMBER), F.concat(sign, F.lit("0"), kept))
+    return cut.try_cast("int")
 
 
 def prefixed_id(text: Column, prefix: str) -> Column:

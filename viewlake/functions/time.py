@@ -37,10 +37,10 @@ def iso_time(column: str) -> Column:
 def iso_time_sql(column: str) -> str:
     """Return ``iso_time`` as SQL text, which view definitions need."""
     text = f"string({column})"
-    # The apps' own spelling is recognised without a regular expression; the cast checks its digits.
+    # The apps' own spelling is recognised without a regular expression; the cast checks all but its last digit.
     is_usual = (
         f"endswith({text}, '+00:00') AND octet_length({text}) = 32 AND {text} >= '0001' "
-        f"AND instr({text}, 'T') = 11 AND instr({text}, '.') = 20"
+        f"AND instr({text}, 'T') = 11 AND instr({text}, '.') = 20 AND ascii(right({text}, 7)) BETWEEN 48 AND 57"
     )
     local_time = f"try_cast(replace(regexp_extract({text}, r'{_ANY_ISO}', 1), ',', '.') AS TIMESTAMP_NTZ)"
     return f"""try_cast(CASE

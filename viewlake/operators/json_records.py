@@ -1,5 +1,6 @@
 """Strict parsing of JSON text columns, once per row and inside the JVM."""
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ LAST_FIELD_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# Closes the envelope around a text. Senders cannot know it, so no text can close the envelope itself.
+_SEAL = secrets.randbits(62)
+
 
 def with_json_value(frame: DataFrame, name: str, text: Column, data_type: T.DataType) -> DataFrame:
     """Add the parsed text as a column; null unless it is exactly one valid JSON value of that type.
@@ -20,10 +24,10 @@ def with_json_value(frame: DataFrame, name: str, text: Column, data_type: T.Data
     Spark's parser stops after the first value and returns partial results for damaged text. So
     the text is parsed inside an envelope, which closes properly only around a single whole value.
     """
-    envelope = T.StructType().add("values", T.ArrayType(data_type)).add("closed", "boolean").add("error", "string")
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(',null],"closed":true}'))
+    envelope = T.StructType().add("values", T.ArrayType(data_type)).add("seal", "long").add("error", "string")
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f',null],"seal":{_SEAL}}}'))
     parsed = F.col(name)
-    is_whole = parsed["error"].isNull() & parsed["closed"] & (F.size(parsed["values"]) == 2)
+    is_whole = parsed["error"].isNull() & (parsed["seal"] == _SEAL) & (F.size(parsed["values"]) == 2)
     opened = with_column_once(frame, name, F.from_json(wrapped, envelope, _STRICT))
     return opened.withColumn(name, F.when(is_whole, F.get(parsed["values"], 0)))
 
@@ -46,7 +50,7 @@ def with_json_fields(frame: DataFrame, name: str, text: Column) -> DataFrame:
 
     Objects that name a field twice are accepted only under the settings ``LAST_FIELD_WINS``.
     """
-    values = json_elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",true]"))))
-    is_whole = (F.size(name) == 2) & F.get(name, 1).try_cast("boolean")
+    values = json_elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_SEAL}]"))))
+    is_whole = (F.size(name) == 2) & (F.get(name, 1).try_cast("long") == _SEAL)
     fields = F.get(name, 0).try_cast(T.MapType(T.StringType(), T.VariantType()))
     return with_column_once(with_column_once(frame, name, values), name, F.when(is_whole, fields))
