@@ -11,7 +11,7 @@ from viewlake.functions.text import tidy
 from viewlake.models.classifier import learn_probability
 from viewlake.operators.columns import key_hash
 from viewlake.operators.joins import balanced_join
-from viewlake.storage import materialize
+from viewlake.storage import Snapshot, materialize
 
 _VIEWING = ("user_id", "title_id", "event_date")
 
@@ -26,11 +26,11 @@ def predict_completion(app_events: DataFrame, titles: DataFrame, cutoff: date) -
     length and kind, and how often that user and that title were completed on earlier days.
     """
     facts = titles.select(F.col("content_id").alias("title_id"), "content_type", "total_duration_sec")
-    known = materialize(_viewings(app_events).withColumn("as_of", F.least("event_date", F.lit(cutoff))))
-    with_odds = known
-    for key in ("user_id", "title_id"):
-        with_odds = balanced_join(with_odds, _earlier_odds(known, key), [key, "as_of"])
-    described = materialize(with_odds.join(facts, "title_id", "left"))
+    with Snapshot(_viewings(app_events).withColumn("as_of", F.least("event_date", F.lit(cutoff)))) as known:
+        with_odds = known
+        for key in ("user_id", "title_id"):
+            with_odds = balanced_join(with_odds, _earlier_odds(known, key), [key, "as_of"])
+        described = materialize(with_odds.join(facts, "title_id", "left"))
     is_past = F.col("event_date") < cutoff
     probability = learn_probability(described.where(is_past), "completed", _features())
     return described.where(~is_past).select(*_VIEWING, "completed", probability.alias("probability"))

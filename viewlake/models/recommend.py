@@ -33,12 +33,8 @@ def recommend_titles(app_events: DataFrame, cutoff: date, k: int = 10, neighbour
     audiences = played.groupBy("title_id").count()
     chart = with_position(audiences, "place", [], ["title_id"], -F.col("count"))
     # Among a user's first k + played places there are always k unplayed titles, if that many exist.
-    popular = (
-        played.groupBy("user_id")
-        .agg(F.explode(F.sequence(F.lit(1), F.count("*") + k)).alias("place"))
-        .join(chart, "place")
-        .select("user_id", "title_id", "place")
-    )
+    places = played.groupBy("user_id").agg(F.explode(F.sequence(F.lit(1), F.count("*") + k)).alias("place"))
+    popular = balanced_join(places, chart, ["place"]).select("user_id", "title_id", "place")
 
     candidates = (
         votes.unionByName(popular, allowMissingColumns=True)

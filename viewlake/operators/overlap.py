@@ -38,7 +38,14 @@ def nearest_sets(memberships: DataFrame, k: int, min_shared: int = 1, hub_sets:
     sets = materialize(sets.where(F.col("size") >= min_shared))
     cores = memberships.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(memberships.count() / _MEMBERSHIPS_PER_BLOCK), cores)
-    counts = _block_overlaps(memberships.where(hub_bit == 0).join(sets, "set_id", "left_semi"), blocks)
+    overlaps = _block_overlaps(memberships.where(hub_bit == 0).join(sets, "set_id", "left_semi"), blocks)
+    mirrored = F.struct(F.col("other_id").alias("set_id"), F.col("set_id").alias("other_id"))
+    pair = [F.least("set_id", "other_id").alias("set_id"), F.greatest("set_id", "other_id").alias("other_id")]
+    counts = (
+        overlaps.groupBy(*pair)
+        .agg(F.sum("shared").alias("shared"))
+        .select(F.inline(F.array(F.struct("set_id", "other_id"), mirrored)), "shared")
+    )
     if len(hubs) >= min_shared:
         counts = counts.unionByName(_pairs_through_hubs(sets, len(hubs), k, min_shared))
 
@@ -77,7 +84,7 @@ def _pairs_through_hubs(sets: DataFrame, hubs: int, k: int, min_shared: int) ->
 
 
 def _block_overlaps(memberships: DataFrame, blocks: int) -> DataFrame:
-    """Count, within each block of members, how many members every two sets have in common."""
+    """Count, within each block of members, the members that two sets have in common, once for each pair."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (parts := list(batches)):
@@ -96,7 +103,7 @@ def _block_overlaps(memberships: DataFrame, blocks: int) -> DataFrame:
             lengths = degree[members]
             rows = np.repeat(first_row[members] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
             partners = set_of[rows]
-            others, shared = np.unique(partners[partners != current], return_counts=True)
+            others, shared = np.unique(partners[partners > current], return_counts=True)
             pending.append(np.stack([np.full(len(others), current), others, shared]))
             size += len(others)
             if size >= _PAIRS_PER_BATCH or current == len(names) - 1:
