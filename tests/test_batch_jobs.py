@@ -3,7 +3,7 @@
 from datetime import date
 
 import pytest
-from pyspark.errors import ParseException, StreamingQueryException
+from pyspark.errors import ParseException, PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import app, data_files, deliver, epoch, frame, instant, player, raw_frame, record
@@ -204,3 +204,47 @@ def test_analysts_sql_cannot_change_or_replace_a_table(lake):
     with pytest.raises(ValueError, match="no stored report"):
         sql_file.run_sql(lake, "SELECT 1 AS one", PLAYER_EVENTS)
     assert raw.read().count() == 1
+
+
+def test_a_failing_report_leaves_the_last_result_readable(lake):
+    deliver(lake, PLAYER_EVENTS, [player()])
+    sql_file.run_sql(lake, "SELECT user_id FROM playback_events", "report")
+    for failing in ("user_id div playback_position_sec AS user_id", "1 / playback_position_sec AS other"):
+        with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+            sql_file.run_sql(lake, f"SELECT {failing} FROM playback_events", "report")
+    assert rows_of(lake.report("report").read()) == [(7,)]
+
+
+def test_types_that_cannot_name_a_folder_come_back_whole(lake):
+    types = ["क" * 90, "क" * 91, "/" * 80, "/" * 81, "__HIVE_DEFAULT_PARTITION__", None]
+    deliver(lake, PLAYER_EVENTS, [player(event_type=name) for name in types])
+    assert bag_of(process.partition_by_type(lake), "event_type") == bag(*zip(types))
+
+
+def test_a_record_with_thousands_of_keys_is_loaded_without_loss(spark, lake):
+    wide = {f"k{n}": n for n in range(2_001)}
+    stored = schema_drift.append_evolving(lake, raw_frame(spark, LOG, [record(wide)]), 1)
+    (row,) = stored.drop("sequence_number", "delivery_no").toArrow().to_pylist()
+    assert {name: int(text) for name, text in row.pop("rescued_fields")} | row == wide
+
+
+def test_the_bookmarked_aggregate_finds_late_files_survives_a_stop_and_equals_a_rebuild(lake):
+    table = lake.curated(incremental.INCREMENTAL_USER_TITLE)
+    deliver(lake, APP_EVENTS, [app("2026-01-26"), app(), app(None)])
+    assert incremental.aggregate_new_files(lake).count() == 3
+    untouched = data_files(table, f"event_date={DAY_BEFORE}")
+    deliver(lake, APP_EVENTS, [app(event_type="complete")])
+    with stop_at(rewrite, "insert", after=True), pytest.raises(StreamingQueryException):
+        incremental.aggregate_new_files(lake)
+
+    assert rows_of(incremental.aggregate_new_files(lake), "event_date", "event_count") == [(DAY, 2)]
+    files = data_files(table)
+    assert incremental.aggregate_new_files(lake).isEmpty() and untouched < data_files(table) == files
+    rebuilt = curate.daily_user_title(lake)
+    assert bag_of(table.read(), *rebuilt.columns) == bag_of(rebuilt)
+
+
+def test_the_row_level_mode_has_a_bookmark_too(lake):
+    for expected in ((DAY, 1, 1), (DAY, 1, 2)):
+        deliver(lake, APP_EVENTS, [app()])
+        assert rows_of(incremental.enrich_new_files(lake)) == [expected]

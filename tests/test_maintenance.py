@@ -133,16 +133,20 @@ def test_upkeep_works_on_two_levels_of_partitions(spark, lake):
 
     purged = maintenance.purge_expired(lake, DAY, table_name=table.name)
     assert bag_of(purged) == bag((DAY, 0, 2), (date(2025, 1, 1), 2, 0), (None, 2, 2))
-    assert bag_of(maintenance.compact(lake, table.name)) == bag((DAY, "A+/É", 2, 2, 1), (None, None, 2, 1, 1))
+    assert bag_of(maintenance.compact(lake, table.name)) == bag((DAY, "A+/É", 2, 2, 1), (None, None, 2, 2, 1))
     assert bag_of(maintenance.repair_partitions(lake, table.name)) == bag(
         (f"event_date={DAY}/event_type=A+%2FÉ", True, 2), (f"{UNDATED}/event_type={DEFAULT_PARTITION}", True, 2)
     )
 
 
-def test_a_purge_refuses_files_that_the_catalog_does_not_own(spark, lake):
-    write_table(with_epoch_date(raw_frame(spark, PLAYER_EVENTS, [player()])), lake.curated("elsewhere"))
+def test_a_purge_takes_the_lakes_external_tables_but_refuses_files_elsewhere(spark, lake, tmp_path):
+    inside, outside = lake.curated("inside"), Table(spark, lake.database, "elsewhere", str(tmp_path / "elsewhere"))
+    for table in (inside, outside):
+        write_table(with_epoch_date(raw_frame(spark, PLAYER_EVENTS, [player()])), table)
+    assert rows_of(maintenance.purge_expired(lake, date(2030, 1, 1), table_name="inside")) == [(DAY, 1, 0)]
     with pytest.raises(ValueError, match="external"):
         maintenance.purge_expired(lake, date(2030, 1, 1), table_name="elsewhere")
+    assert data_files(outside) and not data_files(inside)
 
 
 def test_verification_finds_changed_and_missing_rows(spark, lake):
@@ -151,3 +155,33 @@ def test_verification_finds_changed_and_missing_rows(spark, lake):
     write_table(with_epoch_date(raw_frame(spark, PLAYER_EVENTS, [moved_value])), table)
     table.clear_partitions([{"event_date": None}])
     assert bag_of(verify_processed(lake)) == bag((DAY, 1, 1, True), (DAY_BEFORE, 1, 1, False), (None, 1, 0, False))
+
+
+def test_processing_again_after_a_repair_keeps_the_inputs_row_count(lake):
+    table = processed(lake, [player(), player(None), player(None, landed="2026-01-20T10")])
+    first = bag_of(table.read(), "event_date")
+    maintenance.repair_default_partition(lake)
+    assert bag_of(raw_to_processed(lake), "event_date") == first == {(DAY,): 1, (None,): 2}
+
+
+def test_verification_passes_after_a_repair_and_after_a_backfill(lake):
+    processed(lake, [player(), player(landed="2026-01-28T01"), player(None), player(None, landed="2026-01-20T10")])
+    maintenance.repair_default_partition(lake)
+    assert bag_of(verify_processed(lake)) == bag((DAY, 2, 2, True), (None, 2, 2, True))
+    maintenance.backfill(lake, DAY, DAY)
+    assert bag_of(verify_processed(lake)) == bag((DAY, 2, 1, True), (None, 2, 2, True))
+    deliver(lake, PLAYER_EVENTS, [player(user_id=8)])
+    assert (DAY, 3, 1, False) in bag_of(verify_processed(lake))
+
+
+def test_payload_columns_are_filled_across_a_stop_and_a_second_run_changes_nothing(lake):
+    payloads = ['{"bitrate_kbps": "800", "errors": ["a", 1, {"x": 1, "x": 2}, "a"]}', '{"bitrate_kbps": 1.5}', None]
+    undated = player(None, raw_payload='{"errors": []}')
+    table = processed(lake, [*[player(raw_payload=text) for text in payloads], undated])
+    with stop_at(rewrite, "insert"), pytest.raises(Stopped):
+        maintenance.reprocess_from_payload(lake)
+    filled = bag_of(maintenance.reprocess_from_payload(lake), "event_date", "bitrate_kbps", F.array_join("errors", "+"))
+    assert filled == bag((DAY, 800, "a+a"), (DAY, None, None), (DAY, None, None), (None, None, ""))
+    files = data_files(table)
+    maintenance.reprocess_from_payload(lake)
+    assert data_files(table) == files

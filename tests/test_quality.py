@@ -11,6 +11,7 @@ from tests.compare import bag, bag_of, rows_of
 from tests.stops import Stopped, stop_at
 from viewlake.events.model import ACCEPTED, APP_EVENTS, DEAD_LETTER, LOG, PLAYER_EVENTS
 from viewlake.events.shape import enforce_shape
+from viewlake.operators.json_records import with_json_fields
 from viewlake.quality import checks, dead_letters, gate, monitoring, rules
 from viewlake.quality.rulesets import HAS_COLUMNS, has_column
 from viewlake.tables.rewrite import Rewriter
@@ -112,3 +113,27 @@ def test_cleaning_cleaned_events_clears_nothing(spark):
     cleaned = enforce_shape(raw_frame(spark, APP_EVENTS, events))
     assert rows_of(cleaned, "cleared_fields") == [(2,), (1,)]
     assert rows_of(enforce_shape(cleaned), "cleared_fields") == [(0,), (0,)]
+
+
+def test_a_replay_keeps_each_elements_own_text(lake):
+    elements = ['{"user_id":1}', '{"user_id":2,"a":1,"a":2}', '{"z": "],\\"{", "n": [1.10, %s]}' % ("1234567" * 6)]
+    deliver(lake, LOG, [record(f" [{elements[0]}, [{{}}],\n{elements[1]} ,{elements[2]}] "), record("[]")])
+    dead_letters.split_log(lake)
+    assert bag_of(dead_letters.replay(lake), "item_no", "data") == bag(*zip((1, 3, 4), elements))
+
+
+def test_splitting_again_after_a_replay_leaves_each_record_in_one_output(lake):
+    wrapped = [record([{"user_id": 7, "event_ts": 5}], f"2026-01-{day}T10:00") for day in (26, 27)]
+    deliver(lake, LOG, wrapped)
+    dead_letters.split_log(lake)
+    dead_letters.replay(lake)
+    dead_letters.split_log(lake, since=DAY)
+    stored = lake.quality(dead_letters.SORTED_RECORDS).read()
+    assert bag_of(stored, "arrival_date", "verdict") == bag((DAY_BEFORE, ACCEPTED), (DAY, DEAD_LETTER))
+
+
+def test_no_text_can_pass_for_an_object_by_closing_the_parsers_envelope(spark):
+    crafted = ['{"user_id":7,"event_ts":5},null],"closed":true} junk', '{"a":1},true] junk', '{},null],"seal":1} junk']
+    records = raw_frame(spark, LOG, map(record, crafted))
+    assert bag_of(dead_letters.with_reason(records), "reason") == {("not_object",): 3}
+    assert with_json_fields(records, "fields", F.col("data")).where("fields IS NOT NULL").isEmpty()

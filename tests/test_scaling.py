@@ -132,3 +132,10 @@ def test_a_busy_date_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, l
     raw_to_processed(lake)
     table = lake.processed(PROCESSED_EVENTS)
     assert len(data_files(table, "event_date=1970-01-01")) > len(data_files(table, "event_date=1970-01-02")) == 1
+
+
+def test_a_flood_that_compresses_to_one_tiny_file_is_written_by_many_tasks(spark, lake):
+    copies = spark.range(2_000_000, numPartitions=1).select(F.lit(0).cast("bigint").alias("event_ts"))
+    write_table(copies, lake.raw(PLAYER_EVENTS), partition_by=())
+    per_file = raw_to_processed(lake).groupBy("_metadata.file_name").count()
+    assert per_file.count() == min(spark.sparkContext.defaultParallelism, 20)

@@ -13,7 +13,7 @@ from viewlake.events.shape import shape_failures
 from viewlake.quality import delivery, rules
 from viewlake.quality.rulesets import app_event_rules
 from viewlake.session import session_settings
-from viewlake.sources import csv_batches, files
+from viewlake.sources import csv_batches
 from viewlake.sources.crawler import crawl
 from viewlake.sources.datasets import load
 from viewlake.sources.json_lines import read_json_events
@@ -74,13 +74,25 @@ def test_one_odd_csv_value_widens_its_columns_type(spark, tmp_path):
     ]
 
 
-def test_the_general_readers_infer_types(spark, tmp_path):
-    write_lines(tmp_path / "a.csv", "name,n", '"say ""hi""",1')
-    write_lines(tmp_path / "a.json", {"n": 1, "name": "x"})
-    assert rows_of(files.read_csv(spark, str(tmp_path / "a.csv"))) == [('say "hi"', 1)]
-    assert files.read_csv(spark, str(tmp_path / "a.csv"), header=False, infer_types=False).count() == 2
-    files.read_json(spark, str(tmp_path / "a.json")).write.parquet(str(tmp_path / "copy"))
-    assert rows_of(files.read_parquet(spark, str(tmp_path / "copy"))) == [(1, "x")]
+def test_very_wide_and_blank_looking_csv_lines_are_quarantined(spark, lake, tmp_path):
+    odd_lines = ["," * 30_000, "   ", "\t"]
+    long_field = 'u,,,,,,,,"' + 'a,""' * 30_000 + '"'
+    write_lines(tmp_path / "a.csv", CSV_HEADER, *odd_lines, long_field, CSV_HEADER)
+    write_lines(tmp_path / "b.csv", "", "v,,,,,,,,")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        events = csv_batches.load_csv_events(lake, str(tmp_path))
+        assert bag_of(events, "user_id", F.length("raw_payload")) == bag(("u", 90_000), ("user_id", 11), ("v", None))
+    assert bag_of(lake.quality(csv_batches.REJECTED_LINES).read(), "line_text") == bag(*zip(odd_lines))
+
+
+def test_a_record_with_thousands_of_keys_is_crawled_without_loss(lake):
+    table = lake.raw("crawled")
+    write_lines(local_path(table.folder) / "day=1/a.json", {f"k{n}": n for n in range(2_001)}, {"zone": 1}, {"zone": 2})
+    for _ in range(2):
+        assert bag_of(crawl(table), "data_type", "filled_records") == {("bigint", 1): 2_001, ("bigint", 2): 1}
+    assert bag_of(table.read(), "zone") == bag((None,), (1,), (2,))
+    whole = lake.table("crawled_records").read()
+    assert bag_of(whole, F.variant_get("record", "$.k999", "int"), "day") == bag((999, 1), (None, 1), (None, 1))
 
 
 def test_a_range_of_ingest_dates_is_read_from_its_folders_alone(spark, tmp_path):

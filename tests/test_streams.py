@@ -15,16 +15,16 @@ from viewlake import Lake
 from viewlake.crosscheck import expected_sql
 from viewlake.events.model import APP_EVENTS, LOG, PLAYER_EVENTS, TITLES
 from viewlake.jobs import STREAMS
-from viewlake.plans.maintenance import compact
 from viewlake.sources.datasets import register
 from viewlake.sources.streams import stream_table
-from viewlake.streaming import counts, dedupe, ingest, landing, resume, search_to_play, sessions, throughput
+from viewlake.streaming import counts, dedupe, ingest, landing, resume, search_to_play, sessions
 
 # Each stream's source and the table it writes.
 _TABLES = {
     "ingest": (LOG, ingest.TYPED_RECORDS),
     "land_raw": (LOG, landing.LANDED_RECORDS),
     "quality_alerts": (LOG, counts.LOG_QUALITY),
+    "shard_throughput": (LOG, counts.SHARD_THROUGHPUT),
     "dedupe": (APP_EVENTS, dedupe.UNIQUE_EVENTS),
     "search_to_play": (APP_EVENTS, search_to_play.SEARCH_MATCHES),
     "daily_volume": (PLAYER_EVENTS, counts.DAILY_VOLUME),
@@ -51,17 +51,22 @@ def test_order_restarts_and_repeated_batches_change_nothing(side_by_side, odd_ta
     side_by_side(partial(check_in_three_shuffled_batches, odd_tables=odd_tables))
 
 
-def check_in_three_shuffled_batches(spark, name, odd_tables):
+@pytest.mark.parametrize("name", ["search_to_play", "sessions", "resume_positions"])
+def test_updates_that_are_never_folded_in_give_the_same_rows(side_by_side, odd_tables, name):
+    side_by_side(partial(check_in_three_shuffled_batches, odd_tables=odd_tables, merge_share=100))
+
+
+def check_in_three_shuffled_batches(spark, name, odd_tables, **options):
     lake = Lake.scratch(spark)
     source, target = _TABLES[name]
     register(lake, str(odd_tables), TITLES)
     rows = pq.read_table(odd_tables / f"{source}.parquet").to_pylist()
     random.Random(name).shuffle(rows)
 
-    catch_up(lake, STREAMS[name], source, rows[0::3])
-    catch_up(lake, STREAMS[name], source, rows[1::3])
+    catch_up(lake, STREAMS[name], source, rows[0::3], **options)
+    catch_up(lake, STREAMS[name], source, rows[1::3], **options)
     forget_last_commit(lake.checkpoint(target))
-    catch_up(lake, STREAMS[name], source, rows[2::3])
+    catch_up(lake, STREAMS[name], source, rows[2::3], **options)
 
     sql = expected_sql("streaming", f"stream_{name}")
     with connect(odd_tables) as connection:
@@ -71,7 +76,7 @@ def check_in_three_shuffled_batches(spark, name, odd_tables):
 
 
 def test_a_late_event_joins_two_sessions_that_ended_on_different_days(lake):
-    table = lake.streamed(sessions.SESSIONS)
+    table = lake.streamed(sessions.STORED_SESSIONS)
     apart = [player("2026-01-20T12:00"), player("2026-01-26T23:40"), player("2026-01-27T00:30")]
     catch_up(lake, sessions.start_sessions, PLAYER_EVENTS, apart)
     assert table.read().count() == 3
@@ -97,7 +102,7 @@ def test_a_search_takes_an_earlier_play_that_arrives_later(lake):
 
 
 def test_few_position_updates_show_at_once_but_are_merged_only_when_they_add_up(lake):
-    table = lake.streamed(resume.RESUME_POSITIONS)
+    table = lake.streamed(resume.STORED_POSITIONS)
 
     def positions_after(*rows: dict):
         catch_up(lake, resume.start_resume_positions, PLAYER_EVENTS, list(rows), merge_share=0.3)
@@ -106,9 +111,9 @@ def test_few_position_updates_show_at_once_but_are_merged_only_when_they_add_up(
     assert positions_after(*[player(user_id=user) for user in range(10)]) == {(0,): 10}
     files = data_files(table)
     older, newer = player("2026-01-26", user_id=1, playback_position_sec=9), player(playback_position_sec=5)
-    assert positions_after(older, newer) == {(0,): 9, (5,): 1} and data_files(table) == files
+    assert positions_after(older, newer) == {(0,): 9, (5,): 1} and data_files(table) > files
     assert positions_after(player(user_id=10)) == {(0,): 10, (5,): 1} == bag_of(table.read(), "playback_position_sec")
-    assert lake.streamed(resume.RECENT_POSITIONS).read().isEmpty()
+    assert table.read().where("load_id IS NOT NULL").isEmpty()
 
 
 def test_the_buffer_size_bounds_each_flush(lake):
@@ -124,8 +129,6 @@ def test_records_that_are_no_object_go_to_the_dead_letter_folder(lake):
     catch_up(lake, ingest.start_ingest, LOG, [record({"user_id": 7}), record("ping", sequence_number=5)])
     assert rows_of(ingest.ingested_dead_letters(lake), "sequence_number", "data") == [(5, "ping")]
     assert data_files(lake.streamed(ingest.TYPED_RECORDS), "verdict=dead_letter")
-    with pytest.raises(ValueError, match="commit log"):
-        compact(lake, ingest.TYPED_RECORDS)
 
 
 def test_a_running_stream_keeps_its_table_current(lake):
@@ -153,13 +156,18 @@ def test_recent_dedupe_remembers_copies_across_a_restart_whatever_the_clients_cl
     assert bag_of(table.read(), "event_id") == bag(("a",), ("b",), ("c",))
 
 
-def test_an_hours_throughput_is_appended_once_when_it_has_closed(lake):
-    table = lake.streamed(throughput.SHARD_THROUGHPUT)
+def test_recent_dedupe_forgets_at_the_horizon_and_loses_no_row_behind_it(lake):
+    event = app(event_id="a")
+    for batch in ([event], [event | {"ingest_day": 28, "ingest_hour": 9}], [event | {"ingest_day": 28}]):
+        catch_up(lake, dedupe.start_recent_dedupe, APP_EVENTS, batch)
+    catch_up(lake, dedupe.start_recent_dedupe, APP_EVENTS, [app(landed="2025-01-01T00", event_id="behind")])
+    kept = bag_of(lake.streamed(dedupe.RECENTLY_UNIQUE_EVENTS).read(), "event_id", "ingest_date")
+    assert kept == bag(("a", date(2026, 1, 27)), ("a", date(2026, 1, 28)), ("behind", date(2025, 1, 1)))
 
-    def closed_after(*arrivals: str) -> list[tuple]:
-        catch_up(lake, throughput.start_shard_throughput, LOG, [record("é", f"2026-01-27T{at}") for at in arrivals])
-        table.refresh()
-        return rows_of(table.read(), "arrival_hour", "records", "data_bytes")
 
-    assert closed_after("10:10", "11:14") == []
-    assert closed_after("10:59:30", "11:15") == [(instant("2026-01-27T10:00"), 2, 4)]
+def test_a_lagging_shard_is_counted_in_full(lake):
+    catch_up(lake, counts.start_shard_throughput, LOG, [record("é", "2026-01-27T11:30")])
+    catch_up(lake, counts.start_shard_throughput, LOG, [record("é", "2026-01-27T10:20", shard_id="shard-1")] * 5)
+    assert bag_of(lake.streamed(counts.SHARD_THROUGHPUT).read().drop("month")) == bag(
+        (instant("2026-01-27T11:00"), "shard-0", 1, 2), (instant("2026-01-27T10:00"), "shard-1", 5, 10)
+    )

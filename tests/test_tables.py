@@ -11,11 +11,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.builders import data_files, frame, local_path
-from tests.compare import bag, bag_of, plan_of, rows_of
+from tests.compare import bag, bag_of, rows_of
 from tests.stops import Stopped, stop_at
 from viewlake import Lake, storage
 from viewlake.session import session_settings
-from viewlake.tables import layout, rewrite
+from viewlake.tables import rewrite
 from viewlake.tables.catalog import DEFAULT_PARTITION, TableNotFound, inventory, list_tables
 from viewlake.tables.journal import Change, Journal
 from viewlake.tables.layout import by_count
@@ -66,12 +66,11 @@ def test_a_flood_of_copies_is_spread_evenly_and_small_dates_stay_whole(spark, la
     assert sizes == {(None, 12): 1, (TUESDAY, 12): 1, (MONDAY, 392): 3}
 
 
-def test_too_many_partitions_are_laid_out_without_a_broadcast(spark, monkeypatch):
-    rows = counts(spark, (1, MONDAY), (2, TUESDAY), (3, None))
-    assert "Broadcast" in plan_of(by_count(rows, ["event_date"], rows_per_file=1))
-    monkeypatch.setattr(layout, "_MOST_BROADCAST_PARTITIONS", 2)
-    laid_out = by_count(rows, ["event_date"], rows_per_file=1)
-    assert "Broadcast" not in plan_of(laid_out) and bag_of(laid_out) == bag_of(rows)
+def test_a_flood_is_spread_among_any_number_of_small_partitions(spark):
+    rows = spark.range(600_000, numPartitions=1).select(F.greatest("id", F.lit(450_000)).alias("label"))
+    tasks = by_count(rows, ["label"]).groupBy("label", F.spark_partition_id()).count()
+    assert tasks.where("label > 450000").count() == 149_999
+    assert max(rows_of(tasks, "count")) < (450_000 / 2,)
 
 
 def test_a_folder_is_never_overwritten_by_default(spark, tmp_path):

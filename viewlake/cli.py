@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from types import UnionType
 from typing import Any, Literal, get_args, get_origin
 
@@ -44,6 +44,7 @@ _OPTION_FORMS = {
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     bool: {"action": argparse.BooleanOptionalAction},
     Sequence[str]: {"nargs": "+"},
     DataFrame: {"metavar": "TABLE"},

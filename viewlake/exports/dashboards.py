@@ -7,6 +7,7 @@ from viewlake.events.enrich import has_type, with_epoch_date
 from viewlake.events.model import PLAYER_EVENTS, TITLES
 from viewlake.functions.text import empty_to_null
 from viewlake.lake import Lake
+from viewlake.storage import Snapshot
 from viewlake.tables.writer import write_table
 
 TITLE_METRICS = "title_metrics"
@@ -45,4 +46,6 @@ def export_title_metrics(lake: Lake) -> DataFrame:
     metrics = title_metrics(lake.raw(PLAYER_EVENTS).read(), lake.raw(TITLES).read())
     export = lake.analytics(TITLE_METRICS)
     export.create(metrics.schema, file_format="csv", options=_CSV_OPTIONS)
-    return write_table(metrics, export, partition_by=())
+    # Computed first, so that a failure leaves the last export in place.
+    with Snapshot(metrics) as finished:
+        return write_table(finished, export, partition_by=())

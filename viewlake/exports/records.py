@@ -27,15 +27,15 @@ def export_json_lines(app_events: DataFrame, folder: str) -> DataFrame:
 
 
 def publish_keyed_records(app_events: DataFrame, folder: str) -> DataFrame:
-    """Write events stored in Parquet as keyed JSON records, ready to be replayed into a log, and return them.
+    """Write stored events as keyed JSON records, ready to be replayed into a log, and return them.
 
     The key is ``partition_key`` or else ``user_id``. Events with neither go to ``keyless`` in the
     new folder, and the records to ``records``. Taken file by file, these are in order of key, time
     (unreadable last) and event id. The sort is by ranges, so a busy key spans as many files as it needs.
     """
     keyed = app_events.withColumn("record_key", F.coalesce("partition_key", "user_id"))
-    # The place in the source file lets the sort split even a flood of identical copies.
-    placed = keyed.withColumn("source_row", F.col("_metadata.row_index")).where(F.col("record_key").isNotNull())
+    # The place in the source lets the sort split even a flood of identical copies.
+    placed = keyed.withColumn("source_row", F.monotonically_increasing_id()).where(F.col("record_key").isNotNull())
     order = ["record_key", F.asc_nulls_last("time"), "event_id", "source_row"]
     ranges = max(app_events.count() // ROWS_PER_FILE, app_events.sparkSession.sparkContext.defaultParallelism)
     records = (

@@ -11,10 +11,10 @@ from viewlake.analytics import estimates, journeys, playback, sessions, titles,
 from viewlake.events import normalize, redelivery, sampling, shape
 from viewlake.exports import dashboards, masking, records, warehouse
 from viewlake.models import churn, completion, forecast, recommend, segments
-from viewlake.plans import curate, end_to_end, incremental, maintenance, process, schema_drift, sql_file
+from viewlake.plans import curate, end_to_end, incremental, maintenance, process, raw_upkeep, schema_drift, sql_file
 from viewlake.quality import checks, dead_letters, delivery, gate, monitoring, profile, verification
 from viewlake.sources import crawler, csv_batches, json_lines, synthetic
-from viewlake.streaming import counts, dedupe, ingest, landing, resume, search_to_play, throughput
+from viewlake.streaming import counts, dedupe, ingest, landing, resume, search_to_play
 from viewlake.streaming.sessions import start_sessions
 from viewlake.tables import catalog
 
@@ -27,14 +27,17 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "raw_to_processed": process.raw_to_processed,
     "incremental_raw_to_processed": incremental.process_new_files,
     "enrich_events": process.enrich_events,
+    "incremental_enrich_events": incremental.enrich_new_files,
     "unify_raw_tables": process.unify_raw_tables,
     "write_by_date_and_type": process.partition_by_type,
     "checked_copy": incremental.checked_copy,
+    "copy_landed_lines": landing.copy_landed_lines,
     "evolve_table_schema": schema_drift.append_evolving,
     "log_schema_drift": schema_drift.load_fixed_schema,
     "lake_end_to_end": end_to_end.log_to_report,
     "daily_user_title": curate.daily_user_title,
     "upsert_daily_user_title": curate.merge_ingest_dates,
+    "incremental_daily_user_title": incremental.aggregate_new_files,
     "curated_daily_metrics": curate.daily_metrics,
     "store_audience_sketches": estimates.store_audience_sketches,
     "catalog_inventory": catalog.inventory,
@@ -43,6 +46,9 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "backfill_dates": maintenance.backfill,
     "compact_partitions": maintenance.compact,
     "retention_purge": maintenance.purge_expired,
+    "reprocess_from_payload": maintenance.reprocess_from_payload,
+    "maintain_streamed_lake": maintenance.purge_and_compact,
+    "maintain_raw_zone": raw_upkeep.maintain_raw_zone,
     "dq_summary": checks.check_quality,
     "dq_row_outcomes": checks.mark_rows,
     "dq_gated_publish": gate.gated_publish,
@@ -69,7 +75,7 @@ STREAMS: dict[str, Callable[..., StreamingQuery]] = {
     "genre_plays": counts.start_genre_plays,
     "trending_titles": counts.start_title_trends,
     "quality_alerts": counts.start_quality_alerts,
-    "shard_throughput": throughput.start_shard_throughput,
+    "shard_throughput": counts.start_shard_throughput,
     "sessions": start_sessions,
     "resume_positions": resume.start_resume_positions,
     "search_to_play": search_to_play.start_search_to_play,

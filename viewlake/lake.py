@@ -49,11 +49,11 @@ class Lake:
         return self._external("raw", name)
 
     def processed(self, name: str) -> Table:
-        """Typed and dated rows, written by batch jobs."""
+        """Typed and dated rows."""
         return self.table(name)
 
     def streamed(self, name: str) -> Table:
-        """Rows and running results, written by streams."""
+        """Running results of streams, and what they remember."""
         return self._external("streamed", name)
 
     def curated(self, name: str) -> Table:

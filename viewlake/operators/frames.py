@@ -1,7 +1,4 @@
-"""Small frames made inside the JVM. Unlike ``createDataFrame`` on a list, they start no Python on executors."""
-
-import json
-from collections.abc import Iterable, Sequence
+"""Frames made inside the JVM. Unlike ``createDataFrame`` on a list, they start no Python on executors."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +8,3 @@ from pyspark.sql import types as T
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """Return a frame with the given columns and no rows."""
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-
-
-def literal_frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
-    """Return a frame of a few rows of plain values, with ``columns`` given as in ``"name string, n int"``."""
-    schema = T.StructType.fromDDL(columns)
-    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), T.ArrayType(schema))))

@@ -11,6 +11,7 @@ from viewlake.functions.text import tidy
 from viewlake.functions.time import landed_between
 from viewlake.lake import Lake
 from viewlake.operators.columns import key_hash
+from viewlake.tables.catalog import Table
 from viewlake.tables.journal import Change
 from viewlake.tables.rewrite import merge_into
 from viewlake.tables.writer import BY_EVENT_DATE, write_table
@@ -55,9 +56,20 @@ def merge_delivery(lake: Lake, delivery: DataFrame, delivery_no: int, target: st
     Only the dates that the delivery has events for are rewritten, and a ``delivery_no`` that has
     been merged before is skipped.
     """
-    fresh = user_title_activity(delivery).withColumn("last_delivery", F.lit(delivery_no))
-    table = lake.curated(target)
-    table.create(fresh.schema, BY_EVENT_DATE)
+    table = activity_table(lake, delivery, target)
+    merge_activity(table, delivery, delivery_no, Change(f"delivery {delivery_no}"))
+    return table.read().select("event_date", *table.read().drop("event_date").columns)
+
+
+def activity_table(lake: Lake, app_events: DataFrame, name: str) -> Table:
+    """Return the table that deliveries of such events are merged into, creating it if need be."""
+    table = lake.curated(name)
+    table.create(user_title_activity(app_events).withColumn("last_delivery", F.lit(0)).schema, BY_EVENT_DATE)
+    return table
+
+
+def merge_activity(table: Table, delivery: DataFrame, delivery_no: int, change: Change) -> None:
+    """Add a delivery's events to an ``activity_table``, unless it has had that change."""
 
     def combine(rows: DataFrame) -> DataFrame:
         return _per_user_title_day(
@@ -66,8 +78,7 @@ def merge_delivery(lake: Lake, delivery: DataFrame, delivery_no: int, target: st
             *[F.max(name).alias(name) for name in ("last_event_ts", "last_device_type_norm", "last_delivery")],
         )
 
-    merge_into(table, fresh, combine, Change(f"delivery {delivery_no}"))
-    return table.read().select(fresh.columns)
+    merge_into(table, user_title_activity(delivery).withColumn("last_delivery", F.lit(delivery_no)), combine, change)
 
 
 def merge_ingest_dates(

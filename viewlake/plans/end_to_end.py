@@ -7,7 +7,7 @@ from viewlake.events.model import LOG
 from viewlake.lake import Lake
 from viewlake.sources.streams import stream_table
 from viewlake.streaming.ingest import NORMALIZED_RECORDS, ingested_events, start_normalizing
-from viewlake.streaming.landing import LANDED_RECORDS, start_landing, stream_landed_records
+from viewlake.streaming.landing import start_landing, stream_landed_records
 
 
 def log_to_report(lake: Lake, source: str = LOG) -> DataFrame:
@@ -18,10 +18,6 @@ def log_to_report(lake: Lake, source: str = LOG) -> DataFrame:
     """
     # JSON allows a tab exactly where it allows a line break, so landing cannot mend a broken record.
     start_landing(lake, stream_table(lake.raw(source)), line_break="\t").awaitTermination()
-    lake.raw(LANDED_RECORDS).recover_partitions()
-
-    start_normalizing(lake, stream_landed_records(lake)).awaitTermination()
-    lake.streamed(NORMALIZED_RECORDS).recover_partitions()
-
+    start_normalizing(lake, stream_landed_records(lake, NORMALIZED_RECORDS)).awaitTermination()
     events = ingested_events(lake, NORMALIZED_RECORDS)
     return events.groupBy("event_date", "event_type").agg(F.count("*").alias("events"))

@@ -4,16 +4,18 @@ The bookmark is a streaming checkpoint. A run that stops before its commit is re
 and whatever it had written by then does not count.
 """
 
-import uuid
 from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from viewlake.events.enrich import with_epoch_date
-from viewlake.events.model import PLAYER_EVENTS
+from viewlake.events.enrich import enrich, with_epoch_date
+from viewlake.events.model import APP_EVENTS, PLAYER_EVENTS
 from viewlake.lake import Lake
+from viewlake.operators.frames import empty_frame
+from viewlake.plans import curate
 from viewlake.quality import rules
 from viewlake.quality.rulesets import HAS_COLUMNS
 from viewlake.sources.streams import stream_table
@@ -21,10 +23,12 @@ from viewlake.storage import materialize
 from viewlake.streaming.sinks import append_files, for_each_batch
 from viewlake.tables.catalog import Partition, Table
 from viewlake.tables.journal import Change
-from viewlake.tables.rewrite import Rewriter, rows_in
+from viewlake.tables.rewrite import LOAD_ID, Rewriter, load_id_of, rows_in
 from viewlake.tables.writer import BY_EVENT_DATE
 
 INCREMENTAL_EVENTS = "incremental_events"
+INCREMENTAL_ENRICHED_EVENTS = "incremental_enriched_events"
+INCREMENTAL_USER_TITLE = "curated_incremental_user_title"
 
 
 def process_new_files(lake: Lake, source: str = PLAYER_EVENTS, target: str = INCREMENTAL_EVENTS) -> DataFrame:
@@ -33,24 +37,32 @@ def process_new_files(lake: Lake, source: str = PLAYER_EVENTS, target: str = INC
     The result is an ordinary table that can be compacted and purged. Returns ``rows_added`` and
     ``rows_after`` for each date that this run added rows to.
     """
-    dated = with_epoch_date(stream_table(lake.raw(source)))
-    table = lake.processed(target)
-    schema = dated.withColumn("load_id", F.lit("")).schema
-    table.create(schema, BY_EVENT_DATE)
-    table.add_columns(schema)
-    run_id = uuid.uuid4().hex[:12]
-    touched: list[Partition] = []
+    return _append_new_rows(lake, with_epoch_date(stream_table(lake.raw(source))), lake.processed(target))
 
-    def append(batch: DataFrame, change: Change) -> None:
-        rewriter = Rewriter(table)
-        if not rewriter.has_applied(change):
-            touched.extend(rewriter.append(batch, f"{run_id}-{change.number}", change))
 
-    for_each_batch(lake, dated, table, append).awaitTermination()
-    is_new = F.col("load_id").startswith(run_id)
-    dates = rows_in(table, touched).groupBy("event_date")
-    report = dates.agg(F.count_if(is_new).alias("rows_added"), F.count("*").alias("rows_after"))
-    return materialize(report) if touched else report
+def enrich_new_files(lake: Lake, source: str = APP_EVENTS, target: str = INCREMENTAL_ENRICHED_EVENTS) -> DataFrame:
+    """Append the newly landed app events with their time, date, completion flag and tidy device.
+
+    Returns ``rows_added`` and ``rows_after`` for each date that this run added rows to.
+    """
+    return _append_new_rows(lake, enrich(stream_table(lake.raw(source))), lake.processed(target))
+
+
+def aggregate_new_files(lake: Lake, source: str = APP_EVENTS, target: str = INCREMENTAL_USER_TITLE) -> DataFrame:
+    """Fold the newly landed app events, of whatever day, into the stored activity per day, user and title.
+
+    Only the dates that they have events for are rewritten. Returns the rows that this run changed.
+    """
+    events, deliveries = stream_table(lake.raw(source)), []
+    table = curate.activity_table(lake, empty_frame(lake.spark, events.schema), target)
+
+    def merge(batch: DataFrame, change: Change) -> None:
+        deliveries.append(change.number + 1)
+        curate.merge_activity(table, batch, deliveries[-1], change)
+
+    for_each_batch(lake, events, table, merge).awaitTermination()
+    changed = table.read().where(F.col("last_delivery").isin(deliveries))
+    return materialize(changed.select("event_date", *changed.drop("event_date", "last_delivery").columns))
 
 
 def checked_copy(
@@ -81,3 +93,22 @@ def checked_copy(
         results = rules.verdicts(counted, rows.schema, ruleset, max_failed_share)
         rules.publish(results, f"{output_path}/_quality", job_name)
     return spark.read.schema(rows.schema).parquet(output_path)
+
+
+def _append_new_rows(lake: Lake, rows: DataFrame, table: Table) -> DataFrame:
+    schema = T.StructType([*rows.schema, LOAD_ID])
+    table.create(schema, BY_EVENT_DATE)
+    table.add_columns(schema)
+    touched: list[Partition] = []
+    loads: list[str] = []
+
+    def append(batch: DataFrame, change: Change) -> None:
+        rewriter = Rewriter(table)
+        if not rewriter.has_applied(change):
+            touched.extend(rewriter.append(batch, change))
+            loads.append(load_id_of(change))
+
+    for_each_batch(lake, rows, table, append).awaitTermination()
+    dates = rows_in(table, touched).groupBy("event_date")
+    report = dates.agg(F.count_if(F.col("load_id").isin(loads)).alias("rows_added"), F.count("*").alias("rows_after"))
+    return materialize(report) if touched else report

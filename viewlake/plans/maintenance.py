@@ -4,23 +4,24 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.events.enrich import with_epoch_date
 from viewlake.events.model import INGEST_COLUMNS, PLAYER_EVENTS
 from viewlake.events.redelivery import first_copy_by_content
+from viewlake.functions.json_values import json_strings
 from viewlake.functions.text import whole_number
-from viewlake.functions.time import SECONDS_PER_DAY, epoch_date, ingest_date, landed_between, midnight_epoch
+from viewlake.functions.time import SECONDS_PER_DAY, epoch_date, ingest_date, landed_between, midnight_epoch, utc_date
 from viewlake.lake import Lake
-from viewlake.operators.columns import side_by_side
+from viewlake.operators.columns import column_or_null, side_by_side
 from viewlake.operators.joins import balanced_join
-from viewlake.operators.json_records import with_json_object
+from viewlake.operators.json_records import LAST_FIELD_WINS, with_json_object
 from viewlake.plans.process import PROCESSED_EVENTS
 from viewlake.session import session_settings
-from viewlake.storage import Snapshot, materialize
+from viewlake.storage import Snapshot, absolute, materialize
 from viewlake.tables.catalog import Table, partition_value
-from viewlake.tables.layout import by_count, count_partitions
+from viewlake.tables.layout import by_count
 from viewlake.tables.rewrite import Rewriter, partitions_of, rows_in, settle
 from viewlake.tables.writer import BY_EVENT_DATE, write_table
 
@@ -101,6 +102,30 @@ def with_fallback_date(undated: DataFrame) -> DataFrame:
     return parsed.withColumns({"event_date": F.coalesce(*dates.values()), "date_source": source}).drop("payload")
 
 
+def reprocess_from_payload(lake: Lake, table_name: str = PROCESSED_EVENTS) -> DataFrame:
+    """Add ``bitrate_kbps`` and ``errors`` to a table and fill them from its own ``raw_payload``; return the table.
+
+    Only partitions in which some row lacks its values are rewritten, so a second run changes nothing.
+    """
+    table = lake.table(table_name)
+    rewriter = Rewriter(table)
+    values = {
+        "bitrate_kbps": whole_number(F.col("payload.bitrate_kbps"), "int"),
+        "errors": json_strings(F.col("payload.errors")),
+    }
+
+    def parsed(rows: DataFrame) -> DataFrame:
+        return with_json_object(rows, "payload", F.col("raw_payload"), ["bitrate_kbps"], ["errors"])
+
+    table.add_columns(parsed(table.read()).withColumns(values).select(*values).schema)
+    is_outdated = ~F.struct(*values).eqNullSafe(F.struct(*[value.alias(name) for name, value in values.items()]))
+    with session_settings(lake.spark, LAST_FIELD_WINS):
+        if outdated := partitions_of(parsed(table.read()).where(is_outdated), rewriter.partition_by):
+            filled = parsed(rows_in(table, outdated)).withColumns(values).drop("payload")
+            rewriter.replace(rewriter.stage(filled), layout=by_count)
+    return table.read()
+
+
 def compact(lake: Lake, table_name: str = PROCESSED_EVENTS, max_rows_per_file: int = 1_000_000) -> DataFrame:
     """Rewrite the partitions that have too many or too large files; report each one's rows and files.
 
@@ -110,28 +135,40 @@ def compact(lake: Lake, table_name: str = PROCESSED_EVENTS, max_rows_per_file: i
     table = lake.table(table_name)
     rewriter = Rewriter(table)
     partition_by = rewriter.partition_by
-    before = materialize(_file_counts(table, partition_by))
-    fewest = F.ceil(F.col("row_count") / max_rows_per_file)
-    has_too_many = F.col("files") > F.when(fewest == 1, 1).otherwise(2 * fewest)
-    untidy = before.where(has_too_many | (F.col("largest") > max_rows_per_file))
-    if counts := count_partitions(untidy, partition_by, weight="row_count"):
-        staged = rewriter.stage(rows_in(table, [partition for partition, _ in counts]))
-        with session_settings(lake.spark, {"spark.sql.files.maxRecordsPerFile": str(max_rows_per_file)}):
-            rewriter.replace(staged, layout=partial(by_count, counts=counts, rows_per_file=max_rows_per_file))
-    after = _file_counts(table, partition_by).select(*partition_by, "row_count", F.col("files").alias("files_after"))
+    before = materialize(count_files(table.read(), partition_by))
+    compact_untidy(rewriter, before, max_rows_per_file)
+    after = count_files(table.read(), partition_by).withColumnRenamed("files", "files_after")
     report = side_by_side(before.select(*partition_by, F.col("files").alias("files_before")), after, *partition_by)
     return report.select(*partition_by, "row_count", "files_before", "files_after")
 
 
+def count_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Return each partition's ``row_count``, its number of ``files`` and the rows of the ``largest``."""
+    files = rows.groupBy(*partition_by, "_metadata.file_name").count()
+    return files.groupBy(*partition_by).agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("files"), F.max("count").alias("largest")
+    )
+
+
+def compact_untidy(rewriter: Rewriter, file_counts: DataFrame, max_rows_per_file: int) -> None:
+    """Rewrite those of the partitions from ``count_files`` that need it."""
+    table, fewest = rewriter.table, F.ceil(F.col("row_count") / max_rows_per_file)
+    has_too_many = F.col("files") > F.when(fewest == 1, 1).otherwise(2 * fewest)
+    untidy = file_counts.where(has_too_many | (F.col("largest") > max_rows_per_file))
+    if partitions := partitions_of(untidy, rewriter.partition_by):
+        staged = rewriter.stage(rows_in(table, partitions))
+        with session_settings(table.spark, {"spark.sql.files.maxRecordsPerFile": str(max_rows_per_file)}):
+            rewriter.replace(staged, layout=partial(by_count, counts=untidy, rows_per_file=max_rows_per_file))
+
+
 def purge_expired(lake: Lake, as_of: date, keep_days: int = 30, table_name: str = PROCESSED_EVENTS) -> DataFrame:
     """Drop the events dated more than ``keep_days`` before ``as_of``; report rows deleted and kept per date.
 
-    Whole dates go by dropping their partitions. Undated rows are judged by the day they landed,
-    and stay if the table does not record it.
+    Whole dates go by dropping their partitions. Undated rows are judged by the day they landed or
+    arrived, and stay if the table records neither.
     """
     table = lake.table(table_name)
-    if not table.is_managed():
-        raise ValueError(f"{table_name} is an external table; only files that the catalog owns are ever dropped")
+    require_own(lake, table)
     rewriter = Rewriter(table)
     first_kept = as_of - timedelta(days=keep_days)
     before = materialize(table.read().groupBy("event_date").agg(F.count("*").alias("rows_before")))
@@ -139,19 +176,32 @@ def purge_expired(lake: Lake, as_of: date, keep_days: int = 30, table_name: str
     partitions = table.partitions()
     undated = [partition for partition in partitions if partition["event_date"] is None]
     dated = [partition for partition in partitions if partition["event_date"] is not None]
-    expired = [partition for partition in dated if date.fromisoformat(partition["event_date"]) < first_kept]
-    table.drop_partitions(expired)
-    undated_rows, is_recent = rows_in(table, undated), landed_between(first_kept, None)
-    if set(INGEST_COLUMNS) <= set(undated_rows.columns) and not undated_rows.where(~is_recent).isEmpty():
-        rewriter.replace(rewriter.stage(undated_rows.where(is_recent)), undated, layout=by_count)
+    table.clear_partitions([part for part in dated if date.fromisoformat(part["event_date"]) < first_kept])
+    is_recent = _landed_since(table.read(), first_kept)
+    if affected := partitions_of(rows_in(table, undated).where(~is_recent), rewriter.partition_by):
+        rewriter.replace(rewriter.stage(rows_in(table, affected).where(is_recent)), affected, layout=by_count)
 
     after = table.read().groupBy("event_date").agg(F.count("*").alias("rows_kept"))
     deleted = (F.col("rows_before") - F.col("rows_kept")).alias("rows_deleted")
     return side_by_side(before, after, "event_date").select("event_date", deleted, "rows_kept")
 
 
-def _file_counts(table: Table, partition_by: Sequence[str]) -> DataFrame:
-    files = table.read().groupBy(*partition_by, "_metadata.file_name").count()
-    return files.groupBy(*partition_by).agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("files"), F.max("count").alias("largest")
-    )
+def purge_and_compact(lake: Lake, table_name: str, first_kept: date, max_rows_per_file: int = 1_000_000) -> DataFrame:
+    """Drop a table's events dated before ``first_kept`` and compact the rest; report as ``compact`` does.
+
+    For a table that a stream fills, run it between two runs of the stream, which then resumes as usual.
+    """
+    purge_expired(lake, first_kept, 0, table_name)
+    return compact(lake, table_name, max_rows_per_file)
+
+
+def require_own(lake: Lake, table: Table) -> None:
+    """Refuse a table that was only registered where it lay. Its files are someone else's to delete."""
+    if not table.is_managed() and not table.location().startswith(f"{absolute(lake.spark, lake.root)}/"):
+        raise ValueError(f"{table.name} is an external table outside the lake, so none of its files is dropped")
+
+
+def _landed_since(rows: DataFrame, day: date) -> Column:
+    if set(INGEST_COLUMNS) <= set(rows.columns):
+        return landed_between(day, None)
+    return F.coalesce(utc_date(column_or_null(rows, "arrival_ts", "timestamp")) >= day, F.lit(True))

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.events.enrich import enrich, with_epoch_date
@@ -10,41 +10,59 @@ from viewlake.events.model import APP_EVENTS, PLAYER_EVENTS
 from viewlake.events.normalize import unify
 from viewlake.functions.text import empty_to_null
 from viewlake.lake import Lake
+from viewlake.tables.catalog import DEFAULT_PARTITION
 from viewlake.tables.layout import by_count
-from viewlake.tables.writer import write_table
+from viewlake.tables.writer import rebuild_table
 
 PROCESSED_EVENTS = "processed_events"
 ENRICHED_EVENTS = "enriched_events"
 UNIFIED_EVENTS = "unified_events"
 EVENTS_BY_TYPE = "events_by_type"
 
+# File systems allow 255 bytes in a name, and escaping can make a value three times as long.
+_LONGEST_FOLDER_VALUE = 80
+
 
 def raw_to_processed(
     lake: Lake, source: str = PLAYER_EVENTS, target: str = PROCESSED_EVENTS, rows_per_file: int = 0
 ) -> DataFrame:
     """Date every raw player event and publish all of them, partitioned by ``event_date``.
 
-    Undated rows go to the default partition, and new source columns are added to the table.
+    Undated rows go to the default partition, and new source columns are added to the table. This is
+    a full rebuild: afterwards the table holds the raw rows and no others, whatever upkeep had done.
     """
     dated = with_epoch_date(lake.raw(source).read())
-    return write_table(dated, lake.processed(target), layout=partial(by_count, rows_per_file=rows_per_file))
+    return rebuild_table(dated, lake.processed(target), layout=partial(by_count, rows_per_file=rows_per_file))
 
 
 def enrich_events(
     lake: Lake, source: str = APP_EVENTS, target: str = ENRICHED_EVENTS, ingest_date_fallback: bool = False
 ) -> DataFrame:
     """Publish every app event with its time, date, completion flag and tidy device."""
-    return write_table(enrich(lake.raw(source).read(), ingest_date_fallback), lake.processed(target), layout=by_count)
+    return rebuild_table(enrich(lake.raw(source).read(), ingest_date_fallback), lake.processed(target), layout=by_count)
 
 
 def unify_raw_tables(lake: Lake, target: str = UNIFIED_EVENTS) -> DataFrame:
     """Publish app and player events as one table with one schema and vocabulary."""
     events = unify(lake.raw(APP_EVENTS).read(), lake.raw(PLAYER_EVENTS).read())
-    return write_table(events, lake.processed(target), layout=by_count)
+    return rebuild_table(events, lake.processed(target), layout=by_count)
 
 
 def partition_by_type(lake: Lake, source: str = PLAYER_EVENTS, target: str = EVENTS_BY_TYPE) -> DataFrame:
-    """Publish player events by date and then by upper-cased type, so that queries on one type read less."""
+    """Publish player events by date and then by upper-cased type, so that queries on one type read less.
+
+    A type that cannot be a folder's name is stored under ``type_folder`` and whole in ``full_event_type``.
+    The rows that are returned have it back in ``event_type``.
+    """
     event_type = empty_to_null(F.trim(F.upper("event_type")))
-    events = with_epoch_date(lake.raw(source).read()).withColumn("event_type", event_type)
-    return write_table(events, lake.processed(target), ["event_date", "event_type"], layout=by_count)
+    folder = type_folder(event_type)
+    events = with_epoch_date(lake.raw(source).read())
+    events = events.withColumns({"event_type": folder, "full_event_type": F.nullif(event_type, folder)})
+    stored = rebuild_table(events, lake.processed(target), ["event_date", "event_type"], layout=by_count)
+    return stored.withColumn("event_type", F.coalesce("full_event_type", "event_type")).drop("full_event_type")
+
+
+def type_folder(event_type: Column) -> Column:
+    """Return the partition value of an upper-cased type: the type itself, or else a digest in lower case."""
+    is_usable = (F.octet_length(event_type) <= _LONGEST_FOLDER_VALUE) & (event_type != DEFAULT_PARTITION)
+    return F.when(is_usable, event_type).otherwise(F.concat(F.lit("digest-"), F.sha2(event_type, 256)))

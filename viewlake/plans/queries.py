@@ -93,6 +93,13 @@ def repair_default_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return moved.select("user_id", "profile_id", "title_id", "event_type", "event_ts", "event_date", "date_source")
 
 
+def reprocess_from_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every processed player event with the bitrate and the errors that its payload holds."""
+    stored = maintenance.reprocess_from_payload(_processed_lake(spark, data_dir))
+    sent = ["user_id", "profile_id", "title_id", "event_type", "event_ts"]
+    return stored.select(*sent, "event_date", "bitrate_kbps", F.array_join("errors", ",").alias("errors"))
+
+
 def retention_purge(spark: SparkSession, data_dir: str, as_of: date = date(2026, 2, 1)) -> DataFrame:
     """Rows deleted and kept per date under a 30-day retention policy."""
     return maintenance.purge_expired(_processed_lake(spark, data_dir), as_of)

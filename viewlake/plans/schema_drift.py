@@ -14,7 +14,8 @@ from viewlake.functions.time import utc_date
 from viewlake.lake import Lake
 from viewlake.operators.json_records import LAST_FIELD_WINS, with_json_fields, with_json_value
 from viewlake.session import session_settings
-from viewlake.sources.crawler import column_candidates, describe_fields, fetch_fields
+from viewlake.sources.crawler import TYPED_COLUMNS, choose_columns, describe_fields
+from viewlake.storage import Snapshot
 from viewlake.tables.catalog import quote_name
 from viewlake.tables.layout import as_is
 from viewlake.tables.writer import write_table
@@ -38,21 +39,25 @@ _KINDS_BY_TYPE = {
 _COLUMN_TYPES = (*_KINDS_BY_TYPE, T.VariantType())
 
 
-def append_evolving(lake: Lake, records: DataFrame, delivery_no: int, target: str = EVOLVING_EVENTS) -> DataFrame:
+def append_evolving(
+    lake: Lake, records: DataFrame, delivery_no: int, target: str = EVOLVING_EVENTS, typed_columns: int = TYPED_COLUMNS
+) -> DataFrame:
     """Store a delivery of log records with one column per field, adding columns for new fields.
 
     A field of one plain kind gets that type and any other is a variant. No value is lost: one that
-    does not fit its column is kept as JSON in ``rescued_fields``. Each delivery is a partition, so
-    earlier files are never rewritten and a delivery can be loaded again.
+    does not fit its column, or whose field has none, is kept as JSON in ``rescued_fields``. Each
+    delivery is a partition, so earlier files are never rewritten and a delivery can be loaded again.
     """
     table = lake.processed(target)
     known = table.read().drop(*_OWN_COLUMNS).schema if table.exists() else []
     types = {column.name: column.dataType for column in known}
     with session_settings(lake.spark, LAST_FIELD_WINS):
-        found = fetch_fields(describe_fields(with_json_fields(records, "fields", F.col("data"))))
-        for new in column_candidates(found, reserved=[*_OWN_COLUMNS, *types]):
-            types[new.column_name] = next(plain for plain in _COLUMN_TYPES if _fits(new.kinds, plain))
-        rows = _in_columns(records, {row.column_name: row.kinds for row in found}, types)
+        with Snapshot(describe_fields(with_json_fields(records, "fields", F.col("data")))) as found:
+            kinds = {row.column_name: row.kinds for row in choose_columns(found, [*types], _OWN_COLUMNS, typed_columns)}
+            has_others = found.count() > len(kinds)
+        for name in kinds:
+            types.setdefault(name, next(plain for plain in _COLUMN_TYPES if _fits(kinds[name], plain)))
+        rows = _in_columns(_with_other_fields(records, list(kinds), has_others), kinds, types)
         return write_table(rows.withColumn("delivery_no", F.lit(delivery_no)), table, ["delivery_no"], layout=as_is)
 
 
@@ -61,20 +66,24 @@ def _fits(kinds: Sequence[str], data_type: T.DataType | None) -> bool:
     return data_type == T.VariantType() or (bool(kinds) and set(kinds) <= _KINDS_BY_TYPE.get(data_type, set()))
 
 
+def _with_other_fields(records: DataFrame, columns: list[str], has_others: bool) -> DataFrame:
+    """Add ``other_fields``, the JSON of the fields without a column. It costs a parse only if there are any."""
+    parsed = with_json_fields(records, "other_fields", F.when(F.lit(has_others), F.col("data")).otherwise("{}"))
+    others = F.map_filter("other_fields", lambda name, value: ~name.isin(columns) & value.isNotNull())
+    return parsed.withColumn("other_fields", F.transform_values(others, lambda _, value: F.to_json(value)))
+
+
 def _in_columns(records: DataFrame, kinds: Mapping[str, Sequence[str]], types: Mapping[str, T.DataType]) -> DataFrame:
     """Parse fields of known kinds into their columns. Only those that may not fit are checked value by value."""
     doubtful = [name for name in kinds if not _fits(kinds[name], types.get(name))]
     sent = T.StructType([T.StructField(name, T.VariantType() if name in doubtful else types[name]) for name in kinds])
-    # Fields are picked by place, because Spark cannot tell apart names that differ only in case.
-    by_place = T.StructType([T.StructField(str(at), column.dataType) for at, column in enumerate(sent)])
-    values = {name: F.col("event").cast(by_place)[str(at)] for at, name in enumerate(kinds)}
+    values = {name: F.col("event")[name] for name in kinds}
 
     columns = {name: values[name] for name in types if name in kinds}
     misfits = []
     for name in doubtful:
-        if name in columns:
-            columns[name] = json_as(values[name], types[name])
-        is_misfit = columns.get(name, F.lit(None)).isNull() & values[name].isNotNull()
+        columns[name] = json_as(values[name], types[name])
+        is_misfit = columns[name].isNull() & values[name].isNotNull()
         misfits.append(F.when(is_misfit, F.struct(F.lit(name), F.to_json(values[name]))))
     rescued = F.map_from_entries(F.array_compact(F.array(*misfits))) if misfits else F.create_map()
     return (
@@ -83,7 +92,7 @@ def _in_columns(records: DataFrame, kinds: Mapping[str, Sequence[str]], types: M
         .select(
             "sequence_number",
             *[column.alias(name) for name, column in columns.items()],
-            rescued.cast("map<string, string>").alias("rescued_fields"),
+            F.map_concat(rescued.cast("map<string, string>"), "other_fields").alias("rescued_fields"),
         )
     )
 

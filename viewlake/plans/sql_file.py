@@ -23,15 +23,16 @@ def run_sql(lake: Lake, query: str, target: str) -> DataFrame:
     """Run a query with the lake's database as the default, and store its result as the table ``target``.
 
     Unqualified names therefore mean the lake's tables, whichever database the session is in. Names
-    may be written in double quotes, as in standard SQL.
+    may be written in double quotes, as in standard SQL. If the query fails, the last result stays.
     """
     result = _resolve(lake, query)
     table = lake.report(target)
     if table.exists() and table.location() != storage.absolute(lake.spark, table.folder):
         raise ValueError(f"{target} is a table and no stored report; choose another name for the result")
-    if table.exists() and table.read().dtypes != result.dtypes:
-        table.unregister()
-    return write_table(result, table, partition_by=())
+    with storage.Snapshot(result) as finished:
+        if table.exists() and table.read().dtypes != finished.dtypes:
+            table.unregister()
+        return write_table(finished, table, partition_by=())
 
 
 def run_sql_file(lake: Lake, path: str, target: str) -> DataFrame:

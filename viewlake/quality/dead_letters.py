@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from viewlake.events.model import ACCEPTED, DEAD_LETTER, LOG
 from viewlake.events.records import TIME_FIELDS, field, is_event, record_time, with_event
-from viewlake.functions.json_values import json_elements, json_string
+from viewlake.functions.json_values import element_texts
 from viewlake.functions.text import is_blank
 from viewlake.functions.time import midnight_epoch, utc_date
 from viewlake.lake import Lake
@@ -20,7 +20,7 @@ from viewlake.operators.json_records import with_json_value
 from viewlake.storage import Snapshot
 from viewlake.tables.layout import as_is
 from viewlake.tables.rewrite import Rewriter, partitions_of, rows_in
-from viewlake.tables.writer import write_table
+from viewlake.tables.writer import rebuild_table, write_table
 
 SORTED_RECORDS = "sorted_records"
 
@@ -41,14 +41,15 @@ def with_reason(records: DataFrame) -> DataFrame:
 def unwrap(records: DataFrame) -> DataFrame:
     """Return the objects inside records that were sent as a JSON array or encoded again as a JSON string.
 
-    Each row has the object's text as ``data``, its place as ``item_no`` and the kind of ``wrapping``.
+    Each row has the object's own text as ``data``, its place as ``item_no`` and the kind of ``wrapping``.
     """
     wrapped = records.where(F.col("data").rlike(r'^\s*["\[]')).drop("item_no", "wrapping")
-    elements = json_elements(F.col("value"))
-    contents = F.coalesce(F.transform(elements, lambda item: F.to_json(item)), F.array(json_string(F.col("value"))))
-    items = with_json_value(wrapped, "value", F.col("data"), T.VariantType()).select(
+    is_array = F.col("data").rlike(r"^\s*\[")
+    contents = F.when(is_array, element_texts(F.col("data"))).otherwise(F.array("value"))
+    valid = with_json_value(wrapped, "value", F.col("data"), T.StringType()).where(F.col("value").isNotNull())
+    items = valid.select(
         *wrapped.drop("data").columns,
-        F.when(elements.isNotNull(), "array").otherwise("string").alias("wrapping"),
+        F.when(is_array, "array").otherwise("string").alias("wrapping"),
         F.posexplode(contents).alias("item_no", "data"),
     )
     return with_event(items).where(is_event()).drop("event").withColumn("item_no", F.col("item_no") + 1)
@@ -57,7 +58,8 @@ def unwrap(records: DataFrame) -> DataFrame:
 def split_log(lake: Lake, source: str = LOG, since: date | None = None) -> DataFrame:
     """Store every log record as accepted or as a dead letter, with its text; return the dead letters.
 
-    The arrival dates that are read (those from ``since`` on, or all) are replaced.
+    The arrival dates that are read (those from ``since`` on, or all) are replaced under both
+    verdicts, which also takes back what ``replay`` did for them.
     """
     records = lake.raw(source).read()
     if since:
@@ -70,7 +72,7 @@ def split_log(lake: Lake, source: str = LOG, since: date | None = None) -> DataF
             "arrival_date": utc_date(F.col("arrival_ts")),
         }
     )
-    stored = write_table(judged, lake.quality(SORTED_RECORDS), _PARTITION_BY, layout=as_is)
+    stored = rebuild_table(judged, lake.quality(SORTED_RECORDS), _PARTITION_BY, scope=["arrival_date"], layout=as_is)
     return stored.where(F.col("verdict") == DEAD_LETTER)
 
 

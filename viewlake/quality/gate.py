@@ -15,7 +15,7 @@ from viewlake.quality import rules
 from viewlake.quality.rulesets import essential_rules
 from viewlake.storage import materialize
 from viewlake.tables.catalog import Table
-from viewlake.tables.layout import by_count, count_partitions
+from viewlake.tables.layout import by_count
 from viewlake.tables.writer import BY_EVENT_DATE, BY_INGEST_DATE, write_table
 
 PUBLISHED_EVENTS = "published_events"
@@ -43,8 +43,7 @@ def gated_publish(
     is_refused = is_bad | F.col("ingest_date").isin(held_days)
 
     def store(rows: DataFrame, their_tally: DataFrame, table: Table, partition_by: Sequence[str]) -> None:
-        counts = count_partitions(their_tally, partition_by, weight="row_count")
-        write_table(rows, table, partition_by, layout=partial(by_count, counts=counts))
+        write_table(rows, table, partition_by, layout=partial(by_count, counts=their_tally))
 
     published, quarantined = lake.processed(PUBLISHED_EVENTS), lake.processed(QUARANTINED_EVENTS)
     _withdraw(published, held_days)

@@ -2,30 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.events.enrich import with_epoch_date
 from viewlake.events.model import PLAYER_EVENTS
+from viewlake.events.redelivery import first_copy_by_content
 from viewlake.lake import Lake
-from viewlake.operators.columns import side_by_side
+from viewlake.operators.columns import column_or_null, side_by_side
 from viewlake.plans.process import PROCESSED_EVENTS
+from viewlake.storage import materialize
 from viewlake.tables.catalog import quote_name
 
 
 def verify_processed(lake: Lake, source: str = PLAYER_EVENTS, table_name: str = PROCESSED_EVENTS) -> DataFrame:
     """Compare raw and processed rows date by date; ``matches`` is false for the dates that need a rerun.
 
-    Each side is reduced to a count and a checksum per date, so no row is shuffled.
+    Rows that a repair has moved count under the null date that they came from. A date that differs
+    is compared once more without its redeliveries, which is how a backfill leaves it. Each side is
+    reduced to a count and a checksum per date, so only the rows of such dates are ever shuffled.
     """
-    raw = lake.raw(source).read()
-    both = side_by_side(
-        _digest(with_epoch_date(raw), raw.columns, "raw"),
-        _digest(lake.table(table_name).read(), raw.columns, "processed"),
-        "event_date",
-    )
-    matches = (F.col("raw_rows") == F.col("processed_rows")) & (F.col("raw_sum") == F.col("processed_sum"))
-    return both.select("event_date", "raw_rows", "processed_rows", matches.alias("matches"))
+    raw, stored = lake.raw(source).read(), lake.table(table_name).read()
+    own_date = F.when(column_or_null(stored, "date_source").isNull(), F.col("event_date"))
+    digests = [_digest(with_epoch_date(raw), raw.columns, "raw")]
+    digests.append(_digest(stored.withColumn("event_date", own_date), raw.columns, "processed"))
+    both = materialize(side_by_side(*digests, "event_date"))
+
+    def equals(side: str) -> Column:
+        return (F.col(f"{side}_rows") == F.col("processed_rows")) & (F.col(f"{side}_sum") == F.col("processed_sum"))
+
+    doubtful = with_epoch_date(raw).join(both.where(~equals("raw")), "event_date", "left_semi")
+    compared = side_by_side(both, _digest(first_copy_by_content(doubtful), raw.columns, "unique"), "event_date")
+    matches = equals("raw") | ((F.col("unique_rows") > 0) & equals("unique"))
+    return compared.select("event_date", "raw_rows", "processed_rows", matches.alias("matches"))
 
 
 def _digest(rows: DataFrame, columns: Sequence[str], side: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Schema discovery: find the fields of raw JSON and keep a catalog table over it up to date."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -7,33 +9,41 @@ from pyspark.sql import types as T
 from viewlake.functions.json_values import json_kind
 from viewlake.lake import Lake
 from viewlake.operators.json_records import LAST_FIELD_WINS, with_json_fields
+from viewlake.operators.ranking import top_per_group
 from viewlake.session import session_settings
 from viewlake.storage import materialize
 from viewlake.tables.catalog import Table, create_database
 
-MAX_COLUMNS = 2_000
+# Clients choose field names freely. The most filled get columns, and the rest are kept in one column together.
+TYPED_COLUMNS = 500
 
 
-def crawl_raw_table(lake: Lake, table_name: str, folder: str | None = None) -> DataFrame:
+def crawl_raw_table(
+    lake: Lake, table_name: str, folder: str | None = None, typed_columns: int = TYPED_COLUMNS
+) -> DataFrame:
     """Crawl a folder of JSON lines, by default the raw zone's folder of that name, into a table of the lake."""
-    return crawl(Table(lake.spark, lake.database, table_name, folder) if folder else lake.raw(table_name))
+    return crawl(Table(lake.spark, lake.database, table_name, folder or lake.raw(table_name).folder), typed_columns)
 
 
-def crawl(table: Table) -> DataFrame:
+def crawl(table: Table, typed_columns: int = TYPED_COLUMNS) -> DataFrame:
     """Infer the schema of the JSON lines in the table's folder and register or update the table.
 
     Every record is looked at, so a single one can add a column or widen a type. Returns one row
-    per field with its type and the number of records that fill it.
+    per field, however many there are, with its type and the number of records that fill it. If some
+    field gets no column, the table ``<name>_records`` shows the same files as whole variants.
     """
     lines = table.spark.read.text(table.folder)
     partition_fields = lines.schema.fields[1:]
     with session_settings(table.spark, LAST_FIELD_WINS):
         found = materialize(describe_fields(with_json_fields(lines, "fields", F.col("value"))))
-    candidates = column_candidates(fetch_fields(found), reserved=[field.name for field in partition_fields])
-    fields = [T.StructField(row.column_name, _column_type(row)) for row in candidates]
+    known = table.read().columns if table.exists() else []
+    chosen = choose_columns(found, known, [field.name for field in partition_fields], typed_columns)
     create_database(table.spark, table.database)
-    if fields:
-        _define(table, fields, partition_fields)
+    if chosen:
+        _define(table, [T.StructField(row.column_name, _column_type(row)) for row in chosen], partition_fields)
+    if found.count() > len(chosen):
+        whole = replace(table, name=f"{table.name}_records")
+        _define(whole, [T.StructField("record", T.VariantType())], partition_fields, {"singleVariantColumn": "record"})
     return found.select("column_name", "data_type", "filled_records")
 
 
@@ -58,26 +68,19 @@ def describe_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def fetch_fields(described: DataFrame) -> list[Row]:
-    """Fetch the rows of ``describe_fields``, the most filled first."""
-    rows = described.orderBy(F.desc("filled_records"), "column_name").take(MAX_COLUMNS + 1)
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"The records have more than {MAX_COLUMNS} field names, too many for a table")
-    return rows
-
-
-def column_candidates(fields: list[Row], reserved: list[str]) -> list[Row]:
-    """Pick the fields that can become columns, by name.
+def choose_columns(described: DataFrame, known: list[str], reserved: list[str], count: int) -> list[Row]:
+    """Fetch, by name, the rows of ``describe_fields`` for ``known`` columns and for the most filled new fields.
 
-    Catalogs ignore case, so of names that differ only in case the first one is taken.
+    New fields are taken while the table has fewer than ``count`` columns. Catalogs ignore case, so of
+    names that differ only in case the most filled is taken.
     """
-    taken = {"", *(name.lower() for name in reserved)}
-    chosen = []
-    for field in fields:
-        if field.column_name.lower() not in taken:
-            taken.add(field.column_name.lower())
-            chosen.append(field)
-    return sorted(chosen, key=lambda field: field.column_name)
+    name = F.col("column_name")
+    allowed = described.where(~F.lower(name).isin("", *map(str.lower, reserved)))
+    new = allowed.where(~F.lower(name).isin([column.lower() for column in known])).withColumn("key", F.lower(name))
+    best_first = [F.desc("filled_records"), name]
+    spelled_once = top_per_group(new, ["key"], best_first, 1, "place").select(described.columns)
+    chosen = allowed.where(name.isin(known)).union(spelled_once.orderBy(*best_first).limit(max(count - len(known), 0)))
+    return sorted(chosen.collect(), key=lambda field: field.column_name)
 
 
 def _column_type(field: Row) -> T.DataType:
@@ -97,7 +100,9 @@ def _readable(inferred: T.DataType) -> T.DataType:
     return inferred if isinstance(inferred, (T.LongType, T.BooleanType)) else T.StringType()
 
 
-def _define(table: Table, fields: list[T.StructField], partition_fields: list[T.StructField]) -> None:
+def _define(
+    table: Table, fields: list[T.StructField], partition_fields: list[T.StructField], options: dict | None = None
+) -> None:
     partition_by = [field.name for field in partition_fields]
     if table.exists():
         known = {field.name: field.dataType for field in table.read().schema}
@@ -110,4 +115,4 @@ def _define(table: Table, fields: list[T.StructField], partition_fields: list[T.
             return
         # File tables cannot change a column's type in place, so the table is defined anew.
         table.unregister()
-    table.create(T.StructType(fields + partition_fields), partition_by, file_format="json")
+    table.create(T.StructType(fields + partition_fields), partition_by, "json", options)

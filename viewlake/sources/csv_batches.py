@@ -1,8 +1,14 @@
-"""CSV batches with a header line and one record per line."""
+"""CSV batches with a header line and one record per line.
 
-import csv
-from collections.abc import Sequence
+Lines are read as text, and only those with the right number of fields reach the CSV parser. So no
+line, however long or broken, can fail a job, vanish or affect another line.
+"""
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,41 +16,42 @@ from pyspark.sql import types as T
 from viewlake.events.model import CSV_EVENT
 from viewlake.functions.text import DECIMAL_NUMBER, typed_text, whole_number
 from viewlake.lake import Lake
+from viewlake.operators.columns import with_column_once
 from viewlake.tables.layout import as_is
 from viewlake.tables.writer import write_table
 
 REJECTED_LINES = "rejected_csv_lines"
 
 _DIALECT = {"quote": '"', "escape": '"'}
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
 
 
 def load_csv_events(lake: Lake, folder: str, schema: T.StructType = CSV_EVENT) -> DataFrame:
-    """Read CSV batches into typed rows, and quarantine lines with the wrong number of fields.
+    """Read CSV batches into typed rows, and quarantine lines with broken quotes or the wrong number of fields.
 
     Empty fields and numbers that do not fit their type are null. Loading a folder again replaces
     its quarantined lines.
     """
-    records = _read_as_text(lake.spark, folder, schema.names)
-    rejected = records.where(F.col("rejected_line").isNotNull()).select(
-        "file_path", F.col("rejected_line").alias("line_text"), F.md5(F.lit(folder)).alias("load_id")
-    )
+    lines = _read_lines(lake.spark, folder).where(~F.col("is_header") & (F.col("line_text") != ""))
+    rejected = lines.where(~_has_fields(len(schema))).drop("is_header").withColumn("load_id", F.md5(F.lit(folder)))
     write_table(rejected, lake.quality(REJECTED_LINES), ["load_id"], layout=as_is)
     columns = [typed_text(F.col(field.name), field.dataType).alias(field.name) for field in schema]
-    return records.where(F.col("rejected_line").isNull()).select(columns)
+    return _parse(lines, schema.names).select(columns)
 
 
-def infer_column_types(spark: SparkSession, folder: str, header: Sequence[str | None] | None = None) -> DataFrame:
+def infer_column_types(spark: SparkSession, folder: str, width: int = 0) -> DataFrame:
     """Give each column the narrowest of int, bigint, double and string that fits all its values.
 
-    Columns are named after ``header``, by default the files' most frequent one. Records with
-    another number of fields are ignored. All columns are judged in one aggregation.
+    Columns are named after the files' most frequent header. Records count if they have ``width``
+    fields, by default as many as that header. All columns are judged in one aggregation.
     """
-    header = header or most_frequent_header(_first_lines(spark, folder))
-    if not header:
+    lines = _read_lines(spark, folder)
+    header = _most_frequent_header(lines)
+    if not width and not header:
         raise ValueError(f"No CSV header under {folder}")
+    header = (header + [None] * width)[: width or len(header)]
     fields = [f"field_{at}" for at in range(len(header))]
-    records = _read_as_text(spark, folder, fields).where(F.col("rejected_line").isNull())
     type_names = F.lit(list(_TYPES_BY_WIDTH))
     columns = [
         F.struct(
@@ -55,30 +62,48 @@ def infer_column_types(spark: SparkSession, folder: str, header: Sequence[str |
         )
         for at, field in enumerate(fields)
     ]
+    records = _parse(lines.where(~F.col("is_header")), fields)
     return records.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def most_frequent_header(first_lines: DataFrame, width: int = 0) -> list[str | None]:
-    """Split the most frequent ``line_text`` into column names, cut or padded with None to ``width`` if given."""
-    best = first_lines.groupBy("line_text").count().orderBy(F.desc("count"), "line_text").first()
-    names = [name or None for name in next(csv.reader([best.line_text]))] if best else []
-    return (names + [None] * width)[:width] if width else names
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Return ``file_path``, ``line_text`` and ``is_header`` for every line.
+
+    Spark's text source does not number lines. But a task reads them in order, so a header is the
+    first line of a split at the start of a file. Only a hash that names the split goes through Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = pa.array([0])
+        for values in batches:
+            shifted = pa.concat_arrays([previous, values])
+            previous = shifted[-1:]
+            yield pc.not_equal(values, shifted[:-1])
+
+    lines = spark.read.text(folder, recursiveFileLookup=True).select("_metadata", F.col("value").alias("line_text"))
+    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    opens_split = differs_from_previous.asNondeterministic()(split)
+    is_header = opens_split & (F.col("_metadata.file_block_start") == 0)
+    return lines.select("_metadata.file_path", "line_text", is_header.alias("is_header"))
+
+
+def _most_frequent_header(lines: DataFrame) -> list[str | None]:
+    headers = lines.where(F.col("is_header") & (F.col("line_text") != "")).groupBy("line_text").count()
+    best = headers.orderBy(F.desc("count"), "line_text").first()
+    names = re.findall(rf"({_FIELD}|[^,]*),", f"{best.line_text},") if best else []
+    return [(name[1:-1].replace('""', '"') if re.fullmatch('".*"', name) else name) or None for name in names]
 
 
-def _first_lines(spark: SparkSession, folder: str) -> DataFrame:
-    lines = spark.read.text(folder, recursiveFileLookup=True).where(F.col("_metadata.file_block_start") == 0)
-    # Within a task, generated ids rise in the order in which lines are read.
-    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_id"))
-    return numbered.groupBy("file_path").agg(F.min_by("value", "line_id").alias("line_text"))
+def _has_fields(count: int) -> Column:
+    return F.col("line_text").rlike(rf"^{_FIELD}(?:,{_FIELD}){{{count - 1}}}+\z")
 
 
-def _read_as_text(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    """Read every field as text, so that only a wrong field count fills ``rejected_line``."""
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*names, "rejected_line")])
-    options = {"header": True, "recursiveFileLookup": True, "columnNameOfCorruptRecord": "rejected_line", **_DIALECT}
-    records = spark.read.options(**options).csv(folder, schema=schema)
-    # The parser counts only the fields that a query uses. Columns cannot be pruned through a generator.
-    return records.select("_metadata.file_path", F.inline(F.array(F.struct(*schema.names))))
+def _parse(lines: DataFrame, names: list[str]) -> DataFrame:
+    """Split the lines that have one field for each name into text columns."""
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names]).toDDL()
+    fitting = lines.where(_has_fields(len(names)))
+    return with_column_once(fitting, "record", F.from_csv("line_text", schema, _DIALECT)).select("record.*")
 
 
 def _type_width(value: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from viewlake import storage
+from viewlake.operators.frames import empty_frame
 from viewlake.tables.catalog import Table
 
 # Kafka offsets count per partition; the partition fills the low bits of a log-wide sequence number.
@@ -31,6 +32,15 @@ def stream_table(table: Table, batch_bytes: int = 0) -> DataFrame:
     return _file_reader(table.spark, batch_bytes).table(table.qualified_name)
 
 
+def committed_files(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Return the ``file_name`` of every file that the file stream with this checkpoint has finished with."""
+    if not storage.exists(spark, f"{checkpoint}/commits/[0-9]*"):
+        return empty_frame(spark, T.StructType().add("file_name", "string"))
+    last_batch = max(int(path.rpartition("/")[2]) for path in storage.matches(spark, f"{checkpoint}/commits/[0-9]*"))
+    taken = spark.read.schema("path string, batchId long").json(f"{checkpoint}/sources/0")
+    return taken.where(F.col("batchId") <= last_batch).select(F.substring_index("path", "/", -1).alias("file_name"))
+
+
 def stream_kafka_log(spark: SparkSession, servers: str, topic: str, batch_records: int = 0) -> DataFrame:
     """Stream a Kafka topic as log records. Needs Spark's Kafka connector on the class path."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}

@@ -35,7 +35,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-class Snapshot:
+class WorkFolder:
+    """A folder with a new name. Only such folders are ever removed, and only by the run that made them."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self._spark = spark
+        self._folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+    @property
+    def folder(self) -> str:
+        return self._folder
+
+    def discard(self) -> None:
+        filesystem, path = _resolve(self._spark, self._folder)
+        filesystem.delete(path, True)
+
+
+class Snapshot(WorkFolder):
     """A frame's rows, written to a new folder.
 
     Reading ``rows`` never recomputes the frame and survives the loss of any executor. A ``with``
@@ -43,8 +59,7 @@ class Snapshot:
     """
 
     def __init__(self, frame: DataFrame, parent: str | None = None):
-        self._spark = frame.sparkSession
-        self._folder = f"{parent or scratch_root(self._spark)}/snapshot-{uuid.uuid4().hex}"
+        super().__init__(frame.sparkSession, parent or scratch_root(frame.sparkSession), "snapshot")
         with session_settings(self._spark, _RELEASE_SHUFFLES):
             frame.write.parquet(self._folder, mode="errorifexists")
         self.rows = self._spark.read.schema(frame.schema).parquet(self._folder)
@@ -55,15 +70,6 @@ class Snapshot:
     def __exit__(self, *_) -> None:
         self.discard()
 
-    @property
-    def folder(self) -> str:
-        return self._folder
-
-    def discard(self) -> None:
-        """Remove the folder that this snapshot made."""
-        filesystem, path = _resolve(self._spark, self._folder)
-        filesystem.delete(path, True)
-
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, by writing it to the shared scratch space."""
@@ -87,6 +93,25 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(path))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """List the paths that match a glob pattern."""
+    filesystem, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
+
+
+def modified_millis(spark: SparkSession, location: str) -> int:
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getFileStatus(path).getModificationTime()
+
+
+def move(spark: SparkSession, file: str, destination: str) -> None:
+    """Give a file a new path on the same file system."""
+    filesystem, target = _resolve(spark, destination)
+    make_folder(spark, target.getParent().toString())
+    if not filesystem.rename(_resolve(spark, file)[1], target):
+        raise OSError(f"Could not move {file} to {destination}")
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     filesystem, path = _resolve(spark, location)
     if not filesystem.exists(path):

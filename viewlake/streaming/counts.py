@@ -1,8 +1,8 @@
-"""Running counts: daily volume, plays per genre, trending titles and the share of malformed records."""
+"""Running counts: daily volume, plays per genre, trending titles, and the log's load and quality."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +18,7 @@ DAILY_VOLUME = "live_daily_volume"
 GENRE_PLAYS = "live_genre_plays"
 TITLE_TRENDS = "live_title_trends"
 LOG_QUALITY = "live_log_quality"
+SHARD_THROUGHPUT = "hourly_shard_throughput"
 
 # These tables have a few rows per hour at most, so a month is small enough to rewrite for every batch.
 _BY_MONTH = ("month",)
@@ -96,10 +97,9 @@ def start_quality_alerts(
         return counts.withColumn("alert", F.col("malformed") / F.col("records") > max_malformed_share)
 
     def summarize(batch: DataFrame) -> DataFrame:
-        arrival = F.col("arrival_ts")
         return with_alert(
             with_event(batch, "user_id")
-            .groupBy(utc_hour(arrival).alias("arrival_hour"), F.trunc(utc_date(arrival), "month").alias("month"))
+            .groupBy(*_arrival_hour())
             .agg(
                 F.count("*").alias("records"),
                 F.count_if(~is_event()).alias("malformed"),
@@ -114,6 +114,24 @@ def start_quality_alerts(
     return maintain_table(lake, texts, LOG_QUALITY, _BY_MONTH, summarize, combine, interval)
 
 
+def start_shard_throughput(lake: Lake, records: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep each shard's records and bytes per arrival hour current, however far one shard lags behind the others."""
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*_arrival_hour(), "shard_id").agg(
+            F.count("*").alias("records"), F.sum(F.octet_length("data")).alias("data_bytes")
+        )
+
+    combine = _adding_up("records", "data_bytes")
+    texts = records.select("arrival_ts", "shard_id", "data")
+    return maintain_table(lake, texts, SHARD_THROUGHPUT, _BY_MONTH, summarize, combine, interval)
+
+
+def _arrival_hour() -> list[Column]:
+    arrival = F.col("arrival_ts")
+    return [utc_hour(arrival).alias("arrival_hour"), F.trunc(utc_date(arrival), "month").alias("month")]
+
+
 def _timed_plays(player_events: DataFrame) -> DataFrame:
     plays = play_starts(player_events).where(is_usable_epoch(F.col("event_ts")))
     return plays.select(epoch_time(F.col("event_ts")).alias("time"), "title_id")

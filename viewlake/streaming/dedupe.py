@@ -1,68 +1,70 @@
-"""From at-least-once delivery to one copy of each app event."""
+"""From at-least-once delivery to one copy of each app event.
 
-from pyspark.sql import DataFrame
+The output is the only memory. Each row is stored with a digest of its fields and a ``tick``, a time
+near which its copies must lie, and files are sorted by that time. A batch reads just those two
+columns of the pages around its own times. A retried batch finds its own rows there.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.events.model import APP_EVENT
-from viewlake.functions.time import ingest_time, iso_time, utc_date
+from viewlake.functions.time import SECONDS_PER_HOUR, epoch_date, ingest_time, iso_time
 from viewlake.lake import Lake
-from viewlake.session import session_settings
-from viewlake.streaming.sinks import append_table, for_each_batch
+from viewlake.operators.frames import empty_frame
+from viewlake.storage import Snapshot
+from viewlake.streaming.sinks import for_each_batch
 from viewlake.tables.journal import Change
-from viewlake.tables.rewrite import partitions_of, rows_in
-from viewlake.tables.writer import BY_EVENT_DATE, write_table
+from viewlake.tables.layout import ordered_by
+from viewlake.tables.rewrite import rows_around
+from viewlake.tables.writer import write_table
 
 UNIQUE_EVENTS = "unique_events"
 RECENTLY_UNIQUE_EVENTS = "recently_unique_events"
 
-# A horizon's worth of events does not fit the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
-
 
 def start_dedupe(lake: Lake, app_events: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append each distinct event once, however far apart its copies arrive.
+    """Append each distinct event once, by ``event_date``, however far apart its copies arrive.
 
-    Copies share their event date, so a batch is checked against just those partitions of the
-    output. The stream keeps no state, and a retried batch finds its own rows there.
+    Copies share their event time. Events without one are spread by their hash over ticks beyond any date.
     """
-    events = app_events.select(APP_EVENT.names)
-    table = lake.streamed(UNIQUE_EVENTS)
-    table.create(_dated(events).schema, BY_EVENT_DATE)
-    # A stop in mid-append can leave files that the catalog has not heard of.
-    table.recover_partitions()
-
-    def append_unseen(batch: DataFrame, _: Change) -> None:
-        unseen = batch.distinct()
-        if table.partitions():
-            stored = rows_in(table, partitions_of(_dated(batch), BY_EVENT_DATE)).select(APP_EVENT.names)
-            # Narrowing the stored side first lets Spark avoid shuffling it whenever the batch is small.
-            unseen = unseen.subtract(stored.intersect(unseen))
-        write_table(_dated(unseen), table, mode="append")
-
-    return for_each_batch(lake, events, table, append_unseen, interval)
+    beyond_all_dates = F.shiftrightunsigned(F.xxhash64(*APP_EVENT.names), 2) + 2**61
+    tick = F.coalesce(F.unix_seconds(iso_time("event_timestamp")), beyond_all_dates)
+    return _append_unseen(lake, app_events, UNIQUE_EVENTS, "event_date", tick, 0, interval)
 
 
 def start_recent_dedupe(
-    lake: Lake, app_events: DataFrame, interval: str | None = None, horizon: str = "24 hours"
+    lake: Lake, app_events: DataFrame, interval: str | None = None, horizon_hours: int = 24
 ) -> StreamingQuery:
-    """Drop the copies that land within ``horizon`` of each other, using state and never reading the output.
+    """Append events by ``ingest_date``, dropping the copies that land within a horizon of one that was kept.
 
-    The watermark follows the ingest hour rather than the event time, so a client whose clock runs
-    ahead cannot make other events late. The source must deliver rows in the order they landed.
+    A batch looks back only as far as the horizon, however old its events claim to be, so older
+    output may be purged. A row that comes out of order is judged by its own ingest hour and never lost.
     """
-    unique = (
-        app_events.withColumn("landed_at", ingest_time())
-        .withWatermark("landed_at", horizon)
-        .dropDuplicatesWithinWatermark(APP_EVENT.names)
-        .select(APP_EVENT.names)
-    )
-    with session_settings(lake.spark, _STATE_ON_DISK):
-        return append_table(lake, _dated(unique), lake.streamed(RECENTLY_UNIQUE_EVENTS), BY_EVENT_DATE, interval)
+    tick, margin = F.unix_seconds(ingest_time()), horizon_hours * SECONDS_PER_HOUR - 1
+    return _append_unseen(lake, app_events, RECENTLY_UNIQUE_EVENTS, "ingest_date", tick, margin, interval)
+
+
+def _append_unseen(
+    lake: Lake, app_events: DataFrame, name: str, day: str, tick: Column, margin: int, interval: str | None
+) -> StreamingQuery:
+    def first_copies(batch: DataFrame) -> DataFrame:
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*APP_EVENT.names)), 224))
+        earliest = batch.groupBy(*APP_EVENT.names).agg(F.min("tick").alias("tick"))
+        return earliest.withColumns({"digest": digest, day: epoch_date(F.col("tick"))})
+
+    events = app_events.select(*APP_EVENT.names, tick.alias("tick"))
+    table = lake.streamed(name)
+    table.create(first_copies(empty_frame(lake.spark, events.schema)).schema, [day])
+    # A stop in mid-append can leave files that the catalog has not heard of.
+    table.recover_partitions()
 
+    def append(batch: DataFrame, _: Change) -> None:
+        with Snapshot(first_copies(batch)) as fresh:
+            first_day, last_day = (epoch_date(F.col("tick") + shift) for shift in (-margin, margin))
+            reached = fresh.select("tick", F.explode_outer(F.sequence(first_day, last_day)).alias(day))
+            seen = rows_around(table, reached, day, margin).select("digest").join(fresh, "digest", "left_semi")
+            write_table(fresh.join(seen, "digest", "left_anti"), table, [day], "append", layout=ordered_by("tick"))
 
-def _dated(app_events: DataFrame) -> DataFrame:
-    return app_events.withColumn("event_date", utc_date(iso_time("event_timestamp")))
+    return for_each_batch(lake, events, table, append, interval)

@@ -60,10 +60,10 @@ def _append_with_dead_letters(
         F.when(~is_event(), F.col("data")).alias("data"),
         F.when(is_event(), ACCEPTED).otherwise(DEAD_LETTER).alias("verdict"),
     ).withColumn("event_date", utc_date(F.col("event_timestamp")))
-    return append_table(lake, rows, lake.streamed(name), ["verdict", "event_date"], interval)
+    return append_table(lake, rows, lake.processed(name), ["verdict", "event_date"], interval)
 
 
 def _with_verdict(lake: Lake, name: str, verdict: str) -> DataFrame:
-    table = lake.streamed(name)
+    table = lake.processed(name)
     table.refresh()
-    return table.read().where(F.col("verdict") == verdict).drop("verdict")
+    return table.read().where(F.col("verdict") == verdict).drop("verdict", "load_id")

@@ -1,22 +1,36 @@
-"""From the record log to the raw zone."""
+"""From the record log to the raw zone, and from there onward.
 
-from pyspark.sql import DataFrame
+A batch is written to a hidden folder, noted in a journal and then moved into place, so it lands
+exactly once without a commit log that lists the files. That leaves upkeep free to replace them.
+"""
+
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from viewlake import storage
 from viewlake.events.model import INGEST_COLUMNS, INGEST_HOUR, LOG
 from viewlake.events.normalize import KNOWN_FIELDS
 from viewlake.functions.text import one_line
-from viewlake.functions.time import ingest_columns
+from viewlake.functions.time import ingest_columns, ingest_date
 from viewlake.lake import Lake
 from viewlake.operators.columns import column_or_null
-from viewlake.sources.streams import stream_files, stream_table
-from viewlake.streaming.sinks import append_files
+from viewlake.sources.streams import committed_files, stream_files, stream_table
+from viewlake.streaming.sinks import append_table, for_each_batch
+from viewlake.tables.catalog import Table, parse_partition
+from viewlake.tables.journal import Change, Journal
+from viewlake.tables.writer import BY_INGEST_DATE
 
 LANDED_RECORDS = "landed_records"
+COPIED_LINES = "copied_lines"
+
+LANDED_LINE = T.StructType([T.StructField("line_text", T.StringType()), *INGEST_HOUR])
 
-_LANDED_LINE = T.StructType([T.StructField("line_text", T.StringType()), *INGEST_HOUR])
+# Files that compaction writes lack this ending.
+_FIRST_LANDING = ".landed.txt"
 
 
 def land_log(
@@ -38,17 +52,75 @@ def start_landing(lake: Lake, records: DataFrame, interval: str | None = None, l
     table.create(T.StructType([*fields, *INGEST_HOUR]), INGEST_COLUMNS, "json", options)
     line = one_line(F.col("data"), line_break)
     lines = records.withColumns({"line_text": line, **ingest_columns(F.col("arrival_ts"))})
-    checkpoint = lake.checkpoint(table.name)
-    return append_files(lines.select(_LANDED_LINE.names), table.folder, checkpoint, INGEST_COLUMNS, interval, "text")
+
+    def land(batch: DataFrame, change: Change) -> None:
+        journal = Journal(lake.spark, f"{table.folder}/_landing")
+        _publish(table, journal)
+        if not journal.has_applied(change):
+            staged = storage.WorkFolder(lake.spark, f"{table.folder}/_landing", "batch")
+            batch.write.partitionBy(*INGEST_COLUMNS).text(staged.folder)
+            journal.save(pending={"staged": staged.folder}, applied=change)
+            _publish(table, journal)
+            staged.discard()
+
+    return for_each_batch(lake, lines.select(LANDED_LINE.names), table, land, interval)
 
 
 def landed_lines(lake: Lake) -> DataFrame:
     """Read the landed records back as they were written, with their ingest hours."""
-    lines = lake.spark.read.schema(_LANDED_LINE[:1]).text(lake.raw(LANDED_RECORDS).folder)
+    lines = lake.spark.read.schema(LANDED_LINE[:1]).text(lake.raw(LANDED_RECORDS).folder)
     return lines.withColumns({name: column_or_null(lines, name).cast("int") for name in INGEST_COLUMNS})
 
 
-def stream_landed_records(lake: Lake) -> DataFrame:
-    """Stream the landed records, with their text in ``data``, as the landing commits them."""
-    lines = stream_files(lake.spark, lake.raw(LANDED_RECORDS).folder, _LANDED_LINE, "text")
+def stream_landed_records(lake: Lake, reader: str) -> DataFrame:
+    """Stream each landed record once, with its text in ``data``, for the job whose checkpoint is named ``reader``.
+
+    The first call signs the reader up. From then on upkeep touches no file before the reader has had it.
+    """
+    table = lake.raw(LANDED_RECORDS)
+    if not storage.exists(lake.spark, _sign_up_file(table, reader)):
+        storage.write_text(lake.spark, _sign_up_file(table, reader), "")
+    lines = stream_files(lake.spark, table.folder, LANDED_LINE, "text").where(_is_new_to(table, reader))
     return lines.withColumnRenamed("line_text", "data")
+
+
+def copy_landed_lines(lake: Lake, target: str = COPIED_LINES) -> DataFrame:
+    """Copy the lines that have landed since the last run to a Parquet table that outlasts the raw zone; return it."""
+    lines = stream_landed_records(lake, target).withColumn("ingest_date", ingest_date())
+    append_table(lake, lines, lake.processed(target), BY_INGEST_DATE).awaitTermination()
+    return lake.processed(target).read()
+
+
+def awaited_files(lake: Lake, table: Table, files: DataFrame) -> DataFrame:
+    """Keep those of a raw table's files, given by their ``_metadata``, that some reader has yet to take in."""
+    awaited = files.limit(0)
+    for sign_up in storage.matches(lake.spark, _sign_up_file(table, "*")):
+        reader = sign_up.rpartition("/")[2]
+        done = committed_files(lake.spark, lake.checkpoint(reader))
+        is_done = F.col("_metadata.file_name") == F.col("file_name")
+        awaited = awaited.union(files.where(_is_new_to(table, reader)).join(done, is_done, "left_anti"))
+    return awaited
+
+
+def _sign_up_file(table: Table, reader: str) -> str:
+    return f"{table.folder}/_readers/{reader}"
+
+
+def _is_new_to(table: Table, reader: str) -> Column:
+    """Tell the files that a reader wants from those compacted since it signed up, whose lines it has had."""
+    signed_up = F.timestamp_millis(F.lit(storage.modified_millis(table.spark, _sign_up_file(table, reader))))
+    file = F.col("_metadata")
+    return file["file_name"].endswith(_FIRST_LANDING) | (file["file_modification_time"] <= signed_up)
+
+
+def _publish(table: Table, journal: Journal) -> None:
+    """Register the hours of the batch that is under way, if any, and move what is left of its files there."""
+    if not journal.pending:
+        return
+    files = storage.matches(table.spark, f"{journal.pending['staged']}/{'*/' * len(INGEST_COLUMNS)}part-*")
+    hours = ["/".join(file.split("/")[-len(INGEST_COLUMNS) - 1 : -1]) for file in files]
+    table.add_partitions([parse_partition(hour) for hour in set(hours)])
+    for file, hour in zip(files, hours):
+        storage.move(table.spark, file, f"{table.folder}/{hour}/part-{uuid.uuid4().hex}{_FIRST_LANDING}")
+    table.refresh()
+    journal.save(pending=None)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewlake.events.model import APP_EVENT, APP_EVENTS, INGEST_COLUMNS, LOG, PLAYER_EVENTS, TITLES
 from viewlake.lake import Lake
 from viewlake.sources.datasets import load_stream, scratch_lake
-from viewlake.streaming import counts, dedupe, ingest, landing, resume, search_to_play, sessions, throughput
+from viewlake.streaming import counts, dedupe, ingest, landing, resume, search_to_play, sessions
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +29,14 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.streamed(dedupe.UNIQUE_EVENTS).read().select(APP_EVENT.names)
 
 
+def stream_recent_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct app event, with the number of its copies that were kept because they landed a day apart."""
+    lake = Lake.scratch(spark)
+    dedupe.start_recent_dedupe(lake, load_stream(spark, data_dir, APP_EVENTS)).awaitTermination()
+    kept = lake.streamed(dedupe.RECENTLY_UNIQUE_EVENTS).read()
+    return kept.groupBy(APP_EVENT.names).count().withColumnRenamed("count", "kept_copies")
+
+
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player events and plays per day."""
     lake = Lake.scratch(spark)
@@ -62,7 +70,7 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users' sessions of player events."""
     lake = Lake.scratch(spark)
     sessions.start_sessions(lake, load_stream(spark, data_dir, PLAYER_EVENTS)).awaitTermination()
-    return lake.streamed(sessions.SESSIONS).read().drop("end_date")
+    return lake.table(sessions.SESSIONS).read().drop("end_date")
 
 
 def stream_resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +84,11 @@ def stream_search_to_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search with the play that follows it within ten minutes."""
     lake = Lake.scratch(spark)
     search_to_play.start_search_to_play(lake, load_stream(spark, data_dir, APP_EVENTS)).awaitTermination()
-    return lake.streamed(search_to_play.SEARCH_MATCHES).read().drop("search_date")
+    return lake.table(search_to_play.SEARCH_MATCHES).read().drop("search_date")
 
 
 def stream_shard_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shard's records and bytes in every arrival hour that has closed."""
+    """Each shard's records and bytes per arrival hour."""
     lake = Lake.scratch(spark)
-    throughput.start_shard_throughput(lake, load_stream(spark, data_dir, LOG)).awaitTermination()
-    return lake.streamed(throughput.SHARD_THROUGHPUT).read()
+    counts.start_shard_throughput(lake, load_stream(spark, data_dir, LOG)).awaitTermination()
+    return lake.streamed(counts.SHARD_THROUGHPUT).read().drop("month")

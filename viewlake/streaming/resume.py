@@ -6,57 +6,51 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.functions.time import is_usable_epoch
 from viewlake.lake import Lake
-from viewlake.operators.frames import empty_frame
 from viewlake.streaming.sinks import for_each_batch
+from viewlake.tables.deltas import MERGE_SHARE, DeltaTable
 from viewlake.tables.journal import Change
-from viewlake.tables.rewrite import merge_into, settle
-from viewlake.tables.writer import write_table
 
 RESUME_POSITIONS = "live_resume_positions"
-RECENT_POSITIONS = "live_recent_positions"
+STORED_POSITIONS = "live_resume_positions_store"
 
-_KEYS = ("user_id", "profile_id", "title_id")
-_STATE = ("event_ts", "playback_position_sec")
+_KEYS = ("user_id", "profile_id", "title_id", "bucket")
+_LATEST = """
+SELECT user_id, profile_id, title_id, state.*, bucket
+FROM (
+    SELECT user_id, profile_id, title_id, bucket, max(struct(event_ts, playback_position_sec)) AS state
+    FROM {rows}
+    GROUP BY ALL
+)
+"""
 
 
 def start_resume_positions(
-    lake: Lake, player_events: DataFrame, interval: str | None = None, buckets: int = 16, merge_share: float = 0.1
+    lake: Lake,
+    player_events: DataFrame,
+    interval: str | None = None,
+    buckets: int = 16,
+    merge_share: float = MERGE_SHARE,
 ) -> StreamingQuery:
     """Upsert each profile's latest position per title; an older event never overwrites a newer one.
 
-    The table is partitioned by a hash of the user into ``buckets``, which must not change once it
-    holds rows. Even a small batch touches most buckets, so updates first gather in a side table and
-    are merged once they amount to ``merge_share`` of the rows. ``current_positions`` reads both.
+    The rows are partitioned by a hash of the user into ``buckets``, which must not change once there
+    are any. A batch only appends its own positions, and reads none of the stored ones.
     """
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int").alias("bucket")
     positions = (
         player_events.where(F.col("user_id").isNotNull() & F.col("title_id").isNotNull())
         .where(is_usable_epoch(F.col("event_ts")) & (F.col("playback_position_sec") >= 0))
-        .select(*_KEYS, *_STATE, F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int").alias("bucket"))
+        .select("user_id", "profile_id", "title_id", "event_ts", "playback_position_sec", bucket)
     )
-    table, recent = lake.streamed(RESUME_POSITIONS), lake.streamed(RECENT_POSITIONS)
+    table = DeltaTable(lake.table(RESUME_POSITIONS), lake.streamed(STORED_POSITIONS), _KEYS, _LATEST)
     table.create(positions.schema, ["bucket"])
-    recent.create(positions.schema)
-    settle(table)
 
     def upsert(batch: DataFrame, change: Change) -> None:
-        if not table.partitions():
-            merge_into(table, _latest(batch), _latest, change)
-            return
-        # A retried batch is gathered twice, which changes no latest position.
-        gathered = write_table(_latest(batch), recent, partition_by=(), mode="append")
-        if gathered.count() >= merge_share * table.read().count():
-            merge_into(table, _latest(gathered), _latest, change)
-            write_table(empty_frame(lake.spark, positions.schema), recent, partition_by=())
+        table.update(batch.sparkSession.sql(_LATEST, rows=batch), change, merge_share)
 
-    return for_each_batch(lake, positions, table, upsert, interval)
+    return for_each_batch(lake, positions, table.view, upsert, interval)
 
 
 def current_positions(lake: Lake) -> DataFrame:
-    """Return each profile's latest position in each title, with the updates that are not merged yet."""
-    merged, recent = lake.streamed(RESUME_POSITIONS).read(), lake.streamed(RECENT_POSITIONS).read()
-    return (merged if recent.isEmpty() else _latest(merged.union(recent))).drop("bucket")
-
-
-def _latest(positions: DataFrame) -> DataFrame:
-    newest = positions.groupBy(*_KEYS, "bucket").agg(F.max(F.struct(*_STATE)).alias("state"))
-    return newest.select(*_KEYS, "state.*", "bucket")
+    """Return each profile's latest position in each title."""
+    return lake.table(RESUME_POSITIONS).read().drop("bucket")

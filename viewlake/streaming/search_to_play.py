@@ -8,41 +8,63 @@ from viewlake.events.enrich import has_type, timed_user_events
 from viewlake.functions.time import MICROS_PER_SECOND, utc_date
 from viewlake.lake import Lake
 from viewlake.operators.sequences import with_first_after
+from viewlake.operators.sessions import cell_of
+from viewlake.storage import Snapshot
 from viewlake.streaming.sinks import for_each_batch
+from viewlake.tables.deltas import MERGE_SHARE, DeltaTable
 from viewlake.tables.journal import Change
-from viewlake.tables.layout import as_is
-from viewlake.tables.rewrite import partitions_of, rows_in
+from viewlake.tables.layout import ordered_by
+from viewlake.tables.rewrite import rows_around
 from viewlake.tables.writer import write_table
 
 SEARCH_MATCHES = "live_search_matches"
+STORED_MATCHES = "live_search_matches_store"
 SEARCH_STEPS = "live_search_steps"
 
 _BY_SEARCH_DATE = ("search_date",)
+_SEARCH = ("search_event_id", "user_id", "search_time", "search_date")
+_EARLIEST_PLAY = """
+SELECT search_event_id, user_id, search_time, play.play_event_id, play.play_time, search_date
+FROM (
+    SELECT search_event_id, user_id, search_time, search_date,
+           min(struct(play_time, play_event_id)) FILTER (WHERE play_time IS NOT NULL) AS play
+    FROM {rows}
+    GROUP BY ALL
+)
+"""
 
 
 def start_search_to_play(
-    lake: Lake, app_events: DataFrame, interval: str | None = None, within_seconds: int = 600
+    lake: Lake,
+    app_events: DataFrame,
+    interval: str | None = None,
+    within_seconds: int = 600,
+    merge_share: float = MERGE_SHARE,
 ) -> StreamingQuery:
     """Keep every search with its user's first play in the ``within_seconds`` after it, if there is one.
 
     A stream-stream join would pair every search with every play in reach, and would drop late
-    rows. Instead searches and plays are stored by date, and the dates that a batch touches are
-    matched again by an as-of join. A retried batch stores its steps twice, which changes no match.
+    rows. Instead searches and plays are stored in order of time. A batch fetches those of its own
+    users around its own times, matches them by an as-of join, and appends the matches as updates.
+    A retried batch stores its steps twice, which changes no match.
     """
     horizon = within_seconds * MICROS_PER_SECOND
     arriving = _steps(app_events, horizon)
-    steps, matches = lake.streamed(SEARCH_STEPS), lake.streamed(SEARCH_MATCHES)
+    steps = lake.streamed(SEARCH_STEPS)
     steps.create(arriving.schema, _BY_SEARCH_DATE)
+    matches = DeltaTable(lake.table(SEARCH_MATCHES), lake.streamed(STORED_MATCHES), _SEARCH, _EARLIEST_PLAY)
     matches.create(_matched(steps.read(), horizon).schema, _BY_SEARCH_DATE)
+    cell = cell_of(F.col("tick"), horizon)
 
-    def rematch(batch: DataFrame, _: Change) -> None:
-        has_history = bool(steps.partitions())
-        affected = write_table(batch, steps, _BY_SEARCH_DATE, mode="append", layout=as_is)
-        if has_history:
-            affected = rows_in(steps, partitions_of(batch, _BY_SEARCH_DATE))
-        write_table(_matched(affected, horizon), matches, _BY_SEARCH_DATE)
+    def rematch(batch: DataFrame, change: Change) -> None:
+        with Snapshot(batch.distinct()) as fresh:
+            near = fresh.select("user_id", F.explode(F.array(cell - horizon, cell, cell + horizon)).alias("cell"))
+            stored = rows_around(steps, fresh, "search_date", horizon).withColumn("cell", cell)
+            context = stored.join(near.distinct(), ["user_id", "cell"], "left_semi").drop("cell")
+            matches.update(_matched(context.unionByName(fresh), horizon), change, merge_share)
+            write_table(fresh, steps, _BY_SEARCH_DATE, mode="append", layout=ordered_by("tick"))
 
-    return for_each_batch(lake, arriving, matches, rematch, interval)
+    return for_each_batch(lake, arriving, matches.view, rematch, interval)
 
 
 def _steps(app_events: DataFrame, horizon: int) -> DataFrame:

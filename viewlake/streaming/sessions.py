@@ -1,6 +1,8 @@
 """User sessions, kept current while events arrive in any order."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,43 +12,53 @@ from viewlake.lake import Lake
 from viewlake.operators.frames import empty_frame
 from viewlake.operators.sessions import cell_of, chain_intervals
 from viewlake.streaming.sinks import for_each_batch
+from viewlake.tables.deltas import MERGE_SHARE, DeltaTable
 from viewlake.tables.journal import Change
-from viewlake.tables.rewrite import Rewriter, partitions_of, rows_in
 
 SESSIONS = "live_sessions"
-
-_BY_END_DATE = ("end_date",)
+STORED_SESSIONS = "live_sessions_store"
+
+# Makes one session of those that overlap or lie less than a gap apart.
+_JOINED = """
+SELECT user_id, min(session_start) AS session_start, max(session_end) AS session_end,
+       sum(events) AS events, sum(plays) AS plays, max(end_date) AS end_date
+FROM (
+    SELECT *, count_if(unix_seconds(session_start) - unix_seconds(reached) >= {gap})
+                  OVER (PARTITION BY user_id ORDER BY session_start) AS session_no
+    FROM (
+        SELECT *, max(session_end) OVER (
+            PARTITION BY user_id ORDER BY session_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS reached
+        FROM {{rows}}
+    )
+)
+GROUP BY user_id, session_no
+"""
 
 
 def start_sessions(
-    lake: Lake, player_events: DataFrame, interval: str | None = None, gap_seconds: int = SESSION_GAP_SECONDS
+    lake: Lake,
+    player_events: DataFrame,
+    interval: str | None = None,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    merge_share: float = MERGE_SHARE,
 ) -> StreamingQuery:
     """Keep one row per session, open ones included. A late event extends a session or joins two.
 
-    Each batch is cut into sessions of its own, which are then chained with the stored ones. Only
-    the dates on which an affected session ends are rewritten.
+    Each batch is cut into sessions of its own, which are appended without reading the stored ones.
+    The table chains them with their users' other sessions until they are folded in.
     """
     events = player_events.where(F.col("user_id").isNotNull() & is_usable_epoch(F.col("event_ts"))).select(
         "user_id", "event_ts", "event_type"
     )
-    table = lake.streamed(SESSIONS)
-    table.create(_sessions_of(empty_frame(lake.spark, events.schema), gap_seconds).schema, _BY_END_DATE)
+    joined, reach = _JOINED.format(gap=gap_seconds), partial(_within_reach, gap=gap_seconds)
+    table = DeltaTable(lake.table(SESSIONS), lake.streamed(STORED_SESSIONS), ["user_id"], joined, reach)
+    table.create(_sessions_of(empty_frame(lake.spark, events.schema), gap_seconds).schema, ["end_date"])
 
     def merge(batch: DataFrame, change: Change) -> None:
-        rewriter = Rewriter(table)
-        if rewriter.has_applied(change):
-            return
-        if not table.partitions():
-            rewriter.fill(_sessions_of(batch, gap_seconds), change)
-            return
-        fresh = rewriter.stage(_sessions_of(batch, gap_seconds))
-        affected = _within_reach(table.read(), fresh.rows, gap_seconds).unionByName(fresh.rows)
-        dates = partitions_of(affected, _BY_END_DATE)
-        joined = _joined(rows_in(table, dates).unionByName(fresh.rows), gap_seconds)
-        rewriter.replace(rewriter.stage(joined), dates, change)
-        fresh.discard()
+        table.update(_sessions_of(batch, gap_seconds), change, merge_share)
 
-    return for_each_batch(lake, events, table, merge, interval)
+    return for_each_batch(lake, events, table.view, merge, interval)
 
 
 def _sessions_of(events: DataFrame, gap: int) -> DataFrame:
@@ -56,20 +68,11 @@ def _sessions_of(events: DataFrame, gap: int) -> DataFrame:
         F.count("*").alias("events"),
         F.count_if(F.col("event_type") == PLAY_START).alias("plays"),
     )
-    return _chained(cells, gap)
-
-
-def _joined(sessions: DataFrame, gap: int) -> DataFrame:
-    """Make one session of those that overlap or lie less than a gap apart."""
-    span = [F.unix_seconds("session_start").alias("first_tick"), F.unix_seconds("session_end").alias("last_tick")]
-    return _chained(sessions.groupBy("user_id", *span).agg(*_totals()), gap)
-
-
-def _chained(intervals: DataFrame, gap: int) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("events", "plays")]
     return (
-        chain_intervals(intervals, ["user_id"], gap)
+        chain_intervals(cells, ["user_id"], gap)
         .groupBy("user_id", F.timestamp_seconds("session_tick").alias("session_start"))
-        .agg(F.timestamp_seconds(F.max("last_tick")).alias("session_end"), *_totals())
+        .agg(F.timestamp_seconds(F.max("last_tick")).alias("session_end"), *totals)
         .withColumn("end_date", utc_date(F.col("session_end")))
     )
 
@@ -87,7 +90,3 @@ def _within_reach(stored: DataFrame, fresh: DataFrame, gap: int) -> DataFrame:
         .where((F.col("session_end") > F.col("earliest")) & (F.col("session_start") < F.col("latest")))
         .select(stored.columns)
     )
-
-
-def _totals() -> list[Column]:
-    return [F.sum("events").alias("events"), F.sum("plays").alias("plays")]

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from viewlake import storage
@@ -12,31 +13,35 @@ from viewlake.operators.frames import empty_frame
 from viewlake.session import COMPILABLE_STAGES, session_settings
 from viewlake.tables.catalog import Table
 from viewlake.tables.journal import Change
-from viewlake.tables.rewrite import merge_into
+from viewlake.tables.rewrite import LOAD_ID, Rewriter, merge_into
 
 
-def append_files(
-    rows: DataFrame,
-    folder: str,
-    checkpoint: str,
-    partition_by: Sequence[str] = (),
-    interval: str | None = None,
-    file_format: str = "parquet",
-) -> StreamingQuery:
-    """Append a stream to a folder exactly once. Spark readers see only the files of committed batches."""
-    writer = _writer(rows, checkpoint, interval).format(file_format).partitionBy(*partition_by)
-    if file_format == "parquet":
-        writer = writer.option("compression", "snappy")
+def append_files(rows: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+    """Append what has arrived to a folder exactly once. Spark readers see only the files of committed batches."""
     with session_settings(rows.sparkSession, COMPILABLE_STAGES):
-        return writer.start(folder)
+        return _writer(rows, checkpoint, None).option("compression", "snappy").start(folder, "parquet")
 
 
 def append_table(
     lake: Lake, rows: DataFrame, table: Table, partition_by: Sequence[str], interval: str | None = None
 ) -> StreamingQuery:
-    """Append a stream to an external Parquet table. A session sees new batches once it refreshes the table."""
-    table.create(rows.schema, partition_by)
-    return append_files(rows, table.folder, lake.checkpoint(table.name), partition_by, interval)
+    """Append a stream exactly once to an ordinary table, which can be compacted and purged between batches.
+
+    Each batch registers its partitions and gives each as few files as its rows allow.
+    """
+    schema = T.StructType([*rows.schema, LOAD_ID])
+    table.create(schema, partition_by)
+    table.add_columns(schema)
+
+    def append(batch: DataFrame, change: Change) -> None:
+        rewriter = Rewriter(table)
+        if not rewriter.has_applied(change):
+            # Staged, so that counting and writing the rows read and parse the source only once.
+            with rewriter.stage(batch) as staged:
+                rewriter.append(staged, change)
+
+    with session_settings(rows.sparkSession, COMPILABLE_STAGES):
+        return for_each_batch(lake, rows, table, append, interval)
 
 
 def for_each_batch(

@@ -157,7 +157,15 @@ class Table:
         return self.spark.sql(f"SHOW PARTITIONS {self.qualified_name}").toDF("partition_name")
 
     def partitions(self) -> list[Partition]:
-        return [_parse_partition(row.partition_name) for row in self.partition_names().collect()]
+        return [parse_partition(row.partition_name) for row in self.partition_names().collect()]
+
+    def has_partitions(self) -> bool:
+        return not self.partition_names().isEmpty()
+
+    def add_partitions(self, partitions: Sequence[Partition]) -> None:
+        if partitions:
+            clauses = " ".join(map(partition_clause, partitions))
+            self.spark.sql(f"ALTER TABLE {self.qualified_name} ADD IF NOT EXISTS {clauses}")
 
     def recover_partitions(self) -> None:
         """Register partition folders that the catalog does not know yet. No data file is touched."""
@@ -193,6 +201,7 @@ class Table:
         return folder if storage.exists(self.spark, f"{folder}/*") else None
 
 
-def _parse_partition(name: str) -> Partition:
+def parse_partition(name: str) -> Partition:
+    """Read a name such as ``event_date=2026-01-27/event_type=A%2FB``."""
     levels = (level.split("=", 1) for level in name.split("/"))
     return {unquote(column): None if value == DEFAULT_PARTITION else unquote(value) for column, value in levels}

@@ -36,15 +36,23 @@ class Journal:
     def pending(self) -> dict | None:
         return self._state["pending"]
 
+    @property
+    def tallies(self) -> dict[str, int]:
+        return self._state.get("tallies", {})
+
+    def has_applied_any(self) -> bool:
+        return bool(self._state["applied"])
+
     def has_applied(self, change: Change) -> bool:
         return self._state["applied"].get(change.source, -1) >= change.number
 
-    def save(self, pending: dict | None, applied: Change | None = None) -> None:
-        """Note, in one step, the change that is under way, if any, and an input that now counts as applied."""
+    def save(self, pending: dict | None, applied: Change | None = None, **tallies: int) -> None:
+        """Note, in one step, any change that is under way, an input that now counts as applied, and new tallies."""
         state = {
             "version": self._state["version"] + 1,
             "applied": self._state["applied"] | dict([applied] if applied else []),
             "pending": pending,
+            "tallies": self.tallies | tallies,
         }
         storage.write_text(self._spark, self._files[state["version"] % 2], json.dumps(state))
         self._state = state

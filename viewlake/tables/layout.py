@@ -1,31 +1,21 @@
 """Ways to distribute rows over the tasks of a write, and so over files.
 
-Each aims at few files per partition without giving a busy partition to one task. A few megabytes
-take longer to plan and to create files for than to write, so they are simply dealt to all cores.
+Each aims at few files per partition without giving a busy partition to one task.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from viewlake.operators.frames import literal_frame
-from viewlake.tables.catalog import Partition, quote_name
 
 Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
-PartitionCounts = list[tuple[Partition, int]]
 
 ROWS_PER_FILE = 5_000_000
 
-_SMALL_BYTES = 16 << 20
-_MOST_SMALL_TASKS = 32
 _FEWEST_ROWS_WORTH_A_FILE = 100_000
-_MOST_BROADCAST_PARTITIONS = 100_000
 _FILES_PER_SPLIT = 32
 _PRIME_STRIDE = 1_000_003
-_HASHED_TYPES = (T.NumericType, T.StringType, T.TimestampType)
 
 
 def as_is(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -35,76 +25,57 @@ def as_is(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def by_size(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Let adaptive execution merge small partitions and split large ones. For aggregated or distinct rows."""
-    if not partition_by:
-        return rows
-    return _dealt_out(rows, partition_by) if _is_small(rows) else rows.hint("rebalance", *partition_by)
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
+def ordered_by(column: str) -> Layout:
+    """Lay out ``by_size`` and sort each file, so that a filter on the column reads only a few of its pages."""
+    return lambda rows, partition_by: by_size(rows, partition_by).sortWithinPartitions(*partition_by, column)
 
 
 def by_count(
-    rows: DataFrame, partition_by: Sequence[str], counts: PartitionCounts | None = None, rows_per_file: int = 0
+    rows: DataFrame, partition_by: Sequence[str], counts: DataFrame | None = None, rows_per_file: int = 0
 ) -> DataFrame:
     """Give each partition tasks in proportion to its number of rows. For rows read straight from files.
 
-    Sizes would mislead here: a flood of redelivered copies compresses to almost nothing. Without
-    ``counts`` a narrow scan counts the rows first. Unless ``rows_per_file`` is given, a modest table
-    gets smaller files so that all cores have work.
+    Sizes would mislead here: a flood of redelivered copies compresses to almost nothing. ``counts``
+    has the partition columns and a ``row_count`` to sum; without it a narrow scan counts the rows.
+    Unless ``rows_per_file`` is given, files are sized so that all cores have work.
+
+    A partition that fits one file goes to a task by its hash. Only the others need an allotment,
+    so that has fewer rows than the write has tasks and can be broadcast.
     """
-    if not rows_per_file and _is_small(rows):
-        return _dealt_out(rows, partition_by)
     if counts is None:
-        counts = count_partitions(rows, partition_by)
-    if not 0 < len(counts) <= _MOST_BROADCAST_PARTITIONS:
-        return by_size(rows, partition_by)
-
-    spark = rows.sparkSession
-    values, sizes = zip(*[(list(partition.values()), size) for partition, size in counts])
-    per_task = min(math.ceil(sum(sizes) / spark.sparkContext.defaultParallelism), ROWS_PER_FILE)
-    first_tasks, files = zip(*_allot(sizes, per_task, rows_per_file or max(per_task, _FEWEST_ROWS_WORTH_A_FILE)))
-    plan = literal_frame(spark, "_values array<string>, _first_task int, _files int", zip(values, first_tasks, files))
-    same_partition = [
-        F.col(name).eqNullSafe(F.get("_values", at).cast(rows.schema[name].dataType))
-        for at, name in enumerate(partition_by)
-    ]
-    file = F.when(F.col("_files") > 1, _draw(rows) % F.col("_files")).otherwise(0)
+        counts = rows.select(*partition_by, F.lit(1).alias("row_count"))
+    total = counts.agg(F.sum("row_count")).first()[0] or 1
+    per_task = min(math.ceil(total / rows.sparkSession.sparkContext.defaultParallelism), ROWS_PER_FILE)
+    per_file = rows_per_file or max(per_task, _FEWEST_ROWS_WORTH_A_FILE)
+    tasks = math.ceil(total / min(per_task, per_file))
+
+    keys = [f"_partition_{at}" for at in range(len(partition_by))]
+    allotment = (
+        counts.groupBy(*partition_by)
+        .agg(F.ceil(F.sum("row_count") / per_file))
+        .toDF(*keys, "_files")
+        .where(F.col("_files") > 1)
+        .withColumn("_first_task", F.sum("_files").over(Window.orderBy(*keys)) - F.col("_files"))
+    )
+    same_partition = [F.col(name).eqNullSafe(F.col(key)) for name, key in zip(partition_by, keys)]
+    task = F.coalesce(F.col("_first_task") + F.col("_turn") % F.col("_files"), F.hash(*partition_by))
     return (
-        rows.join(F.broadcast(plan), same_partition, "left")
-        .withColumn("_task", F.col("_first_task") + file)
-        .drop(*plan.columns)
-        .repartitionById(first_tasks[-1] + files[-1], "_task")
+        rows.withColumn("_turn", _turn(per_file))
+        .join(F.broadcast(allotment), same_partition, "left")
+        .withColumn("_task", F.pmod(task, F.lit(tasks)).cast("int"))
+        .drop("_turn", *allotment.columns)
+        .repartitionById(tasks, "_task")
         .drop("_task")
     )
 
 
-def count_partitions(rows: DataFrame, partition_by: Sequence[str], weight: str | None = None) -> PartitionCounts:
-    """List the partitions that there are rows for, each with their number or the sum of their ``weight``."""
-    counts = rows.groupBy(*partition_by).agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
-    as_text = counts.select(*[F.col(name).cast("string") for name in partition_by], "_rows")
-    return [(dict(zip(partition_by, values)), size) for *values, size in as_text.collect()]
-
-
-def _is_small(rows: DataFrame) -> bool:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < _SMALL_BYTES
-
-
-def _dealt_out(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_SMALL_TASKS), *partition_by)
-
-
-def _draw(rows: DataFrame) -> Column:
-    """Spread copies by their input split and different rows by their hash too. Both are the same on a retry.
+def _turn(per_file: int) -> Column:
+    """Deal rows out by their place in their input split, which is the same on a retry and differs among copies.
 
-    A split feeds only a few of a partition's files, which keeps shuffle blocks large however many there are.
+    A split feeds only a few of a partition's files at a time, which keeps shuffle blocks large.
     """
-    plain = [quote_name(field.name) for field in rows.schema if isinstance(field.dataType, _HASHED_TYPES)]
-    return F.spark_partition_id() + F.pmod(F.hash(F.lit(0), *plain), F.lit(_FILES_PER_SPLIT)) * _PRIME_STRIDE
-
-
-def _allot(sizes: Sequence[int], per_task: int, per_file: int) -> Iterator[tuple[int, int]]:
-    """Yield each partition's first task and number of files. Small neighbours share a task."""
-    task, load = 0, 0
-    for size in sizes:
-        files = math.ceil(size / per_file)
-        if load >= per_task or (load and files > 1):
-            task, load = task + 1, 0
-        yield task, files
-        task, load = task + files - 1, load + size
+    row = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return F.spark_partition_id() + F.floor(row / per_file) + row % _FILES_PER_SPLIT * _PRIME_STRIDE

@@ -9,24 +9,34 @@ none counts twice. A table takes one writer at a time.
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewlake.storage import Snapshot, exists
 from viewlake.tables.catalog import Partition, Table
 from viewlake.tables.insert import insert
 from viewlake.tables.journal import Change, Journal
-from viewlake.tables.layout import Layout, by_count, by_size, count_partitions
+from viewlake.tables.layout import Layout, by_count, by_size
+
+LOAD_ID = T.StructField("load_id", T.StringType())
 
 # Readers skip folders whose names start with an underscore.
 _WORK_FOLDER = "_rewrites"
 
 
 def partitions_of(frame: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
-    """List the partitions that a frame has rows for."""
-    return [partition for partition, _ in count_partitions(frame, partition_by)]
+    """List the partitions that a frame has rows for, as the catalog does when it commits them."""
+    distinct = frame.select(*partition_by).distinct()
+    return [row.asDict() for row in distinct.select([F.col(name).cast("string") for name in partition_by]).collect()]
+
+
+def others_than(partitions: Sequence[Partition], known: Sequence[Partition]) -> list[Partition]:
+    """Keep the partitions that are not among the known ones."""
+    taken = {frozenset(partition.items()) for partition in known}
+    return [partition for partition in partitions if frozenset(partition.items()) not in taken]
 
 
 def rows_in(table: Table, partitions: Sequence[Partition]) -> DataFrame:
@@ -46,7 +56,21 @@ def rows_in(table: Table, partitions: Sequence[Partition]) -> DataFrame:
         reduce(and_, [is_among(column, [text]) for column, text in parent], is_among(name, texts))
         for (*parent, name), texts in by_parent.items()
     ]
-    return rows.where(reduce(or_, branches, F.lit(False)))
+    return rows.where(_any_of(branches))
+
+
+def rows_around(table: Table, wanted: DataFrame, day: str, margin: int) -> DataFrame:
+    """Read a table's rows whose ``tick`` lies among the wanted ones of their day, give or take a margin.
+
+    Files that are sorted by tick are read only in the pages that hold such rows.
+    """
+    spans = wanted.groupBy(F.col(day).cast("string")).agg(F.min("tick") - margin, F.max("tick") + margin).collect()
+    in_a_span = _any_of([F.col("tick").between(first, last) for _, first, last in spans])
+    return rows_in(table, [{day: text} for text, _, _ in spans]).where(in_a_span)
+
+
+def load_id_of(change: Change) -> str:
+    return f"{change.source} #{change.number}"
 
 
 class Rewriter:
@@ -77,20 +101,30 @@ class Rewriter:
     def has_applied(self, change: Change) -> bool:
         return self._journal.has_applied(change)
 
-    def fill(self, rows: DataFrame, change: Change) -> None:
+    def is_unused(self) -> bool:
+        """Tell whether the table still waits for its first input. Once it has had one, the journal knows."""
+        return not self._journal.has_applied_any() and not self.table.has_partitions()
+
+    @property
+    def tallies(self) -> dict[str, int]:
+        """The counts that were last passed along with a change."""
+        return self._journal.tallies
+
+    def fill(self, rows: DataFrame, change: Change, **tallies: int) -> None:
         """Write the first input of an empty table, which is usually its largest, without staging it."""
         self._journal.save(pending={"action": "fill"})
         insert(by_size(rows, self.partition_by), self.table, overwrite=True)
-        self._journal.save(pending=None, applied=change)
-
-    def append(self, rows: DataFrame, load_id: str, change: Change) -> list[Partition]:
-        """Add an input's rows under a ``load_id`` that no other rows have; return the partitions they went to."""
-        counts = count_partitions(rows, self.partition_by)
-        partitions = [partition for partition, _ in counts]
-        tagged = by_count(rows, self.partition_by, counts).withColumn("load_id", F.lit(load_id))
-        self._journal.save(pending={"action": "append", "load_id": load_id, "partitions": partitions})
-        insert(tagged, self.table, overwrite=False)
-        self._journal.save(pending=None, applied=change)
+        self._journal.save(pending=None, applied=change, **tallies)
+
+    def append(self, rows: DataFrame, change: Change, **tallies: int) -> list[Partition]:
+        """Add an input's rows, read straight from files, under its ``load_id``; return the partitions they went to."""
+        load_id = load_id_of(change)
+        with Snapshot(rows.groupBy(*self.partition_by).agg(F.count("*").alias("row_count"))) as counts:
+            partitions = partitions_of(counts, self.partition_by)
+            tagged = by_count(rows, self.partition_by, counts).withColumn("load_id", F.lit(load_id))
+            self._journal.save(pending={"action": "append", "load_id": load_id, "partitions": partitions})
+            insert(tagged, self.table, overwrite=False)
+        self._journal.save(pending=None, applied=change, **tallies)
         return partitions
 
     def stage(self, rows: DataFrame) -> Snapshot:
@@ -102,11 +136,11 @@ class Rewriter:
         partitions: Sequence[Partition] = (),
         change: Change | None = None,
         layout: Layout = by_size,
+        **tallies: int,
     ) -> None:
         """Make staged rows the whole content of their partitions, and empty those of ``partitions`` that get none."""
-        filled = partitions_of(staged.rows, self.partition_by) if partitions else []
-        emptied = [partition for partition in partitions if partition not in filled]
-        self._journal.save(pending={"action": "replace", "staged": staged.folder, "emptied": emptied}, applied=change)
+        emptied = others_than(partitions, partitions_of(staged.rows, self.partition_by)) if partitions else []
+        self._journal.save({"action": "replace", "staged": staged.folder, "emptied": emptied}, change, **tallies)
         self._publish(layout)
         staged.discard()
 
@@ -133,14 +167,17 @@ def merge_into(table: Table, fresh: DataFrame, combine: Callable[[DataFrame], Da
     rewriter = Rewriter(table)
     if rewriter.has_applied(change):
         return
-    stored = table.partitions()
-    if not stored:
+    if rewriter.is_unused():
         rewriter.fill(fresh, change)
         return
-    staged = rewriter.stage(fresh)
-    touched = partitions_of(staged.rows, rewriter.partition_by)
-    if overlap := [partition for partition in touched if partition in stored]:
-        merged = rewriter.stage(combine(rows_in(table, overlap).unionByName(staged.rows)))
-        staged.discard()
-        staged = merged
-    rewriter.replace(staged, change=change)
+    with rewriter.stage(fresh) as staged:
+        stored = rows_in(table, partitions_of(staged, rewriter.partition_by))
+        merged = rewriter.stage(combine(stored.unionByName(staged)))
+    rewriter.replace(merged, change=change)
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """Join conditions by OR in a balanced tree, which stays shallow however many there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from viewlake.tables.catalog import Table
 from viewlake.tables.insert import insert
 from viewlake.tables.layout import Layout, by_size
-from viewlake.tables.rewrite import settle
+from viewlake.tables.rewrite import others_than, partitions_of, settle
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +59,24 @@ def write_table(
     return table.read()
 
 
+def rebuild_table(
+    frame: DataFrame, table: Table, partition_by: Sequence[str] = BY_EVENT_DATE, scope: Sequence[str] = (), **options
+) -> DataFrame:
+    """Write like ``write_table``, and also clear the partitions that the frame no longer fills.
+
+    Upkeep may have moved rows there, which would otherwise be in the table twice. With partition
+    columns as ``scope``, only those of their values that the frame has are rebuilt.
+    """
+    earlier = table.partitions() if table.exists() else []
+    write_table(frame, table, partition_by, **options)
+    if earlier:
+        filled = partitions_of(frame, partition_by)
+        rebuilt = {(), *(tuple(partition[name] for name in scope) for partition in filled)}
+        stale = others_than(table.partitions(), filled)
+        table.clear_partitions([part for part in stale if tuple(part[name] for name in scope) in rebuilt])
+    return table.read()
+
+
 def _meet_new_columns(frame: DataFrame, table: Table, policy: Literal["add", "log"]) -> None:
     if policy == "add":
         table.add_columns(frame.schema)
