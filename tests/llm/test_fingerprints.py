@@ -39,8 +39,8 @@ def test_containment_holds_between_very_unequal_documents(spark):
 def test_merged_sketches_are_the_sketch_of_the_whole(spark):
     words = prose(2_000, 1).split()
     parts = [" ".join(words[:1_004]), " ".join(words[1_000:])]
-    pair = frame(spark, _PAIR, [parts])
-    ((merged, whole),) = rows_of(pair, fingerprints.merge(sketch("text"), sketch("other")), sketch(F.lit(" ".join(words))))
+    pair = frame(spark, _PAIR, [parts]).withColumn("whole", F.lit(" ".join(words)))
+    ((merged, whole),) = rows_of(pair, fingerprints.merge(sketch("text"), sketch("other")), sketch("whole"))
     assert merged == whole
     wanted = fingerprint_documents(documents(spark, [" ".join(words), prose(500, 2), None]))
     found = containment_in_corpus(wanted, fingerprint_documents(documents(spark, parts * 2)))

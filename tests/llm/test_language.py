@@ -60,7 +60,7 @@ def test_the_whole_of_a_long_text_decides_and_every_byte_is_labelled(spark, mode
     row, empty = labelled.orderBy("doc_id").collect()
     assert row.lang_pred == "zz" and sum(row.lang_scores.values()) == pytest.approx(1) and empty.lang_spans == []
     assert [span.start for span in row.lang_spans] + [len(text.encode())] == [0, *[span.end for span in row.lang_spans]]
-    in_opening = sum(span.end - span.start for span in row.lang_spans if span.lang == "aa" and span.start < len(opening))
+    in_opening = sum(end - start for start, end, lang in row.lang_spans if lang == "aa" and start < len(opening))
     assert in_opening > 0.9 * len(opening)
 
 

@@ -21,7 +21,7 @@ def plain_best_fit(sizes: list[int]) -> tuple[list[int], list[int]]:
     """Look at every open bin for every item."""
     chosen, lengths, loads = [], [], []
     for done, size in enumerate(sizes):
-        fitting = [(length - load, at) for at, (length, load) in enumerate(zip(lengths, loads)) if load + size <= length]
+        fitting = [(lengths[at] - load, at) for at, load in enumerate(loads) if load + size <= lengths[at]]
         if not fitting:
             possible = [length for length in _COSTS if length >= size]
             lengths.append(min(possible, key=lambda length: _COSTS[length] / min(length, sum(sizes[done:]))))

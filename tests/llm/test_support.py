@@ -13,6 +13,7 @@ from tests.compare import bag_of, rows_of
 from viewlake.llm.support.arrays import per_row, regroup_bits, sort_rows
 from viewlake.llm.support.cells import in_cells, map_cells
 from viewlake.llm.support.frames import with_totals_before
+from viewlake.llm.support.packets import RecordLayout
 from viewlake.llm.support.texts import flatten, is_space, word_bounds, word_hashes
 from viewlake.llm.support.training import balanced_sample
 
@@ -30,10 +31,12 @@ def test_rows_sort_as_tuples_do(rows):
 
 @_EXAMPLES
 @given(st.lists(st.integers(1, 64), min_size=1, max_size=8))
-def test_fields_survive_packing_into_lanes(widths):
+def test_fields_survive_packing_into_lanes_and_records(widths):
     columns = [np.random.default_rng(width).integers(2**width, size=9, dtype=np.uint64) for width in widths]
     lanes = [32] * -(-sum(widths) // 32)
     assert np.array_equal(regroup_bits(regroup_bits(columns, widths, lanes), lanes, widths), columns)
+    layout = RecordLayout(widths)
+    assert all(map(np.array_equal, layout.unpack(layout.pack(columns).ravel()), columns))
 
 
 @_EXAMPLES
@@ -53,8 +56,8 @@ def test_totals_run_across_ranges(spark):
 
 
 def test_a_sample_is_bounded_balanced_and_the_same_for_any_partitioning(spark):
-    rows = [(n, "common") for n in range(5_000)] + [(n, "rare") for n in range(-20, 0)] * 2 + [(None, "rare"), (1, None)]
-    labelled = frame(spark, "doc_id long, label string", rows)
+    rows = [(n, "common") for n in range(5_000)] + [(n, "rare") for n in range(-20, 0)] * 2
+    labelled = frame(spark, "doc_id long, label string", [*rows, (None, "rare"), (1, None)])
     sample = bag_of(balanced_sample(labelled, 200, seed=1).rows)
     labels = Counter(label for _, label in sample.elements())
     assert labels["rare"] == 20 and 70 < labels["common"] < 130 and len(labels) == 2

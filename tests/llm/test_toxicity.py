@@ -35,7 +35,8 @@ def model(spark):
 def test_document_labels_locate_the_sentence_even_at_the_end_of_a_long_text(spark, model):
     insult = "Du ZÖRBLAKKEN, du grumnik.\n"
     clean = "".join(sentences(30_000, -1))
-    toxic, harmless = score_toxicity(documents(spark, [f"{clean}{insult}Bye", clean]), model).orderBy("doc_id").collect()
+    docs = documents(spark, [f"{clean}{insult}Bye", clean])
+    toxic, harmless = score_toxicity(docs, model).orderBy("doc_id").collect()
     assert (toxic.predicted, harmless.predicted, harmless.offending) == (1, 0, [])
     assert [toxic.text.encode()[each.start : each.end].decode() for each in toxic.offending] == [insult]
 

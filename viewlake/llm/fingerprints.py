@@ -29,8 +29,8 @@ def sketch(text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_
 
     def shingle_hashes(hashes: Column) -> Column:
         first_words = F.slice(hashes, 1, F.greatest(F.size(hashes) - shingle_words + 1, F.lit(1)))
-        following = range(1, shingle_words)
-        return F.transform(first_words, lambda first, at: F.xxhash64(first, *[F.get(hashes, at + k) for k in following]))
+        rest = range(1, shingle_words)
+        return F.transform(first_words, lambda first, at: F.xxhash64(first, *[F.get(hashes, at + k) for k in rest]))
 
     word_hashes = F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))
     retained = F.filter(_let(word_hashes, shingle_hashes), lambda value: value <= highest)

@@ -43,7 +43,9 @@ def in_cells(members: DataFrame, weight: Column, tile_weight: int) -> DataFrame:
     return spread.select(*members.columns, cell.alias("cell"))
 
 
-def map_cells(cells: DataFrame, compare: Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray], *names: str) -> DataFrame:
+def map_cells(
+    cells: DataFrame, compare: Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray], *names: str
+) -> DataFrame:
     """Call ``compare`` with each cell's left and right rows. It returns rows of whole numbers, one for each name."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

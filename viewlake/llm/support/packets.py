@@ -10,6 +10,7 @@ Blocks and routes depend only on content, so a task that is retried gives the sa
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,30 @@ def received(replies: pa.Table, dtype: type) -> np.ndarray:
     return flatten(replies.sort_by("shard")["data"])[0].view(dtype)
 
 
+class RecordLayout:
+    """Packs rows of unsigned fields, each in the fewest bytes that its width in bits allows."""
+
+    def __init__(self, widths: Sequence[int]):
+        *starts, size = accumulate((math.ceil(width / 8) for width in widths), initial=0)
+        self._fields, self.size = list(zip(starts, widths)), max(size, 8)
+
+    def pack(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        count = len(columns[0])
+        data = np.zeros((count + 1) * self.size + 8, dtype=np.uint8)
+        for (start, width), column in zip(self._fields, columns):
+            field = self._view(data, count, start, width)
+            field |= column.astype(field.dtype, copy=False)
+        return data[: count * self.size].reshape(count, self.size)
+
+    def unpack(self, data: np.ndarray) -> list[np.ndarray]:
+        count, padded = len(data) // self.size, np.append(data, np.zeros(8, dtype=np.uint8))
+        return [self._view(padded, count, start, width) & (2**width - 1) for start, width in self._fields]
+
+    def _view(self, data: np.ndarray, count: int, start: int, width: int) -> np.ndarray:
+        """See a field as the next larger integer type, which may reach into the field after it."""
+        return np.ndarray(count, np.min_scalar_type(2**width - 1), data, start, (self.size,))
+
+
 class Census:
     """Finds exactly which of a block's keys occur more than once in all blocks.
 

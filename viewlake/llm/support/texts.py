@@ -4,15 +4,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from viewlake.llm.support.arrays import portions
+from viewlake.llm.support.arrays import mix, portions
 
 # Words are separated by ASCII white space, which is also where Python's ``bytes.split`` cuts.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# With its length, a word of up to so many bytes fits 128 bits.
+KEY_BYTES = 15
+
 _PORTION_BYTES = 1 << 20
 
 
@@ -60,6 +64,13 @@ def first_bytes(values: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
     return values & masks[np.clip(counts, 0, 8)]
 
 
+def has_room(offsets: np.ndarray, length: int) -> np.ndarray:
+    """Mark the positions from which ``length`` items lie before the next offset."""
+    sizes = np.diff(offsets)
+    fitting = np.maximum(sizes - length + 1, 0)
+    return np.repeat(np.tile([True, False], len(sizes)), np.stack([fitting, sizes - fitting], axis=1).ravel())
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
@@ -72,6 +83,23 @@ def word_bounds(in_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
 
 
+def word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the first eight bytes of each word, and the next seven with its length, which stops at 16."""
+    eights, sizes = eight_bytes_at(data), np.minimum(ends - starts, KEY_BYTES + 1)
+    rest = first_bytes(eights[starts + 8], np.minimum(sizes, KEY_BYTES) - 8)
+    return first_bytes(eights[starts], sizes), rest | (sizes.astype(np.uint64) << 56)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the two halves of a 128-bit hash of each word. Short words never collide."""
+    heads, tails = word_keys(data, starts, ends)
+    long, raw = np.flatnonzero(ends - starts > KEY_BYTES), data.tobytes()
+    digests = [xxhash.xxh3_128_digest(raw[start:end]) for start, end in zip(starts[long].tolist(), ends[long].tolist())]
+    heads[long], tails[long] = np.frombuffer(b"".join(digests), dtype=np.uint64).reshape(-1, 2).T
+    first = mix(heads + mix(tails))
+    return first, mix(tails + first)
+
+
 def in_portions(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into about a megabyte of whole texts at a time, which bounds the working arrays."""
     return (slice(*bounds) for bounds in portions(flatten(texts)[1], _PORTION_BYTES))
