@@ -12,7 +12,7 @@ from tests.llm.brute_force import repeated_spans, without
 from tests.llm.corpora import ODD_TEXTS, assert_passed_through, documents, identified, prose, with_clashing_columns
 from viewlake.llm import queries
 from viewlake.llm.suffix_dedup import remove_repeated_bytes
-from viewlake.llm.suffix_sort import suffix_ranks
+from viewlake.llm.suffix_sort import SuffixSorter
 
 
 def assert_as_brute_force(spark, rows: list[tuple], length: int = 200, **options) -> None:
@@ -38,8 +38,9 @@ def test_ranks_order_suffixes_by_exactly_their_first_bytes(side_by_side, name):
         base = bytes(draw.choices(b"\x00\x01\xff", k=700))
         edited = [base[draw.randrange(90) : cut] + b"\x02" + base[cut + 1 :] for cut in range(200, 700, 60)]
         strings = {bytes([n]): data for n, data in enumerate([base, *edited, b"\x00" * 3_000, b"ab" * 200, b"", b"a"])}
-        ranked = suffix_ranks(frame(spark, "key binary, data binary", strings.items()), depth, block_bytes=900, waves=2)
-        found = [(rank, strings[key][start : start + depth]) for key, start, rank in rows_of(ranked.rows)]
+        sorter = SuffixSorter(frame(spark, "key binary, data binary", strings.items()), depth, block_bytes=900)
+        with sorter, sorter.ranks() as ranked:
+            found = [(rank, strings[key][start : start + depth]) for key, start, rank in rows_of(ranked)]
         assert len(found) == sum(max(len(data) - depth + 1, 0) for data in strings.values())
         ranks, prefixes = zip(*sorted(set(found)))
         assert list(prefixes) == sorted(set(prefixes)) and len(set(ranks)) == len(ranks)
@@ -58,7 +59,7 @@ def test_repeats_are_exact_to_the_byte_on_odd_rows(spark):
         *ODD_TEXTS,
     ]
     shared_ids = [(None, prose(50, 7)), (None, hot), (0, prose(50, 8)), *[(-1, prose(50, 9))] * 2]
-    assert_as_brute_force(spark, [*enumerate(texts), *shared_ids], block_bytes=20_000, waves=2)
+    assert_as_brute_force(spark, [*enumerate(texts), *shared_ids], block_bytes=20_000)
 
 
 @pytest.mark.parametrize("name", [1, 3, 14, 22])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewlake.llm.support.arrays import GOLDEN, mix, offsets_of, opens_run, ranges
 from viewlake.llm.support.packets import PACKETS, Census, in_blocks, with_replies
-from viewlake.llm.support.texts import eight_bytes_at, first_bytes, flatten, word_bounds
+from viewlake.llm.support.texts import eight_bytes_at, first_bytes, flatten, has_room, word_bounds
 
 _SUBSTRINGS_PER_WINDOW = 32
 _MINIMIZERS_PER_PASSAGE = 32
@@ -57,9 +57,7 @@ class _Minimizers:
         hashes = _substring_hashes(self.data, length - choices + 1)
         self._hashes = (hashes >> 32).astype(np.uint32)
 
-        sizes = np.diff(self.offsets)
-        windows = np.maximum(sizes - length + 1, 0)
-        self._is_window = np.repeat(np.tile([True, False], len(sizes)), np.stack([windows, sizes - windows], 1).ravel())
+        self._is_window = has_room(self.offsets, length)
         self._minima = _sliding(np.minimum, self._hashes, choices) * self._is_window
         # All ties count, or a text that repeats itself with a short period would seem to have one minimizer.
         self._places = np.flatnonzero(_sliding(np.maximum, self._minima, choices, backward=True) == self._hashes)

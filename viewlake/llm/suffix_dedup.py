@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.llm.repeat_candidates import candidate_passages
-from viewlake.llm.suffix_sort import repeated_prefixes
+from viewlake.llm.suffix_sort import SuffixSorter
 from viewlake.llm.support.frames import tuck, untuck
 from viewlake.llm.support.texts import utf8
 from viewlake.operators.joins import balanced_join
@@ -25,13 +25,13 @@ _TEXT_ID = ["doc_id", "text_hash"]
 _CUT = pa.struct({"spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})), "kept": pa.binary()})
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES, **sort_options: int) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES, **sort_options: float) -> DataFrame:
     """Remove each byte of the UTF-8 ``text`` that lies in a string of ``length`` bytes which also starts elsewhere.
 
     All occurrences go, also overlapping ones and those within one document. No match crosses
     documents, and strings are judged on the input. Adds ``n_bytes``, ``n_removed``, ``removed_spans``,
     the maximal removed runs as ``start`` and ``end``, and ``kept_bytes``, which is binary because a run
-    may end inside a character. ``sort_options`` go to ``repeated_prefixes`` and affect only the cost.
+    may end inside a character. ``sort_options`` go to ``SuffixSorter`` and affect only the cost.
 
     A null text counts as empty. Every row is a document, whatever its id, so repeated rows lose
     their text like any other copies.
@@ -55,17 +55,17 @@ def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES, **sort_op
     )
 
 
-def _repeat_starts(texts: DataFrame, length: int, sort_options: dict[str, int]) -> DataFrame:
+def _repeat_starts(texts: DataFrame, length: int, sort_options: dict[str, float]) -> DataFrame:
     """Return for each text with a repeat the sorted ``runs`` of positions at which a repeated string starts."""
     key, windows = F.unhex(F.sha2("data", 256)), F.octet_length("data") - length + 1
     with Snapshot(candidate_passages(texts, length).withColumn("key", key)) as passages:
         places = Snapshot(passages.select(*_TEXT_ID, F.col("start").alias("origin"), "key", windows.alias("windows")))
         distinct = Snapshot(passages.select("key", "data").distinct())
     with distinct as strings:
-        ties = repeated_prefixes(strings, length, **sort_options)
-    with places, ties:
+        sorter = SuffixSorter(strings, length, **sort_options)
+    with places, sorter, sorter.ties() as ties:
         copied = places.rows.groupBy("key", "windows").count().where(F.col("count") > 1)
-        runs = ties.rows.join(copied, "key", "left_anti").union(copied.select("key", F.lit(0), "windows"))
+        runs = ties.join(copied, "key", "left_anti").union(copied.select("key", F.lit(0), "windows"))
         run = F.struct(*[(F.col("origin") + F.col(edge)).alias(edge) for edge in ("start", "end")])
         by_text = balanced_join(places.rows, runs, ["key"]).groupBy(*_TEXT_ID)
         return materialize(by_text.agg(F.sort_array(F.collect_set(run)).alias("runs")))

@@ -13,12 +13,11 @@ The strings lie in blocks, and each sort is a sample sort over all of them (see
 keep the order of the bytes they stand for, so one set of splitters serves every level.
 """
 
-import io
 import math
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, nullcontext
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,11 +25,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from viewlake.llm.support.arrays import offsets_of, per_row, regroup_bits, sort_rows
+from viewlake.llm.difference_cover import Block, Merge, Splitters, Suffixes, TupleSort
 from viewlake.llm.support.frames import with_totals_before
-from viewlake.llm.support.packets import PACKETS, packets, received, reply, with_replies
-from viewlake.llm.support.texts import eight_bytes_at, flatten, word_bounds
+from viewlake.llm.support.packets import PACKETS, RecordLayout, packets, received, reply, with_replies
+from viewlake.llm.support.texts import flatten, word_bounds
+from viewlake.operators.frames import empty_frame
 from viewlake.storage import Snapshot
 
 _MOST_BUCKETS = 1 << 20
@@ -38,209 +39,17 @@ _SAMPLES_PER_BUCKET = 64
 _DIRECT_DEPTH = 7
 
 
-def repeated_prefixes(strings: DataFrame, depth: int, block_bytes: int = 1 << 19, waves: int = 4) -> Snapshot:
-    """Find where, in the binary ``data`` of distinct ``key``s, the next ``depth`` bytes also occur elsewhere.
-
-    Returns the maximal runs of such positions as ``key``, ``start`` and ``end``. Blocks and buckets
-    hold about ``block_bytes`` suffixes. Each sort runs in ``waves``, one range of keys after another,
-    which divides the shuffle space that it needs at one time.
-    """
-
-    def runs(block: _Block, keys: pa.Array, positions: np.ndarray, is_tied: np.ndarray) -> pa.Table:
-        marked = np.zeros(len(block.data), dtype=bool)
-        marked[positions] = is_tied
-        starts, ends = word_bounds(marked, block.offsets)
-        owners = np.searchsorted(block.offsets, starts, "right") - 1
-        origins = block.offsets[owners]
-        return pa.table({"key": keys.take(owners), "start": starts - origins, "end": ends - origins})
-
-    with _Sorter(strings, depth, block_bytes, waves) as sorter:
-        return sorter.run(runs, "key binary, start long, end long", ties_only=True)
-
-
-def suffix_ranks(strings: DataFrame, depth: int, block_bytes: int = 1 << 19, waves: int = 4) -> Snapshot:
-    """Return ``key``, ``start`` and ``rank`` for each suffix of at least ``depth`` bytes.
-
-    Ordered by rank, these rows are the suffix array to that depth. Ranks have gaps.
-    """
-
-    def rows(block: _Block, keys: pa.Array, positions: np.ndarray, ranks: np.ndarray) -> pa.Table:
-        owners = np.searchsorted(block.offsets, positions, "right") - 1
-        starts = positions - block.offsets[owners]
-        return pa.table({"key": keys.take(owners), "start": starts, "rank": ranks.astype(np.int64)})
-
-    with _Sorter(strings, depth, block_bytes, waves) as sorter:
-        return sorter.run(rows, "key binary, start long, rank long", ties_only=False)
-
-
-class _Suffixes(NamedTuple):
-    """The suffixes of a level's string, compared by their first ``depth`` symbols. Shorter ones take no part."""
-
-    level: int
-    depth: int
-
-    @property
-    def length(self) -> int:
-        """The bytes that so many symbols stand for."""
-        return self.depth * 3**self.level
-
-    @property
-    def triples(self) -> "_Suffixes":
-        return _Suffixes(self.level + 1, 1)
-
-    @property
-    def sample(self) -> "_Suffixes":
-        return _Suffixes(self.level + 1, (self.depth - 2) // 3)
-
-
-def _sampled(values: np.ndarray) -> np.ndarray:
-    """Lay out the values at the sample's positions as the next level's string."""
-    return np.concatenate([values[1::3], values[2::3]])
-
-
-class _Block:
-    """Some strings laid end to end. No suffix is compared past the end of its own string."""
-
-    def __init__(self, row: pa.Table | pa.RecordBatch):
-        self.number = row["block"][0].as_py()
-        self.data = flatten(row["data"])[0]
-        self.offsets = flatten(row["offsets"])[0].view(np.int64)
-
-    def layout(self, suffixes: _Suffixes) -> tuple[np.ndarray, np.ndarray]:
-        """Return the byte position of each symbol of a level's string, and whether its suffix takes part."""
-        sizes = np.diff(self.offsets)
-        long_enough = np.maximum(sizes - suffixes.length + 1, 0)
-        takes_part = np.repeat(np.tile([True, False], len(sizes)), np.stack([long_enough, sizes - long_enough], 1).flat)
-        positions = np.arange(len(self.data), dtype=np.int32)
-        for _ in range(suffixes.level):
-            positions, takes_part = _sampled(positions), _sampled(takes_part)
-        return positions, takes_part
-
-    def own_symbols(self, level: int) -> np.ndarray:
-        """Return the string of level 0 or 1. Three bytes are small enough to be their own name."""
-        return _sampled(eight_bytes_at(self.data, ">u4")[: len(self.data)]) >> 8 if level else self.data
-
-
-class _Splitters:
-    """Assigns suffixes to buckets by their first bytes.
-
-    A key that equals two splitters may fill any share of the input. It gets the bucket between them,
-    and is never sent there: all of that bucket's suffixes are known to tie.
-    """
-
-    def __init__(self, prefixes: np.ndarray, length: int):
-        self._length, self._keys = length, prefixes.astype(f"S{length}")
-        self._head_shift = 8 * max(0, 8 - length)
-        self._heads = self._keys.astype("S8").view(">u8") >> self._head_shift
-        self.all_tie = np.zeros(len(prefixes) + 1, dtype=bool)
-        self.all_tie[1:-1] = self._keys[1:] == self._keys[:-1]
-
-    def may_be_in(self, block: _Block, positions: np.ndarray, buckets: range) -> np.ndarray:
-        """Rule out cheaply most of the suffixes that belong to other buckets."""
-        bounds = np.concatenate([np.uint64([0]), self._heads, np.uint64([2**64 - 1])])
-        heads = eight_bytes_at(block.data, ">u8")[positions] >> self._head_shift
-        return (heads >= bounds[buckets.start]) & (heads <= bounds[buckets.stop])
-
-    def buckets(self, block: _Block, positions: np.ndarray) -> np.ndarray:
-        heads = eight_bytes_at(block.data, ">u8")[positions] >> self._head_shift
-        buckets = np.searchsorted(self._heads, heads)
-        close = np.flatnonzero(np.append(self._heads, np.uint64(0))[buckets] == heads)
-        if len(close):
-            windows = np.lib.stride_tricks.sliding_window_view(block.data, self._length)
-            keys = windows[positions[close]].view(self._keys.dtype).ravel()
-            before = np.searchsorted(self._keys, keys)
-            buckets[close] = before + (np.searchsorted(self._keys, keys, "right") > before + 1)
-        return buckets.astype(np.min_scalar_type(len(self._keys)))
-
-    def sending_order(self, buckets: np.ndarray) -> np.ndarray:
-        order = np.argsort(buckets, kind="stable")
-        return order[~self.all_tie[buckets[order]]] if self.all_tie.any() else order
-
-
-@dataclass(frozen=True)
-class _TupleSort:
-    """Sorts by ``size`` symbols themselves: the sample's triples, or the short suffixes of the last level."""
-
-    size: int
-    symbol_bits: int
-    of_sample: bool
-
-    @property
-    def widths(self) -> list[int]:
-        return [self.symbol_bits] * self.size
-
-    def records(self, at: np.ndarray, symbols: np.ndarray) -> list[np.ndarray]:
-        if self.of_sample:
-            first_half = (len(symbols) + 1) // 3
-            at = np.where(at < first_half, 3 * at + 1, 3 * (at - first_half) + 2)
-        return [symbols[step:].take(at) for step in range(self.size)]
-
-    def order(self, records: list[np.ndarray], ties_only: bool) -> np.ndarray:
-        order, bounds = sort_rows(records)
-        return per_row(np.diff(bounds) > 1 if ties_only else bounds[:-1].astype(np.uint32), order, bounds)
-
-
-@dataclass(frozen=True)
-class _Merge:
-    """Merges all suffixes of a level, given the ranks of its sample, which cover ``covered`` of ``depth`` symbols.
-
-    A record holds the position modulo 3, two leading symbols, the ranks of the first two sample
-    suffixes from there on, and the trailing symbols that those ranks may leave uncovered.
-    """
-
-    depth: int
-    covered: int
-    symbol_bits: int
-    rank_bits: int
-
-    @property
-    def widths(self) -> list[int]:
-        return [2, *[self.symbol_bits] * 2, *[self.rank_bits] * 2, *[self.symbol_bits] * (self.depth - self.covered)]
-
-    def records(self, at: np.ndarray, symbols: np.ndarray, sample_ranks: np.ndarray) -> list[np.ndarray]:
-        first_half = (len(symbols) + 1) // 3
-        in_text_order = np.empty_like(sample_ranks)
-        in_text_order[::2], in_text_order[1::2] = sample_ranks[:first_half], sample_ranks[first_half:]
-        thirds = at // 3
-        residues = at - 3 * thirds
-        next_sampled = 2 * thirds + (residues >> 1)
-        ranks = [in_text_order[step:].take(next_sampled) for step in range(2)]
-        first, second, *trailing = (symbols[step:].take(at) for step in (0, 1, *range(self.covered, self.depth)))
-        return [residues, first, second, *ranks, *trailing]
-
-    def order(self, records: list[np.ndarray], ties_only: bool) -> np.ndarray:
-        """Merge the three residue classes pair by pair, and compare the prefixes of neighbours.
-
-        A suffix's rank is the number of smaller ones. Its two merges each count those of its own class.
-        """
-        residues, leading, ranks, trailing = records[0], records[1:3], records[3:5], records[5:]
-        results = np.zeros(len(residues), dtype=bool if ties_only else np.uint32)
-        for shift, left_out in enumerate((0, 2, 1)):
-            rows = np.flatnonzero(residues != left_out)
-            rank = np.where(residues == 0, *ranks) if shift == 1 else ranks[shift // 2]
-            order, bounds = sort_rows([column.take(rows) for column in (*leading[:shift], rank, *trailing[shift:])])
-            rows, sizes = rows.take(order), np.diff(bounds)
-            if ties_only:
-                results[rows[np.repeat(sizes > 1, sizes)]] = True
-            else:
-                smaller, of_one_class = np.repeat(bounds[:-1], sizes), residues.take(rows) == (left_out + 1) % 3
-                of_that_class = offsets_of(of_one_class).take(smaller)
-                of_the_other_class = np.where(of_one_class, smaller - of_that_class, of_that_class)
-                results[rows] += (smaller + of_the_other_class).astype(np.uint32)
-        return results if ties_only else results // 2
-
-
 class _Outcome(NamedTuple):
     """How to read the replies of a sort. A rank is a bucket's number followed by ``local_bits`` for the rank in it."""
 
-    suffixes: _Suffixes
+    suffixes: Suffixes
     bits: int
     local_bits: int
     ties_only: bool
 
-    def read(self, block: _Block, prefixes: np.ndarray, replies: pa.Table) -> np.ndarray:
+    def read(self, block: Block, prefixes: np.ndarray, replies: pa.Table) -> np.ndarray:
         """Return the rank, or the mark of a tie, at each symbol of the level's string."""
-        splitters = _Splitters(prefixes, self.suffixes.length)
+        splitters = Splitters(prefixes, self.suffixes.length)
         positions, takes_part = block.layout(self.suffixes)
         buckets = splitters.buckets(block, positions[takes_part])
         dtype = bool if self.ties_only else np.min_scalar_type(2**self.bits - 1)
@@ -251,133 +60,119 @@ class _Outcome(NamedTuple):
         return values
 
 
-class _Waves(ExitStack):
-    """The snapshots of a step's waves, read as one frame and discarded together."""
+class _Sorted(ExitStack):
+    """The stored replies of a sort, wave by wave. Leaving the context discards them."""
 
-    def __init__(self, count: int, compute: Callable[[int], DataFrame]):
+    def __init__(self, waves: Iterable[DataFrame], suffixes: Suffixes, buckets: int, ties_only: bool):
         super().__init__()
-        self.rows = reduce(DataFrame.union, [self.enter_context(Snapshot(compute(wave))) for wave in range(count)])
-
+        self.replies = reduce(DataFrame.union, [self.enter_context(Snapshot(wave)) for wave in waves])
+        (largest,) = self.replies.groupBy("shard").agg(F.sum("items").alias("items")).agg(F.max("items")).first()
+        local_bits = (largest or 1).bit_length()
+        self.outcome = _Outcome(suffixes, (buckets - 1).bit_length() + local_bits, local_bits, ties_only)
 
-class _Sorted(NamedTuple):
-    replies: _Waves
-    outcome: _Outcome
 
+class SuffixSorter(ExitStack):
+    """Sorts the suffixes of at least ``depth`` bytes in the binary ``data`` of strings with distinct binary ``key``s.
 
-class _Sorter(ExitStack):
-    """Runs the recursion. Every step is written to shared storage, and removed once it has been used."""
+    It keeps a copy of the strings until its context is left. Blocks and buckets hold about
+    ``block_bytes`` suffixes, and at most 2**20 splitters are broadcast. A sort runs in waves, one range
+    of buckets after another, each shuffling at most about ``wave_ratio`` times the strings' size.
+    Every step is written to shared storage, and removed once it has been used.
+    """
 
-    def __init__(self, strings: DataFrame, depth: int, block_bytes: int, waves: int):
+    def __init__(self, strings: DataFrame, depth: int, block_bytes: int = 1 << 19, wave_ratio: float = 7):
         super().__init__()
-        (total,) = strings.agg(F.coalesce(F.sum(F.octet_length("data")), F.lit(0))).first()
-        blocks = max(1, math.ceil(total / block_bytes))
-        self._all = _Suffixes(0, depth)
+        sizes = F.octet_length("data")
+        self._bytes, self._strings = strings.agg(F.greatest(F.sum(sizes), F.lit(1)), F.count("*")).first()
+        blocks = math.ceil(self._bytes / block_bytes)
+        self._all, self._wave_bytes = Suffixes(0, depth), wave_ratio * self._bytes
         self._blocks = self.enter_context(Snapshot(_pack_blocks(strings, blocks)))
-        prefixes = _choose_splitters(self._blocks, self._all, min(blocks, _MOST_BUCKETS), total)
+        prefixes = _choose_splitters(self._blocks, self._all, min(blocks, _MOST_BUCKETS), self._bytes)
         self._prefixes = strings.sparkSession.sparkContext.broadcast(prefixes)
         self._buckets = len(prefixes) + 1
-        self._waves = min(waves, self._buckets)
 
-    def run(self, describe: Callable[..., pa.Table], schema: str, ties_only: bool) -> Snapshot:
-        (replies, outcome), prefixes = self._sort(self._all, None, ties_only), self._prefixes
+    def ranks(self) -> Snapshot:
+        """Return each suffix's ``key``, ``start`` and ``rank``, with gaps. In that order they are the suffix array."""
 
-        def finish(row: pa.Table, answers: pa.Table) -> pa.Table:
-            block = _Block(row)
-            positions, takes_part = block.layout(outcome.suffixes)
-            values = outcome.read(block, prefixes.value, answers)
-            return describe(block, row["keys"][0].values, positions[takes_part], values[takes_part])
+        def rows(block: Block, keys: pa.Array, positions: np.ndarray, ranks: np.ndarray) -> pa.Table:
+            owners = np.searchsorted(block.offsets, positions, "right") - 1
+            starts = positions - block.offsets[owners]
+            return pa.table({"key": keys.take(owners), "start": starts, "rank": ranks.astype(np.int64)})
 
-        with replies:
-            return Snapshot(with_replies(self._blocks, replies.rows, finish, schema))
+        return self._run(rows, "key binary, start long, rank long", ties_only=False)
 
-    def _sort(self, suffixes: _Suffixes, names: _Sorted | None, ties_only: bool = False) -> _Sorted:
-        """Sort the suffixes of a level, whose symbols are ``names`` or else the block's own."""
-        level, given = suffixes.level, [names] if names else []
-        bits = names.outcome.bits if names else 8 * 3**level
-        if suffixes.depth <= _DIRECT_DEPTH:
-            method = _TupleSort(suffixes.depth, bits, of_sample=False)
-        else:
-            triple_names = None
-            if level:
-                with self._gather(given) as blocks:
-                    triple_names = self._exchange(blocks.rows, level, suffixes.triples, _TupleSort(3, bits, True))
-            sample = self._sort(suffixes.sample, triple_names)
-            given.append(sample)
-            method = _Merge(suffixes.depth, 3 * suffixes.sample.depth, bits, sample.outcome.bits)
-        with self._gather(given) as blocks:
-            for used in given:
-                used.replies.close()
-            return self._exchange(blocks.rows, level, suffixes, method, ties_only)
-
-    def _gather(self, given: Sequence[_Sorted]) -> _Waves:
-        """Store with each block, as ``arrays``, what earlier sorts have found out about its positions."""
-        blocks, prefixes, outcomes = self._blocks.drop("keys"), self._prefixes, [each.outcome for each in given]
-        if not given:
-            return _Waves(1, lambda _: blocks.withColumn("arrays", F.array().cast("array<binary>")))
-        tagged = [each.replies.rows.withColumn("array", F.lit(number)) for number, each in enumerate(given)]
-
-        def attach(row: pa.Table, replies: pa.Table) -> pa.Table:
-            arrays = [
-                _saved(outcome.read(_Block(row), prefixes.value, replies.filter(pc.field("array") == number)))
-                for number, outcome in enumerate(outcomes)
-            ]
-            return row.append_column("arrays", pa.array([arrays]))
-
-        def some_blocks(wave: int) -> DataFrame:
-            in_wave = F.col("block") % self._waves == wave
-            schema = f"{blocks.schema.toDDL()}, arrays array<binary>"
-            return with_replies(blocks.where(in_wave), reduce(DataFrame.union, tagged).where(in_wave), attach, schema)
-
-        return _Waves(self._waves, some_blocks)
+    def ties(self) -> Snapshot:
+        """Return the maximal runs of suffixes that tie with a neighbour, as ``key``, ``start`` and ``end``."""
 
-    def _exchange(
-        self, blocks: DataFrame, level: int, suffixes: _Suffixes, method: _TupleSort | _Merge, ties_only: bool = False
-    ) -> _Sorted:
-        """Send a record for each suffix to its bucket, order the records there, and store the replies."""
-        prefixes, lanes = self._prefixes, [32] * math.ceil(sum(method.widths) / 32)
+        def runs(block: Block, keys: pa.Array, positions: np.ndarray, is_tied: np.ndarray) -> pa.Table:
+            marked = np.zeros(len(block.data), dtype=bool)
+            marked[positions] = is_tied
+            starts, ends = word_bounds(marked, block.offsets)
+            owners = np.searchsorted(block.offsets, starts, "right") - 1
+            origins = block.offsets[owners]
+            return pa.table({"key": keys.take(owners), "start": starts - origins, "end": ends - origins})
 
-        def send(row: pa.RecordBatch, splitters: _Splitters, wanted: range) -> pa.Table:
-            block = _Block(row)
-            positions, takes_part = block.layout(suffixes)
-            at = np.flatnonzero(takes_part & splitters.may_be_in(block, positions, wanted))
-            buckets = splitters.buckets(block, positions.take(at))
-            order = splitters.sending_order(buckets)
-            buckets = buckets.take(order)
-            in_wave = slice(*np.searchsorted(buckets, [wanted.start, wanted.stop]))
-            records = method.records(at.take(order[in_wave]), *_arrays_of(row, block, level))
-            packed = np.stack(regroup_bits(records, method.widths, lanes), axis=1, dtype=np.uint32)
-            return packets(block.number, buckets[in_wave], packed)
+        return self._run(runs, "key binary, start long, end long", ties_only=True)
 
-        def answer(data: np.ndarray, _: np.ndarray) -> np.ndarray:
-            packed = data.view(np.uint32).reshape(-1, len(lanes)).T
-            return method.order(regroup_bits(packed, lanes, method.widths), ties_only)
+    def _run(self, describe: Callable[..., pa.Table], schema: str, ties_only: bool) -> Snapshot:
+        """Sort all suffixes, and let ``describe`` turn each block's positions and their results into rows."""
+        with self._sort(self._all, None, ties_only) as result:
+            outcome, prefixes = result.outcome, self._prefixes
 
-        def some_buckets(wave: int) -> DataFrame:
-            wanted = range(*[self._buckets * edge // self._waves for edge in (wave, wave + 1)])
+            def finish(row: pa.Table, replies: pa.Table) -> pa.Table:
+                block = Block(row)
+                positions, takes_part = block.layout(outcome.suffixes)
+                values = outcome.read(block, prefixes.value, replies)
+                return describe(block, row["keys"][0].values, positions[takes_part], values[takes_part])
 
-            def send_all(batches):
-                splitters = _Splitters(prefixes.value, suffixes.length)
-                for batch in batches:
-                    for row in range(len(batch)):
-                        yield from send(batch[row : row + 1], splitters, wanted).to_batches()
+            return Snapshot(with_replies(self._blocks, result.replies, finish, schema))
 
-            return reply(blocks.mapInArrow(send_all, PACKETS), answer)
+    def _sort(self, suffixes: Suffixes, names: _Sorted | None, ties_only: bool = False) -> _Sorted:
+        """Sort the suffixes of a level, whose symbols are ``names`` or else the blocks' own."""
+        level, symbols = suffixes.level, [names] if names else []
+        bits = names.outcome.bits if names else 8 * 3**level
+        with names or nullcontext():
+            if suffixes.depth <= _DIRECT_DEPTH:
+                return self._exchange(suffixes, TupleSort(suffixes.depth, bits), level, symbols, ties_only)
+            naming = TupleSort(3, bits, of_sample=True)
+            triple_names = self._exchange(suffixes.triples, naming, level, symbols) if level else None
+            with self._sort(suffixes.sample, triple_names) as sample:
+                merge = Merge(suffixes.depth, 3 * suffixes.sample.depth, bits, sample.outcome.bits)
+                return self._exchange(suffixes, merge, level, [*symbols, sample], ties_only)
 
-        replies = _Waves(self._waves, some_buckets)
-        (largest,) = replies.rows.groupBy("shard").agg(F.sum("items").alias("items")).agg(F.max("items")).first()
-        local_bits = (largest or 1).bit_length()
-        return _Sorted(replies, _Outcome(suffixes, (self._buckets - 1).bit_length() + local_bits, local_bits, ties_only))
+    def _exchange(
+        self, suffixes: Suffixes, method: TupleSort | Merge, level: int, given: list[_Sorted], ties_only: bool = False
+    ) -> _Sorted:
+        """Send a record for each suffix to its bucket, order the records there, and store the replies.
 
+        The records are made of the symbols of ``level`` and, for a merge, the ranks of its sample.
+        """
+        prefixes, outcomes, layout = self._prefixes, [each.outcome for each in given], RecordLayout(method.widths)
 
-def _saved(array: np.ndarray) -> bytes:
-    np.save(file := io.BytesIO(), array)
-    return file.getvalue()
+        def send(wanted: range, row: pa.Table, replies: pa.Table) -> pa.Table:
+            block, splitters = Block(row), Splitters(prefixes.value, suffixes.length)
+            arrays = [block.own_symbols(level)] if level < 2 else []
+            for number, outcome in enumerate(outcomes):
+                arrays.append(outcome.read(block, prefixes.value, replies.filter(pc.field("input") == number)))
+            positions, takes_part = block.layout(suffixes)
+            at = np.flatnonzero(takes_part)
+            buckets = splitters.buckets(block, positions.take(at))
+            order = splitters.sending_order(buckets)
+            order = order[slice(*np.searchsorted(buckets.take(order), [wanted.start, wanted.stop]))]
+            return packets(block.number, buckets.take(order), layout.pack(method.records(at.take(order), *arrays)))
 
+        def wave(wanted: range) -> DataFrame:
+            sent = with_replies(blocks, inputs, lambda row, replies: send(wanted, row, replies), PACKETS)
+            return reply(sent, lambda data, _: method.order(layout.unpack(data), ties_only))
 
-def _arrays_of(row: pa.RecordBatch, block: _Block, level: int) -> list[np.ndarray]:
-    """Return a level's symbols and, if they are known yet, the ranks of its sample."""
-    stored = [np.load(io.BytesIO(array.as_py())) for array in row["arrays"][0]]
-    return [block.own_symbols(level), *stored] if level < 2 else stored
+        blocks = self._blocks.drop("keys")
+        inputs = empty_frame(blocks.sparkSession, T.StructType.fromDDL(f"{PACKETS}, input int"))
+        for number, each in enumerate(given):
+            inputs = inputs.union(each.replies.withColumn("input", F.lit(number)))
+        records = (self._bytes - self._strings * (suffixes.length - 1)) * (2 / 3) ** suffixes.level
+        count = min(max(math.ceil(records * layout.size / self._wave_bytes), 1), self._buckets)
+        edges = [self._buckets * number // count for number in range(count + 1)]
+        return _Sorted((wave(range(*pair)) for pair in pairwise(edges)), suffixes, self._buckets, ties_only)
 
 
 def _pack_blocks(strings: DataFrame, blocks: int) -> DataFrame:
@@ -391,13 +186,13 @@ def _pack_blocks(strings: DataFrame, blocks: int) -> DataFrame:
     return dealt.groupBy("block").applyInArrow(pack, "block long, keys array<binary>, data binary, offsets binary")
 
 
-def _choose_splitters(blocks: DataFrame, suffixes: _Suffixes, buckets: int, total_bytes: int) -> np.ndarray:
+def _choose_splitters(blocks: DataFrame, suffixes: Suffixes, buckets: int, total_bytes: int) -> np.ndarray:
     """Sort a sample of the suffixes' prefixes in Spark, and return fewer than ``buckets`` evenly spaced ones."""
     stride = max(1, total_bytes // (buckets * _SAMPLES_PER_BUCKET))
 
-    def draw(batches):
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in (_Block(batch[row : row + 1]) for row in range(len(batch))):
+            for block in (Block(batch[row : row + 1]) for row in range(len(batch))):
                 starts = np.flatnonzero(block.layout(suffixes)[1])
                 drawn = np.random.default_rng(block.number).choice(starts, len(starts) // stride, replace=False)
                 prefixes = [block.data[start : start + suffixes.length].tobytes() for start in drawn]
