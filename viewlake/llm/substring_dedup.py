@@ -9,7 +9,6 @@ by 128-bit fingerprints of their words, and a third cuts out those that do repea
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +17,7 @@ from viewlake.llm.count_min import BlockSketch, CountMin
 from viewlake.llm.support.arrays import mix, offsets_of
 from viewlake.llm.support.frames import tuck, untuck
 from viewlake.llm.support.packets import PACKETS, Census, in_blocks, with_replies
-from viewlake.llm.support.texts import flatten, is_space, unflatten, word_bounds, word_count
+from viewlake.llm.support.texts import flatten, is_space, unflatten, word_bounds, word_count, word_hashes
 from viewlake.storage import materialize
 
 WINDOW_WORDS = 35
@@ -77,9 +76,7 @@ class _Windows:
 
         text_ends = np.repeat(self._words_before[1:], np.diff(self._words_before))
         self._first_words = np.flatnonzero(np.arange(len(text_ends)) + window <= text_ends)
-        words = unflatten(self._data[~is_space(self._data)], offsets_of(ends - self._starts)).dictionary_encode()
-        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words.dictionary.to_pylist())), np.uint64)
-        self._word_halves = [half[words.indices.to_numpy()] for half in digests.reshape(-1, 2).T]
+        self._word_halves = word_hashes(self._data, self._starts, ends)
         self.hashes = self._roll(self._word_halves[0])
 
     def suspects(self, shape: CountMin, merged: pa.Table, shards: int) -> tuple[np.ndarray, Census]:
