@@ -1,14 +1,13 @@
 """Exact token counts by a map-side lookup in two tiers.
 
-A tokenizer that splits at white space encodes each run of other characters, here called a
-pre-token, on its own. So a text's count is the sum of its pre-tokens' lengths in tokens. Most
-lengths come from a broadcast hash table of frequent pre-tokens. The others are encoded by the
-tokenizer itself, behind a cache in each worker. No pre-token is ever shuffled.
+A word-level tokenizer encodes each pre-token, a word or the punctuation after it, on its own. So a
+text's count is the sum of its pre-tokens' lengths in tokens. Most lengths come from a broadcast hash
+table of frequent pre-tokens. The others are encoded by the tokenizer itself, behind a cache in each
+worker. Pre-tokens are never shuffled: the frequent ones come from one summary of fixed size per task.
 """
 
 import json
 import os
-from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -20,18 +19,31 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from viewlake import storage
-from viewlake.llm.support.arrays import GOLDEN, mix, offsets_of
+from viewlake.llm.support.arrays import GOLDEN, mix, offsets_of, sort_rows
 from viewlake.llm.support.frames import tuck, untuck
-from viewlake.llm.support.texts import eight_bytes_at, first_bytes, flatten, is_space, map_texts, utf8, word_bounds
+from viewlake.llm.support.texts import (
+    KEY_BYTES,
+    flatten,
+    in_portions,
+    is_space,
+    map_texts,
+    utf8,
+    word_bounds,
+    word_keys,
+)
 
-# With its length, a pre-token of up to so many bytes is its own 128-bit key. The table never confuses two.
-_KEY_BYTES = 15
 _LONGEST_CACHED_BYTES = 64
-_SPLIT_PROBE = "  It's 42\tdegrees,\r\n\n résumé ́x \x0b(very)  warm. \x0c"
+_BRANCHES = 8
+_IS_STOP = np.array([byte in b".,;:!?" for byte in range(256)])
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_SPLIT_PROBE = "  It's 4.2\tdegrees,\r\n\n résumé: e.g. ́x \x0b(very)  warm?! \x0c".encode()
 
 
 class LengthTable(NamedTuple):
-    """An open-addressing hash table from pre-tokens to their lengths in tokens, at 17 bytes a slot."""
+    """An open-addressing hash table from short pre-tokens to their lengths in tokens, at 17 bytes a slot.
+
+    A key is the pre-token itself, so the table never confuses two.
+    """
 
     heads: np.ndarray
     tails: np.ndarray
@@ -42,7 +54,7 @@ class LengthTable(NamedTuple):
         size = 2 << len(pre_tokens).bit_length()
         table = cls(np.zeros(size, np.uint64), np.zeros(size, np.uint64), np.zeros(size, np.int8))
         data, offsets = flatten(pa.array(pre_tokens, pa.binary()))
-        heads, tails = _keys(data, offsets[:-1], offsets[1:])
+        heads, tails = word_keys(data, offsets[:-1], offsets[1:])
         for pre_token, head, tail, slot in zip(pre_tokens, heads, tails, table._slots(heads, tails).tolist()):
             while table.tails[slot]:
                 slot = (slot + 1) % size
@@ -51,7 +63,7 @@ class LengthTable(NamedTuple):
 
     def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Return the lengths of the pre-tokens between the bounds, and -1 for those that the table lacks."""
-        heads, tails = _keys(data, starts, ends)
+        heads, tails = word_keys(data, starts, ends)
         lengths, waiting, slots = np.full(len(heads), -1), np.arange(len(heads)), self._slots(heads, tails)
         while len(waiting):
             stored = self.tails[slots]
@@ -75,25 +87,24 @@ def count_tokens(
     tokenizer_file: str,
     limit: int = 2_048,
     table_entries: int = 100_000,
-    sample_bytes: int = 16 << 20,
     cache_entries: int = 500_000,
 ) -> DataFrame:
     """Add ``n_bytes``, ``n_tokens`` and ``over_limit``, which tells whether there are more than ``limit`` tokens.
 
     The count is that of the ``tokenizers`` library for the given JSON file, without added special
     tokens, truncation or padding. A null text counts as empty, and every row is counted on its own.
-    A tokenizer that does not drop white space is refused.
+    A tokenizer that keeps white space, or joins words with the punctuation after them, is refused.
 
-    The table holds the ``table_entries`` most frequent pre-tokens of about ``sample_bytes`` of text,
-    and each worker remembers ``cache_entries`` others. These three bound memory and change no count.
+    The table holds the ``table_entries`` pre-tokens that a first pass over all texts finds most frequent,
+    and each worker remembers ``cache_entries`` others. Both bound memory and change no count.
     """
     definition = storage.read_text(docs.sparkSession, tokenizer_file)
     if definition is None:
         raise FileNotFoundError(tokenizer_file)
     length_of = _encoder(definition)
-    if length_of(_SPLIT_PROBE.encode()) != sum(map(length_of, _SPLIT_PROBE.encode().split())):
-        raise ValueError(f"{tokenizer_file} does not encode the runs between white space on their own")
-    table = LengthTable.of(_frequent_pre_tokens(docs, table_entries, sample_bytes), length_of)
+    if _count(pa.array([_SPLIT_PROBE]), LengthTable.of([], length_of), length_of) != length_of(_SPLIT_PROBE):
+        raise ValueError(f"{tokenizer_file} does not split at white space and punctuation")
+    table = LengthTable.of(_frequent_pre_tokens(docs, table_entries), length_of)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "table": tuple(table)})
 
     def count(texts: pa.Array) -> pa.Array:
@@ -110,18 +121,17 @@ def count_tokens(
 
 def _count(texts: pa.Array, table: LengthTable, encode: Callable[[bytes], int]) -> np.ndarray:
     data, offsets = flatten(texts)
-    starts, ends = word_bounds(~is_space(data), offsets)
+    starts, ends = _pre_tokens(data, offsets)
     lengths = table.look_up(data, starts, ends)
     missed, raw = np.flatnonzero(lengths < 0), data.tobytes()
     lengths[missed] = [encode(raw[start:end]) for start, end in zip(starts[missed].tolist(), ends[missed].tolist())]
     return np.diff(offsets_of(lengths)[np.searchsorted(starts, offsets)])
 
 
-def _keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the first eight bytes of each pre-token, and the next seven with its length, which is never zero."""
-    eights, sizes = eight_bytes_at(data), np.minimum(ends - starts, _KEY_BYTES + 1)
-    rest = first_bytes(eights[starts + 8], np.minimum(sizes, _KEY_BYTES) - 8)
-    return first_bytes(eights[starts], sizes), rest | (sizes.astype(np.uint64) << 56)
+def _pre_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut only between ASCII characters, where normalization cannot matter. The tokenizer may cut further."""
+    stops = np.flatnonzero(_IS_STOP[data[1:]])
+    return word_bounds(~is_space(data), np.concatenate([offsets, stops[_IS_ALPHANUMERIC[data[stops]]] + 1]))
 
 
 def _encoder(definition: str) -> Callable[[bytes], int]:
@@ -134,20 +144,35 @@ def _cached(length_of: Callable[[bytes], int], entries: int) -> Callable[[bytes]
     return lambda text: remembered(text) if len(text) <= _LONGEST_CACHED_BYTES else length_of(text)
 
 
-def _frequent_pre_tokens(docs: DataFrame, entries: int, sample_bytes: int) -> list[bytes]:
-    """Count pre-tokens in short excerpts, task by task, and add up the counts, which the sample's size bounds."""
-    excerpt_bytes = 2_048
-    fraction = min(1.0, sample_bytes / excerpt_bytes / max(docs.count(), 1))
-    excerpts = docs.sample(fraction, seed=0).select(F.substring(utf8(), 1, excerpt_bytes).alias("excerpt"))
+def _frequent_pre_tokens(docs: DataFrame, entries: int) -> list[bytes]:
+    """Summarize each task's short pre-tokens by the most frequent ones, and merge the summaries in a tree."""
+
+    def merge(*summaries: np.ndarray) -> np.ndarray:
+        rows = np.concatenate(summaries)
+        order, bounds = sort_rows([rows[:, 0], rows[:, 1]])
+        merged = rows[order[bounds[:-1]]]
+        merged[:, 2] = np.diff(offsets_of(rows[order, 2])[bounds])
+        return merged[np.argsort(merged[:, 2])[::-1][:entries]]
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
-        for batch in batches:
-            for excerpt in batch["excerpt"].to_pylist():
-                counts.update(excerpt.split())
-        if common := [entry for entry in counts.most_common(entries) if len(entry[0]) <= _KEY_BYTES]:
-            yield pa.record_batch(list(map(list, zip(*common))), names=["pre_token", "count"])
-
-    summaries = excerpts.mapInArrow(summarize, "pre_token binary, count long").toArrow()
-    totals = summaries.group_by("pre_token", use_threads=False).aggregate([("count", "sum")])
-    return totals.sort_by([("count_sum", "descending")])["pre_token"][:entries].to_pylist()
+        summary = np.zeros((0, 3), dtype=np.uint64)
+        for texts in (batch["text"][portion] for batch in batches for portion in in_portions(batch["text"])):
+            data, offsets = flatten(texts)
+            starts, ends = _pre_tokens(data, offsets)
+            keys = np.stack([*word_keys(data, starts, ends), np.ones(len(starts), dtype=np.uint64)], axis=1)
+            summary = merge(summary, keys[ends - starts <= KEY_BYTES])
+        yield pa.record_batch({"summary": [summary.tobytes()]})
+
+    def merge_branch(rows: pa.Table) -> pa.Table:
+        summary = merge(flatten(rows["summary"])[0].view(np.uint64).reshape(-1, 3))
+        return pa.table({"summary": [summary.tobytes()], "part": rows["part"][:1]})
+
+    per_task = docs.select(utf8().alias("text")).mapInArrow(summarize, "summary binary")
+    with storage.Snapshot(per_task.withColumn("part", F.spark_partition_id())) as summaries:
+        (last_part,) = summaries.agg(F.max("part")).first()
+        while last_part:
+            branches = summaries.withColumn("part", F.floor(F.col("part") / _BRANCHES)).groupBy("part")
+            summaries = branches.applyInArrow(merge_branch, "summary binary, part long")
+            last_part //= _BRANCHES
+        rows = flatten(summaries.toArrow()["summary"])[0].reshape(-1, 24)
+    return [row[: row[KEY_BYTES]].tobytes() for row in rows]
