@@ -21,7 +21,7 @@ from viewlake.operators.joins import balanced_join
 from viewlake.storage import Snapshot, materialize
 
 _RANK_BITS = 48
-_HISTOGRAM_BITS = 16
+_HISTOGRAM_BITS = 12
 
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
