@@ -44,6 +44,7 @@ _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)]
 _ENDS_SENTENCE = np.array([chr(byte) in ".!?" for byte in range(256)])
 _USES_PER_DOCUMENT = 3
 _LEAST_EVIDENCE = 10.0
+_EVIDENCE_PER_TOXIC_DOCUMENT = 0.2
 _PRIOR_BIAS = -6.5
 _PRIOR_WEIGHT = 4.0
 _SIEVE_BITS = 20
@@ -105,11 +106,11 @@ def train_toxicity_model(
         chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         examples = Snapshot(chosen.groupBy("doc_id", "label").agg(F.min(utf8(_valid_text())).alias("text")))
     with examples as bags:
-        features, purities = _screen_features(bags, max_features)
+        features, trust = _screen_features(bags, max_features)
         if not len(features):
             return ToxicityModel(features, np.zeros(0), -np.inf)
         kinds = _sentence_kinds(bags, features)
-    weights, bias = _fit_noisy_or(kinds, _PRIOR_WEIGHT * purities**2, shrinkage, steps)
+    weights, bias = _fit_noisy_or(kinds, _PRIOR_WEIGHT * trust, shrinkage, steps)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -184,9 +185,10 @@ def _split(texts: pa.Array) -> _Sentences:
 
 
 def _screen_features(bags: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the features that lean most clearly to toxic documents, sorted, and the share of their uses that do.
+    """Return the features that lean most clearly to toxic documents, sorted, and a trust in each from 0 to 1.
 
     The evidence is a log-likelihood ratio against the chance that a feature is as common in both classes.
+    Full trust takes evidence from a good part of the toxic documents, not just from the copies of one.
     """
 
     def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,17 +212,18 @@ def _screen_features(bags: DataFrame, max_features: int) -> tuple[np.ndarray, np
         return F.when(count > 0, count * F.log(count / total / expected_share)).otherwise(0)
 
     evidence = F.when(toxic * n_clean >= 2 * clean * n_toxic, surprise(toxic, prior) + surprise(clean, 1 - prior))
+    trust = (toxic / (total + 2)) ** 2 * F.least(evidence / (_EVIDENCE_PER_TOXIC_DOCUMENT * n_toxic), F.lit(1))
     best = (
         bags.mapInArrow(count_uses, "feature long, toxic long, total long")
         .groupBy("feature")
-        .agg(evidence.alias("evidence"), (toxic / (total + 2)).alias("purity"))
+        .agg(evidence.alias("evidence"), trust.alias("trust"))
         .where(F.col("evidence") > min(_LEAST_EVIDENCE, -n_toxic * np.log(prior) / 4))
         .orderBy(F.desc("evidence"), "feature")
         .limit(max_features)
         .toArrow()
     )
     features = best["feature"].to_numpy().view(np.uint64)
-    return np.sort(features), best["purity"].to_numpy()[np.argsort(features)]
+    return np.sort(features), best["trust"].to_numpy()[np.argsort(features)]
 
 
 def _sentence_kinds(bags: DataFrame, known: np.ndarray) -> pa.Table:
