@@ -164,7 +164,7 @@ class _Verifier:
         def shingle_set(row: int) -> frozenset[int]:
             return frozenset(map(numbers.__getitem__, _shingles(texts[row].lower().split(), self._minhash)))
 
-        def root(component: int | None) -> int | None:
+        def root(component: int) -> int:
             while component in merged_into:
                 component = merged_into[component]
             return component
@@ -172,7 +172,7 @@ class _Verifier:
         for one, other in zip(ones.tolist(), (others + len(left)).tolist()):
             first, second = root(components[one]), root(components[other])
             if first != second and self._are_similar(shingle_set(one), shingle_set(other)):
-                merged_into[first] = second
+                merged_into[second] = first
                 links.append((nodes[one], nodes[other]))
         return np.array(links)
 
