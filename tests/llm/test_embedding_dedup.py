@@ -5,6 +5,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from tests.builders import frame
 from tests.compare import bag, bag_of, rows_of
@@ -31,10 +32,14 @@ def test_the_fast_transform_is_the_hadamard_matrix():
     assert np.array_equal(hadamard(np.eye(16)), reduce(np.kron, [np.array([[1, 1], [1, -1]])] * 4))
 
 
-def test_probing_finds_nearly_all_pairs_at_the_threshold_and_few_unrelated_ones():
-    assert all(recall(CrossPolytope(), 0.95, dimensions) > 0.99 for dimensions in (3, 64, 200))
-    assert recall(CrossPolytope(probes=1), 0.95, 64) < 0.95
-    assert recall(CrossPolytope(), 0.0, 64) < 0.002
+@pytest.mark.parametrize(("vectors", "dimensions"), [(10, 3), (10**4, 64), (10**9, 64), (10**4, 200)])
+def test_nearly_all_pairs_at_the_threshold_are_found_at_any_size(vectors, dimensions):
+    assert recall(CrossPolytope.tuned(vectors, dimensions, 0.95, 0.999), 0.95, dimensions) > 0.99
+
+
+def test_probing_raises_the_recall_and_meets_few_unrelated_vectors():
+    assert recall(CrossPolytope(10, 3, probes=1), 0.95, 64) < 0.95 < 0.99 < recall(CrossPolytope(10, 3), 0.95, 64)
+    assert recall(CrossPolytope(10, 3), 0.0, 64) < 0.002
 
 
 def test_groups_chains_and_pairs_around_the_threshold(spark):

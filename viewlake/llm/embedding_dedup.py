@@ -1,6 +1,6 @@
 """Near-duplicate embeddings by cross-polytope hashing (Andoni et al., 2015).
 
-A vector is rotated by three rounds of random signs and a fast Hadamard transform, and hashed to its
+A vector is rotated three times by random signs and a fast Hadamard transform, and hashed to its
 nearest signed axis. Several such hashes name a bucket, in each of several tables. A vector lives in
 its own bucket and also probes the likeliest others, which saves most of the tables that the same
 recall would otherwise need. Every candidate pair is verified by its cosine in double precision.
@@ -9,6 +9,7 @@ Identical vectors are hashed once. A crowded bucket is compared in tiles, which
 counts and a spanning forest, so the pairs of a large group are never listed.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,7 @@ from viewlake.storage import Snapshot, materialize
 
 _TILE_VECTORS = 1_000
 _LEAST_DIMENSIONS = 64
+_BUCKETS_PER_VECTOR = 500
 _COMPONENTS_AT_ONCE = 16_384
 
 
@@ -31,13 +33,26 @@ _COMPONENTS_AT_ONCE = 16_384
 class CrossPolytope:
     """The hash family. More ``polytopes`` make buckets emptier; more ``tables`` and ``probes`` raise the recall."""
 
-    tables: int = 10
-    polytopes: int = 3
+    tables: int
+    polytopes: int
     probes: int = 8
     seed: int = 0
 
+    @classmethod
+    def tuned(cls, vectors: int, dimensions: int, threshold: float, recall: float) -> "CrossPolytope":
+        """Choose enough polytopes that probes seldom meet an unrelated vector, and enough tables for the recall.
+
+        One table's chance of finding a pair at the threshold has no closed form. It is measured on
+        random pairs, which is what the rotations make of any pair.
+        """
+        polytopes = max(2, math.ceil(math.log(_BUCKETS_PER_VECTOR * max(vectors, 1), 2 * _padded(dimensions))))
+        axes = np.linalg.qr(np.random.default_rng(0).normal(size=(2_000, _padded(dimensions), 2))).Q
+        ones, others = (cls(1, polytopes).codes(axes @ [cosine, math.sqrt(1 - cosine**2)]) for cosine in (1, threshold))
+        found = ((ones == others[..., :1]).any(axis=-1).sum() + 1) / (len(axes) + 2)
+        return cls(math.ceil(math.log(1 - recall, 1 - found)), polytopes)
+
     def codes(self, vectors: np.ndarray) -> np.ndarray:
-        """Return 32-bit bucket codes by vector, table and probe. The first probe is the vector's own bucket."""
+        """Return 48-bit bucket codes by vector, table and probe. The first probe is the vector's own bucket."""
         count, dimensions = vectors.shape
         rotated = self._rotate(vectors)
         axes = np.argsort(-np.abs(rotated), axis=-1)[..., : self.probes]
@@ -53,11 +68,11 @@ class CrossPolytope:
             costs = (costs[..., None] + lag[..., None, :]).reshape(shape)
             cheapest = np.argsort(costs, axis=-1, kind="stable")[..., : self.probes]
             codes, costs = np.take_along_axis(codes, cheapest, -1), np.take_along_axis(costs, cheapest, -1)
-        return mix(codes).astype(np.int32).transpose(1, 0, 2)
+        return (mix(codes) >> 16).view(np.int64).transpose(1, 0, 2)
 
     def _rotate(self, vectors: np.ndarray) -> np.ndarray:
         """Return pseudo-random rotations by polytope, table, vector and axis, scaled by a common factor."""
-        size = max(_LEAST_DIMENSIONS, 1 << (vectors.shape[1] - 1).bit_length())
+        size = _padded(vectors.shape[1])
         rotated = np.zeros((size, 1, 1, len(vectors)), dtype=np.float32)
         rotated[: vectors.shape[1], 0, 0] = vectors.T
         shape = (3, size, self.polytopes, self.tables, 1)
@@ -75,14 +90,13 @@ def hadamard(values: np.ndarray) -> np.ndarray:
     return result
 
 
-def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.95, family: CrossPolytope = CrossPolytope()
-) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.999) -> DataFrame:
     """Return ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row, and no other column.
 
-    Pairs that are found with a cosine of ``threshold`` or more are linked, and none below it. The
-    default family finds over 99% of the pairs right at 0.95. ``n_links`` counts a vector's direct
-    links, ``component_id`` is the smallest id that links lead to, and that vector is ``kept``.
+    Pairs that are found with a cosine of ``threshold`` or more are linked, and none below it. At any
+    size, a pair right at the threshold is found with a chance of about ``recall``, and closer ones more
+    surely. ``n_links`` counts a vector's direct links, ``component_id`` is the smallest id that links
+    lead to, and that vector is ``kept``.
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with
     nothing, and so are vectors of different lengths. A row with a null id has no links and a null
@@ -91,13 +105,15 @@ def near_duplicate_vectors(
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
+    count, dimensions = usable.agg(F.count("*"), F.median(F.size("embedding"))).first()
+    family = CrossPolytope.tuned(count, int(dimensions or 1), threshold, recall)
     usable = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     classes = usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
 
     def hash_vectors(embeddings: pa.Array) -> pa.Array:
         return _hash(embeddings, family)
 
-    with Snapshot(classes.withColumn("codes", F.arrow_udf(hash_vectors, "array<int>")("embedding"))) as distinct:
+    with Snapshot(classes.withColumn("codes", F.arrow_udf(hash_vectors, "array<long>")("embedding"))) as distinct:
         cells = balanced_join(in_cells(_bucket_sides(distinct, family), F.lit(1), _TILE_VECTORS), distinct, ["node"])
         compared = map_cells(cells, lambda *sides: _compare(*sides, threshold, family), "node", "links", "root")
         with Snapshot(compared) as found:
@@ -112,12 +128,16 @@ def near_duplicate_vectors(
             return materialize(groups).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _padded(dimensions: int) -> int:
+    return max(_LEAST_DIMENSIONS, 1 << (dimensions - 1).bit_length())
+
+
 def _bucket_sides(vectors: DataFrame, family: CrossPolytope) -> DataFrame:
     """Put each vector on the left of the buckets that it probes, and on the right of its own."""
     probes = vectors.select("node", F.posexplode("codes").alias("place", "code"))
     table, is_own = F.floor(F.col("place") / family.probes), F.col("place") % family.probes == 0
     sides = F.explode(F.when(is_own, F.lit([True, False])).otherwise(F.lit([True])))
-    bucket = F.col("code").cast("long") * family.tables + table
+    bucket = F.col("code") * family.tables + table
     return probes.select(bucket.alias("bucket"), sides.alias("on_left"), "node")
 
 
@@ -130,7 +150,7 @@ def _unit_rows(embeddings: pa.Array) -> np.ndarray:
 
 def _hash(embeddings: pa.Array, family: CrossPolytope) -> pa.Array:
     lengths = np.diff(embeddings.offsets)
-    codes = np.empty((len(lengths), family.tables, family.probes), dtype=np.int32)
+    codes = np.empty((len(lengths), family.tables, family.probes), dtype=np.int64)
     for length in np.unique(lengths):
         alike = np.flatnonzero(lengths == length)
         for rows in np.array_split(alike, min(len(alike), -(-len(alike) * length // _COMPONENTS_AT_ONCE))):
