@@ -54,6 +54,7 @@ def test_repeats_are_exact_to_the_byte_on_odd_rows(spark):
         *[f"{mark}{too_short[:199]}{mark}" for mark in "<>"],
         *[halves[:150], halves[150:300], halves[:300]],
         *["x" * 200, "y" * 201, "ab" * 40_000, "é" * 101, "xyz" * 67 + "xy"],
+        *["\x00" * count for count in (100, 150, 199, 200)],
         *[f"{prose(n % 9, n)}{hot}{prose(n % 7, -n)}" for n in range(10, 200)],
         f"{prose(50, 5)} {prose(30_000, 6)} {prose(50, 5)}",
         *ODD_TEXTS,

@@ -1,7 +1,6 @@
 """What one task does in the distributed suffix sort: route a block's suffixes, or order a bucket's records."""
 
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -43,11 +42,8 @@ class Block:
         self.number = row["block"][0].as_py()
         self.data = flatten(row["data"])[0]
         self.offsets = flatten(row["offsets"])[0].view(np.int64)
-
-    @cached_property
-    def heads(self) -> np.ndarray:
-        """The first eight bytes of each suffix, as numbers in the same order."""
-        return eight_bytes_at(self.data, ">u8")[: len(self.data)].astype(np.uint64)
+        # The first eight bytes of each suffix, as numbers in the same order.
+        self.heads = eight_bytes_at(self.data, ">u8")[: len(self.data)].astype(np.uint64)
 
     def layout(self, suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
         """Return the byte position of each symbol of a level's string, and whether its suffix takes part."""
@@ -70,7 +66,10 @@ class Splitters:
 
     def __init__(self, prefixes: np.ndarray, length: int):
         self._length, self._keys = length, prefixes.astype(f"S{length}")
-        self._heads = self._keys.astype("S8").view(">u8").astype(np.uint64)
+        heads = self._keys.astype("S8").view(">u8").astype(np.uint64)
+        self._before_cell = offsets_of(np.bincount((heads >> 48).view(np.int64), minlength=1 << 16))
+        self._steps = int(np.diff(self._before_cell).max()).bit_length()
+        self._heads = np.append(heads, np.full(1 << self._steps, 2**64 - 1, dtype=np.uint64))
         self.all_tie = np.zeros(len(prefixes) + 1, dtype=bool)
         self.all_tie[1:-1] = self._keys[1:] == self._keys[:-1]
 
@@ -78,8 +77,11 @@ class Splitters:
         """Count the smaller splitters. Eight bytes settle that for most suffixes."""
         heads = block.heads.take(positions)
         heads &= 2**64 - 256 ** max(0, 8 - self._length)
-        buckets = _count_smaller(self._heads, heads)
-        close = np.flatnonzero(np.append(self._heads, np.uint64(0)).take(buckets) == heads)
+        # A binary search within the cell of the first two bytes, without the branches of ``searchsorted``.
+        buckets = self._before_cell.take((heads >> 48).view(np.int64))
+        for step in (1 << bit for bit in reversed(range(self._steps))):
+            buckets += (self._heads[step - 1 :].take(buckets) < heads) * np.int32(step)
+        close = np.flatnonzero(self._heads.take(buckets) == heads)
         if len(close):
             windows = np.lib.stride_tricks.sliding_window_view(block.data, self._length)
             keys = windows[positions[close]].view(self._keys.dtype).ravel()
@@ -163,14 +165,3 @@ class Merge:
                 of_the_other_class = np.where(of_one_class, smaller - of_that_class, of_that_class)
                 results[rows] += (smaller + of_the_other_class).astype(np.uint32)
         return results if ties_only else results // 2
-
-
-def _count_smaller(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Do what ``searchsorted`` does without its mispredicted branches, starting from a table of the top 16 bits."""
-    starts = offsets_of(np.bincount((ordered >> 48).view(np.int64), minlength=1 << 16))
-    steps = int(np.diff(starts).max()).bit_length()
-    padded = np.append(ordered, np.full(1 << steps, 2**64 - 1, dtype=np.uint64))
-    counts = starts.take((values >> 48).view(np.int64))
-    for step in (1 << bit for bit in reversed(range(steps))):
-        counts += (padded[step - 1 :].take(counts) < values) * np.int32(step)
-    return counts

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from viewlake.llm.support.arrays import GOLDEN, mix, offsets_of, opens_run, ranges
 from viewlake.llm.support.packets import PACKETS, Census, in_blocks, with_replies
-from viewlake.llm.support.texts import eight_bytes_at, first_bytes, flatten, has_room, word_bounds
+from viewlake.llm.support.texts import eight_bytes_at, first_bytes, flatten, has_room, map_texts, word_bounds
+from viewlake.operators.joins import balanced_join
 
 _SUBSTRINGS_PER_WINDOW = 32
 _MINIMIZERS_PER_PASSAGE = 32
@@ -30,15 +31,14 @@ def candidate_passages(docs: DataFrame, length: int, block_bytes: int = 2 << 20)
     """
     (total_bytes,) = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     blocks = in_blocks(docs, total_bytes, block_bytes)
-    choices = min(_SUBSTRINGS_PER_WINDOW, (length + 1) // 2)
-    shards = Census.shards_for(2 * total_bytes / choices)
+    shards = Census.shards_for(2 * total_bytes / _choices(length))
 
     def announce(block: pa.Table) -> pa.Table:
-        return _Minimizers(block, length, choices, shards).census.packets(block["block"][0].as_py())
+        return _Minimizers(block["text"], length).census(shards).packets(block["block"][0].as_py())
 
     def extract(block: pa.Table, replies: pa.Table) -> pa.Table:
-        minimizers = _Minimizers(block, length, choices, shards)
-        starts, ends = minimizers.candidate_runs(replies)
+        minimizers = _Minimizers(block["text"], length)
+        starts, ends = minimizers.candidate_runs(minimizers.census(shards).repeated(replies))
         owners, raw = np.searchsorted(minimizers.offsets, starts, "right") - 1, minimizers.data.tobytes()
         passages = [raw[start : end + length - 1] for start, end in zip(starts.tolist(), ends.tolist())]
         found = {"start": starts - minimizers.offsets[owners], "data": pa.array(passages, pa.binary())}
@@ -48,24 +48,45 @@ def candidate_passages(docs: DataFrame, length: int, block_bytes: int = 2 << 20)
     return with_replies(blocks, replies, extract, "doc_id long, text_hash long, start long, data binary")
 
 
+def passages_to_sort(passages: DataFrame, length: int) -> DataFrame:
+    """Keep the distinct passages that have a ``count`` of 1, and the others that could share a window with those.
+
+    The rest are repeated as a whole, and could tell nothing about any passage that is still in doubt.
+    """
+    text = F.col("data").cast("string")
+    minimizers = map_texts(lambda texts: _Minimizers(texts, length).by_text(), "array<long>", text)
+    single, copied = passages.where(F.col("count") == 1), passages.where(F.col("count") > 1)
+    wanted = single.select(F.explode(minimizers).alias("minimizer")).distinct()
+    rivals = balanced_join(copied.select("key", F.explode(minimizers).alias("minimizer")), wanted, ["minimizer"])
+    return single.unionByName(copied.join(rivals.select("key").distinct(), "key"))
+
+
 class _Minimizers:
-    """The least substring hash of each window of a block, and a census of the substrings that have those hashes."""
+    """The least substring hash of each window of some texts, and the substrings that have those hashes."""
 
-    def __init__(self, block: pa.Table, length: int, choices: int, shards: int):
-        self.data, self.offsets = flatten(block["text"])
-        self._choices = choices
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, length: int):
+        self.data, self.offsets = flatten(texts)
+        self._choices = choices = _choices(length)
         hashes = _substring_hashes(self.data, length - choices + 1)
         self._hashes = (hashes >> 32).astype(np.uint32)
 
         self._is_window = has_room(self.offsets, length)
         self._minima = _sliding(np.minimum, self._hashes, choices) * self._is_window
         # All ties count, or a text that repeats itself with a short period would seem to have one minimizer.
-        self._places = np.flatnonzero(_sliding(np.maximum, self._minima, choices, backward=True) == self._hashes)
-        self.census = Census(mix(hashes[self._places]).view(np.uint32).reshape(-1, 2).T, shards)
+        is_least = _sliding(np.maximum, self._minima, choices, backward=True) == self._hashes
+        # A substring that runs into the next text would make the census depend on the order of the rows.
+        self._places = np.flatnonzero(is_least & has_room(self.offsets, length - choices + 1))
+        self._names = mix(hashes[self._places])
 
-    def candidate_runs(self, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def census(self, shards: int) -> Census:
+        return Census(self._names.view(np.uint32).reshape(-1, 2).T, shards)
+
+    def by_text(self) -> pa.Array:
+        return pa.ListArray.from_arrays(np.searchsorted(self._places, self.offsets), self._names.view(np.int64))
+
+    def candidate_runs(self, is_repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return bounded runs of the windows whose minimizer occurs more than once."""
-        repeated = self._places[self.census.repeated(replies)]
+        repeated = self._places[is_repeated]
         hashes = np.full_like(self._hashes, _NO_HASH)
         hashes[repeated] = self._hashes[repeated]
         is_candidate = self._is_window & (_sliding(np.minimum, hashes, self._choices) == self._minima)
@@ -77,6 +98,10 @@ class _Minimizers:
         return starts, np.minimum(starts + _MOST_WINDOWS_PER_PASSAGE, np.repeat(ends, parts))
 
 
+def _choices(length: int) -> int:
+    return min(_SUBSTRINGS_PER_WINDOW, (length + 1) // 2)
+
+
 def _doubling_steps(covered: int, wanted: int) -> list[int]:
     """Return the shifts by which ranges of ``covered`` items, joined in pairs, grow to ``wanted`` items."""
     steps = []

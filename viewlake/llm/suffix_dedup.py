@@ -3,16 +3,17 @@
 In suffix order, strings with the same beginning are neighbours. So a string of 200 bytes repeats
 exactly if its suffix ties with a neighbour on that many bytes (see ``suffix_sort``).
 
-Sorting takes dozens of bytes per suffix, so two lossless steps shrink its input. Text that cannot
-hold a repeat is left out (see ``repeat_candidates``). And equal passages enter once, with their
-number of copies, as their suffixes would only be each other's neighbours.
+Sorting takes dozens of bytes per suffix, so its input is first reduced without loss (see
+``repeat_candidates``). Text that cannot hold a repeat is left out, and the rest is cut into passages.
+The copies of a passage would only be each other's neighbours. They are counted instead, and one of
+them is sorted if it could be the neighbour of a passage that has no copy.
 """
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlake.llm.repeat_candidates import candidate_passages
+from viewlake.llm.repeat_candidates import candidate_passages, passages_to_sort
 from viewlake.llm.suffix_sort import SuffixSorter
 from viewlake.llm.support.frames import tuck, untuck
 from viewlake.llm.support.texts import utf8
@@ -60,8 +61,8 @@ def _repeat_starts(texts: DataFrame, length: int, sort_options: dict[str, float]
     key, windows = F.unhex(F.sha2("data", 256)), F.octet_length("data") - length + 1
     with Snapshot(candidate_passages(texts, length).withColumn("key", key)) as passages:
         places = Snapshot(passages.select(*_TEXT_ID, F.col("start").alias("origin"), "key", windows.alias("windows")))
-        distinct = Snapshot(passages.select("key", "data").distinct())
-    with distinct as strings:
+        distinct = Snapshot(passages.groupBy("key", "data").count())
+    with distinct, Snapshot(passages_to_sort(distinct.rows, length)) as strings:
         sorter = SuffixSorter(strings, length, **sort_options)
     with places, sorter, sorter.ties() as ties:
         copied = places.rows.groupBy("key", "windows").count().where(F.col("count") > 1)

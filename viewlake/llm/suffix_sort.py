@@ -23,6 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,9 +48,9 @@ class _Outcome(NamedTuple):
     local_bits: int
     ties_only: bool
 
-    def read(self, block: Block, prefixes: np.ndarray, replies: pa.Table) -> np.ndarray:
+    def read(self, block: Block, prefixes: Broadcast, replies: pa.Table) -> np.ndarray:
         """Return the rank, or the mark of a tie, at each symbol of the level's string."""
-        splitters = Splitters(prefixes, self.suffixes.length)
+        splitters = _splitters(prefixes, self.suffixes)
         positions, takes_part = block.layout(self.suffixes)
         buckets = splitters.buckets(block, positions[takes_part])
         dtype = bool if self.ties_only else np.min_scalar_type(2**self.bits - 1)
@@ -88,7 +89,7 @@ class SuffixSorter(ExitStack):
         self._all, self._wave_bytes = Suffixes(0, depth), wave_ratio * self._bytes
         self._blocks = self.enter_context(Snapshot(_pack_blocks(strings, blocks)))
         prefixes = _choose_splitters(self._blocks, self._all, min(blocks, _MOST_BUCKETS), self._bytes)
-        self._prefixes = strings.sparkSession.sparkContext.broadcast(prefixes)
+        self._prefixes = strings.sparkSession.sparkContext.broadcast({"prefixes": prefixes})
         self._buckets = len(prefixes) + 1
 
     def ranks(self) -> Snapshot:
@@ -122,7 +123,7 @@ class SuffixSorter(ExitStack):
             def finish(row: pa.Table, replies: pa.Table) -> pa.Table:
                 block = Block(row)
                 positions, takes_part = block.layout(outcome.suffixes)
-                values = outcome.read(block, prefixes.value, replies)
+                values = outcome.read(block, prefixes, replies)
                 return describe(block, row["keys"][0].values, positions[takes_part], values[takes_part])
 
             return Snapshot(with_replies(self._blocks, result.replies, finish, schema))
@@ -150,10 +151,10 @@ class SuffixSorter(ExitStack):
         prefixes, outcomes, layout = self._prefixes, [each.outcome for each in given], RecordLayout(method.widths)
 
         def send(wanted: range, row: pa.Table, replies: pa.Table) -> pa.Table:
-            block, splitters = Block(row), Splitters(prefixes.value, suffixes.length)
+            block, splitters = Block(row), _splitters(prefixes, suffixes)
             arrays = [block.own_symbols(level)] if level < 2 else []
             for number, outcome in enumerate(outcomes):
-                arrays.append(outcome.read(block, prefixes.value, replies.filter(pc.field("input") == number)))
+                arrays.append(outcome.read(block, prefixes, replies.filter(pc.field("input") == number)))
             positions, takes_part = block.layout(suffixes)
             at = np.flatnonzero(takes_part)
             buckets = splitters.buckets(block, positions.take(at))
@@ -175,6 +176,14 @@ class SuffixSorter(ExitStack):
         return _Sorted((wave(range(*pair)) for pair in pairwise(edges)), suffixes, self._buckets, ties_only)
 
 
+def _splitters(prefixes: Broadcast, suffixes: Suffixes) -> Splitters:
+    """Prepare the splitters for a key length once in each worker, and keep them with its copy of the broadcast."""
+    known = prefixes.value
+    if suffixes.length not in known:
+        known[suffixes.length] = Splitters(known["prefixes"], suffixes.length)
+    return known[suffixes.length]
+
+
 def _pack_blocks(strings: DataFrame, blocks: int) -> DataFrame:
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("key")
