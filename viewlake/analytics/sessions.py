@@ -15,18 +15,24 @@ def viewing_sessions(app_events: DataFrame, gap_seconds: int = SESSION_GAP_SECON
     events = timed_user_events(app_events).select(
         "user_id", F.unix_micros("time").alias("tick"), "event_id", "title_id", tidy(F.col("event_type")).alias("type")
     )
+    session = ["user_id", "session_tick", "session_end_tick"]
+    is_play, is_title = F.col("type") == "play", F.col("is_title")
+    # Two distinct counts would copy every event. Here only plays get a second row, for their title.
     return (
         with_sessions(events, ["user_id"], "tick", gap_seconds * MICROS_PER_SECOND)
+        .withColumn("is_title", F.explode(F.when(is_play, F.lit([False, True])).otherwise(F.lit([False]))))
+        .groupBy(*session, is_title, F.when(is_title, F.col("title_id")).otherwise(F.col("event_id")).alias("id"))
+        .agg(F.bool_or(is_play).alias("is_play"), F.bool_or(F.col("type") == "complete").alias("is_complete"))
         .groupBy(
             "user_id",
             F.timestamp_micros("session_tick").alias("session_start"),
             F.timestamp_micros("session_end_tick").alias("session_end"),
         )
         .agg(
-            F.count_distinct("event_id").alias("events"),
-            F.expr("count(DISTINCT event_id) FILTER (WHERE type = 'play')").alias("plays"),
-            F.expr("count(DISTINCT event_id) FILTER (WHERE type = 'complete')").alias("completes"),
-            F.expr("count(DISTINCT title_id) FILTER (WHERE type = 'play')").alias("titles"),
+            F.count(F.when(~is_title, F.col("id"))).alias("events"),
+            F.count(F.when(~is_title & F.col("is_play"), F.col("id"))).alias("plays"),
+            F.count(F.when(F.col("is_complete"), F.col("id"))).alias("completes"),
+            F.count(F.when(is_title, F.col("id"))).alias("titles"),
         )
     )
 
