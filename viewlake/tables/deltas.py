@@ -39,9 +39,8 @@ class DeltaTable:
         store, columns = self.store.qualified_name, ", ".join(map(quote_name, schema.names))
         updated = f"(SELECT DISTINCT {', '.join(self.keys)} FROM {store} WHERE load_id IS NOT NULL) AS updated"
         same_key = " AND ".join(f"stored.{key} <=> updated.{key}" for key in self.keys)
-        untouched, touched = (
-            f"(SELECT {columns} FROM {store} AS stored {kind} JOIN {updated} ON {same_key})" for kind in ("ANTI", "SEMI")
-        )
+        untouched = f"(SELECT {columns} FROM {store} AS stored ANTI JOIN {updated} ON {same_key})"
+        touched = f"(SELECT {columns} FROM {store} AS stored SEMI JOIN {updated} ON {same_key})"
         self.view.create_view(f"{untouched} UNION ALL SELECT {columns} FROM ({self.combine.format(rows=touched)})")
 
     def update(self, fresh: DataFrame, change: Change, merge_share: float = MERGE_SHARE) -> None:
