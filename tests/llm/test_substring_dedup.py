@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.llm.brute_force import repeated_spans, without, words_of
@@ -76,6 +77,13 @@ def test_the_rest_of_a_text_keeps_its_white_space_and_null_stays_null(spark):
     assert rows_of(cleaned.orderBy("doc_id"), "text") == [(" a\tb  c\n",), ("",), (None,), (" \n",)]
 
 
+def test_columns_of_other_types_pass_through(spark):
+    values = ["timestamp_seconds(5)", "map('at', array(timestamp_seconds(6)))", "1.50", "NULL", "parse_json('[1]')"]
+    docs = documents(spark, ["a b"]).selectExpr("*", *[f"{value} AS extra_{n}" for n, value in enumerate(values)])
+    as_text = [F.col(name).cast("string") for name in docs.columns]
+    assert rows_of(remove_repeated_windows(docs), *as_text) == rows_of(docs, *as_text)
+
+
 def test_tables_without_rows_or_words(spark):
     assert rows_of(remove_repeated_windows(documents(spark, []))) == []
     assert_as_brute_force(spark, [(1, None)])

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from viewlake.llm.count_min import BlockSketch, CountMin
 from viewlake.llm.support.arrays import mix, offsets_of
@@ -44,6 +45,7 @@ def remove_repeated_windows(
     shards = Census.shards_for(total_windows or 0)
     rows = tuck(docs, "doc_id", "text", without="text")
     blocks = in_blocks(rows, total_bytes or 0, block_bytes).select("block", "row", "text")
+    row_type = to_arrow_type(blocks.schema["row"].dataType)
 
     def sketch(block: pa.Table) -> pa.Table:
         return BlockSketch(shape, _Windows(block, window).hashes).packets(block["block"][0].as_py())
@@ -55,7 +57,9 @@ def remove_repeated_windows(
     def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
         windows, is_exact = _Windows(block, window), pc.field("is_exact")
         suspects, census = windows.suspects(shape, replies.filter(~is_exact), shards)
-        return pa.table({"row": block["row"], **windows.cut(suspects[census.repeated(replies.filter(is_exact))])})
+        repeated = suspects[census.repeated(replies.filter(is_exact))]
+        # Timestamps arrive labelled with the session's time zone, but must go back labelled as UTC.
+        return pa.table({"row": block["row"].cast(row_type), **windows.cut(repeated)})
 
     merged = materialize(shape.merge(blocks.groupBy("block").applyInArrow(sketch, PACKETS)))
     verdicts = Census.reply(with_replies(blocks, merged, nominate, PACKETS))
