@@ -3,11 +3,16 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
 last return the columns that they were given; ``sf_dir`` is the folder of tables. Every stage accepts
 nulls, repeated rows and an empty table, with the results that its operator states.
+
+From the command line: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewlake import build_session
 from viewlake.llm import minhash_dedup, mixing, packing, queries, substring_dedup, toxicity
 from viewlake.llm.support.frames import tuck
 from viewlake.storage import Snapshot
@@ -61,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.rows, written
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
