@@ -46,7 +46,7 @@ def rows_moved(spark: SparkSession) -> Iterator[dict[str, int]]:
 
 
 _COPY = app("2026-01-27T00:00:01.000000+00:00", event_id="7", user_id="7", event_type="search", partition_key="user_7")
-_NEW = _COPY | {"event_id": "new"}
+_NEW = _COPY | {"event_id": "new", "event_timestamp": "2026-01-27T23:59"}
 
 # The source, the table with the files, the late rows, and a query with what it should then return for user 7.
 _CASES = {

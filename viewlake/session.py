@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, microsecond timestamps carry statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The embedded metastore cannot filter on numeric partition columns, such as the ingest hour.
+    "spark.sql.hive.metastorePartitionPruningFallbackOnException": "true",
     # Noting the Python line behind every column costs several JVM calls each, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -64,7 +64,8 @@ def _append_unseen(
         with Snapshot(first_copies(batch)) as fresh:
             first_day, last_day = (epoch_date(F.col("tick") + shift) for shift in (-margin, margin))
             reached = fresh.select("tick", F.explode_outer(F.sequence(first_day, last_day)).alias(day))
-            seen = rows_around(table, reached, day, margin).select("digest").join(fresh, "digest", "left_semi")
+            nearby = rows_around(table, reached, day, margin, SECONDS_PER_HOUR)
+            seen = nearby.select("digest").join(fresh, "digest", "left_semi")
             write_table(fresh.join(seen, "digest", "left_anti"), table, [day], "append", layout=ordered_by("tick"))
 
     return for_each_batch(lake, events, table, append, interval)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlake.events.enrich import has_type, timed_user_events
-from viewlake.functions.time import MICROS_PER_SECOND, utc_date
+from viewlake.functions.time import MICROS_PER_SECOND, SECONDS_PER_HOUR, utc_date
 from viewlake.lake import Lake
 from viewlake.operators.sequences import with_first_after
 from viewlake.operators.sessions import cell_of
@@ -59,9 +59,9 @@ def start_search_to_play(
     def rematch(batch: DataFrame, change: Change) -> None:
         with Snapshot(batch.distinct()) as fresh:
             near = fresh.select("user_id", F.explode(F.array(cell - horizon, cell, cell + horizon)).alias("cell"))
-            stored = rows_around(steps, fresh, "search_date", horizon).withColumn("cell", cell)
-            context = stored.join(near.distinct(), ["user_id", "cell"], "left_semi").drop("cell")
-            matches.update(_matched(context.unionByName(fresh), horizon), change, merge_share)
+            stored = rows_around(steps, fresh, "search_date", horizon, SECONDS_PER_HOUR * MICROS_PER_SECOND)
+            context = stored.withColumn("cell", cell).join(near.distinct(), ["user_id", "cell"], "left_semi")
+            matches.update(_matched(context.drop("cell").unionByName(fresh), horizon), change, merge_share)
             write_table(fresh, steps, _BY_SEARCH_DATE, mode="append", layout=ordered_by("tick"))
 
     return for_each_batch(lake, arriving, matches.view, rematch, interval)

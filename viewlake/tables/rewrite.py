@@ -59,14 +59,21 @@ def rows_in(table: Table, partitions: Sequence[Partition]) -> DataFrame:
     return rows.where(_any_of(branches))
 
 
-def rows_around(table: Table, wanted: DataFrame, day: str, margin: int) -> DataFrame:
-    """Read a table's rows whose ``tick`` lies among the wanted ones of their day, give or take a margin.
+def rows_around(table: Table, wanted: DataFrame, day: str, margin: int, ticks_per_hour: int) -> DataFrame:
+    """Read a table's rows whose ``tick`` lies among the wanted ones of their day and hour, give or take a margin.
 
     Files that are sorted by tick are read only in the pages that hold such rows.
     """
-    spans = wanted.groupBy(F.col(day).cast("string")).agg(F.min("tick") - margin, F.max("tick") + margin).collect()
-    in_a_span = _any_of([F.col("tick").between(first, last) for _, first, last in spans])
-    return rows_in(table, [{day: text} for text, _, _ in spans]).where(in_a_span)
+    hour = F.when(F.col(day).isNotNull(), F.floor(F.col("tick") / ticks_per_hour))
+    hours = wanted.groupBy(F.col(day).cast("string"), hour).agg(F.min("tick"), F.max("tick")).collect()
+    spans: list[list[int]] = []
+    for first, last in sorted(row[2:] for row in hours):
+        # Bridging gaps of half an hour keeps the filter short when whole days are wanted.
+        if not spans or first - spans[-1][1] > ticks_per_hour // 2:
+            spans.append([first, last])
+        spans[-1][1] = max(spans[-1][1], last)
+    in_a_span = _any_of([F.col("tick").between(first - margin, last + margin) for first, last in spans])
+    return rows_in(table, [{day: text} for text in {row[0] for row in hours}]).where(in_a_span)
 
 
 def load_id_of(change: Change) -> str:
