@@ -14,9 +14,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  MIXED\tcase\x0bwords\r\n",
-    "no break space\x1cor\x85line",
+    "no\u00a0break\u2003space\x1cor\x85line",
     "nul\x00byte \x00 \x00\x00",
-    "Straße ÉCOLE İstanbul ΟΔΟΣ é ́ 😀 日本語",
+    "Straße ÉCOLE İstanbul ΟΔΟΣ e\u0301 \u0301 😀 日本語",
     "12345 67.89 !!!",
 ]
 

@@ -36,7 +36,7 @@ def one_source(spark, sizes: list[int]) -> tuple[DataFrame, DataFrame]:
 
 
 def test_capped_empty_null_and_hot_sources_meet_their_targets(spark):
-    lengths = {"Z": 3, "a": 3_000, "b": 40, "é": 200, "😀": 150, "￿": 90, None: 300}
+    lengths = {"Z": 3, "a": 3_000, "b": 40, "é": 200, "😀": 150, "\uffff": 90, None: 300}
     rows = [(n, "w " * (1 + n * n % 47), source) for source, count in lengths.items() for n in range(count)]
     rows += [(None, text, "odd") for text in ODD_TEXTS] + [(1, None, "wordless"), (2, "w " * 30_000, "a")]
     docs = with_clashing_columns(frame(spark, _DOCUMENTS, rows))

@@ -28,12 +28,6 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the starts and the exclusive ends of the maximal runs of true values."""
-    edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
-    return edges[::2], edges[1::2]
-
-
 def opens_run(*columns: np.ndarray) -> np.ndarray:
     """Mark the rows that differ from the row before them, and the first."""
     opens = np.zeros(len(columns[0]), dtype=bool)

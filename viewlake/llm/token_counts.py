@@ -36,7 +36,7 @@ _LONGEST_CACHED_BYTES = 64
 _BRANCHES = 8
 _IS_STOP = np.array([byte in b".,;:!?" for byte in range(256)])
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
-_SPLIT_PROBE = "  It's 4.2\tdegrees,\r\n\n résumé: e.g. ́x \x0b(very)  warm?! \x0c".encode()
+_SPLIT_PROBE = "  It's 4.2\tdegrees,\r\n\n résumé: e.g. \u0301x \x0b(very)  warm?! \x0c".encode()
 
 
 class LengthTable(NamedTuple):
