@@ -15,7 +15,8 @@ from viewlake.llm.support.texts import flatten
 from viewlake.llm.token_counts import LengthTable, count_tokens, tokenizer_path
 
 _COLUMNS = ("doc_id", "n_bytes", "n_tokens", "over_limit")
-_FRAGMENTS = [*" \t\n\x0b\u00a0\u3000'.1aZΣé\u0301\x00", "  ", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"]
+_SPECIAL = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"]
+_FRAGMENTS = [*" \t\n\x0b\u00a0\u3000'.1aZΣé\u0301\x00", "  ", "'s", *_SPECIAL]
 
 
 def library_counts(rows: list[tuple], name: str = queries.TOKENIZER) -> Counter:
