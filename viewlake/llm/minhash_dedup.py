@@ -8,7 +8,7 @@ chance that no band agrees, 3 in a million by default, plus at most ``miss_proba
 Only connected components are wanted, so a large group needs no quadratic work:
 
 1. Documents with the same words are represented by one of them.
-2. Each member of a bucket is compared with the bucket's head, its smallest id.
+2. Each member of a bucket is compared with the bucket's head, a member drawn by the hash of its id.
 3. Where a bucket's other members are then still in different components, exactly those pairs are compared.
 """
 
@@ -84,15 +84,13 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 
 def _components(summaries: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Take the three steps. Only the documents that share a bucket have their texts fetched, once."""
     leaders = summaries.groupBy("digest").agg(F.min("node").alias("leader"))
     copies = Snapshot(balanced_join(summaries.select("node", "digest"), leaders, ["digest"]).drop("digest"))
     distinct = summaries.join(copies.rows.select(F.col("leader").alias("node")).distinct(), "node", "left_semi")
 
     with copies, Snapshot(_shared_buckets(distinct, minhash)) as members:
-        in_buckets = summaries.join(members.select("node").distinct(), "node", "left_semi")
-        signatures = in_buckets.select("node", "text_hash", "signature").distinct()
-        texts = docs.select("node", "text_hash", utf8().alias("text"))
-        with Snapshot(balanced_join(texts, signatures, ["node", "text_hash"]).drop("text_hash").distinct()) as suspects:
+        with Snapshot(_signatures_and_texts(members, summaries, docs)) as suspects:
 
             def links_in(sides: DataFrame) -> DataFrame:
                 cells = in_cells(sides, F.greatest("size", F.lit(_LEAST_SHINGLES)), _TILE_SHINGLES).drop("size")
@@ -114,8 +112,16 @@ def _shared_buckets(summaries: DataFrame, minhash: MinHash) -> DataFrame:
     bands = summaries.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1))))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     members = bands.select(bucket.alias("bucket"), "band", "node", "size")
-    heads = members.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("last"))
-    return balanced_join(members, heads.where(F.col("head") < F.col("last")).drop("last"), ["bucket"])
+    # With the smallest id as head, a few early look-alikes would keep a whole later group from being linked.
+    head = F.when(F.min("node") < F.max("node"), F.min_by("node", F.xxhash64("node")))
+    return balanced_join(members, members.groupBy("bucket").agg(head.alias("head")).dropna(), ["bucket"])
+
+
+def _signatures_and_texts(members: DataFrame, summaries: DataFrame, docs: DataFrame) -> DataFrame:
+    in_buckets = summaries.join(members.select("node").distinct(), "node", "left_semi")
+    signatures = in_buckets.select("node", "text_hash", "signature").distinct()
+    texts = docs.select("node", "text_hash", utf8().alias("text"))
+    return balanced_join(texts, signatures, ["node", "text_hash"]).drop("text_hash").distinct()
 
 
 def _against_heads(members: DataFrame) -> DataFrame:
