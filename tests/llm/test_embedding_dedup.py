@@ -2,17 +2,20 @@
 
 from collections import Counter
 from functools import reduce
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import bag, bag_of, rows_of
 from tests.llm.brute_force import near_duplicate_vector_rows
 from tests.llm.corpora import with_clashing_columns
-from viewlake.llm import queries
+from viewlake.llm import embedding_dedup, queries
 from viewlake.llm.embedding_dedup import CrossPolytope, hadamard, near_duplicate_vectors
+from viewlake.llm.support.cells import map_cells
 
 _VECTORS = "vec_id long, embedding array<double>"
 
@@ -54,6 +57,29 @@ def test_groups_chains_and_pairs_around_the_threshold(spark):
     assert bag_of(found) == Counter(near_duplicate_vector_rows(range(len(vectors)), vectors))
 
 
+def test_a_loose_crowd_has_exactly_its_links_inside_and_outside_the_clique(spark):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=64) + np.linspace(0.02, 0.3, 150)[:, None] * random.normal(size=(150, 64))
+    found = near_duplicate_vectors(frame(spark, _VECTORS, enumerate(vectors.tolist())), recall=1 - 1e-7)
+    assert bag_of(found) == Counter(near_duplicate_vector_rows(range(len(vectors)), vectors))
+
+
+def test_the_pairs_of_a_tight_crowd_are_not_compared_one_by_one(spark):
+    size, compared = 5_000, []
+    centre, neighbour = pairs_at(0.97, 1, 64, 5)
+    vectors = np.concatenate([neighbour, centre + 0.005 * np.random.default_rng(3).normal(size=(size, 64))])
+
+    def counting(cells, *arguments):
+        pairs = (F.count_if("on_left") * F.count_if(~F.col("on_left"))).alias("pairs")
+        compared.append(cells.groupBy("bucket", "cell").agg(pairs).agg(F.sum("pairs")).first()[0])
+        return map_cells(cells, *arguments)
+
+    with patch.object(embedding_dedup, "map_cells", counting):
+        found = near_duplicate_vectors(frame(spark, _VECTORS, enumerate(vectors.tolist())))
+    assert bag_of(found, "n_links", "component_id") == {(size, 0): size + 1}
+    assert size <= sum(compared) < 30 * size
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     usable = [(20, [3.0, 4.0]), (20, [3.0, 4.0]), (21, [3e300, 4e300]), (22, [3e-300, 4e-300]), (23, [3.0, 4.0, 0.0])]

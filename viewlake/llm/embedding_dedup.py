@@ -5,7 +5,8 @@ nearest signed axis. Several such hashes name a bucket, in each of several table
 its own bucket and also probes the likeliest others, which saves most of the tables that the same
 recall would otherwise need. Every candidate pair is verified by its cosine in double precision.
 
-Identical vectors are hashed once. A crowded bucket is compared in tiles, which report only link
+Identical vectors are hashed once, and bucket mates that are nearly identical are verified together
+(see ``vector_cliques``). The rest of a crowded bucket is compared in tiles, which report only link
 counts and a spanning forest, so the pairs of a large group are never listed.
 """
 
@@ -14,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.llm.support.arrays import mix, offsets_of
 from viewlake.llm.support.cells import in_cells, map_cells
+from viewlake.llm.vector_cliques import find_cliques
 from viewlake.operators.components import connected_components
 from viewlake.operators.joins import balanced_join
 from viewlake.storage import Snapshot, materialize
@@ -113,15 +115,17 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, recall:
     def hash_vectors(embeddings: pa.Array) -> pa.Array:
         return _hash(embeddings, family)
 
-    with Snapshot(classes.withColumn("codes", F.arrow_udf(hash_vectors, "array<long>")("embedding"))) as distinct:
-        cells = balanced_join(in_cells(_bucket_sides(distinct, family), F.lit(1), _TILE_VECTORS), distinct, ["node"])
-        compared = map_cells(cells, lambda *sides: _compare(*sides, threshold, family), "node", "links", "root")
-        with Snapshot(compared) as found:
+    with (
+        Snapshot(classes.withColumn("codes", F.arrow_udf(hash_vectors, "array<long>")("embedding"))) as distinct,
+        find_cliques(distinct, _buckets(distinct.select("node", "codes"), family, probes=1), threshold) as cliques,
+    ):
+        nodes = distinct.join(cliques, "node", "left").withColumn("clique", F.coalesce("clique", "node"))
+        with _links_across_cliques(nodes, threshold, family) as found:
+            components = connected_components(found.select("node", "root").union(cliques.select("node", "clique")))
             link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-            nodes = distinct.drop("codes").join(link_counts, "node", "left")
-            nodes = nodes.join(connected_components(found.select("node", "root")), "node", "left")
-            members = balanced_join(usable, nodes, ["embedding"]).drop("embedding")
-            n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
+            linked = nodes.drop("codes").join(link_counts, "node", "left").join(components, "node", "left")
+            members = balanced_join(usable, linked, ["embedding"]).drop("embedding")
+            n_links = F.coalesce("clique_copies", "copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))
             groups = balanced_join(rows.select("vec_id"), members, ["vec_id"], "left").select(
                 "vec_id", n_links.alias("n_links"), F.coalesce("component", "node", "vec_id").alias("component_id")
             )
@@ -132,13 +136,44 @@ def _padded(dimensions: int) -> int:
     return max(_LEAST_DIMENSIONS, 1 << (dimensions - 1).bit_length())
 
 
-def _bucket_sides(vectors: DataFrame, family: CrossPolytope) -> DataFrame:
-    """Put each vector on the left of the buckets that it probes, and on the right of its own."""
-    probes = vectors.select("node", F.posexplode("codes").alias("place", "code"))
-    table, is_own = F.floor(F.col("place") / family.probes), F.col("place") % family.probes == 0
-    sides = F.explode(F.when(is_own, F.lit([True, False])).otherwise(F.lit([True])))
-    bucket = F.col("code") * family.tables + table
-    return probes.select(bucket.alias("bucket"), sides.alias("on_left"), "node")
+def _links_across_cliques(nodes: DataFrame, threshold: float, family: CrossPolytope) -> Snapshot:
+    """Verify the candidates that are in different cliques. Only vectors that have such a candidate are fetched."""
+    probes, homes = (_buckets(nodes.select("node", "clique", "codes"), family, count) for count in (family.probes, 1))
+    with Snapshot(_bucket_sides(probes, homes)) as sides:
+        cells = balanced_join(in_cells(sides, F.lit(1), _TILE_VECTORS), nodes.drop("clique_copies"), ["node"])
+        return Snapshot(map_cells(cells, lambda *cell: _compare(*cell, threshold, family), "node", "links", "root"))
+
+
+def _buckets(vectors: DataFrame, family: CrossPolytope, probes: int) -> DataFrame:
+    """Replace ``codes`` by a row for each ``bucket`` that the first so many probes of each table name."""
+    places = F.lit([table * family.probes + probe for table in range(family.tables) for probe in range(probes)])
+    bucket = F.get("codes", F.col("place")) * family.tables + F.floor(F.col("place") / family.probes)
+    described = {"bucket": bucket, "is_home": F.col("place") % family.probes == 0}
+    return vectors.withColumn("place", F.explode(places)).withColumns(described).drop("codes", "place")
+
+
+def _bucket_sides(probes: DataFrame, homes: DataFrame) -> DataFrame:
+    """Put vectors on the left of the buckets that they probe, and on the right of their own.
+
+    Each bucket is split in two. The odd half houses its largest clique, whose members probe only the even one.
+    """
+    sizes = homes.groupBy("bucket", "clique").agg(F.count("*").alias("size"), F.max("node").alias("last"))
+    residents = sizes.groupBy("bucket").agg(
+        F.max(F.struct("size", "clique"))["clique"].alias("largest"),
+        (F.count("*") > 1).alias("is_mixed"),
+        F.max("last").alias("last"),
+    )
+    in_largest, may_be_smaller = F.col("clique") == F.col("largest"), F.col("node") < F.col("last")
+
+    def seat(half: Column, on_left: bool) -> Column:
+        return F.struct((2 * F.col("bucket") + half).alias("bucket"), F.lit(on_left).alias("on_left"))
+
+    seats = F.array(
+        F.when(F.col("is_home"), seat(in_largest.cast("int"), on_left=False)),
+        F.when(may_be_smaller & F.col("is_mixed"), seat(F.lit(0), on_left=True)),
+        F.when(may_be_smaller & ~in_largest, seat(F.lit(1), on_left=True)),
+    )
+    return balanced_join(probes, residents, ["bucket"]).select("node", F.inline(F.array_compact(seats)))
 
 
 def _unit_rows(embeddings: pa.Array) -> np.ndarray:
@@ -180,13 +215,14 @@ def _compare(left: pa.RecordBatch, right: pa.RecordBatch, threshold: float, fami
     if left_nodes[0] >= right_nodes[-1]:
         return np.empty(0)
     is_close = _cosines(left["embedding"], right["embedding"]) >= threshold
-    ones, others = np.nonzero(is_close & (left_nodes[:, None] < right_nodes))
+    is_across = left["clique"].to_numpy()[:, None] != right["clique"].to_numpy()
+    ones, others = np.nonzero(is_close & is_across & (left_nodes[:, None] < right_nodes))
     if not len(ones):
         return ones
 
     shape = (-1, family.tables, family.probes)
     probed, homes = (side["codes"].flatten().to_numpy().reshape(shape) for side in (left, right))
-    for table in range(left["bucket"][0].as_py() % family.tables):
+    for table in range(left["bucket"][0].as_py() // 2 % family.tables):
         is_new = (probed[ones, table] != homes[others, table, :1]).all(axis=1)
         ones, others = ones[is_new], others[is_new]
         if not len(ones):
