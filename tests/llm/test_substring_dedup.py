@@ -72,11 +72,23 @@ def test_random_texts_over_three_words(spark, window):
     assert_as_brute_force(spark, list(enumerate(texts)), window, block_bytes=300)
 
 
+def test_floods_of_repeated_rows_lose_their_text_and_take_it_from_others(spark):
+    floods = [(1, prose(60, 1)), (None, f" \n{prose(35, 2)} "), (1, prose(34, 3)), (None, None), (2, "")]
+    quoting = [(1, f"{prose(40, 4)} {prose(40, 1)}"), (None, prose(50, 5))]
+    assert_as_brute_force(spark, floods * 300 + quoting, block_bytes=30_000)
+
+
 def test_the_rest_of_a_text_keeps_its_white_space_and_null_stays_null(spark):
     cleaned = remove_repeated_windows(documents(spark, [" a\tb  x y\nc\n", "x y", None, " \n"]), window=2)
     assert rows_of(cleaned.orderBy("doc_id"), "text") == [(" a\tb  c\n",), ("",), (None,), (" \n",)]
 
 
+def test_a_row_is_cut_alike_whether_it_comes_twice_or_often(spark):
+    rows = [(1, " \na b\t")] * 2 + [(2, " \nc d\t")] * 5
+    cleaned = remove_repeated_windows(identified(spark, rows), window=2).drop("doc_id")
+    assert rows_of(cleaned) == [(" \n", 2, 2, [{"start": 0, "end": 2}])] * 7
+
+
 def test_columns_of_other_types_pass_through(spark):
     values = ["timestamp_seconds(5)", "map('at', array(timestamp_seconds(6)))", "1.50", "NULL", "parse_json('[1]')"]
     docs = documents(spark, ["a b"]).selectExpr("*", *[f"{value} AS extra_{n}" for n, value in enumerate(values)])

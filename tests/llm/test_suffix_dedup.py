@@ -63,6 +63,12 @@ def test_repeats_are_exact_to_the_byte_on_odd_rows(spark):
     assert_as_brute_force(spark, [*enumerate(texts), *shared_ids], block_bytes=20_000)
 
 
+def test_floods_of_repeated_rows_lose_their_text_and_take_it_from_others(spark):
+    floods = [(1, prose(60, 1)), (None, prose(90, 2, "abc")[:200]), (1, prose(90, 3, "abc")[:199]), (None, None)]
+    quoting = [(1, f"{prose(40, 4)} {prose(40, 1)}"), (None, prose(50, 5))]
+    assert_as_brute_force(spark, floods * 300 + quoting)
+
+
 @pytest.mark.parametrize("name", [1, 3, 14, 22])
 def test_random_texts_over_two_letters(side_by_side, name):
     @side_by_side

@@ -13,7 +13,7 @@ from tests.compare import bag_of, rows_of
 from viewlake.llm.support.arrays import per_row, regroup_bits, sort_rows
 from viewlake.llm.support.cells import in_cells, map_cells
 from viewlake.llm.support.frames import with_totals_before
-from viewlake.llm.support.packets import RecordLayout
+from viewlake.llm.support.packets import RecordLayout, in_blocks
 from viewlake.llm.support.texts import flatten, is_space, word_bounds, word_hashes
 from viewlake.llm.support.training import balanced_sample
 
@@ -64,6 +64,15 @@ def test_a_sample_is_bounded_balanced_and_the_same_for_any_partitioning(spark):
     assert bag_of(balanced_sample(labelled.repartition(7), 200, seed=1).rows) == sample
 
 
+def test_a_flood_of_repeated_rows_enters_the_blocks_only_twice(spark):
+    usual = [(n, "copy") for n in range(200)] + [(0, "twice")] * 2
+    floods = [(0, "flood"), (None, "flood"), (None, None)]
+    blocks, held_back = in_blocks(frame(spark, "doc_id long, text string", usual + floods * 1_000), 20, 1)
+    assert bag_of(blocks, "doc_id", "text") == Counter(usual + floods * 2)
+    assert bag_of(held_back, "doc_id", "text") == Counter(floods * 1_000)
+    assert max(bag_of(blocks, "block").values()) < 30
+
+
 def test_a_hot_bucket_is_cut_into_small_cells_that_hold_every_pair_once(spark):
     hot = [(1, side, node) for side in (True, False) for node in range(300)]
     members = frame(spark, "bucket long, on_left boolean, node long", [*hot, (2, True, 5), (2, False, 5), (3, True, 6)])

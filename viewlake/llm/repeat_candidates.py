@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlake.llm.support.arrays import GOLDEN, mix, offsets_of, opens_run, ranges
-from viewlake.llm.support.packets import PACKETS, Census, in_blocks, with_replies
+from viewlake.llm.support.packets import PACKETS, Census, block_weight, in_blocks, with_replies
 from viewlake.llm.support.texts import eight_bytes_at, first_bytes, flatten, has_room, map_texts, word_bounds
 from viewlake.operators.joins import balanced_join
 
@@ -27,10 +27,11 @@ def candidate_passages(docs: DataFrame, length: int, block_bytes: int = 2 << 20)
 
     Returns ``doc_id``, ``text_hash``, the passage's ``start`` and its ``data``. Neighbouring passages
     overlap, but share no whole window. They are cut at places that depend on content, so most
-    passages of a text that occurs many times are the same wherever it occurs.
+    passages of a text that occurs many times are the same wherever it occurs. Of rows that are equal
+    in id and text, two give passages.
     """
-    (total_bytes,) = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    blocks = in_blocks(docs, total_bytes, block_bytes)
+    (total_bytes,) = docs.agg(F.coalesce(F.sum(block_weight()), F.lit(0))).first()
+    blocks, _ = in_blocks(docs, total_bytes, block_bytes)
     shards = Census.shards_for(2 * total_bytes / _choices(length))
 
     def announce(block: pa.Table) -> pa.Table:

@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from viewlake.llm.count_min import BlockSketch, CountMin
 from viewlake.llm.support.arrays import mix, offsets_of
 from viewlake.llm.support.frames import tuck, untuck
-from viewlake.llm.support.packets import PACKETS, Census, in_blocks, with_replies
-from viewlake.llm.support.texts import flatten, is_space, unflatten, word_bounds, word_count, word_hashes
+from viewlake.llm.support.packets import PACKETS, Census, block_weight, in_blocks, with_replies
+from viewlake.llm.support.texts import SPACE, flatten, is_space, unflatten, word_bounds, word_count, word_hashes
 from viewlake.storage import materialize
 
 WINDOW_WORDS = 35
@@ -40,11 +40,12 @@ def remove_repeated_windows(
     of the blocks affect only the cost.
     """
     counts = F.greatest(word_count() - window + 1, F.lit(0))
-    total_bytes, total_windows = docs.agg(F.sum(F.octet_length("text")), F.sum(counts)).first()
+    total_bytes, total_windows = docs.agg(F.sum(block_weight()), F.sum(counts)).first()
     shape = CountMin.for_items(total_windows or 0, false_positive_rate)
     shards = Census.shards_for(total_windows or 0)
     rows = tuck(docs, "doc_id", "text", without="text")
-    blocks = in_blocks(rows, total_bytes or 0, block_bytes).select("block", "row", "text")
+    blocks, held_back = in_blocks(rows, total_bytes or 0, block_bytes)
+    blocks = blocks.select("block", "row", "text")
     row_type = to_arrow_type(blocks.schema["row"].dataType)
 
     def sketch(block: pa.Table) -> pa.Table:
@@ -58,15 +59,31 @@ def remove_repeated_windows(
         windows, is_exact = _Windows(block, window), pc.field("is_exact")
         suspects, census = windows.suspects(shape, replies.filter(~is_exact), shards)
         repeated = suspects[census.repeated(replies.filter(is_exact))]
+        # Stand-ins for the rows that were held back have no row of their own.
+        own = pa.table({"row": block["row"], **windows.cut(repeated)}).filter(block["row"].is_valid())
         # Timestamps arrive labelled with the session's time zone, but must go back labelled as UTC.
-        return pa.table({"row": block["row"].cast(row_type), **windows.cut(repeated)})
+        return own.set_column(0, "row", own["row"].cast(row_type))
 
     merged = materialize(shape.merge(blocks.groupBy("block").applyInArrow(sketch, PACKETS)))
     verdicts = Census.reply(with_replies(blocks, merged, nominate, PACKETS))
     replies = merged.withColumn("is_exact", F.lit(False)).union(verdicts.withColumn("is_exact", F.lit(True)))
     results = T.StructType.fromDDL(_RESULTS)
     cleaned = with_replies(blocks, replies, cut, T.StructType([blocks.schema["row"], *results]))
-    return untuck(cleaned, **{name: name for name in results.names})
+    return untuck(cleaned.unionByName(_cut_whole(held_back, window)), **{name: name for name in results.names})
+
+
+def _cut_whole(copies: DataFrame, window: int) -> DataFrame:
+    """Return the results for texts that repeat as a whole: all their words go, unless they are too few for a window."""
+    n_words = F.col("n_words")
+    is_cut = n_words >= window
+    span = F.struct(F.lit(0).cast("long").alias("start"), n_words.alias("end"))
+    return copies.select("row", "text", word_count().alias("n_words")).withColumns(
+        {
+            "text": F.when(is_cut, F.regexp_extract("text", f"^{SPACE}*", 0)).otherwise(F.col("text")),
+            "n_removed": F.when(is_cut, n_words).otherwise(0),
+            "removed_spans": F.array_compact(F.array(F.when(is_cut, span))),
+        }
+    )
 
 
 class _Windows:

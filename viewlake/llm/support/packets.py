@@ -14,21 +14,40 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlake.llm.support.arrays import offsets_of, opens_run, per_row, run_bounds, sort_rows
 from viewlake.llm.support.texts import flatten, unflatten
+from viewlake.operators.joins import balanced_join
+from viewlake.storage import materialize
 
 PACKETS = "block long, shard long, items long, data binary"
 
+_BYTES_PER_ROW = 16
 
-def in_blocks(docs: DataFrame, total_bytes: int, block_bytes: int) -> DataFrame:
-    """Add ``text_hash`` and ``block``. Copies with different ids are spread like any other documents."""
-    blocks = max(1, math.ceil(total_bytes / block_bytes))
+
+def block_weight() -> Column:
+    """Return the bytes that a row counts for in a block. Rows without text fill blocks too."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _BYTES_PER_ROW
+
+
+def in_blocks(docs: DataFrame, total_bytes: int, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Add ``text_hash`` and ``block``; return these rows, and those that were held back.
+
+    Copies with different ids are spread like any other documents. Rows that are equal in id and text
+    would all meet in one block. More than two of them are held back, and two stand in for them all,
+    which is enough for every part of their text to repeat. A stand-in is null in all other columns.
+    """
+    identity, blocks = ["doc_id", "text_hash"], max(1, math.ceil(total_bytes / block_bytes))
     hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    return hashed.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(blocks)))
+    floods = materialize(hashed.groupBy(*identity).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 2))
+    held_back = balanced_join(hashed, floods, identity).drop("_rows")
+    examples = materialize(held_back.select("doc_id", "text", "text_hash").distinct())
+    usual = balanced_join(hashed, floods, identity, "left").where(F.col("_rows").isNull()).drop("_rows")
+    dealt = usual.unionByName(examples.union(examples), allowMissingColumns=True)
+    return dealt.withColumn("block", F.pmod(F.xxhash64(*identity), F.lit(blocks))), held_back
 
 
 def packets(block: int, shards: np.ndarray, data: np.ndarray, item_offsets: np.ndarray | None = None) -> pa.Table:
