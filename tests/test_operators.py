@@ -121,7 +121,7 @@ def test_pagerank_converges_where_scores_swing_between_two_nodes(spark):
     assert dict(rows_of(scores)) == pytest.approx(exact_pagerank(links), abs=1e-9)
 
 
-@pytest.mark.parametrize(("hub_sets", "min_shared"), [(1_000, 2), (15, 2), (15, 1)])
+@pytest.mark.parametrize(("hub_sets", "min_shared"), [(1_000, 2), (15, 2), (15, 1), (2, 1)])
 def test_nearest_sets_is_exact_with_and_without_masked_hubs(spark, hub_sets, min_shared):
     draw, k = random.Random(9), 3
     members = defaultdict(set)

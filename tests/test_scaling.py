@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from viewlake.analytics import journeys, sessions
 from viewlake.events.model import APP_EVENTS, PLAYER_EVENTS
 from viewlake.functions.time import landed_between
 from viewlake.jobs import QUERIES
+from viewlake.operators import joins, overlap
 from viewlake.operators.joins import HOT_KEY_ROWS, balanced_join
 from viewlake.plans.process import PROCESSED_EVENTS, raw_to_processed
 from viewlake.quality import rules
@@ -114,6 +116,22 @@ def test_a_flood_of_copies_is_spread_when_sessions_are_assigned(spark):
         assert bag_of(assigned.where("user_id = 0")) == {(0, 86_400, 1, "0-86400"): 1.5 * HOT_KEY_ROWS}
 
 
+def test_a_salted_join_loses_no_row_of_the_hot_keys_that_it_leaves_unsalted(spark):
+    rows = spark.range(10_000, numPartitions=8).select(F.floor(F.sqrt("id")).alias("key"))
+    counts = rows.groupBy("key").agg(F.count("*").alias("row_count"))
+    with patch.multiple(joins, HOT_KEY_ROWS=20, _ROWS_PER_SALT=30):
+        joined = joins.salted_join(rows, counts, ["key"], counts)
+    assert bag_of(joined) == {(key, 2 * key + 1): 2 * key + 1 for key in range(100)}
+
+
+def test_the_pairs_of_a_hub_that_is_not_masked_are_made_by_many_tasks(spark):
+    memberships = spark.range(7 * 200).select(F.floor(F.col("id") / 7), F.col("id") % 7).toDF("set_id", "member")
+    with patch.object(overlap, "_block_overlaps", wraps=overlap._block_overlaps) as multiply:
+        overlap.nearest_sets(memberships, k=1, hub_sets=5)
+    pairs = overlap._block_overlaps(multiply.call_args.args[0], blocks=8)
+    assert pairs.count() == 200 * 199 / 2 and largest_task_share(pairs) < 1 / 3
+
+
 def test_the_funnel_splits_a_busy_users_day(spark):
     searches = [app("2026-01-27T09:00", user_id=str(n), event_type="search") for n in range(5_000)]
     plays = [app(user_id=str(n % 2 * n), title_id=str(n)) for n in range(20_000)]

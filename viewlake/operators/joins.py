@@ -12,8 +12,9 @@ from viewlake.operators.columns import key_hash
 
 HOT_KEY_ROWS = 100_000
 
-_SALTED_KEYS = 1_000
-_SALTS = 256
+_SALTED_KEYS_PER_TASK = 4
+_SALTS_PER_TASK = 16
+_ROWS_PER_SALT = 1_000
 
 
 def splittable_equality(pairs: Mapping[str, str]) -> Column:
@@ -43,13 +44,19 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], counts:
     """Inner ``balanced_join`` for rows that may hold a flood of copies, which compress too well to look large.
 
     The rows of the hottest keys are spread by the input split they come from, which is the same on
-    a retry, and their lookup rows are repeated to match. ``counts`` has each key's ``row_count``, and
-    so has ``lookup``, which is usually derived from it.
+    a retry, and their lookup rows are repeated to match, the more often the hotter the key. ``counts``
+    has each key's ``row_count``, and so has ``lookup``, which is usually derived from it.
+
+    The broadcast lists at most four keys for each task of the join. That leaves out none that matters:
+    any further key has less than a quarter of an average task's rows.
     """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col("row_count") > HOT_KEY_ROWS
-    hottest = counts.where(is_hot).orderBy(F.desc("row_count"), *counts.columns).limit(_SALTED_KEYS)
-    marked = rows.join(F.broadcast(hottest.select(*keys, F.lit(True).alias("_is_hot"))), list(keys), "left")
-    salt = F.when(F.col("_is_hot"), F.spark_partition_id() % _SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
+    spread = F.least(F.ceil(F.col("row_count") / _ROWS_PER_SALT), F.lit(_SALTS_PER_TASK * tasks))
+    salts = F.when(is_hot, spread).otherwise(1)
+    hottest = counts.where(is_hot).orderBy(F.desc("row_count"), *counts.columns).limit(_SALTED_KEYS_PER_TASK * tasks)
+    marked = rows.join(F.broadcast(hottest.select(*keys, salts.alias("_salts"))), list(keys), "left")
+    salt = F.spark_partition_id() % F.coalesce("_salts", F.lit(1))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     joined = balanced_join(marked.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt), [*keys, "_salt"])
-    return joined.drop("_is_hot", "_salt")
+    return joined.drop("_salts", "_salt")

@@ -3,7 +3,8 @@
 Members are spread over blocks. Each block multiplies its own sparse incidence matrix and reports
 one count per overlapping pair of sets, so the shuffle depends on the number of sets and not on
 the number of members. Members of very many sets, such as a shared guest account, would make that
-product dense. The busiest of them are taken out and accounted for exactly, as bits of a mask.
+product dense. The busiest of them are taken out and accounted for exactly, as bits of a mask. The
+pairs of any others are shared out among several blocks.
 """
 
 import math
@@ -11,10 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewlake.operators.joins import balanced_join
 from viewlake.operators.ranking import top_per_group
 from viewlake.storage import materialize
 
@@ -27,22 +30,22 @@ def nearest_sets(memberships: DataFrame, k: int, min_shared: int = 1, hub_sets:
     """Rank each set's ``k`` most similar others, given distinct non-null pairs of ``set_id`` and ``member``.
 
     Returns ``set_id``, its ``size``, ``rank``, ``other_id``, ``shared`` and ``similarity``; ties go to the
-    smaller ``other_id``. Members of more than ``hub_sets`` sets may be masked, which changes
+    smaller ``other_id``. Members of more than ``hub_sets`` sets are masked or sliced, which changes
     the cost but never the result. The input is read several times and should be materialized.
     """
-    degrees = memberships.groupBy("member").count().where(F.col("count") > hub_sets)
+    degrees = materialize(memberships.groupBy("member").count().where(F.col("count") > hub_sets))
     hubs = [row.member for row in degrees.orderBy(F.desc("count"), "member").take(_MASKED_HUBS)]
     hub_bit = F.coalesce(*[F.when(F.col("member") == hub, 1 << bit) for bit, hub in enumerate(hubs)], F.lit(0))
 
     sets = memberships.groupBy("set_id").agg(F.count("*").alias("size"), F.bit_or(hub_bit).alias("mask"))
     sets = materialize(sets.where(F.col("size") >= min_shared))
+    sliced = _in_slices(memberships.where(hub_bit == 0), degrees, hub_sets)
     cores = memberships.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(memberships.count() / _MEMBERSHIPS_PER_BLOCK), cores)
-    overlaps = _block_overlaps(memberships.where(hub_bit == 0).join(sets, "set_id", "left_semi"), blocks)
+    blocks = max(math.ceil(sliced.count() / _MEMBERSHIPS_PER_BLOCK), cores)
+    overlaps = _block_overlaps(sliced.join(sets, "set_id", "left_semi"), blocks)
     mirrored = F.struct(F.col("other_id").alias("set_id"), F.col("set_id").alias("other_id"))
-    pair = [F.least("set_id", "other_id").alias("set_id"), F.greatest("set_id", "other_id").alias("other_id")]
     counts = (
-        overlaps.groupBy(*pair)
+        overlaps.groupBy("set_id", "other_id")
         .agg(F.sum("shared").alias("shared"))
         .select(F.inline(F.array(F.struct("set_id", "other_id"), mirrored)), "shared")
     )
@@ -83,19 +86,33 @@ def _pairs_through_hubs(sets: DataFrame, hubs: int, k: int, min_shared: int) ->
     )
 
 
+def _in_slices(memberships: DataFrame, degrees: DataFrame, hub_sets: int) -> DataFrame:
+    """Repeat a hub's memberships for each ``slice``, in which only some ``hub_sets`` of its sets lead pairs."""
+    slices = F.coalesce(F.ceil(F.col("count") / hub_sets), F.lit(1))
+    return (
+        balanced_join(memberships, degrees, ["member"], "left")
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .select("set_id", "member", "slice", (F.pmod(F.xxhash64("set_id"), slices) == F.col("slice")).alias("leads"))
+    )
+
+
 def _block_overlaps(memberships: DataFrame, blocks: int) -> DataFrame:
-    """Count, within each block of members, the members that two sets have in common, once for each pair."""
+    """Count, within each block of slices, the members that a leading set has in common with each larger id."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (parts := list(batches)):
             return
-        block = pa.Table.from_batches(parts).sort_by("member")
-        encoded = block["set_id"].combine_chunks().dictionary_encode()
-        set_of, names = encoded.indices.to_numpy(), encoded.dictionary
-        member_of = block["member"].combine_chunks().dictionary_encode().indices.to_numpy()
+        block = pa.Table.from_batches(parts).sort_by([("member", "ascending"), ("slice", "ascending")])
+        names = block["set_id"].unique().sort()
+        set_of = pc.index_in(block["set_id"], names).to_numpy()
+        # From here on, each slice counts as a member of its own.
+        keys = [block["member"].combine_chunks().dictionary_encode().indices.to_numpy(), block["slice"].to_numpy()]
+        member_of = np.cumsum(np.diff(keys, prepend=-1).any(axis=0)) - 1
         degree = np.bincount(member_of)
         first_row = np.cumsum(degree) - degree
-        members_by_set = np.split(member_of[np.argsort(set_of)], np.cumsum(np.bincount(set_of))[:-1])
+        leading = np.flatnonzero(block["leads"])
+        ends = np.cumsum(np.bincount(set_of[leading], minlength=len(names)))
+        members_by_set = np.split(member_of[leading[np.argsort(set_of[leading])]], ends[:-1])
 
         pending, size = [], 0
         for current, members in enumerate(members_by_set):
@@ -113,4 +130,4 @@ def _block_overlaps(memberships: DataFrame, blocks: int) -> DataFrame:
 
     id_type = memberships.schema["set_id"].dataType
     schema = T.StructType().add("set_id", id_type).add("other_id", id_type).add("shared", "long")
-    return memberships.repartition(blocks, "member").mapInArrow(multiply, schema)
+    return memberships.repartition(blocks, "member", "slice").mapInArrow(multiply, schema)
