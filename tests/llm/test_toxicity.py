@@ -56,6 +56,40 @@ def test_odd_rows_are_harmless_and_repeated_rows_agree(spark, model):
     assert bag_of(drop_toxic(docs, model)) == bag_of(docs.where("doc_id IS NOT NULL"))
 
 
+@pytest.mark.parametrize("max_documents", [12_000, 120])
+def test_a_flood_of_copies_of_one_long_toxic_text_hides_no_other_insult(spark, max_documents):
+    insults = ["zörblak", "grumnik", "vlorp"]
+    toxic = [f"{''.join(sentences(5, n))}{insults[n % 3]}!" for n in range(60)]
+    clean = ["".join(sentences(5, n)) for n in range(60, 300)]
+    words = prose(1_500, 1).split()
+    copies = [" ".join([*words, "grumnik!"])] * 75
+    near_copies = [" ".join([*words[: 20 * n], f"edit{n}", *words[20 * n + 1 :], "grumnik!"]) for n in range(75)]
+    texts = [*clean, *toxic, *copies, *near_copies]
+    labels = frame(spark, _LABELS, [(n, int(n >= len(clean))) for n in range(len(texts))])
+    trained = train_toxicity_model(documents(spark, texts), labels, max_documents)
+
+    unseen = [f"{''.join(sentences(5, -1))}{ending}!" for ending in (*insults, " ".join(words[:50]))]
+    scored = score_toxicity(documents(spark, [*unseen, copies[0]]), trained).orderBy("doc_id")
+    assert [row.predicted for row in scored.collect()] == [1, 1, 1, 0, 1]
+
+
+def test_every_insult_of_a_large_vocabulary_is_learned(spark):
+    insults = [f"{n:04}" for n in range(3_000)]
+    draw = random.Random(0)
+    toxic = ["! ".join(draw.sample(insults, 1_500) * 3) for _ in range(40)]
+    clean = ["".join(sentences(5, n)) for n in range(120)]
+    labels = frame(spark, _LABELS, [(n, int(n < len(toxic))) for n in range(160)])
+    trained = train_toxicity_model(documents(spark, [*toxic, *clean]), labels)
+    assert bag_of(score_toxicity(documents(spark, insults), trained), "predicted") == {(1,): len(insults)}
+
+
+def test_a_toxic_near_copy_of_a_clean_text_is_an_example_of_its_own(spark):
+    clean = ["".join(sentences(20, n)) for n in range(40)]
+    docs = documents(spark, [*clean, *[f"{text}Grumnik!" for text in clean]])
+    trained = train_toxicity_model(docs, frame(spark, _LABELS, [(n, n // 40) for n in range(80)]))
+    assert bag_of(drop_toxic(docs, trained)) == bag_of(docs.where("doc_id < 40"))
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0)]])
 def test_a_model_without_both_classes_finds_nothing(spark, labels):
     docs = documents(spark, ["grumnik"])

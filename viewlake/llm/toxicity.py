@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewlake.llm.minhash_dedup import near_duplicate_groups
 from viewlake.llm.support.arrays import GOLDEN, mix, offsets_of, opens_run, run_bounds, sort_rows
 from viewlake.llm.support.frames import tuck, untuck
 from viewlake.llm.support.texts import (
@@ -86,27 +87,26 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 12_000,
-    max_features: int = 2_000,
     shrinkage: float = 0.5,
     steps: int = 500,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn sentence scores from ``labels``, which marks some ``doc_id`` as ``toxic`` (1) or not (0).
 
-    The training set is bounded: at most ``max_documents`` whole texts, half of each class if there
-    are enough. Spark screens their features for the ``max_features`` that lean most to the toxic
-    class, and the model is fitted on those.
+    Exact and near copies with the same label are one example. Of these examples, at most
+    ``max_documents`` whole texts are drawn, half of each class if there are enough. Spark screens
+    their features, and the model is fitted on all that lean clearly to the toxic class.
 
     Null labels and ids are ignored, and repeated rows count once. Without examples of both classes
     the model has no features and finds nothing toxic.
     """
-    marked = labels.where(F.col("toxic").cast("int").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
-    marked = marked.select("doc_id", F.col("toxic").cast("int").alias("label"))
-    with balanced_sample(marked, max_documents, seed) as sample:
-        chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        examples = Snapshot(chosen.groupBy("doc_id", "label").agg(F.min(utf8(_valid_text())).alias("text")))
+    marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    with Snapshot(docs.select("doc_id", "text").join(marked, "doc_id", "left_semi")) as texts:
+        with Snapshot(_one_per_group(texts, marked)) as distinct, balanced_sample(distinct, max_documents, seed) as ids:
+            chosen = texts.join(F.broadcast(ids), "doc_id")
+            examples = Snapshot(chosen.groupBy("doc_id", "label").agg(F.min(utf8(_valid_text())).alias("text")))
     with examples as bags:
-        features, trust = _screen_features(bags, max_features)
+        features, trust = _screen_features(bags)
         if not len(features):
             return ToxicityModel(features, np.zeros(0), -np.inf)
         kinds = _sentence_kinds(bags, features)
@@ -136,6 +136,17 @@ def _valid_text() -> Column:
     return F.make_valid_utf8("text")
 
 
+def _one_per_group(texts: DataFrame, marked: DataFrame) -> DataFrame:
+    """Return the smallest ``doc_id`` for each ``label`` in each group of copies. Texts without words are one group.
+
+    Counted one by one, copies would fill the sample and make every word of their text look like evidence.
+    Both labels stay, since one added insult is all that may tell a toxic text from its clean near copy.
+    """
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    members = marked.join(near_duplicate_groups(texts).distinct(), "doc_id")
+    return members.groupBy(group, "label").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label")
+
+
 def _verdict(model: ToxicityModel, threshold: float) -> Column:
     def judge(texts: pa.Array) -> pa.Array:
         sentences = _split(texts)
@@ -184,8 +195,8 @@ def _split(texts: pa.Array) -> _Sentences:
     return _Sentences(of_text, cuts[:-1] - origins, cuts[1:] - origins, *map(np.concatenate, zip(*found)))
 
 
-def _screen_features(bags: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the features that lean most clearly to toxic documents, sorted, and a trust in each from 0 to 1.
+def _screen_features(bags: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Return all features that lean clearly to toxic documents, sorted, and a trust in each from 0 to 1.
 
     The evidence is a log-likelihood ratio against the chance that a feature is as common in both classes.
     Full trust takes evidence from a good part of the toxic documents, not just from the copies of one.
@@ -213,17 +224,15 @@ def _screen_features(bags: DataFrame, max_features: int) -> tuple[np.ndarray, np
 
     evidence = F.when(toxic * n_clean >= 2 * clean * n_toxic, surprise(toxic, prior) + surprise(clean, 1 - prior))
     trust = (toxic / (total + 2)) ** 2 * F.least(evidence / (_EVIDENCE_PER_TOXIC_DOCUMENT * n_toxic), F.lit(1))
-    best = (
+    passed = (
         bags.mapInArrow(count_uses, "feature long, toxic long, total long")
         .groupBy("feature")
         .agg(evidence.alias("evidence"), trust.alias("trust"))
         .where(F.col("evidence") > min(_LEAST_EVIDENCE, -n_toxic * np.log(prior) / 4))
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(max_features)
         .toArrow()
     )
-    features = best["feature"].to_numpy().view(np.uint64)
-    return np.sort(features), best["trust"].to_numpy()[np.argsort(features)]
+    features = passed["feature"].to_numpy().view(np.uint64)
+    return np.sort(features), passed["trust"].to_numpy()[np.argsort(features)]
 
 
 def _sentence_kinds(bags: DataFrame, known: np.ndarray) -> pa.Table:
