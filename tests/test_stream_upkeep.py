@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import data_files, deliver, epoch, instant, record
+from tests.builders import data_files, deliver, epoch, instant, local_path, record
 from tests.compare import bag, bag_of
 from tests.stops import Stopped, stop_at
 from viewlake import storage
@@ -29,6 +29,15 @@ def land(lake, *lines: tuple[str, str]) -> None:
     landing.land_log(lake).awaitTermination()
 
 
+def land_all_but(lake, hour: str, *lines: tuple[str, str]) -> None:
+    """Leave a first batch as a stop within its commit would, with one hour's file not yet in place."""
+    with stop_at(landing, "_append", after=True), pytest.raises(StreamingQueryException):
+        land(lake, *lines)
+    table = lake.raw(landing.LANDED_RECORDS)
+    (file,) = data_files(table, hour)
+    (local_path(table.folder) / file).unlink()
+
+
 def texts(lines, column: str) -> list[str]:
     return sorted(text for (text,) in bag_of(lines, column).elements())
 
@@ -57,13 +66,30 @@ def test_a_streamed_lake_is_listed_purged_and_compacted_and_then_resumes(lake):
 
 
 def test_a_landing_stopped_between_two_files_lands_every_line_once(lake):
-    with stop_at(storage, "move", after=True), pytest.raises(StreamingQueryException):
-        land(lake, ("a", "27T10:00"), ("b", "27T11:00"))
+    land_all_but(lake, hour_folder(27, 11), ("a", "27T10:00"), ("b", "27T11:00"))
     land(lake, ("c", "27T11:00"))
     assert texts(landing.landed_lines(lake), "line_text") == ["a", "b", "c"]
     assert bag_of(lake.raw(landing.LANDED_RECORDS).read(), "ingest_hour") == {(10,): 1, (11,): 2}
 
 
+def test_a_reader_and_upkeep_between_a_stop_and_its_retry_repeat_no_line(lake):
+    # The line with a byte order mark is made up for the test.
+    lines = [("\ufeffold", "26T09:00"), ("old", "26T09:00"), ("a", "27T10:00"), *[("a", "27T11:00")] * 2]
+    land_all_but(lake, hour_folder(27, 11), *lines)
+    assert landing.copy_landed_lines(lake).count() == 3
+    maintain_raw_zone(lake, AS_OF, DAY)
+    landing.land_log(lake).awaitTermination()
+    for stored in (landing.landed_lines(lake), landing.copy_landed_lines(lake)):
+        assert bag_of(stored, "ingest_hour") == {(9,): 2, (10,): 1, (11,): 2}
+
+
+def test_a_batch_across_new_year_lands_without_its_files_being_listed(lake):
+    deliver(lake, LOG, [record("a", "2025-12-31T23:59"), record("b", "2026-01-01T00:00")])
+    with stop_at(storage, "matches"):
+        landing.land_log(lake).awaitTermination()
+    assert bag_of(lake.raw(landing.LANDED_RECORDS).read(), "ingest_year", "ingest_hour") == bag((2025, 23), (2026, 0))
+
+
 def test_raw_upkeep_disturbs_neither_the_landing_nor_old_and_new_readers(lake):
     table = lake.raw(landing.LANDED_RECORDS)
     land(lake, ("old", "26T23:59"), ("a", "27T10:00"), ("", "27T10:00"), ("open", "27T11:00"))

@@ -104,14 +104,6 @@ def modified_millis(spark: SparkSession, location: str) -> int:
     return filesystem.getFileStatus(path).getModificationTime()
 
 
-def move(spark: SparkSession, file: str, destination: str) -> None:
-    """Give a file a new path on the same file system."""
-    filesystem, target = _resolve(spark, destination)
-    make_folder(spark, target.getParent().toString())
-    if not filesystem.rename(_resolve(spark, file)[1], target):
-        raise OSError(f"Could not move {file} to {destination}")
-
-
 def make_folder(spark: SparkSession, location: str) -> None:
     filesystem, path = _resolve(spark, location)
     if not filesystem.exists(path):

@@ -1,9 +1,11 @@
 """From the record log to the raw zone, and from there onward.
 
-A batch is written to a hidden folder, noted in a journal and then moved into place, so it lands
-exactly once without a commit log that lists the files. That leaves upkeep free to replace them.
+Spark appends each batch to the hours' folders, in files named after the batch. A retry adds only the
+lines that those files lack, so each line lands exactly once without a commit log that lists the
+files. That leaves upkeep free to replace them.
 """
 
+import secrets
 import uuid
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +22,9 @@ from viewlake.lake import Lake
 from viewlake.operators.columns import column_or_null
 from viewlake.sources.streams import committed_files, stream_files, stream_table
 from viewlake.streaming.sinks import append_table, for_each_batch
-from viewlake.tables.catalog import Table, parse_partition
+from viewlake.tables.catalog import DEFAULT_PARTITION, Table
 from viewlake.tables.journal import Change, Journal
+from viewlake.tables.rewrite import load_id_of, partitions_of
 from viewlake.tables.writer import BY_INGEST_DATE
 
 LANDED_RECORDS = "landed_records"
@@ -29,8 +32,9 @@ COPIED_LINES = "copied_lines"
 
 LANDED_LINE = T.StructType([T.StructField("line_text", T.StringType()), *INGEST_HOUR])
 
-# Files that compaction writes lack this ending.
-_FIRST_LANDING = ".landed.txt"
+# The names of files that compaction writes lack this mark.
+_FIRST_LANDING = ".landed"
+_WORK_FOLDER = "_landing"
 
 
 def land_log(
@@ -54,14 +58,17 @@ def start_landing(lake: Lake, records: DataFrame, interval: str | None = None, l
     lines = records.withColumns({"line_text": line, **ingest_columns(F.col("arrival_ts"))})
 
     def land(batch: DataFrame, change: Change) -> None:
-        journal = Journal(lake.spark, f"{table.folder}/_landing")
-        _publish(table, journal)
-        if not journal.has_applied(change):
-            staged = storage.WorkFolder(lake.spark, f"{table.folder}/_landing", "batch")
-            batch.write.partitionBy(*INGEST_COLUMNS).text(staged.folder)
-            journal.save(pending={"staged": staged.folder}, applied=change)
-            _publish(table, journal)
-            staged.discard()
+        journal = _journal(table)
+        if journal.has_applied(change):
+            return
+        stem = f"part-{uuid.uuid5(uuid.NAMESPACE_OID, load_id_of(change)).hex}{_FIRST_LANDING}"
+        # Staged, so that finding the hours and writing the lines read the source only once.
+        with storage.Snapshot(batch, f"{table.folder}/{_WORK_FOLDER}") as due:
+            if journal.pending and journal.pending["stem"] == stem:
+                due = _not_among(due, landed_lines(lake).where(_has_stem(stem)).select(LANDED_LINE.names))
+            journal.save(pending={"stem": stem})
+            _append(due, table, stem)
+        journal.save(pending=None, applied=change)
 
     return for_each_batch(lake, lines.select(LANDED_LINE.names), table, land, interval)
 
@@ -92,8 +99,9 @@ def copy_landed_lines(lake: Lake, target: str = COPIED_LINES) -> DataFrame:
 
 
 def awaited_files(lake: Lake, table: Table, files: DataFrame) -> DataFrame:
-    """Keep those of a raw table's files, given by their ``_metadata``, that some reader has yet to take in."""
-    awaited = files.limit(0)
+    """Keep those of a raw table's files, given by their ``_metadata``, that a reader or a retry has yet to read."""
+    unfinished = _journal(table).pending
+    awaited = files.where(_has_stem(unfinished["stem"])) if unfinished else files.limit(0)
     for sign_up in storage.matches(lake.spark, _sign_up_file(table, "*")):
         reader = sign_up.rpartition("/")[2]
         done = committed_files(lake.spark, lake.checkpoint(reader))
@@ -110,17 +118,32 @@ def _is_new_to(table: Table, reader: str) -> Column:
     """Tell the files that a reader wants from those compacted since it signed up, whose lines it has had."""
     signed_up = F.timestamp_millis(F.lit(storage.modified_millis(table.spark, _sign_up_file(table, reader))))
     file = F.col("_metadata")
-    return file["file_name"].endswith(_FIRST_LANDING) | (file["file_modification_time"] <= signed_up)
-
-
-def _publish(table: Table, journal: Journal) -> None:
-    """Register the hours of the batch that is under way, if any, and move what is left of its files there."""
-    if not journal.pending:
-        return
-    files = storage.matches(table.spark, f"{journal.pending['staged']}/{'*/' * len(INGEST_COLUMNS)}part-*")
-    hours = ["/".join(file.split("/")[-len(INGEST_COLUMNS) - 1 : -1]) for file in files]
-    table.add_partitions([parse_partition(hour) for hour in set(hours)])
-    for file, hour in zip(files, hours):
-        storage.move(table.spark, file, f"{table.folder}/{hour}/part-{uuid.uuid4().hex}{_FIRST_LANDING}")
+    return file["file_name"].contains(_FIRST_LANDING) | (file["file_modification_time"] <= signed_up)
+
+
+def _journal(table: Table) -> Journal:
+    return Journal(table.spark, f"{table.folder}/{_WORK_FOLDER}")
+
+
+def _has_stem(stem: str) -> Column:
+    return F.col("_metadata.file_name").startswith(stem)
+
+
+def _not_among(lines: DataFrame, landed: DataFrame) -> DataFrame:
+    """Return what a stopped attempt left undone. Its files stay as they are, since readers may have had them."""
+    # Reading a file drops a byte order mark from its first line.
+    with_mark = landed.exceptAll(lines).withColumn("line_text", F.concat(F.lit("\ufeff"), "line_text"))
+    return lines.exceptAll(landed.union(with_mark))
+
+
+def _append(lines: DataFrame, table: Table, stem: str) -> None:
+    """Register the lines' hours and let Spark commit them there, in files whose names start with ``stem``."""
+    hours, (year_column, *within_year) = partitions_of(lines, INGEST_COLUMNS), INGEST_COLUMNS
+    table.add_partitions(hours)
+    # With an attempt id of its own, a write does not publish what a killed one left in its work folder.
+    options = {"mapreduce.output.basename": stem, "mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+    # A write to the table's root would share its work folder with a purge, which clears it when done.
+    for year in {hour[year_column] for hour in hours}:
+        writer = lines.where(F.col(year_column).eqNullSafe(year)).drop(year_column).write.options(**options)
+        writer.save(f"{table.folder}/{year_column}={year or DEFAULT_PARTITION}", "text", "append", within_year)
     table.refresh()
-    journal.save(pending=None)
