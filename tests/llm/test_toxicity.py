@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import bag_of, rows_of
+from tests.costs import shuffled
 from tests.llm.corpora import ODD_TEXTS, assert_passed_through, documents, identified, prose, with_clashing_columns
 from viewlake.llm import queries
 from viewlake.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from viewlake.session import session_settings
+from viewlake.storage import materialize
 
 _LABELS = "doc_id long, toxic int"
 _HARMLESS = prose(300, 0).split()
@@ -90,6 +93,16 @@ def test_a_toxic_near_copy_of_a_clean_text_is_an_example_of_its_own(spark):
     assert bag_of(drop_toxic(docs, trained)) == bag_of(docs.where("doc_id < 40"))
 
 
+def test_unlabelled_texts_are_not_shuffled_when_the_labels_are_too_many_to_broadcast(spark):
+    labelled = [f"{''.join(sentences(5, n))}{'Grumnik!' * (n % 2)}" for n in range(80)]
+    unlabelled = [random.Random(n).randbytes(10_000).hex() for n in range(200)]
+    docs = materialize(documents(spark, [*labelled, *unlabelled]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled(spark) as moved:
+        trained = train_toxicity_model(docs, frame(spark, _LABELS, [(n, n % 2) for n in range(80)]))
+    assert 0 < moved.bytes_written < sum(map(len, unlabelled)) / 4
+    assert bag_of(score_toxicity(docs, trained), "predicted") == {(1,): 40, (0,): 240}
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0)]])
 def test_a_model_without_both_classes_finds_nothing(spark, labels):
     docs = documents(spark, ["grumnik"])

@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tests.compare import bag_of, exact_pagerank, rows_of
 from viewlake.operators.components import connected_components
 from viewlake.operators.joins import balanced_join
 from viewlake.operators.json_records import LAST_FIELD_WINS, with_json_fields, with_json_object
+from viewlake.operators.membership import rows_with_keys
 from viewlake.operators.overlap import nearest_sets
 from viewlake.operators.pagerank import pagerank
 from viewlake.operators.ranking import exact_percentiles
@@ -153,3 +155,13 @@ def test_both_json_parsers_accept_exactly_one_whole_object(spark):
         results = rows_of(parsed, "text", "declared.a", F.col("found")["a"].cast("string"), *is_null)
     expected = [(text, "1", "1", False, False) for text in objects]
     assert results == expected + [(text, None, None, True, True) for text in others]
+
+
+@pytest.mark.parametrize("most_words", [1, 1_000])
+@pytest.mark.parametrize("wanted", [[], [None, 5, 5, -1], range(0, 3_000, 3)])
+def test_rows_are_picked_exactly_however_full_the_filter_is(spark, wanted, most_words):
+    rows = [(key, f"text {key}") for key in [*range(3_000), 5, 6, None, None]]
+    keys = frame(spark, "key long", [(key,) for key in wanted])
+    with patch("viewlake.operators.membership._MOST_WORDS", most_words):
+        picked = rows_with_keys(frame(spark, "key long, text string", rows), keys)
+    assert bag_of(picked) == Counter(row for row in rows if row[0] in wanted)

@@ -35,6 +35,7 @@ from viewlake.llm.support.texts import (
     word_bounds,
 )
 from viewlake.llm.support.training import Adam, balanced_sample
+from viewlake.operators.membership import rows_with_keys
 from viewlake.storage import Snapshot
 
 THRESHOLD = 0.7
@@ -101,10 +102,11 @@ def train_toxicity_model(
     the model has no features and finds nothing toxic.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
-    with Snapshot(docs.select("doc_id", "text").join(marked, "doc_id", "left_semi")) as texts:
-        with Snapshot(_one_per_group(texts, marked)) as distinct, balanced_sample(distinct, max_documents, seed) as ids:
-            chosen = texts.join(F.broadcast(ids), "doc_id")
-            examples = Snapshot(chosen.groupBy("doc_id", "label").agg(F.min(utf8(_valid_text())).alias("text")))
+    labelled_ids = marked.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType)).dropna()
+    texts = rows_with_keys(docs.select("doc_id", "text"), labelled_ids)
+    with Snapshot(_one_per_group(texts, marked)) as distinct, balanced_sample(distinct, max_documents, seed) as ids:
+        chosen = texts.join(F.broadcast(ids), "doc_id")
+        examples = Snapshot(chosen.groupBy("doc_id", "label").agg(F.min(utf8(_valid_text())).alias("text")))
     with examples as bags:
         features, trust = _screen_features(bags)
         if not len(features):

@@ -30,7 +30,7 @@ def splittable_equality(pairs: Mapping[str, str]) -> Column:
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left", "left_anti"] = "inner"
 ) -> DataFrame:
     """Join rows to a lookup with few rows per key, such as an aggregate. Null is a key, as in ``groupBy``."""
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
