@@ -6,12 +6,16 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tests.builders import frame
 from tests.compare import bag, bag_of, rows_of
+from tests.costs import shuffled
 from tests.llm.brute_force import near_duplicate_rows
 from tests.llm.corpora import ODD_TEXTS, documents, identified, prose, with_clashing_columns
 from viewlake.llm import queries
 from viewlake.llm.bayes import SequentialTest, chance_of_reaching
 from viewlake.llm.minhash_dedup import MinHash, drop_near_duplicates, near_duplicate_groups
+from viewlake.session import session_settings
+from viewlake.storage import materialize
 
 
 def edited(text: str, edits: int, seed: int) -> str:
@@ -68,6 +72,15 @@ def test_one_row_of_each_group_stays_also_among_null_and_shared_ids(spark):
     assert bag_of(drop_near_duplicates(docs)) == bag_of(with_clashing_columns(identified(spark, staying)))
 
 
+def test_rows_that_stay_are_not_shuffled_when_their_ids_are_too_many_to_broadcast(spark):
+    rows = [(n, f"text {n % 1_900}", random.Random(n).randbytes(15_000)) for n in range(2_000)]
+    docs = materialize(frame(spark, "doc_id long, text string, image binary", rows))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), shuffled(spark) as moved:
+        staying = materialize(drop_near_duplicates(docs))
+    assert 0 < moved.bytes_written < 2_000 * 15_000 / 3
+    assert bag_of(staying) == bag(*rows[:1_900])
+
+
 def test_an_empty_table(spark):
     assert rows_of(drop_near_duplicates(documents(spark, []))) == []
 

@@ -32,6 +32,7 @@ from viewlake.llm.support.frames import tuck
 from viewlake.llm.support.texts import flatten, map_texts, utf8
 from viewlake.operators.components import connected_components
 from viewlake.operators.joins import balanced_join
+from viewlake.operators.membership import rows_with_keys
 from viewlake.storage import Snapshot, materialize
 
 # A tile holds about so many shingles, where each document counts for at least so many.
@@ -76,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     kept = near_duplicate_groups(docs, minhash).where("kept").groupBy("doc_id").count()
     rows = tuck(docs, F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     is_shared = F.col("doc_id").isNotNull() & (F.col("count") > 1)
-    staying = balanced_join(rows.drop("text_hash"), kept.where(~is_shared), ["doc_id"]).select("row")
+    staying = rows_with_keys(rows.drop("text_hash"), kept.where(~is_shared).select("doc_id")).select("row")
     if not kept.where(is_shared).isEmpty():
         rivals = balanced_join(rows, kept.where(is_shared), ["doc_id"])
         staying = staying.union(rivals.groupBy("doc_id").agg(F.min_by("row", "text_hash")).drop("doc_id"))
