@@ -22,6 +22,7 @@ from viewlake.quality.rulesets import app_event_rules
 from viewlake.session import session_settings
 from viewlake.sources.datasets import load
 from viewlake.storage import materialize
+from viewlake.tables.layout import by_count
 from viewlake.tables.writer import write_table
 
 # Thresholds at which a few thousand rows behave as billions do under the defaults.
@@ -157,3 +158,11 @@ def test_a_flood_that_compresses_to_one_tiny_file_is_written_by_many_tasks(spark
     write_table(copies, lake.raw(PLAYER_EVENTS), partition_by=())
     per_file = raw_to_processed(lake).groupBy("_metadata.file_name").count()
     assert per_file.count() == min(spark.sparkContext.defaultParallelism, 20)
+
+
+def test_more_rows_make_more_write_tasks_and_not_larger_ones(spark):
+    total = 1_000_000 * spark.sparkContext.defaultParallelism
+    rows = spark.range(total).select((F.col("id") % 3).alias("day"))
+    tasks = by_count(rows, ["day"]).groupBy(F.spark_partition_id()).count()
+    largest, written = tasks.agg(F.max("count"), F.sum("count")).first()
+    assert largest <= 750_000 and written == total

@@ -73,6 +73,13 @@ def test_a_flood_is_spread_among_any_number_of_small_partitions(spark):
     assert max(rows_of(tasks, "count")) < (450_000 / 2,)
 
 
+def test_partitions_of_nearly_a_file_each_do_not_pile_up_in_one_task(spark):
+    rows = spark.range(60 * 900, numPartitions=4).select((F.col("id") % 60).alias("day"))
+    placed = by_count(rows, ["day"], rows_per_file=1_000).withColumn("task", F.spark_partition_id())
+    assert max(bag_of(placed, "task").values()) <= 1_500
+    assert set(bag_of(placed).values()) == {900}
+
+
 def test_a_folder_is_never_overwritten_by_default(spark, tmp_path):
     write_parquet(counts(spark, (1, MONDAY)), str(tmp_path / "out"))
     with pytest.raises(AnalysisException):

@@ -7,12 +7,13 @@ from viewlake.events.enrich import event_time_of, with_time
 from viewlake.events.model import APP_EVENT
 from viewlake.functions.time import APP_TIME_OPTIONS
 from viewlake.operators.joins import balanced_join
-from viewlake.tables.layout import ROWS_PER_FILE
 from viewlake.tables.writer import write_parquet
 
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
 _KEYED_RECORD = "replay_order bigint, record_key string, event_id string, record_value string, range_no int"
 
+_ROWS_PER_RANGE = 5_000_000
+
 
 def write_json_lines(events: DataFrame, folder: str) -> None:
     """Write one JSON object per line into a new folder, with times in the apps' format and no null fields."""
@@ -37,7 +38,7 @@ def publish_keyed_records(app_events: DataFrame, folder: str) -> DataFrame:
     # The place in the source lets the sort split even a flood of identical copies.
     placed = keyed.withColumn("source_row", F.monotonically_increasing_id()).where(F.col("record_key").isNotNull())
     order = ["record_key", F.asc_nulls_last("time"), "event_id", "source_row"]
-    ranges = max(app_events.count() // ROWS_PER_FILE, app_events.sparkSession.sparkContext.defaultParallelism)
+    ranges = max(app_events.count() // _ROWS_PER_RANGE, app_events.sparkSession.sparkContext.defaultParallelism)
     records = (
         with_time(placed)
         .repartitionByRange(ranges, *order)

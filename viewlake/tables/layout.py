@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-ROWS_PER_FILE = 5_000_000
-
+# A task sorts all its rows by partition before it writes any, so its memory follows the size of a file.
+_MOST_ROWS_PER_FILE = 500_000
 _FEWEST_ROWS_WORTH_A_FILE = 100_000
+_ALLOTTED_PER_TASK = 8
 _FILES_PER_SPLIT = 32
 _PRIME_STRIDE = 1_000_003
 
@@ -40,28 +41,33 @@ def by_count(
 
     Sizes would mislead here: a flood of redelivered copies compresses to almost nothing. ``counts``
     has the partition columns and a ``row_count`` to sum; without it a narrow scan counts the rows.
-    Unless ``rows_per_file`` is given, files are sized so that all cores have work.
+    Unless ``rows_per_file`` is given, files are sized so that all cores have work and a task needs little memory.
 
-    A partition that fits one file goes to a task by its hash. Only the others need an allotment,
-    so that has fewer rows than the write has tasks and can be broadcast.
+    The files are laid end to end, and a task writes those that start in its stretch of rows. A stretch
+    is at most half a file, so no task gets two files of one partition, or much more than one and a half
+    files' worth of rows. Partitions far smaller than a stretch go to a task by their hash instead.
+    That leaves the allotment only a few rows for each task, so it can be broadcast.
     """
     if counts is None:
         counts = rows.select(*partition_by, F.lit(1).alias("row_count"))
     total = counts.agg(F.sum("row_count")).first()[0] or 1
-    per_task = min(math.ceil(total / rows.sparkSession.sparkContext.defaultParallelism), ROWS_PER_FILE)
-    per_file = rows_per_file or max(per_task, _FEWEST_ROWS_WORTH_A_FILE)
-    tasks = math.ceil(total / min(per_task, per_file))
+    per_core = math.ceil(total / rows.sparkSession.sparkContext.defaultParallelism)
+    per_file = rows_per_file or min(max(per_core, _FEWEST_ROWS_WORTH_A_FILE), _MOST_ROWS_PER_FILE)
+    stretch = min(per_core, max(per_file // 2, 1))
+    tasks = math.ceil(total / stretch)
 
     keys = [f"_partition_{at}" for at in range(len(partition_by))]
+    size, files = F.col("_rows"), F.ceil(F.col("_rows") / per_file)
     allotment = (
         counts.groupBy(*partition_by)
-        .agg(F.ceil(F.sum("row_count") / per_file))
-        .toDF(*keys, "_files")
-        .where(F.col("_files") > 1)
-        .withColumn("_first_task", F.sum("_files").over(Window.orderBy(*keys)) - F.col("_files"))
+        .agg(F.sum("row_count"))
+        .toDF(*keys, "_rows")
+        .where(size > stretch / _ALLOTTED_PER_TASK)
+        .withColumn("_rows_before", F.sum(size).over(Window.orderBy(*keys)) - size)
     )
     same_partition = [F.col(name).eqNullSafe(F.col(key)) for name, key in zip(partition_by, keys)]
-    task = F.coalesce(F.col("_first_task") + F.col("_turn") % F.col("_files"), F.hash(*partition_by))
+    file_start = F.col("_rows_before") + F.col("_turn") % files * (size / files)
+    task = F.coalesce(F.floor(file_start / stretch), F.hash(*partition_by))
     return (
         rows.withColumn("_turn", _turn(per_file))
         .join(F.broadcast(allotment), same_partition, "left")
