@@ -6,12 +6,14 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import app, raw_frame, title
 from tests.compare import assert_matches_sql, bag, bag_of, connect, rows_of
 from viewlake.crosscheck import with_views
 from viewlake.events.model import APP_EVENTS, DEVICE_TYPES, EVENT_TYPES, TITLES
 from viewlake.models import churn, completion, forecast, queries, recommend, segments
+from viewlake.session import session_settings
 from viewlake.storage import materialize
 
 CUTOFF = queries.DEFAULT_CUTOFF
@@ -150,6 +152,18 @@ def test_users_get_fewer_recommendations_only_if_fewer_titles_are_left(spark):
     assert bag_of(recommended.drop("score")) == bag(("one", 1, "b"), ("one", 2, "c"), ("two", 1, "c"))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_more_plays_are_scored_by_more_tasks_with_the_same_recommendations(spark, monkeypatch, broadcast_limit):
+    plays = [app("2026-01-20", user_id=str(n // 5), title_id=str((n // 5 + n % 5) % 40)) for n in range(3_000)]
+    events = raw_frame(spark, APP_EVENTS, plays)
+    expected = bag_of(recommend.recommend_titles(events, CUTOFF))
+    monkeypatch.setattr(recommend, "_CANDIDATES_PER_TASK", 2_000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        rows = rows_of(recommend.recommend_titles(events, CUTOFF).withColumn("task", F.spark_partition_id()))
+    assert len(rows) == 600 * 10 and bag(*[row[:-1] for row in rows]) == expected
+    assert max(bag(*[row[-1:] for row in rows]).values()) < len(rows) / 20
+
+
 def test_models_cope_with_a_single_user(spark):
     events = raw_frame(spark, APP_EVENTS, [app("2026-01-25"), app("2026-01-26")])
     assert rows_of(segments.segment_viewers(events)) == [("user_7", 2, 0)]

@@ -1,5 +1,6 @@
 """Title recommendations from what similar audiences played."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from viewlake.storage import materialize
 
 # Added to a title's audience, so that a handful of users is not taken for a strong signal.
 _AUDIENCE_PRIOR = 10
+_CANDIDATES_PER_TASK = 1_000_000
 
 
 def recommend_titles(app_events: DataFrame, cutoff: date, k: int = 10, neighbours: int = 20) -> DataFrame:
@@ -22,23 +24,32 @@ def recommend_titles(app_events: DataFrame, cutoff: date, k: int = 10, neighbour
     Each played title votes for its nearest titles with the share of its audience that played them
     too. Users with too few votes get the most popular titles they have not played, scored below
     any vote.
+
+    Users are dealt to tasks by the number of candidates that the plays can give. Sizes would mislead,
+    as a few bytes of plays become many votes. A user has at most ``neighbours`` votes from each title.
     """
     plays = timed_user_events(app_events.where(has_type("play"))).where(F.col("event_date") < cutoff)
     played = materialize(plays.select("title_id", "user_id").dropna().distinct())
     related = nearest_sets(played.toDF("set_id", "member"), neighbours, min_shared=2)
     vote = (F.col("shared") / (F.col("size") + _AUDIENCE_PRIOR)).alias("vote")
-    ballots = related.select("set_id", F.col("other_id").alias("title_id"), vote)
-    votes = balanced_join(played.toDF("set_id", "user_id"), ballots, ["set_id"]).drop("set_id")
+    ballots = materialize(related.select("set_id", F.col("other_id").alias("title_id"), vote))
+
+    # A play gives its votes, itself and a place in the chart; a user's first one gives k more places.
+    most_candidates = played.count() * (neighbours + 2 + k)
+    tasks = max(math.ceil(most_candidates / _CANDIDATES_PER_TASK), played.sparkSession.sparkContext.defaultParallelism)
+    by_user = played.repartition(tasks, "user_id")
+    votes = balanced_join(by_user.toDF("set_id", "user_id"), ballots, ["set_id"]).drop("set_id")
 
     audiences = played.groupBy("title_id").count()
-    chart = with_position(audiences, "place", [], ["title_id"], -F.col("count"))
+    chart = materialize(with_position(audiences, "place", [], ["title_id"], -F.col("count")))
     # Among a user's first k + played places there are always k unplayed titles, if that many exist.
-    places = played.groupBy("user_id").agg(F.explode(F.sequence(F.lit(1), F.count("*") + k)).alias("place"))
+    places = by_user.groupBy("user_id").agg(F.explode(F.sequence(F.lit(1), F.count("*") + k)).alias("place"))
     popular = balanced_join(places, chart, ["place"]).select("user_id", "title_id", "place")
 
     candidates = (
         votes.unionByName(popular, allowMissingColumns=True)
-        .unionByName(played.withColumn("is_played", F.lit(True)), allowMissingColumns=True)
+        .unionByName(by_user.withColumn("is_played", F.lit(True)), allowMissingColumns=True)
+        .repartition(tasks, "user_id")
         .groupBy("user_id", "title_id")
         .agg(F.sum("vote").alias("votes"), F.min("place").alias("place"), F.bool_or("is_played").alias("is_played"))
         .where(F.col("is_played").isNull())
