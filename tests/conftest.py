@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
+        # Tests of costs read the metrics of every stage. Past this many, Spark forgets even new skipped ones.
+        "spark.ui.retainedStages": "100000",
         # No result may depend on the recommended settings, so the tests go without the main ones.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
