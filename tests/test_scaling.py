@@ -16,7 +16,7 @@ from viewlake.functions.time import landed_between
 from viewlake.jobs import QUERIES
 from viewlake.operators import joins, overlap
 from viewlake.operators.joins import HOT_KEY_ROWS, balanced_join
-from viewlake.plans.process import PROCESSED_EVENTS, raw_to_processed
+from viewlake.plans.process import PROCESSED_EVENTS, enrich_events, raw_to_processed
 from viewlake.quality import rules
 from viewlake.quality.rulesets import app_event_rules
 from viewlake.session import session_settings
@@ -166,3 +166,14 @@ def test_more_rows_make_more_write_tasks_and_not_larger_ones(spark):
     tasks = by_count(rows, ["day"]).groupBy(F.spark_partition_id()).count()
     largest, written = tasks.agg(F.max("count"), F.sum("count")).first()
     assert largest <= 750_000 and written == total
+
+
+def test_enriched_dates_of_like_size_are_written_evenly_and_each_to_one_file(spark, lake):
+    days = 2 * spark.sparkContext.defaultParallelism
+    day = F.date_add(F.lit(date(2026, 1, 1)), (F.col("id") % days).cast("int"))
+    events = spark.range(100 * days).select(day.cast("string").alias("event_timestamp"))
+    write_table(events.withColumn("event_type", F.lit("play")), lake.raw(APP_EVENTS), partition_by=())
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    written = enrich_events(lake).select("event_date", task.alias("task"))
+    assert list(bag_of(written).values()) == [100] * days
+    assert list(bag_of(written, "task").values()) == [200] * (days // 2)
