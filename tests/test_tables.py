@@ -80,6 +80,14 @@ def test_partitions_of_nearly_a_file_each_do_not_pile_up_in_one_task(spark):
     assert set(bag_of(placed).values()) == {900}
 
 
+@pytest.mark.parametrize("files", [53, 178, 250])
+def test_a_partition_of_many_files_fills_them_all_evenly_from_large_splits(spark, files):
+    rows = spark.range(files * 320, numPartitions=files // 7).select(F.lit(MONDAY).alias("day"))
+    tasks = bag_of(by_count(rows, ["day"], rows_per_file=320).select(F.spark_partition_id()))
+    assert max(tasks.values()) <= 400
+    assert len(tasks) == files and sum(tasks.values()) == files * 320
+
+
 def test_a_folder_is_never_overwritten_by_default(spark, tmp_path):
     write_parquet(counts(spark, (1, MONDAY)), str(tmp_path / "out"))
     with pytest.raises(AnalysisException):

@@ -66,22 +66,24 @@ def by_count(
         .withColumn("_rows_before", F.sum(size).over(Window.orderBy(*keys)) - size)
     )
     same_partition = [F.col(name).eqNullSafe(F.col(key)) for name, key in zip(partition_by, keys)]
-    file_start = F.col("_rows_before") + F.col("_turn") % files * (size / files)
+    file_start = F.col("_rows_before") + _file_number(F.col("_place"), files, per_file) * (size / files)
     task = F.coalesce(F.floor(file_start / stretch), F.hash(*partition_by))
     return (
-        rows.withColumn("_turn", _turn(per_file))
+        rows.withColumn("_place", F.monotonically_increasing_id())
         .join(F.broadcast(allotment), same_partition, "left")
         .withColumn("_task", F.pmod(task, F.lit(tasks)).cast("int"))
-        .drop("_turn", *allotment.columns)
+        .drop("_place", *allotment.columns)
         .repartitionById(tasks, "_task")
         .drop("_task")
     )
 
 
-def _turn(per_file: int) -> Column:
+def _file_number(place: Column, files: Column, per_file: int) -> Column:
     """Deal rows out by their place in their input split, which is the same on a retry and differs among copies.
 
-    A split feeds only a few of a partition's files at a time, which keeps shuffle blocks large.
+    A split feeds only a few of a partition's files at a time, which keeps shuffle blocks large. Among
+    many files those few are spaced evenly, as a fixed stride can wrap around onto neighbours and overfill them.
     """
-    row = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return F.spark_partition_id() + F.floor(row / per_file) + row % _FILES_PER_SPLIT * _PRIME_STRIDE
+    split, row = F.shiftright(place, 33), place.bitwiseAND(2**33 - 1)
+    stride = F.when(files > _FILES_PER_SPLIT, files / _FILES_PER_SPLIT).otherwise(_PRIME_STRIDE)
+    return (split + F.floor(row / per_file) + F.floor(row % _FILES_PER_SPLIT * stride)) % files
