@@ -24,3 +24,22 @@ def shuffled(spark: SparkSession) -> Iterator[Shuffled]:
     moved, before = Shuffled(), so_far()
     yield moved
     moved.bytes_written = so_far() - before
+
+
+@dataclass
+class Work:
+    tasks: int = 0
+    rows_read: int = 0
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Work]:
+    """Count the tasks that run within the block, and the rows that they read from files."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    first_stage = context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        work.tasks += stage.numCompleteTasks()
+        work.rows_read += stage.inputRecords()

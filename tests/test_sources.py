@@ -1,5 +1,6 @@
 """Readers and the crawler on real files. All lines, the corrupted ones too, are made up for the tests."""
 
+import gzip
 import json
 from datetime import date
 from pathlib import Path
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, instant, local_path
 from tests.compare import bag, bag_of, rows_of
+from tests.costs import work_done
 from viewlake.events.model import APP_EVENTS, LOG, PLAYER_EVENTS
 from viewlake.events.shape import shape_failures
 from viewlake.quality import delivery, rules
@@ -85,6 +87,43 @@ def test_very_wide_and_blank_looking_csv_lines_are_quarantined(spark, lake, tmp_
     assert bag_of(lake.quality(csv_batches.REJECTED_LINES).read(), "line_text") == bag(*zip(odd_lines))
 
 
+def test_many_small_csv_files_are_listed_and_read_by_few_tasks(spark, lake, tmp_path):
+    files = 30 * max(spark.sparkContext.defaultParallelism, 8)
+    for number in range(files):
+        write_lines(tmp_path / f"batch={number}" / "a.csv", CSV_HEADER, f"{number},,,,,,,,", "too,few")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"}), work_done(spark) as work:
+        users = bag_of(csv_batches.load_csv_events(lake, str(tmp_path)), "user_id")
+
+    assert users == {(str(number),): 1 for number in range(files)}
+    assert bag_of(lake.quality(csv_batches.REJECTED_LINES).read(), "line_text") == {("too,few",): files}
+    assert work.tasks < files / 4 and work.rows_read <= 2 * 3 * files
+
+
+def test_a_large_csv_file_among_small_ones_keeps_a_task_for_each_split(spark, lake, tmp_path):
+    line, split_bytes = "u,,,,,,,," + "x" * 1_014, 512 * 1_024
+    write_lines(tmp_path / "large.csv", CSV_HEADER, *[line] * 3_000)
+    for number in range(100):
+        write_lines(tmp_path / f"small-{number}.csv", CSV_HEADER, line)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        rows_by_task = bag_of(csv_batches.load_csv_events(lake, str(tmp_path)), F.spark_partition_id())
+    assert rows_by_task.total() == 3_100 and max(rows_by_task.values()) <= split_bytes / len(line) + 1
+
+
+def test_odd_csv_files_that_share_a_task_each_lose_their_first_line_only(spark, lake, tmp_path):
+    line, copies = "u,,,,,,,,", 2 * spark.sparkContext.defaultParallelism
+    for number in range(copies):
+        write_lines(tmp_path / f"empty-{number}.csv")
+        write_lines(tmp_path / f"header-only-{number}.csv", CSV_HEADER)
+        write_lines(tmp_path / f"blank-header-{number}.csv", "", line, "", ",,,,,,,,")
+        write_lines(tmp_path / f"short-header-{number}.csv", "a,b", "a,b")
+        write_lines(tmp_path / f"windows-{number}.csv", f"\ufeff{CSV_HEADER}\r", f"{line}\r")
+        (tmp_path / f"repeats-{number}.csv.gz").write_bytes(gzip.compress(f"{line}\n{line}\n{line}".encode()))
+
+    events = csv_batches.load_csv_events(lake, str(tmp_path))
+    assert bag_of(events) == {("u", *[None] * 8): 4 * copies, (None,) * 9: copies}
+    assert bag_of(lake.quality(csv_batches.REJECTED_LINES).read(), "line_text") == {("a,b",): copies}
+
+
 def test_a_record_with_thousands_of_keys_is_crawled_without_loss(lake):
     table = lake.raw("crawled")
     write_lines(local_path(table.folder) / "day=1/a.json", {f"k{n}": n for n in range(2_001)}, {"zone": 1}, {"zone": 2})

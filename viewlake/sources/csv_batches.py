load_csv_events: let small CSV files share tasks

Symptom: Loading 2,670 small CSV files with 202,670 lines took 65.0 CPU seconds, 42.2 of them in Python.
Evidence: Each of the two passes ran 668 tasks of about 300 lines, each with its own Python call and Parquet writer, and listing the folders took 2,670 more tasks.
Fix: Coalesce files of up to 64 KB into tasks of at most a split's bytes, and list folders in few tasks. Larger files keep their splits. Only rejected lines carry their path, so the fuller tasks buffer little.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1130 -> 597 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 55 -> 42 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4977 -> 3126 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 418 -> 286 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1067 -> 679 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 46 -> 58 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -4,6 +4,7 @@ Lines are read as text, and only those with the right number of fields reach the
 line, however long or broken, can fail a job, vanish or affect another line.
 """
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -17,6 +18,7 @@ from viewlake.events.model import CSV_EVENT
 from viewlake.functions.text import DECIMAL_NUMBER, typed_text, whole_number
 from viewlake.lake import Lake
 from viewlake.operators.columns import with_column_once
+from viewlake.session import session_settings
 from viewlake.tables.layout import as_is
 from viewlake.tables.writer import write_table
 
@@ -25,6 +27,8 @@ REJECTED_LINES = "rejected_csv_lines"
 _DIALECT = {"quote": '"', "escape": '"'}
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
+# With Spark's default split of 128 MB, a task opens about two thousand such files.
+_SMALL_FILE_BYTES = 64 * 1024
 
 
 def load_csv_events(lake: Lake, folder: str, schema: T.StructType = CSV_EVENT) -> DataFrame:
@@ -33,8 +37,9 @@ def load_csv_events(lake: Lake, folder: str, schema: T.StructType = CSV_EVENT) -
     Empty fields and numbers that do not fit their type are null. Loading a folder again replaces
     its quarantined lines.
     """
-    lines = _read_lines(lake.spark, folder).where(~F.col("is_header") & (F.col("line_text") != ""))
-    rejected = lines.where(~_has_fields(len(schema))).drop("is_header").withColumn("load_id", F.md5(F.lit(folder)))
+    lines = _read_lines(lake.spark, folder, needs_path=~_has_fields(len(schema)))
+    lines = lines.where(~F.col("is_header") & (F.col("line_text") != ""))
+    rejected = lines.where(F.col("file_path").isNotNull()).drop("is_header").withColumn("load_id", F.md5(F.lit(folder)))
     write_table(rejected, lake.quality(REJECTED_LINES), ["load_id"], layout=as_is)
     columns = [typed_text(F.col(field.name), field.dataType).alias(field.name) for field in schema]
     return _parse(lines, schema.names).select(columns)
@@ -46,7 +51,7 @@ def infer_column_types(spark: SparkSession, folder: str, width: int = 0) -> Data
     Columns are named after the files' most frequent header. Records count if they have ``width``
     fields, by default as many as that header. All columns are judged in one aggregation.
     """
-    lines = _read_lines(spark, folder)
+    lines = _read_lines(spark, folder, needs_path=F.lit(False))
     header = _most_frequent_header(lines)
     if not width and not header:
         raise ValueError(f"No CSV header under {folder}")
@@ -66,11 +71,12 @@ def infer_column_types(spark: SparkSession, folder: str, width: int = 0) -> Data
     return records.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``file_path``, ``line_text`` and ``is_header`` for every line.
+def _read_lines(spark: SparkSession, folder: str, needs_path: Column) -> DataFrame:
+    """Return ``line_text`` and ``is_header`` for every line, and ``file_path`` for those that need it.
 
     Spark's text source does not number lines. But a task reads them in order, so a header is the
     first line of a split at the start of a file. Only a hash that names the split goes through Python.
+    The rest of a row waits in memory meanwhile, where the path would often take more room than the line.
     """
 
     @F.arrow_udf("boolean")
@@ -81,11 +87,37 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
             previous = shifted[-1:]
             yield pc.not_equal(values, shifted[:-1])
 
-    lines = spark.read.text(folder, recursiveFileLookup=True).select("_metadata", F.col("value").alias("line_text"))
-    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-    opens_split = differs_from_previous.asNondeterministic()(split)
-    is_header = opens_split & (F.col("_metadata.file_block_start") == 0)
-    return lines.select("_metadata.file_path", "line_text", is_header.alias("is_header"))
+    lines = _text_files(spark, folder).select(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        "_metadata.file_block_start",
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line_text"),
+    )
+    lines = _pack_small_files(lines.withColumn("file_path", F.when(needs_path, F.col("file_path"))))
+    opens_split = differs_from_previous.asNondeterministic()("split")
+    is_header = opens_split & (F.col("file_block_start") == 0)
+    return lines.select("file_path", "line_text", is_header.alias("is_header"))
+
+
+def _text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read all files below a folder as text. Left to itself, Spark would start a task to list each subfolder."""
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
+        return spark.read.text(folder, recursiveFileLookup=True)
+
+
+def _pack_small_files(lines: DataFrame) -> DataFrame:
+    """Let a task read as many small files as are sure to fit a split, without a shuffle.
+
+    Spark counts 4 MB for opening a file, so its tasks of small files cost more to start than to run.
+    Larger files keep Spark's own tasks, as merging those too would heap full splits on a few.
+    """
+    spark = lines.sparkSession
+    most_bytes = len(lines._jdf.inputFiles()) * _SMALL_FILE_BYTES
+    tasks = max(math.ceil(most_bytes / spark._jconf.filesMaxPartitionBytes()), spark.sparkContext.defaultParallelism)
+    is_small = F.col("file_size") <= _SMALL_FILE_BYTES
+    return lines.where(~is_small).union(lines.where(is_small).coalesce(tasks))
 
 
 def _most_frequent_header(lines: DataFrame) -> list[str | None]:
