@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.builders import app, data_files, deliver, epoch, player
-from tests.compare import rows_of
+from tests.compare import bag_of, rows_of
 from viewlake.events.model import APP_EVENTS, PLAYER_EVENTS, RAW_SCHEMAS
 from viewlake.functions.time import iso_text
 from viewlake.jobs import STREAMS
@@ -84,3 +84,19 @@ def test_a_few_rows_read_little_of_a_large_day_and_rewrite_none_of_it(spark, lak
     assert 0 < moved["written"] < 20 and moved["read"] < DAY_ROWS / 10
     assert files < data_files(lake.table(store))
     assert rows_of(lake.table(result).read().where("user_id = '7'").selectExpr(measure)) == [(expected,)]
+
+
+@pytest.mark.parametrize(
+    ("name", "store"), [("dedupe", dedupe.UNIQUE_EVENTS), ("recent_dedupe", dedupe.RECENTLY_UNIQUE_EVENTS)]
+)
+def test_a_batch_is_not_searched_for_copies_on_days_that_are_not_stored(spark, lake, name, store):
+    def passes_over_batch(day: str) -> float:
+        rows = [app(f"{day}T10:00", f"{day}T10", user_id=day) for _ in range(100)]
+        with rows_moved(spark) as moved:
+            STREAMS[name](lake, stream_table(deliver(lake, APP_EVENTS, rows))).awaitTermination()
+        return moved["read"] / len(rows)
+
+    # The source and the staged copy are read once each. Once the table has days, so are the batch's times.
+    assert passes_over_batch("2026-01-20") == 2
+    assert passes_over_batch("2026-01-27") == 3
+    assert bag_of(lake.streamed(store).read(), "user_id") == {("2026-01-20",): 100, ("2026-01-27",): 100}

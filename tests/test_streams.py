@@ -148,6 +148,28 @@ def test_a_running_stream_keeps_its_table_current(lake):
         query.stop()
 
 
+@pytest.mark.parametrize(
+    "times", [[None, "", "soon"], ["0001-01-01", "0999-12-31", "1582-10-10", "9999-12-31"]], ids=["undated", "far off"]
+)
+def test_dedupe_finds_copies_when_only_odd_days_are_stored(lake, times):
+    events = [app(at, event_id="same", user_id=user) for at in times for user in (None, "")]
+    catch_up(lake, dedupe.start_dedupe, APP_EVENTS, [])
+    catch_up(lake, dedupe.start_dedupe, APP_EVENTS, events * 2)
+    forget_last_commit(lake.checkpoint(dedupe.UNIQUE_EVENTS))
+    catch_up(lake, dedupe.start_dedupe, APP_EVENTS, events)
+    kept = bag_of(lake.streamed(dedupe.UNIQUE_EVENTS).read(), "event_timestamp", "user_id")
+    assert kept == bag(*[(event["event_timestamp"], event["user_id"]) for event in events])
+
+
+def test_dedupe_finds_the_files_of_a_first_batch_that_stopped_before_the_catalog_listed_them(lake):
+    table = lake.streamed(dedupe.UNIQUE_EVENTS)
+    catch_up(lake, dedupe.start_dedupe, APP_EVENTS, [app(event_id="a"), app(None, event_id="b")])
+    table.drop_partitions(table.partitions())
+    forget_last_commit(lake.checkpoint(table.name))
+    catch_up(lake, dedupe.start_dedupe, APP_EVENTS, [app(event_id="c")])
+    assert bag_of(table.read(), "event_id") == bag(("a",), ("b",), ("c",))
+
+
 def test_recent_dedupe_remembers_copies_across_a_restart_whatever_the_clients_clock_says(lake):
     event, from_the_future = app(event_id="a"), app("2031-01-01", event_id="b")
     catch_up(lake, dedupe.start_recent_dedupe, APP_EVENTS, [event, event, from_the_future])

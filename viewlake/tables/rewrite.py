@@ -62,8 +62,12 @@ def rows_in(table: Table, partitions: Sequence[Partition]) -> DataFrame:
 def rows_around(table: Table, wanted: DataFrame, day: str, margin: int, ticks_per_hour: int) -> DataFrame:
     """Read a table's rows whose ``tick`` lies among the wanted ones of their day and hour, give or take a margin.
 
-    Files that are sorted by tick are read only in the pages that hold such rows.
+    Files that are sorted by tick are read only in the pages that hold such rows. If the catalog lists none
+    of the days, Spark knows beforehand that there are no rows, and drops joins with them and the scans they need.
     """
+    stored_days = {partition[day] for partition in table.partitions()}
+    if not stored_days:
+        return rows_in(table, [])
     hour = F.when(F.col(day).isNotNull(), F.floor(F.col("tick") / ticks_per_hour))
     hours = wanted.groupBy(F.col(day).cast("string"), hour).agg(F.min("tick"), F.max("tick")).collect()
     spans: list[list[int]] = []
@@ -73,7 +77,7 @@ def rows_around(table: Table, wanted: DataFrame, day: str, margin: int, ticks_pe
             spans.append([first, last])
         spans[-1][1] = max(spans[-1][1], last)
     in_a_span = _any_of([F.col("tick").between(first - margin, last + margin) for first, last in spans])
-    return rows_in(table, [{day: text} for text in {row[0] for row in hours}]).where(in_a_span)
+    return rows_in(table, [{day: text} for text in stored_days & {row[0] for row in hours}]).where(in_a_span)
 
 
 def load_id_of(change: Change) -> str:
