@@ -5,6 +5,7 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, instant, local_path
@@ -76,6 +77,39 @@ def test_one_odd_csv_value_widens_its_columns_type(spark, tmp_path):
     ]
 
 
+def test_csv_types_of_a_known_width_take_one_pass_over_the_files(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", "a,b", *["1,x"] * 1_000)
+    with work_done(spark) as work:
+        columns = rows_of(csv_batches.infer_column_types(spark, str(tmp_path), width=2))
+    assert columns == [(1, "a", "int", 1_000), (2, "b", "string", 1_000)]
+    assert 1_000 < work.rows_read < 1_100
+
+
+@pytest.mark.parametrize(
+    ("files", "expected"),
+    [
+        ([], [(None, "string", 0), (None, "string", 0)]),
+        ([["a,b"], []], [("a", "string", 0), ("b", "string", 0)]),
+        ([["", "1,", "", ","]], [(None, "int", 1), (None, "string", 0)]),
+        ([["", "1,1"], [""], ["a,b", "1,1"]], [("a", "int", 2), ("b", "int", 2)]),
+        ([["z", "1,1"], ["z"], ["a,b"]], [("z", "int", 1), (None, "int", 1)]),
+        ([["c,d", "1,1"], ['"a,""",' + "," * 30_000]], [('a,"', "int", 1), (None, "int", 1)]),
+        ([["a,1", "1,1", "a,1"]], [("a", "string", 2), ("1", "int", 2)]),
+    ],
+    ids=["no files", "no records", "no header", "blank headers", "short header", "tied headers", "repeated header"],
+)
+def test_odd_csv_headers_name_the_columns_and_never_count_as_records(spark, tmp_path, files, expected):
+    for number, lines in enumerate(files):
+        write_lines(tmp_path / f"{number}.csv", *lines)
+    assert rows_of(csv_batches.infer_column_types(spark, str(tmp_path), width=2).drop("column_no")) == expected
+
+
+def test_csv_types_need_a_header_or_a_width(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", "", "1,1")
+    with pytest.raises(ValueError, match="No CSV header"):
+        csv_batches.infer_column_types(spark, str(tmp_path))
+
+
 def test_very_wide_and_blank_looking_csv_lines_are_quarantined(spark, lake, tmp_path):
     odd_lines = ["," * 30_000, "   ", "\t"]
     long_field = 'u,,,,,,,,"' + 'a,""' * 30_000 + '"'

infer_csv_types: count headers in the pass that types the values

Symptom: Inferring the types of 2,670 CSV files took 13.4 CPU seconds even with small files sharing tasks (75.6 without).
Evidence: All 202,670 lines were read twice, and the first pass, 4 of the job's 9 task seconds, only picked the most frequent header.
Fix: One aggregation counts each distinct header and tallies the records' types. Names and types both come from its few rows, kept in scratch space. Without a given width, a first pass is still needed to learn it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 941 -> 724 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.21 GB, longest task 58 -> 71 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 3936 -> 3034 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 1.29 GB, longest task 283 -> 311 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 931 -> 586 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.21 GB, longest task 54 -> 45 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -19,6 +19,7 @@ from viewlake.functions.text import DECIMAL_NUMBER, typed_text, whole_number
 from viewlake.lake import Lake
 from viewlake.operators.columns import with_column_once
 from viewlake.session import session_settings
+from viewlake.storage import materialize
 from viewlake.tables.layout import as_is
 from viewlake.tables.writer import write_table
 
@@ -42,33 +43,38 @@ def load_csv_events(lake: Lake, folder: str, schema: T.StructType = CSV_EVENT) -
     rejected = lines.where(F.col("file_path").isNotNull()).drop("is_header").withColumn("load_id", F.md5(F.lit(folder)))
     write_table(rejected, lake.quality(REJECTED_LINES), ["load_id"], layout=as_is)
     columns = [typed_text(F.col(field.name), field.dataType).alias(field.name) for field in schema]
-    return _parse(lines, schema.names).select(columns)
+    return _parse(lines, schema.names).select("record.*").select(columns)
 
 
 def infer_column_types(spark: SparkSession, folder: str, width: int = 0) -> DataFrame:
     """Give each column the narrowest of int, bigint, double and string that fits all its values.
 
     Columns are named after the files' most frequent header. Records count if they have ``width``
-    fields, by default as many as that header. All columns are judged in one aggregation.
+    fields, by default as many as that header. With a ``width`` the files are read only once.
     """
-    lines = _read_lines(spark, folder, needs_path=F.lit(False))
-    header = _most_frequent_header(lines)
-    if not width and not header:
+    lines = _read_lines(spark, folder, needs_path=F.lit(False)).where(F.col("line_text") != "")
+    # Each distinct header is a group to count, and all records share the empty one.
+    lines = lines.withColumn("header", F.when(F.col("is_header"), F.col("line_text")).otherwise(""))
+    width = width or len(_most_frequent_header(lines.groupBy("header").count()))
+    if not width:
         raise ValueError(f"No CSV header under {folder}")
-    header = (header + [None] * width)[: width or len(header)]
-    fields = [f"field_{at}" for at in range(len(header))]
+    fields = [f"field_{at}" for at in range(width)]
+    widest = [F.max(_type_width(F.col("record")[field])).alias(f"{field}_widest") for field in fields]
+    filled = [F.count(F.col("record")[field]).alias(f"{field}_filled") for field in fields]
+    tallies = materialize(_parse(lines, fields).groupBy("header").agg(F.count("*").alias("count"), *widest, *filled))
+
+    header = _most_frequent_header(tallies) + [None] * width
     type_names = F.lit(list(_TYPES_BY_WIDTH))
     columns = [
         F.struct(
             F.lit(at + 1).alias("column_no"),
             F.lit(header[at]).cast("string").alias("column_name"),
-            F.coalesce(F.get(type_names, F.max(_type_width(F.col(field)))), F.lit("string")).alias("data_type"),
-            F.count(field).alias("filled_values"),
+            F.coalesce(F.get(type_names, F.max(f"{field}_widest")), F.lit("string")).alias("data_type"),
+            F.coalesce(F.sum(f"{field}_filled"), F.lit(0)).alias("filled_values"),
         )
         for at, field in enumerate(fields)
     ]
-    records = _parse(lines.where(~F.col("is_header")), fields)
-    return records.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return tallies.where(F.col("header") == "").agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def _read_lines(spark: SparkSession, folder: str, needs_path: Column) -> DataFrame:
@@ -120,10 +126,9 @@ def _pack_small_files(lines: DataFrame) -> DataFrame:
     return lines.where(~is_small).union(lines.where(is_small).coalesce(tasks))
 
 
-def _most_frequent_header(lines: DataFrame) -> list[str | None]:
-    headers = lines.where(F.col("is_header") & (F.col("line_text") != "")).groupBy("line_text").count()
-    best = headers.orderBy(F.desc("count"), "line_text").first()
-    names = re.findall(rf"({_FIELD}|[^,]*),", f"{best.line_text},") if best else []
+def _most_frequent_header(counts: DataFrame) -> list[str | None]:
+    best = counts.where(F.col("header") != "").orderBy(F.desc("count"), "header").select("header").first()
+    names = re.findall(rf"({_FIELD}|[^,]*),", f"{best.header},") if best else []
     return [(name[1:-1].replace('""', '"') if re.fullmatch('".*"', name) else name) or None for name in names]
 
 
@@ -132,10 +137,10 @@ def _has_fields(count: int) -> Column:
 
 
 def _parse(lines: DataFrame, names: list[str]) -> DataFrame:
-    """Split the lines that have one field for each name into text columns."""
+    """Split the lines that have one field for each name into a ``record`` of texts. Headers stay, without one."""
     schema = T.StructType([T.StructField(name, T.StringType()) for name in names]).toDDL()
-    fitting = lines.where(_has_fields(len(names)))
-    return with_column_once(fitting, "record", F.from_csv("line_text", schema, _DIALECT)).select("record.*")
+    kept = lines.where(F.col("is_header") | _has_fields(len(names)))
+    return with_column_once(kept, "record", F.when(~F.col("is_header"), F.from_csv("line_text", schema, _DIALECT)))
 
 
 def _type_width(value: Column) -> Column:
