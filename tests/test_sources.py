@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, instant, local_path
-from tests.compare import bag, bag_of, rows_of
+from tests.compare import bag, bag_of, plan_of, rows_of
 from tests.costs import work_done
 from viewlake.events.model import APP_EVENTS, LOG, PLAYER_EVENTS
 from viewlake.events.shape import shape_failures
@@ -77,6 +77,24 @@ def test_one_odd_csv_value_widens_its_columns_type(spark, tmp_path):
     ]
 
 
+def test_csv_values_at_the_edges_of_each_type(spark, tmp_path):
+    values = {
+        "int": [2**31 - 1, -(2**31), "+7", "-0", "0" * 30 + "1"],
+        "bigint": [2**31, -(2**31) - 1, 2**63 - 1, -(2**63)],
+        "double": [2**63, -(2**63) - 1, ".5", "9.", "-1e9"],
+        "string": ["", ":", "9:", " 1", "1 ", "-", "e1", "Infinity", "٣"],
+    }
+    cases = [(str(value), data_type) for data_type, some in values.items() for value in some]
+    write_lines(tmp_path / "a.csv", "", ",".join(value for value, _ in cases))
+    columns = csv_batches.infer_column_types(spark, str(tmp_path), width=len(cases))
+    assert rows_of(columns, "data_type") == [(data_type,) for _, data_type in cases]
+
+
+def test_a_csv_value_is_matched_once_by_each_number_pattern_and_cast_once(spark, tmp_path):
+    plan = plan_of(spark.read.text(str(tmp_path)).select(csv_batches._type_width(F.col("value")).alias("width")))
+    assert (plan.count("RLIKE("), plan.count("try_cast(")) == (2, 1)
+
+
 def test_csv_types_of_a_known_width_take_one_pass_over_the_files(spark, tmp_path):
     write_lines(tmp_path / "a.csv", "a,b", *["1,x"] * 1_000)
     with work_done(spark) as work:

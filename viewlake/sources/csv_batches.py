infer_csv_types: judge a value's type with fewer patterns and casts

Symptom: On large CSV files, judging the values' types was the dearest step of the job.
Evidence: The plan matched and cast each whole number twice, ran two regular expressions on each text, and told bigint from int by a cast that throws for every larger number, such as epoch milliseconds.
Fix: Text that sorts after the digits is a string without any pattern. A whole number is matched and cast once, and its range is tested by arithmetic.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 941 -> 724 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.21 GB, longest task 58 -> 71 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 3936 -> 3034 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 1.29 GB, longest task 283 -> 311 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 931 -> 586 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.21 GB, longest task 54 -> 45 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -145,8 +145,11 @@ def _parse(lines: DataFrame, names: list[str]) -> DataFrame:
 
 def _type_width(value: Column) -> Column:
     """Return the place in ``_TYPES_BY_WIDTH`` of the first type that fits a value."""
-    number = whole_number(value)
+    # An int has only its sign above bit 30. A cast would tell as well, but by an exception for each larger number.
+    exceeds_int = ~F.shiftright(whole_number(value), 31).isin(-1, 0)
     return F.coalesce(
-        F.when(number.isNotNull(), number.try_cast("int").isNull().cast("int")),
+        # Digits, signs and the point sort before the colon, so most text needs no regular expression.
+        F.when(value >= ":", 3),
+        exceeds_int.cast("int"),
         F.when(value.rlike(DECIMAL_NUMBER), 2).when(value.isNotNull(), 3),
     )
